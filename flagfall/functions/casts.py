@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
-def named(name: str) -> Column:
-    """The column called exactly ``name``; a file may use dots or backticks in its names."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def plain_number(text: Column) -> Column:
     """``text`` without outer spaces if it is an optional sign, digits and an optional fraction; else null."""
     trimmed = F.trim(text)

@@ -37,7 +37,8 @@ UNUSUAL_SCORE = 4.0
 _IQR_SIGMAS = 1.349
 # Peers that all agree, as under a flat fare, still leave this much room on the log scale.
 _MIN_SPREAD = 0.05
-_QUARTILE_ACCURACY = 1_000
+# Signals are counted in steps of about 1%, which leaves a peer group of any size a few hundred values.
+_STEP = 0.01
 _SHOWN = (
     "service_type",
     "dataset_month",
@@ -87,11 +88,12 @@ def trip_anomaly_scores(fact: DataFrame) -> DataFrame:
 def _norms(trips: DataFrame, signal: str, peers: Peers) -> DataFrame:
     """The ``centre`` and ``spread`` of a signal for each narrow peer group, ready to be joined to the trips."""
     keys = [*peers.broad, *peers.narrow]
+    steps = trips.groupBy(*keys, (F.rint(F.col(signal) / _STEP) * _STEP).alias("value")).count().dropna(subset="value")
     groups = checkpoint(
-        trips.groupingSets([keys, peers.broad], *keys).agg(
+        steps.groupingSets([keys, peers.broad], *keys).agg(
             (F.grouping_id() == 0).alias("is_narrow"),
-            F.count(signal).alias("peers"),
-            F.percentile_approx(signal, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias("quartiles"),
+            F.sum("count").alias("peers"),
+            F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
         )
     )
     broad = groups.where(~F.col("is_narrow")).select(*peers.broad, F.col("quartiles").alias("broad_quartiles"))

@@ -1,7 +1,7 @@
 """The expected duration of a trip, as a yardstick for congestion and for faulty clocks.
 
 Time of day and place scale a trip's duration rather than add to it, so the model is linear in the
-logarithm. That also keeps the odd wild duration from bending it. Training is two scans of the trips.
+logarithm. That also keeps the odd wild duration from bending it. Training reads the trips once.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,11 +16,14 @@ from flagfall.models.regression import least_squares
 from flagfall.operators.editions import source_months
 from flagfall.operators.zones import ROUTE, enrich_zones
 from flagfall.schemas import SOURCE_MONTH
+from flagfall.session import checkpoint
 
 RIDE_COLUMNS = ("service_type", "pickup_ts", *ROUTE, "trip_distance", "duration_seconds")
 
 _CATEGORIES = ["service_type", "time_slot", "boroughs"]
-_NUMBERS = ["log_distance", "log_distance_squared", "pu_is_airport_zone", "do_is_airport_zone"]
+_FLAGS = ["pu_is_airport_zone", "do_is_airport_zone"]
+_NUMBERS = ["log_distance", "log_distance_squared"]
+_BANDS_PER_E_FOLD = 3
 # Just enough of a ridge penalty to settle categories that are rare or that imply one another.
 _RIDGE = 1e-3
 
@@ -52,14 +55,23 @@ def split_by_month(trips: DataFrame, held_out_months: int = 3) -> tuple[DataFram
 
 
 def train(rides: DataFrame) -> PipelineModel:
+    """Fit the model to the means of like rides, weighted by their number; there is a bounded number of such cells."""
+    distance_band = F.rint(F.col("log_distance") * _BANDS_PER_E_FOLD)
+    cells = checkpoint(
+        rides.groupBy(*_CATEGORIES, *_FLAGS, distance_band.alias("distance_band")).agg(
+            F.count("*").alias("rides"),
+            F.avg(F.log("duration_seconds")).alias("log_seconds"),
+            *(F.avg(name).alias(name) for name in _NUMBERS),
+        )
+    )
     indexes, indicators = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "indicator"))
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=indicators),
-        VectorAssembler(inputCols=[*_NUMBERS, *indicators], outputCol="features"),
-        LinearRegression(labelCol="log_seconds", solver="normal", regParam=_RIDGE),
+        VectorAssembler(inputCols=[*_NUMBERS, *_FLAGS, *indicators], outputCol="features"),
+        LinearRegression(labelCol="log_seconds", weightCol="rides", solver="normal", regParam=_RIDGE),
     ]
-    return Pipeline(stages=stages).fit(rides.withColumn("log_seconds", F.log("duration_seconds")))
+    return Pipeline(stages=stages).fit(cells)
 
 
 def predict(model: PipelineModel, rides: DataFrame) -> DataFrame:

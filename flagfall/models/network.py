@@ -28,7 +28,7 @@ def route_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return between_known_zones(trips.where(is_valid_trip()).groupBy(*ROUTE).agg(F.count("*").alias("trips")), zones)
 
 
-def zone_flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def zone_flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The PageRank of every zone, with trips as edge weights, beside its trips out and in.
 
     A random jump goes through one extra node that leads to all zones alike. The walk is then a plain
@@ -86,18 +86,15 @@ def airport_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _stationary_shares(transitions: DataFrame, shares: DataFrame, tolerance: float) -> DataFrame:
-    """Step a walk until a stretch of steps moves less than ``tolerance`` of its ``share`` between nodes."""
+    """Step a walk until a stretch of steps changes no node's ``share`` by more than the fraction ``tolerance``."""
+    arrival, passed_on = F.col("next_node").alias("node"), F.sum(F.col("share") * F.col("chance")).alias("share")
     while True:
         stepped = shares
         for _ in range(_STEPS_PER_CHECKPOINT):
             # The sums are already partitioned by node, so a hash join adds no shuffle to a step.
-            stepped = (
-                transitions.join(stepped.hint("shuffle_hash"), "node")
-                .groupBy(F.col("next_node").alias("node"))
-                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-            )
+            stepped = transitions.join(stepped.hint("shuffle_hash"), "node").groupBy(arrival).agg(passed_on)
         stepped = checkpoint(stepped)
-        changes = stepped.union(shares.select("node", -F.col("share"))).groupBy("node").agg(F.sum("share").alias("change"))
-        if (changes.agg(F.sum(F.abs("change"))).first()[0] or 0) < tolerance:
+        compared = stepped.join(shares.withColumnRenamed("share", "before"), "node")
+        if compared.where(F.abs(F.col("share") / F.col("before") - 1) > tolerance).isEmpty():
             return stepped
         shares = stepped

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.quantiles import value_histogram
 from flagfall.profiling.distributions import MEASURE, measure_values
-from flagfall.session import checkpoint, local_frame
+from flagfall.session import local_frame
 
 CLIPPED_MEASURES = ("trip_distance", "total_amount", "duration_seconds")
 
@@ -40,7 +40,7 @@ def outlier_threshold_fit(trips: DataFrame, sigmas: float = 6, max_cuts: int = 2
     all unsettled measures together and collects one row for each.
     """
     finite = measure_values(trips, ["service_type"], CLIPPED_MEASURES).where(F.abs("value") < math.inf)
-    histogram = checkpoint(value_histogram(finite, MEASURE))
+    histogram = value_histogram(finite, MEASURE)
     unsettled = {tuple(key): _Clip() for key in histogram.select(*MEASURE).distinct().collect()}
     results = []
     while unsettled:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.logic import all_of
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Spark sizes a plan by its compressed files, which may hold this many times their size.
+_COMPRESSION_ALLOWANCE = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,13 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``lookup`` for broadcast if its measured size allows, so that trips join it without a shuffle.
+    """Mark ``lookup`` for broadcast if its size allows, so that trips join it without a shuffle.
 
-    A larger one is returned as it is and joins by shuffle, where adaptive execution splits hot keys.
-    Measuring evaluates ``lookup``, so pass a stored or checkpointed table.
+    A lookup from tiny files passes on their size. Any other is evaluated and measured, so pass one that
+    is stored or checkpointed. If it is too large it joins by shuffle, where Spark splits hot keys.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * _COMPRESSION_ALLOWANCE
+    if size > max_bytes:
+        size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

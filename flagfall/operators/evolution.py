@@ -3,11 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flagfall.functions.casts import named
 from flagfall.operators.combine import union_all
-from flagfall.schemas import Columns
+from flagfall.schemas import Columns, quoted
 
 # Within a family, each type holds the values of those before it. Text holds everything else.
 _WIDENING = (
@@ -40,11 +38,10 @@ def widest_columns(declarations: Iterable[Columns]) -> dict[str, str]:
 
 def align(df: DataFrame, columns: Columns) -> DataFrame:
     """``df`` with exactly the given columns and types. Names match in any case; absent ones are null."""
-    if df.dtypes == list(columns.items()):
-        return df
-    present = {name.lower(): named(name) for name in df.columns}
-    absent = F.lit(None)
-    return df.select(*(present.get(name.lower(), absent).cast(dtype).alias(name) for name, dtype in columns.items()))
+    present = {name.lower(): quoted(name) for name in df.columns}
+    return df.selectExpr(
+        *(f"CAST({present.get(name.lower(), 'NULL')} AS {dtype}) AS {quoted(name)}" for name, dtype in columns.items())
+    )
 
 
 def evolve_schema(*frames: DataFrame) -> DataFrame:

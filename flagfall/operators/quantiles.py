@@ -1,8 +1,8 @@
-"""Exact percentiles that never sort a whole group in one task.
+"""Exact percentiles that never sort a whole group of rows in one task.
 
-Values are first counted, which folds repeats before the shuffle, and then totalled in bands about
-3% wide. A group has a bounded number of bands, and their running total tells which band holds each
-wanted rank. Only the distinct values of those few bands are sorted.
+Values are first counted, which folds repeats before the shuffle; money in cents and time in seconds
+leave few distinct values however many trips there are. If a group still has too many for one task,
+its values are cut into bands about 3% wide that are ranked separately.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,53 +10,59 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.aggregates import sum_where
-from flagfall.functions.logic import any_of
 from flagfall.operators.combine import join_null_safe
+from flagfall.session import checkpoint
 
+MAX_VALUES_PER_TASK = 1_000_000
 _BANDS_PER_E_FOLD = 32
 
 
-def value_histogram(df: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
-    """The number of ``copies`` of each ``value`` of ``column`` per key, null included."""
-    return df.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+def value_histogram(df: DataFrame, keys: Sequence[str], column: str = "value", **totals: Column) -> DataFrame:
+    """The number of ``copies`` of each ``value`` of ``column`` per key, null included, with any further ``totals``.
+
+    The result is checkpointed, so ``df`` is read once however many figures are drawn from it.
+    """
+    aggregates = (total.alias(name) for name, total in {"copies": F.count("*"), **totals}.items())
+    return checkpoint(df.groupBy(*keys, F.col(column).alias("value")).agg(*aggregates))
 
 
-def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """One row per key of a ``value_histogram``, with its ``row_count`` and a column per named percent.
+def exact_percentiles(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    *aggregates: Column,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
+) -> DataFrame:
+    """One row per key of a ``value_histogram``: any ``aggregates`` of its rows, then each named percentile.
 
     The percentile of n non-null values is the one at ascending position ``percent * n / 100``, rounded
     up: an observed value, never an interpolation. NaN ranks highest, and null keys form a group.
     """
-    group = Window.partitionBy(*keys)
-    values = histogram.withColumn("band", _band(F.col("value")))
-    bands = (
-        values.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("rows"), sum_where(F.isnotnull("value"), "copies").alias("size"))
-        .select(
-            *keys,
-            "band",
-            "size",
-            (F.sum("size").over(group.orderBy("band")) - F.col("size")).alias("before"),
-            F.sum("size").over(group).alias("value_count"),
-            F.sum("rows").over(group).alias("row_count"),
-        )
-    )
-    places = {
-        name: F.call_function("div", F.col("value_count") * percent + 99, F.lit(100)) - F.col("before")
+    values = histogram.withColumn("size", F.when(F.isnull("value"), 0).otherwise(F.col("copies")))
+    fits_a_task = histogram.groupBy(*keys).count().where(F.col("count") > max_values_per_task).isEmpty()
+    ranked = _ranked(values, keys, "value") if fits_a_task else _ranked_in_bands(values, keys)
+    answers = (
+        F.min(F.when(F.col("rank") * 100 >= F.col("last_rank") * percent, F.col("value"))).alias(name)
         for name, percent in percents.items()
-    }
-    holds_a_rank = any_of(place.between(1, F.col("size")) for place in places.values())
-    wanted = bands.where(holds_a_rank | (F.col("value_count") == 0))
-    reached = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy("value"))
-    return (
-        join_null_safe(values, wanted, [*keys, "band"])
-        .withColumn("reached", reached)
-        .groupBy(*keys, "row_count")
-        .agg(*(F.min(F.when(F.col("reached") >= place, F.col("value"))).alias(name) for name, place in places.items()))
+    )
+    return ranked.groupBy(*keys).agg(*aggregates, *answers)
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the running total of ``size`` per key as ``rank``, and its final value as ``last_rank``."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    frames = {"rank": Window.currentRow, "last_rank": Window.unboundedFollowing}
+    return rows.withColumns(
+        {name: F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()}
     )
 
 
-def _band(value: Column) -> Column:
-    """A logarithmic bin that keeps the order of values; null, NaN and infinities are bins of their own."""
-    return F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+def _ranked_in_bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_ranked`` by value in two levels: the bounded number of bands per key, and the values within each band."""
+    value, band = F.col("value"), [*keys, "band"]
+    # A logarithm keeps the order of values; null, NaN and the infinities become bands of their own.
+    banded = values.withColumn("band", F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD))
+    bands = _ranked(banded.groupBy(*band).agg(F.sum("size").alias("size")), keys, "band")
+    offsets = bands.select(*band, (F.col("rank") - F.col("size")).alias("offset"), "last_rank")
+    within_bands = _ranked(banded, band, "value").drop("last_rank")
+    return join_null_safe(within_bands, offsets, band).withColumn("rank", F.col("rank") + F.col("offset"))

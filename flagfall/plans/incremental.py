@@ -9,7 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.dates import pickup_date
 from flagfall.functions.rules import is_valid_trip
 from flagfall.operators.combine import broadcast_if_small, join_null_safe, union_all
 from flagfall.operators.quantiles import exact_percentiles, value_histogram
@@ -18,30 +17,33 @@ from flagfall.sources.tables import Table
 
 DAY = ["pickup_date"]
 
+# Turns trips into rows that each belong to one pickup date.
+Summary = Callable[[DataFrame], DataFrame]
+
 
 def affected_dates(*editions: DataFrame) -> DataFrame:
     """The distinct pickup dates of some trips, null included, fixed now so the trips may then be replaced."""
-    return checkpoint(union_all(trips.select(pickup_date()) for trips in editions).distinct())
+    return checkpoint(union_all(trips.select(*DAY) for trips in editions).distinct())
 
 
-def refresh_days(table: Table, trips: DataFrame, dates: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
+def refresh_days(table: Table, trips: DataFrame, dates: DataFrame, summarize: Summary) -> None:
     """Replace the rows of ``dates`` in ``table`` by ``summarize`` of those dates' trips.
 
     That updates and inserts days, and deletes those left without trips. Other rows are carried over as stored.
     """
     dates = broadcast_if_small(dates)
-    affected = join_null_safe(trips.withColumn("pickup_date", pickup_date()), dates, DAY, "left_semi")
+    affected = join_null_safe(trips, dates, DAY, "left_semi")
     untouched = join_null_safe(table.read(), dates, DAY, "left_anti")
     table.replace(checkpoint(untouched.unionByName(summarize(affected))))
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Trips, valid trips, and the sum and exact median of their totals per pickup date."""
-    dated = trips.withColumn("pickup_date", pickup_date())
-    totals = dated.groupBy(*DAY).agg(
-        F.count("*").alias("trip_count"),
-        F.count_if(is_valid_trip()).alias("valid_trip_count"),
-        F.sum("total_amount").alias("total_amount_sum"),
+    return exact_percentiles(
+        value_histogram(trips, DAY, "total_amount", valid=F.count_if(is_valid_trip())),
+        DAY,
+        {"median_total_amount": 50},
+        F.sum("copies").alias("trip_count"),
+        F.sum("valid").alias("valid_trip_count"),
+        F.sum(F.col("value") * F.col("copies")).alias("total_amount_sum"),
     )
-    medians = exact_percentiles(value_histogram(dated, DAY, "total_amount"), DAY, {"median_total_amount": 50})
-    return join_null_safe(totals, medians.drop("row_count"), DAY)

@@ -29,6 +29,7 @@ class Lake:
         self.fact = self._per_service("gold/trips", *SOURCE_MONTH)
         self.daily = self._per_service("gold/daily")
         self.hourly = self._per_service("gold/hourly")
+        self.coverage = self._per_service("ops/coverage")
 
         self.unified_fact = self.table("gold/trips", *SERVICE_MONTH)
         self.unified_daily = self.table("gold/daily")

@@ -1,9 +1,10 @@
 """One run against a lake: its settings, its data tests and its success records."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from flagfall.months import Month
 from flagfall.plans.lake import Lake
 from flagfall.quality.constraints import Relationship, count_failures
 from flagfall.quality.suite import DATA_TESTS, Suite
+from flagfall.session import in_parallel
 from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
@@ -67,6 +69,20 @@ class Run:
         if failed:
             log.warning("%s failed %s", table.name, failed)
 
+    def verify_before(self, dependents: Sequence[Callable[[], None]], table: Table, rows: DataFrame) -> None:
+        """Test ``rows`` and build what depends on them, which has to wait only if a failure would stop it."""
+        tests = [partial(self.verify, table, rows)]
+        for tasks in (tests, dependents) if self.blocking else ([*tests, *dependents],):
+            in_parallel(self.lake.spark, tasks)
+
+    def publish(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace whole tables, side by side, and test each."""
+
+        def replace_and_verify(table: Table, rows: DataFrame) -> None:
+            self.verify(table.replace(rows))
+
+        in_parallel(self.lake.spark, [partial(replace_and_verify, table, rows) for table, rows in contents.items()])
+
     def record_success(self, stage: str, service: str, months: Iterable[Month]) -> None:
         """Note that ``stage`` is done for ``months``. Call this only after the stage's data is written."""
         context = {

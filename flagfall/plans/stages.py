@@ -16,14 +16,14 @@ from flagfall.functions.dates import in_months
 from flagfall.months import Month
 from flagfall.operators.combine import union_all
 from flagfall.operators.facts import trip_fact
-from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics, partition_quality
+from flagfall.operators.metrics import partition_quality
 from flagfall.operators.silver import silver_trips, stamp_lineage
+from flagfall.plans.metrics import publish_metrics
 from flagfall.plans.run import Run, Work
 from flagfall.quality.constraints import enforce_contract
 from flagfall.schemas import FACT_COLUMNS, LINEAGE_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.landing import scan_landed
-from flagfall.sources.tables import Table
 
 
 def load_bronze(run: Run, service: str, months: Sequence[Month]) -> None:
@@ -42,9 +42,8 @@ def build_silver(run: Run, service: str, months: Sequence[Month]) -> None:
     trips = union_all(silver_trips(rows, service, run.limits) for rows in scans or [_no_trips(run, service)])
     silver.replace_partitions(enforce_contract(trips, SILVER_COLUMNS[service]), months)
     written = silver.read().where(in_months(months))
-    run.verify(silver, written)
-    if run.metrics:
-        measure_quality(run, service, written, months)
+    metrics = [partial(measure_quality, run, service, written, months)] if run.metrics else []
+    run.verify_before(metrics, silver, written)
 
 
 def measure_quality(run: Run, service: str, silver: DataFrame, months: Sequence[Month] = ()) -> None:
@@ -57,19 +56,8 @@ def build_gold(run: Run, service: str, months: Sequence[Month]) -> None:
     lake, fact = run.lake, run.lake.fact[service]
     trips = trip_fact(lake.silver[service].read().where(in_months(months)), lake.zones.read(), service, run.limits)
     fact.replace_partitions(enforce_contract(trips, FACT_COLUMNS[service]), months)
-    stored = fact.read()
-    run.verify(fact, stored.where(in_months(months)))
-    if run.metrics:
-        publish(run, {lake.daily[service]: daily_metrics(stored), lake.hourly[service]: hourly_zone_metrics(stored)})
-
-
-def publish(run: Run, contents: dict[Table, DataFrame]) -> None:
-    """Replace whole tables, side by side, and test each."""
-
-    def replace_and_verify(table: Table, rows: DataFrame) -> None:
-        run.verify(table.replace(rows))
-
-    in_parallel(run.lake.spark, [partial(replace_and_verify, table, rows) for table, rows in contents.items()])
+    metrics = [partial(publish_metrics, run, service, months)] if run.metrics else []
+    run.verify_before(metrics, fact, fact.read().where(in_months(months)))
 
 
 def _no_trips(run: Run, service: str) -> DataFrame:

@@ -5,16 +5,15 @@ Each function takes the raw table of every service, because the services name th
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import or_zero, share_of, sum_where
-from flagfall.functions.casts import named
 from flagfall.functions.dates import dataset_month
 from flagfall.operators.combine import broadcast_if_small, union_all
 from flagfall.operators.labels import label_source_month
 from flagfall.operators.zones import pickup_boroughs
-from flagfall.schemas import SERVICE_MONTH, SOURCE_MONTH
+from flagfall.schemas import SERVICE_MONTH, SOURCE_MONTH, quoted
 from flagfall.session import local_frame
 
 # 2**13 registers keep a sketch within a few kilobytes at a standard error of about 1%.
@@ -34,7 +33,7 @@ def column_profile(raw_by_service: Mapping[str, DataFrame]) -> DataFrame:
         declared += [(service, *entry) for entry in types.items()]
         for dtype in sorted(set(types.values())):
             values.append(
-                raw.unpivot([], [named(name) for name in types if types[name] == dtype], "column_name", "value")
+                raw.unpivot([], [quoted(name) for name in types if types[name] == dtype], "column_name", "value")
                 .groupBy("column_name", "value")
                 .count()
                 .select(F.lit(service), "column_name", F.lit(dtype), F.isnull("value"), "count")
@@ -59,8 +58,8 @@ def approx_column_profile(raw_by_service: Mapping[str, DataFrame]) -> DataFrame:
         summaries = (
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(named(name)).alias("filled"),
-                F.hll_sketch_agg(F.when(named(name).isNotNull(), F.xxhash64(named(name))), SKETCH_PRECISION).alias("hll"),
+                F.count(quoted(name)).alias("filled"),
+                _sketch(quoted(name)).alias("hll"),
             )
             for name in _source_columns(raw)
         )
@@ -88,9 +87,7 @@ def null_patterns(raw_by_service: Mapping[str, DataFrame], zones: DataFrame) ->
             F.lit(service).alias("service_type"),
             *SOURCE_MONTH,
             F.col("pulocationid").alias("pu_location_id"),
-            F.concat_ws(",", *(F.when(named(name).isNull(), name) for name in sorted(_source_columns(raw)))).alias(
-                "missing_columns"
-            ),
+            _null_names(sorted(_source_columns(raw))).alias("missing_columns"),
         )
         for service, raw in raw_by_service.items()
     )
@@ -105,3 +102,12 @@ def null_patterns(raw_by_service: Mapping[str, DataFrame], zones: DataFrame) ->
 
 def _source_columns(raw: DataFrame) -> dict[str, str]:
     return {name: dtype for name, dtype in raw.dtypes if name not in SOURCE_MONTH}
+
+
+def _sketch(column: str) -> Column:
+    """A sketch of the non-null values. They are hashed first, as sketches take neither doubles nor times."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION)
+
+
+def _null_names(names: list[str]) -> Column:
+    return F.concat_ws(",", *(F.when(F.isnull(quoted(name)), name) for name in names))

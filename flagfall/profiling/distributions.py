@@ -35,8 +35,8 @@ def daily_percentiles(trips: DataFrame) -> DataFrame:
         for measure in measures
         for name in PERCENTILES
     )
-    percentiles = exact_percentiles(value_histogram(values, keys), keys, PERCENTILES)
-    return percentiles.groupBy(*day).agg(F.max("row_count").alias("trip_count"), *side_by_side)
+    percentiles = exact_percentiles(value_histogram(values, keys), keys, PERCENTILES, F.sum("copies").alias("trips"))
+    return percentiles.groupBy(*day).agg(F.max("trips").alias("trip_count"), *side_by_side)
 
 
 def range_distribution(trips: DataFrame, limits: Limits = LIMITS) -> DataFrame:
@@ -51,16 +51,16 @@ def range_distribution(trips: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     value = F.col("value")
     histogram = value_histogram(measure_values(trips, ["service_type"], ceilings).where(value.isNotNull()), MEASURE)
     shares = {"negative_pct": value < 0, "zero_pct": value == 0, "over_limit_pct": value > ceiling}
-    extent = histogram.groupBy(*MEASURE).agg(
+    percents = {"p50": 50, "p90": 90, "p99": 99}
+    return exact_percentiles(
+        histogram,
+        MEASURE,
+        percents,
         F.sum("copies").alias("value_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
         *((sum_where(holds, "copies") * 100 / F.sum("copies")).alias(name) for name, holds in shares.items()),
-    )
-    percents = {"p50": 50, "p90": 90, "p99": 99}
-    return extent.join(exact_percentiles(histogram, MEASURE, percents), list(MEASURE)).select(
-        *MEASURE, "value_count", "min_value", "max_value", *percents, *shares
-    )
+    ).select(*MEASURE, "value_count", "min_value", "max_value", *percents, *shares)
 
 
 def monthly_summaries(trips: DataFrame, measures: Sequence[str] = ("total_amount", "trip_distance")) -> DataFrame:

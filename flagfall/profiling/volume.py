@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import or_zero
-from flagfall.functions.casts import named
-from flagfall.functions.logic import how_many
 from flagfall.months import LABEL_PATTERN
 from flagfall.operators.combine import union_all
-from flagfall.schemas import SERVICES, SOURCE_COLUMNS, SOURCE_MONTH
+from flagfall.schemas import SERVICES, SOURCE_COLUMNS, SOURCE_MONTH, quoted
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.publication import Publication
 from flagfall.sources.tables import Table
@@ -46,8 +44,8 @@ def null_density(publication: Publication) -> DataFrame:
     """The share of null cells in each dataset's source columns. Empty text and zero are not null."""
 
     def cells_of(table: DataFrame) -> list[Column]:
-        columns = [named(name) for name in table.columns if name not in SOURCE_MONTH]
-        return [F.lit(len(columns)).alias("cells"), how_many(map(F.isnull, columns)).alias("nulls")]
+        nulls = [f"int({quoted(name)} IS NULL)" for name in table.columns if name not in SOURCE_MONTH]
+        return [F.lit(len(nulls)).alias("cells"), F.expr(" + ".join(nulls)).alias("nulls")]
 
     declared = F.coalesce(*(F.when(F.col("service") == name, len(SOURCE_COLUMNS[name])) for name in SERVICES))
     cells, nulls = or_zero(F.sum("cells")), or_zero(F.sum("nulls"))

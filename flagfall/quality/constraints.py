@@ -109,25 +109,20 @@ def count_failures(df: DataFrame, checks: Sequence[Check], parents: Parents) ->
     """The number of failures of each check.
 
     Uniqueness needs a shuffle of its own. All other checks share one scan of the columns they name,
-    and only offending rows reach the aggregate.
+    and wrong values are told apart only if that scan finds any. A parent's key must be unique.
     """
-    failures = {check: check.violations(df, parents).count() for check in checks if isinstance(check, Unique)}
-    rows, offences = _offences(df, [check for check in checks if check not in failures], parents)
-    if offences:
-        counts = [
-            F.count_distinct(F.when(offends, F.col(check.column)))
-            if isinstance(check, AcceptedValues)
-            else F.count_if(offends)
-            for check, offends in offences.items()
-        ]
-        failures.update(zip(offences, rows.where(any_of(offences.values())).agg(*counts).first(), strict=True))
-    return {check: failures[check] for check in checks}
+    rows, offences = _offences(df, checks, parents)
+    counts = rows.agg(*map(F.count_if, offences.values())).first() if offences else ()
+    failures = dict(zip(offences, counts, strict=True))
+    for check in checks:
+        if isinstance(check, Unique) or (isinstance(check, AcceptedValues) and failures[check]):
+            failures[check] = check.violations(df, parents).count()
+    return failures
 
 
 def _offences(df: DataFrame, checks: Sequence[Check], parents: Parents) -> tuple[DataFrame, dict[Check, Column]]:
     """``df`` joined to the keys it refers to, and for each check the condition that a row breaks it."""
     offences: dict[Check, Column] = {}
-    known_keys: dict[tuple[str, str], DataFrame] = {}
     for check in checks:
         match check:
             case NotNull(column):
@@ -135,10 +130,9 @@ def _offences(df: DataFrame, checks: Sequence[Check], parents: Parents) -> tuple
             case AcceptedValues(column, values):
                 offences[check] = ~F.col(column).isin(*values)
             case Relationship(column, parent, key):
-                if (parent, key) not in known_keys:
-                    known_keys[parent, key] = broadcast_if_small(parents[parent].select(key).distinct())
                 found = f"_found_{len(offences)}"
-                df = df.join(known_keys[parent, key].toDF(found), F.col(column) == F.col(found), "left")
+                known = broadcast_if_small(parents[parent].select(F.col(key).alias(found)))
+                df = df.join(known, F.col(column) == F.col(found), "left")
                 offences[check] = F.isnotnull(column) & F.isnull(found)
     return df, offences
 

@@ -19,7 +19,7 @@ from flagfall.operators.silver import silver_trips
 from flagfall.plans.ingestion import land_trips, load_zones
 from flagfall.plans.replay import load_edition
 from flagfall.plans.run import Run, fresh_run
-from flagfall.plans.stages import measure_quality, publish, run_stage
+from flagfall.plans.stages import measure_quality, run_stage
 from flagfall.quality.constraints import enforce_contract
 from flagfall.schemas import FACT_COLUMNS, FINGERPRINT, SERVICE_MONTH, SERVICES, SOURCE_MONTH, UNIFIED_COLUMNS
 from flagfall.session import in_parallel, local_frame
@@ -103,21 +103,21 @@ def gold_unified_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trips of both services as one fact, repeats kept."""
     run = fresh_run(spark)
     trips = enforce_contract(Extracts(spark, folder).fact(), UNIFIED_COLUMNS)
-    publish(run, {run.lake.unified_fact: trips.hint("rebalance", *SERVICE_MONTH)})
+    run.publish({run.lake.unified_fact: trips.hint("rebalance", *SERVICE_MONTH)})
     return run.lake.unified_fact.read()
 
 
 def gold_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, fare, distance, duration and quality metrics per service and day."""
     run = fresh_run(spark)
-    metrics = daily_metrics(Extracts(spark, folder).fact())
+    metrics = daily_metrics(Extracts(spark, folder).described_trips())
     return _publish_metrics(run, metrics, run.lake.unified_daily, run.lake.daily)
 
 
 def gold_hourly_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, fare and quality metrics per service, hour and pickup zone."""
     run = fresh_run(spark)
-    metrics = hourly_zone_metrics(Extracts(spark, folder).fact())
+    metrics = hourly_zone_metrics(Extracts(spark, folder).described_trips())
     return _publish_metrics(run, metrics, run.lake.unified_hourly, run.lake.hourly)
 
 
@@ -133,7 +133,7 @@ def quarantine_trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the suspect trips into the quarantine table, each with one reason."""
     extracts, run = Extracts(spark, folder), fresh_run(spark)
     suspects = quarantine_trips(extracts.fact(), extracts.opened_at)
-    publish(run, {run.lake.quarantine: suspects.hint("rebalance", *SERVICE_MONTH)})
+    run.publish({run.lake.quarantine: suspects.hint("rebalance", *SERVICE_MONTH)})
     return run.lake.quarantine.read()
 
 
@@ -160,7 +160,7 @@ def _fact(extracts: Extracts, service: str) -> DataFrame:
     load_zones(run, extracts.table("zone_lookup"))
     trips = trip_fact(silver_trips(extracts.bronze(service), service), run.lake.zones.read(), service)
     table = run.lake.fact[service]
-    publish(run, {table: enforce_contract(trips, FACT_COLUMNS[service]).hint("rebalance", *SOURCE_MONTH)})
+    run.publish({table: enforce_contract(trips, FACT_COLUMNS[service]).hint("rebalance", *SOURCE_MONTH)})
     return table.read()
 
 
@@ -168,5 +168,5 @@ def _publish_metrics(run: Run, metrics: DataFrame, unified: Table, per_service:
     """Compute ``metrics`` once for both services, and cut each service's table from the stored result."""
     stored = unified.replace(metrics).read()
     parts = {table: stored.where(F.col("service_type") == service) for service, table in per_service.items()}
-    in_parallel(run.lake.spark, [partial(run.verify, unified), partial(publish, run, parts)])
+    in_parallel(run.lake.spark, [partial(run.verify, unified), partial(run.publish, parts)])
     return stored

@@ -68,4 +68,4 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the trips that pass the quarantine rules by how unusual their distance, pace and fare are."""
-    return anomaly.trip_anomaly_scores(Extracts(spark, folder).fact())
+    return anomaly.trip_anomaly_scores(Extracts(spark, folder).described_trips())

@@ -16,11 +16,11 @@ from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import in_months, source_ordinal
 from flagfall.operators.combine import union_all
 from flagfall.operators.editions import latest_editions, source_months
-from flagfall.operators.silver import conform, silver_trips
+from flagfall.operators.silver import calendar_parts, conform, silver_trips
 from flagfall.plans import incremental, reconcile, retention
 from flagfall.plans.catch_up import adopt_control_records, catch_up
 from flagfall.plans.gate import publish_passing_months
-from flagfall.plans.ingestion import ingest
+from flagfall.plans.ingestion import ingest, load_zones
 from flagfall.plans.lake import Lake
 from flagfall.plans.layout import daily_contents, write_daily_layout
 from flagfall.plans.recovery import InterruptedRun, RunInterrupted, resume
@@ -72,21 +72,20 @@ def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop a backfill between a write and its record, restart it, and report each stage."""
-    publication = Extracts(spark, folder).first_editions()
+    publication, first = Extracts(spark, folder).first_editions(), fresh_run(spark, metrics=False)
     work = publication.months()
     early = {service: [month for month in work[service] if month.year <= LAST_YEAR_BEFORE_STOP] for service in work}
     late = {service: [month for month in work[service] if month not in early[service]] for service in work}
 
-    first = fresh_run(spark, metrics=False)
-    ingest(first, publication, work)
-    run_stages(first, work, ["bronze"])
+    loads = [partial(load_edition, first, service, trips, work[service]) for service, [trips] in publication.trips.items()]
+    in_parallel(spark, [*loads, partial(load_zones, first, publication.zones)])
     run_stages(first, early, ["silver"])
     with suppress(RunInterrupted):
         run_stages(InterruptedRun(**vars(first)), late, ["silver"])
 
     lake = Lake(spark, first.lake.root)
-    resume(Run(lake, VERSION, blocking=False, metrics=False, attempt=2))
     layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.fact}
+    resume(Run(lake, VERSION, blocking=False, metrics=False, attempt=2), tuple(layers))
     return (
         union_all(reconcile.month_totals(tables).withColumn("stage", F.lit(stage)) for stage, tables in layers.items())
         .join(reconcile.latest_records(lake), [*SERVICE_MONTH, "stage"])
@@ -149,13 +148,13 @@ def incremental_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily yellow totals, then apply the reissues by recomputing only the days that they affect."""
     extracts = Extracts(spark, folder)
     table = fresh_run(spark).lake.table("gold/daily_totals_yellow")
-    trips = conform(extracts.raw_trips("yellow"), "yellow")
+    trips = calendar_parts(conform(extracts.raw_trips("yellow"), "yellow"))
 
     def summarize(rows: DataFrame, was_refreshed: bool) -> DataFrame:
         return incremental.daily_totals(rows).withColumn("was_refreshed", F.lit(was_refreshed))
 
     table.replace(summarize(trips, was_refreshed=False))
-    editions, months = latest_editions(conform(extracts.table("yellow_reissues"), "yellow"))
+    editions, months = latest_editions(calendar_parts(conform(extracts.table("yellow_reissues"), "yellow")))
     dates = incremental.affected_dates(trips.where(in_months(months)), editions)
     present = trips.where(~in_months(months)).unionByName(editions)
     incremental.refresh_days(table, present, dates, partial(summarize, was_refreshed=True))
@@ -163,12 +162,12 @@ def incremental_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all trips through gold, apply retention once the landed files are due, and count what each layer keeps."""
-    workspace, publication = Workspace(spark, "lake"), Extracts(spark, folder).first_editions()
-    run = Run(Lake(spark, workspace.root), VERSION, blocking=False, metrics=False)
+    """Store all trips in silver and gold, apply retention once the landed files are due, and count what is kept."""
+    extracts, workspace = Extracts(spark, folder), Workspace(spark, "lake")
+    run, publication = Run(Lake(spark, workspace.root), VERSION, blocking=False, metrics=False), extracts.first_editions()
     work = publication.months()
-    ingest(run, publication, work)
-    run_stages(run, work)
+    in_parallel(spark, [partial(ingest, run, publication, work), partial(_store_silver, extracts, run.lake)])
+    run_stages(run, work, ["gold"])
 
     horizon = retention.oldest_kept_month(run.lake)
     retention.sweep(run.lake, datetime.now(UTC) + retention.RETENTION.landing + timedelta(days=1), workspace.remove)
@@ -189,9 +188,7 @@ def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def silver_daily_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite month-partitioned silver into daily partitions, and count what each day holds."""
     lake = fresh_run(spark).lake
-    monthly = _silver_views(Extracts(spark, folder))
-    writes = [partial(lake.silver[name].replace, rows.hint("rebalance", *SOURCE_MONTH)) for name, rows in monthly.items()]
-    in_parallel(spark, writes)
+    _store_silver(Extracts(spark, folder), lake)
     return daily_contents(write_daily_layout(lake).read())
 
 
@@ -210,3 +207,10 @@ def _refreshed_lake(spark: SparkSession, folder: str) -> Lake:
 
 def _silver_views(extracts: Extracts) -> dict[str, DataFrame]:
     return {service: silver_trips(extracts.bronze(service), service) for service in SERVICES}
+
+
+def _store_silver(extracts: Extracts, lake: Lake) -> None:
+    def store(service: str, rows: DataFrame) -> None:
+        lake.silver[service].replace(rows.hint("rebalance", *SOURCE_MONTH))
+
+    in_parallel(lake.spark, [partial(store, service, rows) for service, rows in _silver_views(extracts).items()])

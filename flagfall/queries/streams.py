@@ -63,7 +63,7 @@ def stream_zone_busy_spells(spark: SparkSession, folder: str) -> DataFrame:
 def stream_source_change_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Watch fingerprints as they arrive, and keep each partition's current one and its number of changes."""
     tables = {"observations": Extracts(spark, folder).table("source_observations")}
-    replay = Replay(spark, tables, together=SOURCE_MONTH)
+    replay = Replay(spark, tables)
     stream = read_inbox(spark, replay.inboxes["observations"], OBSERVATION_COLUMNS)
     return replay.through(SourceChangeWatch(spark, _job_folder(spark)), stream)
 
@@ -72,7 +72,7 @@ def stream_stage_handoff(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each landing to its gold build, and flag those that do not get there within an hour."""
     extracts = Extracts(spark, folder)
     columns = {"source_observations": OBSERVATION_COLUMNS, "stage_states": STAGE_RECORD_COLUMNS}
-    replay = Replay(spark, {name: extracts.table(name) for name in columns}, together=SOURCE_MONTH)
+    replay = Replay(spark, {name: extracts.table(name) for name in columns})
     events = handoff_events(*(read_inbox(spark, replay.inboxes[name], columns[name]) for name in columns))
     return replay.through(StageHandoff(spark, _job_folder(spark)), events)
 

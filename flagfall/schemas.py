@@ -86,9 +86,14 @@ def require_service(service: str) -> str:
     return service
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, since a file may use dots or backticks in its names."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     """A declaration as the text that Spark's readers take for a schema."""
-    return ", ".join(f"`{name}` {dtype}" for name, dtype in columns.items())
+    return ", ".join(f"{quoted(name)} {dtype}" for name, dtype in columns.items())
 
 
 def _typed(dtype: str, *names: str) -> dict[str, str]:

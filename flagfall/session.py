@@ -19,12 +19,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Noting the Python line of every column expression would take longer than building the expression.
+DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Spark would list a daily table with one task per day, and take longer to start them than to list.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("flagfall").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("flagfall").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -32,6 +36,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session made elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, "64"))
     return spark
 
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.dates import in_months
+from flagfall.functions.dates import dataset_month, in_months
 from flagfall.operators.combine import union_all
 from flagfall.operators.editions import latest_editions
 from flagfall.operators.facts import describe_trips
@@ -61,6 +61,10 @@ class Extracts:
         """The trips of both services under their canonical names and types."""
         return union_all(conform(raw, service) for service, raw in self.raw_by_service().items())
 
+    def described_trips(self) -> DataFrame:
+        """The fact without its lineage, which Spark would fetch for every row even if no one reads it."""
+        return describe_trips(derive_measures(self.trips()), self.zones()).select("*", dataset_month())
+
     def bronze(self, service: str) -> DataFrame:
         return stamp_lineage(self.raw_trips(service), self.opened_at)
 

@@ -1,5 +1,6 @@
 """Listing, moving and small text files on any file system that Spark can reach."""
 
+from contextlib import closing
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -18,8 +19,10 @@ class Files:
     """The Hadoop file system that holds ``location``. Row data never passes through this class."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -32,6 +35,16 @@ class Files:
         statuses = list(self._system.listStatus(self._path(path))) or self._matches(path)
         return datetime.fromtimestamp(max(status.getModificationTime() for status in statuses) / 1000, UTC)
 
+    def parquet_schema(self, path: str) -> str:
+        """The schema in the footer of a Parquet file, or of the first one in a folder, as Parquet prints it."""
+        entries = (status.getPath() for status in self._system.listStatus(self._path(path)))
+        file = next((entry for entry in entries if not entry.getName().startswith(("_", "."))), None)
+        if file is None:
+            raise FileNotFoundError(f"no Parquet file in {path}")
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(file, self._settings)
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def make_folder(self, path: str) -> str:
         self._system.mkdirs(self._path(path))
         return path
@@ -44,20 +57,14 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file under a hidden name and then move it, so that readers see all of it or nothing."""
         hidden = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
-        stream = self._system.create(self._path(hidden), False)
-        try:
+        with closing(self._system.create(self._path(hidden), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(hidden, path)
 
     def _matches(self, pattern: str) -> list:

@@ -19,7 +19,8 @@ from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
 ZONE_FILE = "landing/reference/taxi_zone_lookup/taxi_zone_lookup.csv"
-_MONTH_FILE = "landing/{service}/year={year}/month={month}/{service}_tripdata_{year}-{month}.parquet"
+FILE_NAME = "{service}_tripdata_{year}-{month}.parquet"
+_MONTH_FILE = "landing/{service}/year={year}/month={month}/" + FILE_NAME
 
 
 def relative_path(service: str, month: Month) -> str:
@@ -35,7 +36,7 @@ def landing_path(root: str, service: str, month: Month) -> str:
 def landed_months(spark: SparkSession, root: str, service: str) -> list[Month]:
     """The months of a service that are in landing now, oldest first."""
     root = normalize_root(root)
-    pattern = _MONTH_FILE.format(service=require_service(service), year="[0-9]*", month="[0-9][0-9]")
+    pattern = _MONTH_FILE.format(service=require_service(service), year="????", month="??")
     return sorted(month_of_file(path) for path in Files(spark, root).glob(f"{root}/{pattern}"))
 
 
@@ -89,7 +90,7 @@ def scan_month(spark: SparkSession, root: str, service: str, year: int, month: i
 def scan_landed(spark: SparkSession, root: str, service: str, months: Iterable[Month]) -> list[Scan]:
     """Landed files as one scan per schema. Each row gets the source month of its file's path."""
     paths = {month: landing_path(root, service, month) for month in months}
-    return [Scan(_with_source_month(rows), its_months) for rows, its_months in read_by_schema(spark, paths)]
+    return [Scan(with_source_month(rows), its_months) for rows, its_months in read_by_schema(spark, paths)]
 
 
 def scan_month_range(
@@ -111,16 +112,13 @@ def landed_row_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = []
     for service in SERVICES:
         paths = (landing_path(root, service, month) for month in landed_months(spark, root, service))
-        scan = _with_source_month(spark.read.schema("_unread int").parquet(*paths))
+        scan = with_source_month(spark.read.schema("_unread int").parquet(*paths))
         counts.append(scan.groupBy(F.lit(service).alias("service"), *SOURCE_MONTH).agg(F.count("*").alias("row_count")))
     return union_all(counts)
 
 
-def _with_source_month(scan: DataFrame) -> DataFrame:
-    after_year = F.substring_index("_metadata.file_path", "/year=", -1)
-    return scan.withColumns(
-        {
-            "source_year": F.substring(after_year, 1, len("YYYY")).cast("int"),
-            "source_month": F.substring(after_year, len("YYYY/month=") + 1, len("MM")).cast("int"),
-        }
-    )
+def with_source_month(scan: DataFrame) -> DataFrame:
+    """Give each row of a file scan the month in its published file's name."""
+    label = F.substring_index("_metadata.file_path", "_tripdata_", -1)
+    year, month = F.substring(label, 1, len("YYYY")), F.substring(label, len("YYYY-") + 1, len("MM"))
+    return scan.withColumns({"source_year": year.cast("int"), "source_month": month.cast("int")})

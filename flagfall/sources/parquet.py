@@ -1,43 +1,32 @@
 """Reading monthly Parquet sources whose schemas differ."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from flagfall.months import Month
-from flagfall.session import in_parallel
-
-
-def footer_schemas(spark: SparkSession, paths: Iterable[str]) -> list[StructType]:
-    """The schema of each source, a file or a folder of like files, read from one footer."""
-
-    def schema_of(path: str) -> StructType:
-        return spark.read.parquet(path).schema
-
-    return in_parallel(spark, [partial(schema_of, path) for path in paths])
+from flagfall.sources.files import Files
 
 
 class Scan(NamedTuple):
-    """Months that share a schema, and their rows."""
+    """Some months and their rows."""
 
     rows: DataFrame
     months: list[Month]
 
 
 def read_by_schema(spark: SparkSession, paths: Mapping[Month, str], **options: str) -> list[Scan]:
-    """One scan per distinct schema among the monthly sources at ``paths``.
+    """One scan per distinct schema among monthly sources, each a file or a folder of like files.
 
     A single scan fails as soon as a column is a whole number in one file and a double in another.
-    Grouping the files makes the plan grow with the number of schemas and not with the number of months.
+    Grouping by one footer per month makes the plan grow with the schemas and not with the months.
     """
-    groups: dict[StructType, list[Month]] = defaultdict(list)
-    for month, schema in zip(paths, footer_schemas(spark, paths.values()), strict=True):
-        groups[schema].append(month)
+    groups: dict[str, list[Month]] = defaultdict(list)
+    for month, path in paths.items():
+        groups[Files(spark, path).parquet_schema(path)].append(month)
     return [
-        Scan(spark.read.options(**options).schema(schema).parquet(*(paths[month] for month in months)), months)
-        for schema, months in groups.items()
+        Scan(spark.read.options(**options).parquet(*(paths[month] for month in months)), months)
+        for months in groups.values()
     ]

@@ -16,7 +16,7 @@ from flagfall.functions.logic import all_of, any_of
 from flagfall.months import Month
 from flagfall.operators.combine import latest_per_key, union_all
 from flagfall.operators.evolution import align, widest_columns
-from flagfall.schemas import SOURCE_MONTH, Columns, ddl
+from flagfall.schemas import SOURCE_MONTH, Columns, ddl, quoted
 from flagfall.session import local_frame
 from flagfall.sources.files import Files
 from flagfall.sources.parquet import Scan, read_by_schema
@@ -50,7 +50,7 @@ class Table:
 
     def read(self) -> DataFrame:
         columns = self.columns()
-        return self.spark.read.schema(ddl(columns)).parquet(self.path).select(*columns)
+        return self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*map(quoted, columns))
 
     def replace(self, df: DataFrame) -> "Table":
         """Make ``df`` the whole content of the table."""

@@ -32,10 +32,13 @@ def trip_stream(spark: SparkSession, inboxes: Mapping[str, str]) -> DataFrame:
 class Replay:
     """Feeds stored tables to a streaming job in several deliveries, as for a backfill.
 
-    Rows that agree in the ``together`` columns share a delivery. Deliveries follow no order in time.
+    Rows that agree in the ``together`` columns share a delivery; by default they are scattered.
+    Either way, the deliveries follow no order in time.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], together: Sequence[str], deliveries: int = 3):
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], together: Sequence[str] = (), deliveries: int = 3
+    ):
         self.tables = tables
         self.together = together
         self.deliveries = deliveries
@@ -52,7 +55,7 @@ class Replay:
         return job.result()
 
     def _split(self, name: str) -> None:
-        delivery = F.pmod(F.xxhash64(*self.together), F.lit(self.deliveries))
+        delivery = F.pmod(F.xxhash64(*self.together or self.tables[name].columns), F.lit(self.deliveries))
         rows = self.tables[name].withColumn("delivery", delivery)
         rows.write.partitionBy("delivery").parquet(self.workspace.path(f"outbox/{name}"))
 

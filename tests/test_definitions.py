@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on realistic and on hostile tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flagfall.queries.catalog import definition, has_definition, jobs
@@ -9,9 +11,23 @@ from tests.compare import assert_same_rows, sql_table
 OPEN_COLUMNS = {"source_file", "ingested_at", "last_ingested_at", "quarantined_at", "trip_key"}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case. A job on tiny tables leaves most cores idle, so several run at once."""
+
+    def run(name: str, folder: str):
+        return jobs()[name](spark, folder).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], request.getfixturevalue(params["folder"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in jobs() if has_definition(name)])
-def test_job_matches_its_definition(spark, folder, name):
-    result = jobs()[name](spark, folder).toArrow()
+def test_job_matches_its_definition(results, folder, name):
+    result = results.pop((name, folder)).result()
     open_columns = sorted(OPEN_COLUMNS.intersection(result.column_names))
 
     assert result.num_rows > 0
