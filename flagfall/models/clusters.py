@@ -43,15 +43,16 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4) -> tuple[DataFrame, Da
     """Each zone's cluster with its distance from the centre, and each cluster's mean profile.
 
     K-means runs to convergence from several seeds. The split with the most non-empty clusters and,
-    among those, the least scatter is kept. A cluster is named by its smallest zone id.
+    among those, the least scatter is kept; with too few distinct profiles, each is a cluster.
+    A cluster is named by its smallest zone id.
     """
     points = checkpoint(
         profiles.repartition(_PARTITIONS, "location_id")
         .sortWithinPartitions("location_id")
         .withColumn("features", array_to_vector("profile"))
     )
-    if points.isEmpty():
-        assigned = points.withColumn("prediction", F.lit(0))
+    if points.select("profile").distinct().count() <= clusters:
+        assigned = points.withColumn("prediction", F.col("profile"))
     else:
         fits = [partial(KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=1_000).fit, points) for seed in _SEEDS]
         assigned = min(in_parallel(points.sparkSession, fits), key=_badness).transform(points)

@@ -1,7 +1,8 @@
 """Looking back and ahead along each key's history without sorting a whole history in one task.
 
-A history is cut into days. A window runs within each day, and what lies beyond the day's edge comes
-from a summary with one row per key and day. Keys and times must not be null.
+The rows are cut into slices of even size by key and time, so a long history spans several. A window
+runs within each slice, and what lies beyond its edge comes from a summary with one row per key and
+slice. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
@@ -18,11 +19,11 @@ def with_neighbours(history: DataFrame, keys: Sequence[str], time: str, values:
     They are null at the ends of a history. A key must not have two rows at one time.
     """
     entries = history.withColumn("_entry", F.struct(time, *values))
-    within_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    return _with_adjacent_days(entries, keys, time).select(
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    return _sliced(entries, keys, time).select(
         *history.columns,
-        F.coalesce(F.lag("_entry").over(within_day), "_before_day").alias("previous"),
-        F.coalesce(F.lead("_entry").over(within_day), "_after_day").alias("following"),
+        F.coalesce(F.lag("_entry").over(within_slice), "_before_slice").alias("previous"),
+        F.coalesce(F.lead("_entry").over(within_slice), "_after_slice").alias("following"),
     )
 
 
@@ -45,26 +46,27 @@ def asof_join(
     is_left = F.isnull("_entry")
     direction = F.desc(left_time) if forward else F.asc(left_time)
     nearest = F.coalesce(
-        _last_seen("_entry", [*keys, "_day"], direction, is_left), "_after_day" if forward else "_before_day"
+        _last_seen("_entry", [*keys, "_slice"], direction, is_left), "_after_slice" if forward else "_before_slice"
     )
-    matched = _with_adjacent_days(timeline, keys, left_time).withColumn("_nearest", nearest)
+    matched = _sliced(timeline, keys, left_time).withColumn("_nearest", nearest)
     return matched.where(is_left).select(*left.columns, "_nearest.*")
 
 
-def _with_adjacent_days(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add each row's day, the key's last ``_entry`` before that day and its first one after it."""
-    dated = rows.withColumn("_day", F.to_date(time))
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add each row's slice, the key's last ``_entry`` before that slice and its first one after it."""
+    # Spark samples the bounds of the ranges, so the slices are stored to be the same for both readers.
+    sliced = checkpoint(rows.repartitionByRange(*keys, time).withColumn("_slice", F.spark_partition_id()))
     edges = (
-        dated.groupBy(*keys, "_day")
+        sliced.groupBy(*keys, "_slice")
         .agg(F.min("_entry").alias("first"), F.max("_entry").alias("last"))
         .select(
             *keys,
-            "_day",
-            _last_seen("last", keys, F.asc("_day")).alias("_before_day"),
-            _last_seen("first", keys, F.desc("_day")).alias("_after_day"),
+            "_slice",
+            _last_seen("last", keys, F.asc("_slice")).alias("_before_slice"),
+            _last_seen("first", keys, F.desc("_slice")).alias("_after_slice"),
         )
     )
-    return dated.join(edges, [*keys, "_day"])
+    return sliced.join(edges, [*keys, "_slice"])
 
 
 def _last_seen(column: str, keys: Sequence[str], *order: Column) -> Column:

@@ -37,6 +37,11 @@ def values_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(df.select(*columns or ["*"]))), key=_sort_key)
 
 
+def data_files(path: str) -> dict[Path, int]:
+    """The data files under ``path`` with their modification times, to show that nothing rewrote them."""
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("part-*")}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     tables = [each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, expected)]
     assert sorted(tables[0].column_names) == sorted(tables[1].column_names)
@@ -52,9 +57,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted)
 
 
-def _agree(got: object, wanted: object) -> bool:
+def assert_close(got: list[tuple], wanted: list[tuple], tolerance: float = 1e-9) -> None:
+    """Rows in the same order, with doubles equal up to a relative ``tolerance``."""
+    for got_row, wanted_row in zip(got, wanted, strict=True):
+        assert all(_agree(*pair, tolerance) for pair in zip(got_row, wanted_row, strict=True)), (got_row, wanted_row)
+
+
+def _agree(got: object, wanted: object, tolerance: float = 1e-9) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
 
 
