@@ -46,7 +46,8 @@ def airport_demand_index(trips: DataFrame, traffic: DataFrame) -> DataFrame:
         .count()
     )
     has_passengers = F.col("arriving_passengers") > 0
-    passengers, served = F.when(has_passengers, F.col("arriving_passengers")), F.when(has_passengers, F.col("pickup_count"))
+    passengers = F.when(has_passengers, F.col("arriving_passengers"))
+    served = F.when(has_passengers, F.col("pickup_count"))
     that_year = Window.partitionBy("airport_code", F.year("traffic_date"))
     per_1000 = served * 1000 / passengers
     norm = F.sum(served).over(that_year) * 1000 / F.sum(passengers).over(that_year)

@@ -4,7 +4,6 @@ Trips are reduced to one row per day or hour first. Every window below runs over
 number the calendar bounds.
 """
 
-from datetime import timedelta
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +13,8 @@ from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import each_day, in_own_month, is_weekend, pickup_date, season_of
 from flagfall.functions.logic import first_match
 from flagfall.functions.rules import is_valid_trip
-from flagfall.operators.combine import broadcast_if_small
 from flagfall.operators.editions import source_months
-from flagfall.operators.zones import pickup_boroughs
+from flagfall.operators.zones import with_pickup_borough
 from flagfall.schemas import SERVICES
 from flagfall.session import local_frame
 
@@ -25,7 +23,11 @@ def period_over_period(trips: DataFrame) -> DataFrame:
     """Valid trips and their mean fare per service and day, week and month, against the calendar period before."""
     day = F.col("pickup_date")
     week, month = F.trunc(day, "week"), F.trunc(day, "month")
-    starts = {"day": (day, F.date_sub(day, 1)), "week": (week, F.date_sub(week, 7)), "month": (month, F.add_months(month, -1))}
+    starts = {
+        "day": (day, F.date_sub(day, 1)),
+        "week": (week, F.date_sub(week, 7)),
+        "month": (month, F.add_months(month, -1)),
+    }
     grains = (
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), before.alias("previous_start"))
         for grain, (start, before) in starts.items()
@@ -100,7 +102,8 @@ def demand_time_cube(trips: DataFrame) -> DataFrame:
         .withColumns({"season_name": season_of("pickup_date"), "is_weekend": is_weekend("pickup_date")})
     )
     attributes = ("season_name", "is_weekend", "pickup_hour")
-    subtotals = [("service_type", *kept) for size in range(len(attributes) + 1) for kept in combinations(attributes, size)]
+    subsets = (subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size))
+    subtotals = [("service_type", *subset) for subset in subsets]
     trip_count, active_days = F.sum("trips"), F.count_distinct("pickup_date")
     return hourly.groupingSets(subtotals, "service_type", *attributes).agg(
         trip_count.alias("trip_count"),
@@ -120,13 +123,15 @@ def demand_disruptions(trips: DataFrame, zones: DataFrame, weeks: int = 5) -> Da
     first_day, last_day = (months[0].first_day, months[-1].last_day) if months else (None, None)
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     calendar = zones.select("borough").distinct().withColumn("pickup_date", each_day(first, last))
-    daily = trips.join(broadcast_if_small(pickup_boroughs(zones)), "pu_location_id").groupBy("borough", pickup_date()).count()
-    same_weekday = Window.partitionBy("borough", F.weekday("pickup_date")).orderBy("pickup_date").rowsBetween(-weeks, -1)
+    daily = with_pickup_borough(trips, zones).groupBy("borough", pickup_date()).count()
+    same_weekday = Window.partitionBy("borough", F.weekday("pickup_date")).orderBy("pickup_date")
+    earlier_counts = F.collect_list("trip_count").over(same_weekday.rowsBetween(-weeks, -1))
     demand, baseline = F.col("trip_count"), F.col("baseline")
+    states = {"drop": demand < baseline / 2, "surge": demand > baseline * 1.5}
     return (
         calendar.join(daily, ["borough", "pickup_date"], "left")
         .select("borough", "pickup_date", or_zero("count").alias("trip_count"))
-        .withColumn("baseline", F.get(F.sort_array(F.collect_list(demand).over(same_weekday)), (weeks - 1) // 2))
-        .where(F.col("pickup_date") >= F.date_add(first, timedelta(weeks=weeks).days))
-        .withColumn("demand_state", first_match({"drop": demand < baseline / 2, "surge": demand > baseline * 1.5}, "normal"))
+        .withColumn("baseline", F.get(F.sort_array(earlier_counts), (weeks - 1) // 2))
+        .where(F.col("pickup_date") >= F.date_add(first, weeks * 7))
+        .withColumn("demand_state", first_match(states, default="normal"))
     )

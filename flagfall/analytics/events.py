@@ -46,7 +46,10 @@ def event_demand_uplift(
         .withColumn("pickups_before", or_zero(F.sum("pickups").over(earlier)))
         .where(F.isnotnull("sign"))
         .groupBy("event_id", "event_kind")
-        .agg(sum_where(is_event, signed).alias("trip_count"), (sum_where(~is_event, signed) / weeks).alias("baseline_trips"))
+        .agg(
+            sum_where(is_event, signed).alias("trip_count"),
+            (sum_where(~is_event, signed) / weeks).alias("baseline_trips"),
+        )
         .withColumn("uplift", F.try_divide("trip_count", "baseline_trips"))
     )
 

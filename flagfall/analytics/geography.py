@@ -47,6 +47,7 @@ def zone_demand_shifts(trips: DataFrame, zones: DataFrame, top: int = 10) -> Dat
     """
     is_previous = F.col("months_later") == 1
     month = Window.partitionBy("month_start")
+    both_have_pickups = (F.sum("trip_count").over(month) > 0) & (F.sum("previous_trip_count").over(month) > 0)
     change = F.col("trip_count") - F.col("previous_trip_count")
     return (
         trips.where(is_valid_trip())
@@ -56,8 +57,11 @@ def zone_demand_shifts(trips: DataFrame, zones: DataFrame, top: int = 10) -> Dat
         # Each count serves its own month and the next, so a zone that fell to zero keeps a row.
         .withColumn("months_later", F.explode(F.lit([0, 1])))
         .groupBy(F.add_months("month_start", "months_later").alias("month_start"), "location_id", "zone_name")
-        .agg(sum_where(~is_previous, "count").alias("trip_count"), sum_where(is_previous, "count").alias("previous_trip_count"))
-        .withColumn("is_comparable", F.least(F.sum("trip_count").over(month), F.sum("previous_trip_count").over(month)) > 0)
+        .agg(
+            sum_where(~is_previous, "count").alias("trip_count"),
+            sum_where(is_previous, "count").alias("previous_trip_count"),
+        )
+        .withColumn("is_comparable", both_have_pickups)
         .where(F.col("is_comparable") & (change != 0))
         .withColumn("shift_rank", F.row_number().over(month.orderBy(F.abs(change).desc(), "location_id")))
         .where(F.col("shift_rank") <= top)

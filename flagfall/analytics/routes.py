@@ -34,7 +34,8 @@ def zone_flow_matrix(trips: DataFrame) -> DataFrame:
             F.avg("total_amount").alias("avg_total_amount"),
             median_valid_seconds().alias("median_duration_seconds"),
         )
-        .withColumns({"origin_share": share_of("trip_count", "month_start", "pu_location_id"), "reverse_trip_count": reverse})
+        .withColumn("origin_share", share_of("trip_count", "month_start", "pu_location_id"))
+        .withColumn("reverse_trip_count", reverse)
         .transform(label_pickup_month)
     )
 
@@ -71,4 +72,5 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.0002) -> DataFrame:
         .agg(F.count("*").alias("approx_trip_count"))
     )
     totals = items.groupBy("service_type").agg(F.sum("approx_trip_count").alias("service_trip_count"))
-    return items.join(totals, "service_type").where(F.col("approx_trip_count") >= F.col("service_trip_count") * min_share)
+    is_heavy = F.col("approx_trip_count") >= F.col("service_trip_count") * min_share
+    return items.join(totals, "service_type").where(is_heavy)

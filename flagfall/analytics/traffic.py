@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, is_weekend
 from flagfall.functions.rules import duration_seconds, is_ordinary_ride, is_valid_trip
-from flagfall.operators.combine import broadcast_if_small
-from flagfall.operators.zones import pickup_boroughs
+from flagfall.operators.zones import with_pickup_borough
 
 # The inclusive hours in which traffic is taken to flow freely.
 FREE_FLOW_HOURS = (0, 4)
@@ -21,7 +20,7 @@ def peak_demand_periods(trips: DataFrame, zones: DataFrame, factor: float = 1.5)
     that_day = Window.partitionBy("borough", F.floor(hour / 24))
     return (
         trips.where(is_valid_trip())
-        .join(broadcast_if_small(pickup_boroughs(zones)), "pu_location_id")
+        .transform(with_pickup_borough, zones)
         .groupBy("borough", F.floor(F.unix_seconds("pickup_ts") / SECONDS_PER_HOUR).alias("hour"))
         .count()
         .withColumn("is_peak", pickups * 24 >= F.sum(pickups).over(that_day) * factor)
@@ -53,14 +52,15 @@ def congestion_index(trips: DataFrame, zones: DataFrame) -> DataFrame:
     speed, free_flow = F.col("miles") / F.col("hours"), at_night("miles") / at_night("hours")
     return (
         trips.where(is_valid_trip() & is_ordinary_ride())
-        .join(broadcast_if_small(pickup_boroughs(zones)), "pu_location_id")
+        .transform(with_pickup_borough, zones)
         .groupBy("borough", is_weekend("pickup_ts").alias("is_weekend"), F.hour("pickup_ts").alias("pickup_hour"))
         .agg(
             F.count("*").alias("trip_count"),
             F.sum("trip_distance").alias("miles"),
             (F.sum(duration_seconds()) / SECONDS_PER_HOUR).alias("hours"),
         )
-        .withColumns({"speed_mph": speed, "free_flow_mph": free_flow, "congestion_index": F.try_divide(free_flow, speed)})
+        .withColumns({"speed_mph": speed, "free_flow_mph": free_flow})
+        .withColumn("congestion_index", F.try_divide("free_flow_mph", "speed_mph"))
         .drop("miles", "hours")
     )
 

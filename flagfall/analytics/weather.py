@@ -31,7 +31,8 @@ def kept_readings(readings: DataFrame) -> DataFrame:
 
 def dropped_readings(readings: DataFrame) -> DataFrame:
     """Every reading that ``kept_readings`` leaves out, with its ``drop_reason``."""
-    return readings.exceptAll(kept_readings(readings)).withColumn("drop_reason", F.coalesce(_fault(), F.lit("superseded")))
+    reason = F.coalesce(_fault(), F.lit("superseded"))
+    return readings.exceptAll(kept_readings(readings)).withColumn("drop_reason", reason)
 
 
 def daily_weather(readings: DataFrame) -> DataFrame:

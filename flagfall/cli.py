@@ -125,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, parents=[*parents, common], help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        options = commands.add_parser(name, parents=[*parents, common], help=summary, description=summary)
         options.set_defaults(command=command)
         return options
 

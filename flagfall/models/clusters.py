@@ -32,7 +32,10 @@ def pickup_profiles(trips: DataFrame, zones: DataFrame, min_trips: int = 20) ->
         .groupBy(F.col("pu_location_id").alias("location_id"), slot)
         .count()
         .groupBy("location_id")
-        .agg(F.sum("count").alias("trip_count"), F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("pickups"))
+        .agg(
+            F.sum("count").alias("trip_count"),
+            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("pickups"),
+        )
         .where(F.col("trip_count") >= min_trips)
         .join(zones, "location_id", "left_semi")
         .select("location_id", "trip_count", profile.alias("profile"))

@@ -38,7 +38,8 @@ def zone_communities(trips: DataFrame, zones: DataFrame, max_zones_in_memory: in
         links.groupBy("location_id")
         .agg(F.sum("trips").alias("trip_count"))
         .join(zones, "location_id")
-        .select("location_id", "trip_count", F.min("location_id").over(Window.partitionBy("borough")).alias("community"))
+        .withColumn("community", F.min("location_id").over(Window.partitionBy("borough")))
+        .select("location_id", "trip_count", "community")
     )
     search = _search_in_memory if 0 < boroughs.count() <= max_zones_in_memory else _refine_in_spark
     members = search(links, boroughs)

@@ -7,7 +7,7 @@ logarithm. That also keeps the odd wild duration from bending it. Training reads
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.dates import in_months, is_weekend
@@ -64,6 +64,8 @@ def train(rides: DataFrame) -> PipelineModel:
             *(F.avg(name).alias(name) for name in _NUMBERS),
         )
     )
+    if cells.isEmpty():
+        raise ValueError("there are no rides to train on")
     indexes, indicators = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "indicator"))
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
@@ -80,13 +82,18 @@ def predict(model: PipelineModel, rides: DataFrame) -> DataFrame:
     return model.transform(rides).select(*RIDE_COLUMNS, seconds.alias("predicted_seconds"))
 
 
-def evaluate(predictions: DataFrame, training: DataFrame) -> DataFrame:
-    """The mean absolute error of ``predictions``, beside that of a straight line on distance fitted to ``training``."""
-    (line,) = least_squares(training, [], ["trip_distance"], "duration_seconds")
+def distance_baseline(rides: DataFrame) -> Column:
+    """The seconds that a straight line on distance, fitted to ``rides``, predicts; null if there is no such line."""
+    (line,) = least_squares(rides, [], ["trip_distance"], "duration_seconds")
     intercept, slope = (F.lit(value).cast("double") for value in line.coefficients or (None, None))
+    return intercept + slope * F.col("trip_distance")
+
+
+def evaluate(predictions: DataFrame, baseline: Column) -> DataFrame:
+    """The mean absolute error of ``predictions``, beside that of the ``baseline``."""
     actual = F.col("duration_seconds")
     return predictions.agg(
         F.count("*").alias("trip_count"),
         F.avg(F.abs(F.col("predicted_seconds") - actual)).alias("model_mae_seconds"),
-        F.avg(F.abs(intercept + slope * F.col("trip_distance") - actual)).alias("baseline_mae_seconds"),
+        F.avg(F.abs(baseline - actual)).alias("baseline_mae_seconds"),
     )

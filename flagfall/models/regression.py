@@ -65,8 +65,11 @@ def fare_tariff_fit(trips: DataFrame, min_trips: int = 10) -> DataFrame:
         for fit in least_squares(metered, SERVICE_MONTH, ["trip_distance", "minutes"], "fare_amount")
         if fit.count >= min_trips
     ]
-    prices = "base_fare double, per_mile double, per_minute double, rmse double"
-    return local_frame(trips.sparkSession, rows, f"service_type string, dataset_month string, trip_count bigint, {prices}")
+    schema = (
+        "service_type string, dataset_month string, trip_count bigint, "
+        "base_fare double, per_mile double, per_minute double, rmse double"
+    )
+    return local_frame(trips.sparkSession, rows, schema)
 
 
 def weather_demand_model(trips: DataFrame, weather: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 import math
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.quantiles import value_histogram
@@ -22,6 +23,16 @@ _SCHEMA = (
 )
 
 
+class _Moments(NamedTuple):
+    """The values within a clip: their number and extremes, and their mean offset and square about its pivot."""
+
+    copies: int
+    least: float
+    greatest: float
+    offset: float
+    square: float
+
+
 @dataclass
 class _Clip:
     """The values of one service and measure that are still kept: always an interval."""
@@ -31,6 +42,23 @@ class _Clip:
     pivot: float = 0.0
     value_count: int = 0
     cuts: int = 0
+    result: tuple | None = None
+
+    def advance(self, kept: _Moments, sigmas: float, max_cuts: int) -> None:
+        """Take in one pass: move the pivot to the mean, and then measure again, cut, or settle on a ``result``."""
+        self.value_count = self.value_count or kept.copies
+        if kept.least == kept.greatest:
+            mean, stddev = kept.least, 0.0
+        else:
+            mean, stddev = self.pivot + kept.offset, math.sqrt(max(kept.square - kept.offset * kept.offset, 0))
+        shift, self.pivot = abs(mean - self.pivot), mean
+        if shift > _MAX_PIVOT_SIGMAS * stddev:
+            return
+        low, high = mean - sigmas * stddev, mean + sigmas * stddev
+        if self.cuts < max_cuts and (kept.least < low or kept.greatest > high):
+            self.low, self.high, self.cuts = max(self.low, low), min(self.high, high), self.cuts + 1
+        else:
+            self.result = (self.value_count, self.cuts, kept.copies, mean, stddev, kept.least, kept.greatest)
 
 
 def outlier_threshold_fit(trips: DataFrame, sigmas: float = 6, max_cuts: int = 20) -> DataFrame:
@@ -39,36 +67,24 @@ def outlier_threshold_fit(trips: DataFrame, sigmas: float = 6, max_cuts: int = 2
     The trips are read once, into a count per distinct value. Each pass aggregates those counts for
     all unsettled measures together and collects one row for each.
     """
+    if sigmas <= 1:
+        raise ValueError("a cut within one deviation of the mean could leave no value")
     finite = measure_values(trips, ["service_type"], CLIPPED_MEASURES).where(F.abs("value") < math.inf)
     histogram = value_histogram(finite, MEASURE)
-    unsettled = {tuple(key): _Clip() for key in histogram.select(*MEASURE).distinct().collect()}
-    results = []
-    while unsettled:
-        for kept in _kept_moments(histogram, unsettled):
-            key = (kept.service_type, kept.measure_name)
-            clip = unsettled[key]
-            clip.value_count = clip.value_count or kept.copies
-            mean = kept.least if kept.least == kept.greatest else clip.pivot + kept.offset
-            stddev = 0.0 if kept.least == kept.greatest else math.sqrt(max(kept.square - kept.offset * kept.offset, 0))
-            is_precise = mean == clip.pivot or not abs(kept.offset) > _MAX_PIVOT_SIGMAS * stddev
-            low, high = mean - sigmas * stddev, mean + sigmas * stddev
-            clip.pivot = mean
-            if is_precise and clip.cuts < max_cuts and (kept.least < low or kept.greatest > high):
-                clip.low, clip.high, clip.cuts = max(clip.low, low), min(clip.high, high), clip.cuts + 1
-            elif is_precise:
-                results.append((*key, clip.value_count, clip.cuts, kept.copies, mean, stddev, kept.least, kept.greatest))
-                del unsettled[key]
-    return local_frame(trips.sparkSession, results, _SCHEMA)
-
-
-def _kept_moments(histogram: DataFrame, clips: dict[tuple, _Clip]) -> list[Row]:
-    """For each clip: the count and extremes of its values, and their mean offset and square about its pivot."""
+    clips = {tuple(key): _Clip() for key in histogram.select(*MEASURE).distinct().collect()}
+    while unsettled := {key: clip for key, clip in clips.items() if clip.result is None}:
+        for key, kept in _kept_moments(histogram, unsettled).items():
+            clips[key].advance(kept, sigmas, max_cuts)
+    return local_frame(trips.sparkSession, [(*key, *clip.result) for key, clip in clips.items()], _SCHEMA)
+
+
+def _kept_moments(histogram: DataFrame, clips: dict[tuple, _Clip]) -> dict[tuple, _Moments]:
     bounds = F.map_from_arrays(
         F.lit(["/".join(key) for key in clips]), F.lit([[clip.low, clip.high, clip.pivot] for clip in clips.values()])
     )
     low, high, pivot = (F.col("bounds")[position] for position in range(3))
     value, copies = F.col("value"), F.col("copies")
-    return (
+    moments = (
         histogram.withColumn("bounds", F.try_element_at(bounds, F.concat_ws("/", *MEASURE)))
         .where(value.between(low, high))
         .groupBy(*MEASURE)
@@ -79,5 +95,5 @@ def _kept_moments(histogram: DataFrame, clips: dict[tuple, _Clip]) -> list[Row]:
             (F.sum((value - pivot) * copies) / F.sum(copies)).alias("offset"),
             (F.sum((value - pivot) * (value - pivot) * copies) / F.sum(copies)).alias("square"),
         )
-        .collect()
     )
+    return {(service, measure): _Moments(*figures) for service, measure, *figures in moments.collect()}

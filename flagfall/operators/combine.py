@@ -18,16 +18,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``lookup`` is small enough to send to every executor.
+
+    One from tiny files passes on their size. Any other is evaluated and measured, so it should be
+    stored or checkpointed.
+    """
+    if int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * _COMPRESSION_ALLOWANCE <= max_bytes:
+        return True
+    return (lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``lookup`` for broadcast if its size allows, so that trips join it without a shuffle.
+    """Mark ``lookup`` for broadcast if it fits, so that trips join it without a shuffle.
 
-    A lookup from tiny files passes on their size. Any other is evaluated and measured, so pass one that
-    is stored or checkpointed. If it is too large it joins by shuffle, where Spark splits hot keys.
+    A larger one joins by shuffle, where adaptive execution splits the hot keys.
     """
-    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * _COMPRESSION_ALLOWANCE
-    if size > max_bytes:
-        size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -41,9 +41,10 @@ def join_both_ends(trips: DataFrame, zones: DataFrame, how: str = "left") -> Dat
     return trips
 
 
-def pickup_boroughs(zones: DataFrame) -> DataFrame:
-    """The ``borough`` of each ``pu_location_id``."""
-    return zones.select(F.col("location_id").alias("pu_location_id"), "borough")
+def with_pickup_borough(trips: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the pickup zone's ``borough``. By default, trips whose zone is null or not in the lookup are left out."""
+    boroughs = zones.select(F.col("location_id").alias("pu_location_id"), "borough")
+    return trips.join(broadcast_if_small(boroughs), "pu_location_id", how)
 
 
 def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:

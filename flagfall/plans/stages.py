@@ -21,7 +21,7 @@ from flagfall.operators.silver import silver_trips, stamp_lineage
 from flagfall.plans.metrics import publish_metrics
 from flagfall.plans.run import Run, Work
 from flagfall.quality.constraints import enforce_contract
-from flagfall.schemas import FACT_COLUMNS, LINEAGE_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS, ddl, require_service
+from flagfall.schemas import FACT_COLUMNS, FILE_COLUMNS, LINEAGE_COLUMNS, SILVER_COLUMNS, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.landing import scan_landed
 
@@ -62,7 +62,7 @@ def build_gold(run: Run, service: str, months: Sequence[Month]) -> None:
 
 def _no_trips(run: Run, service: str) -> DataFrame:
     """Bronze without rows, from which a service that has no trips yet still gets its empty tables."""
-    return local_frame(run.lake.spark, [], ddl(SOURCE_COLUMNS[service] | LINEAGE_COLUMNS))
+    return local_frame(run.lake.spark, [], ddl(FILE_COLUMNS[service] | LINEAGE_COLUMNS))
 
 
 BUILDERS = {"bronze": load_bronze, "silver": build_silver, "gold": build_gold}

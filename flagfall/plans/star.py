@@ -59,8 +59,11 @@ class StarSchema:
         """Trips and revenue per service, day and pickup borough, with that day's holiday and weather."""
         time, borough, weather = (self.dimensions[name].read() for name in ("time", "borough", "weather"))
         at_airport = F.greatest("pu_airport_key", "do_airport_key") != UNKNOWN_KEY
-        totals = {"trip_count": F.count("*"), "airport_trip_count": F.count_if(at_airport)}
-        totals["total_amount_sum"] = F.sum("total_amount")
+        totals = {
+            "trip_count": F.count("*"),
+            "airport_trip_count": F.count_if(at_airport),
+            "total_amount_sum": F.sum("total_amount"),
+        }
         return (
             self.fact.read()
             .groupBy("service_type", "time_key", F.col("pu_borough_key").alias("borough_key"), "weather_key")
@@ -91,7 +94,11 @@ def time_dimension(trips: DataFrame, events: DataFrame) -> DataFrame:
             _hour_key(hour_start).alias("time_key"),
             day,
             hour,
-            *(part(day).alias(part.__name__) for part in (F.year, F.quarter, F.month, F.weekofyear, F.dayofweek)),
+            F.year(day).alias("year"),
+            F.quarter(day).alias("quarter"),
+            F.month(day).alias("month"),
+            F.weekofyear(day).alias("iso_week"),
+            F.dayofweek(day).alias("dow"),
             season_of(day).alias("season_name"),
             day_part_of(hour).alias("day_part"),
             is_weekend(day).alias("is_weekend"),
@@ -124,8 +131,16 @@ def weather_dimension(weather: DataFrame) -> DataFrame:
 
 
 def event_dimension(events: DataFrame) -> DataFrame:
-    described = ("event_id", "event_name", "event_kind", "starts_at", "ends_at", F.col("locationid").alias("location_id"))
-    return _with_unknown(events.select(_hash_key("event_id").alias("event_key"), *described).distinct(), event_key=UNKNOWN_KEY)
+    members = events.select(
+        _hash_key("event_id").alias("event_key"),
+        "event_id",
+        "event_name",
+        "event_kind",
+        "starts_at",
+        "ends_at",
+        F.col("locationid").alias("location_id"),
+    )
+    return _with_unknown(members.distinct(), event_key=UNKNOWN_KEY)
 
 
 def keyed_trips(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -140,7 +155,7 @@ def keyed_trips(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
         .groupBy(F.to_date("starts_at").alias("pickup_date"), F.col("location_id").alias("pu_location_id"))
         .agg(F.min_by("event_key", F.struct("starts_at", "event_id")).alias("event_key"))
     )
-    citywide = first_events.where(F.isnull("pu_location_id")).select("pickup_date", F.col("event_key").alias("citywide"))
+    citywide = first_events.where(F.isnull("pu_location_id")).selectExpr("pickup_date", "event_key AS citywide")
     return (
         join_both_ends(trips.withColumn("pickup_date", pickup_date()), broadcast_if_small(places))
         .join(broadcast_if_small(days), "pickup_date", "left")
@@ -185,5 +200,6 @@ def _hour_key(moment: Column) -> Column:
 
 def _with_unknown(members: DataFrame, **values: object) -> DataFrame:
     """``members`` and one more row, which has the given values and is otherwise null."""
-    unknown = members.sparkSession.range(1, numPartitions=1).select(*(F.lit(v).alias(name) for name, v in values.items()))
+    one_row = members.sparkSession.range(1, numPartitions=1)
+    unknown = one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))
     return union_all([members, unknown])

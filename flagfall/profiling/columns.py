@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import or_zero, share_of, sum_where
 from flagfall.functions.dates import dataset_month
-from flagfall.operators.combine import broadcast_if_small, union_all
+from flagfall.operators.combine import union_all
 from flagfall.operators.labels import label_source_month
-from flagfall.operators.zones import pickup_boroughs
+from flagfall.operators.zones import with_pickup_borough
 from flagfall.schemas import SERVICE_MONTH, SOURCE_MONTH, quoted
 from flagfall.session import local_frame
 
@@ -92,7 +92,7 @@ def null_patterns(raw_by_service: Mapping[str, DataFrame], zones: DataFrame) ->
         for service, raw in raw_by_service.items()
     )
     return (
-        patterns.join(broadcast_if_small(pickup_boroughs(zones)), "pu_location_id", "left")
+        with_pickup_borough(patterns, zones, "left")
         .groupBy(*SERVICE_MONTH, F.col("borough").alias("pu_borough"), "missing_columns")
         .agg(F.count("*").alias("row_count"))
         .withColumn("month_share", share_of("row_count", *SERVICE_MONTH))

@@ -29,12 +29,13 @@ def file_schemas(observations: DataFrame) -> DataFrame:
     complete = F.filter("listed", lambda entry: entry["col_name"].isNotNull() & entry["col_type"].isNotNull())
     names = F.col("entries.col_name")
     firsts = F.filter("entries", lambda entry, index: F.array_position(names, entry["col_name"]) == index + 1)
+    unrepeated = F.when(F.array_distinct(names) == names, F.col("entries")).otherwise(firsts)
     return (
         observations.groupBy(*PARTITION)
         .agg(F.max_by("file_columns", "observed_at").alias("listed"))
         .where(F.isnotnull("listed"))
         .withColumn("entries", complete)
-        .select(*SERIES, dataset_month(), F.map_from_entries(firsts).alias("columns"))
+        .select(*SERIES, dataset_month(), F.map_from_entries(unrepeated).alias("columns"))
     )
 
 

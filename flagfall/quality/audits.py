@@ -35,9 +35,10 @@ HALF_A_CENT = 0.005
 
 def zone_reference_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per trip end: the ids that are null, absent from the lookup or unmappable, and the zones never used."""
-    ends = {"pickup": "pu_location_id", "dropoff": "do_location_id"}
+    ends = {"pu_location_id": "pickup", "do_location_id": "dropoff"}
     used = (
-        trips.unpivot(list(SOURCE_MONTH), [F.col(ids).alias(end) for end, ids in ends.items()], "trip_end", "location_id")
+        trips.withColumnsRenamed(ends)
+        .unpivot(SOURCE_MONTH, list(ends.values()), "trip_end", "location_id")
         .groupBy("trip_end", "location_id", *SOURCE_MONTH)
         .count()
         .groupBy("trip_end", "location_id")
@@ -47,7 +48,7 @@ def zone_reference_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.max(dataset_month()).alias("last_month"),
         )
     )
-    listed = zones.select(F.explode(F.lit(list(ends))).alias("trip_end"), "location_id", "is_mapped_zone")
+    listed = zones.select(F.explode(F.lit(list(ends.values()))).alias("trip_end"), "location_id", "is_mapped_zone")
     findings = {
         "null_id": F.isnull("location_id"),
         "absent": F.isnull("is_mapped_zone"),
@@ -125,8 +126,9 @@ def cast_failure_metrics(editions: DataFrame, service: str) -> DataFrame:
     wanted = dict(zip(SOURCE_COLUMNS[service], CONFORMED_COLUMNS[service].values(), strict=True))
     outcomes = []
     for name, dtype in editions.dtypes:
-        if dtype == "string" != wanted.get(name.lower(), dtype):
-            converted = to_canonical(F.col(name), dtype, wanted[name.lower()])
+        canonical_type = wanted.get(name.lower(), dtype)
+        if dtype == "string" and canonical_type != dtype:
+            converted = to_canonical(F.col(name), dtype, canonical_type)
             outcomes.append(F.struct(F.lit(name), F.isnull(name), converted.cast("double")))
     casts = F.array(*outcomes).cast("array<struct<column_name:string,was_null:boolean,value:double>>")
     failures = F.count_if(~F.col("was_null") & F.isnull("value"))

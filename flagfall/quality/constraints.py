@@ -147,5 +147,6 @@ def _contract_breaches(df: DataFrame, declared: Columns) -> list[tuple[str, str,
     for name in {**declared, **actual}:
         expected, found = declared.get(name), actual.get(name)
         if expected != found:
-            breaches.append((name, "missing" if found is None else "mistyped" if expected else "extra", expected, found))
+            violation = "missing" if found is None else "extra" if expected is None else "mistyped"
+            breaches.append((name, violation, expected, found))
     return breaches

@@ -49,4 +49,4 @@ DATA_TESTS: Suite = {
 
 def without_relationships(suite: Suite) -> Suite:
     """The tests that each table can pass on its own, for a lake that has no zone dimension."""
-    return {table: [check for check in checks if not isinstance(check, Relationship)] for table, checks in suite.items()}
+    return {name: [check for check in checks if not isinstance(check, Relationship)] for name, checks in suite.items()}

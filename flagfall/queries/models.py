@@ -59,11 +59,15 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the duration model, score the three held-out months with it, and store its error."""
     extracts, lake = Extracts(spark, folder), fresh_run(spark).lake
     zones, path = extracts.zones(), f"{lake.root}/models/trip_duration"
-    training, held_out = (duration.rides_with_features(part, zones) for part in duration.split_by_month(extracts.trips()))
-    duration.train(training).save(path)
-    predictions = duration.predict(PipelineModel.load(path), held_out)
-    lake.table("ops/trip_duration_errors").replace(duration.evaluate(predictions, training))
-    return predictions
+    split = duration.split_by_month(extracts.trips())
+    training, held_out = (duration.rides_with_features(trips, zones) for trips in split)
+    fits = [partial(duration.train, training), partial(duration.distance_baseline, training)]
+    model, baseline = in_parallel(spark, fits)
+    model.save(path)
+
+    scored = lake.table("gold/trip_durations").replace(duration.predict(PipelineModel.load(path), held_out)).read()
+    lake.table("ops/trip_duration_errors").replace(duration.evaluate(scored, baseline))
+    return scored
 
 
 def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ from flagfall.queries.control import END_MONTH, MAIN_LAKE, START_YEAR
 from flagfall.schemas import SERVICE_MONTH, SERVICES, SOURCE_MONTH
 from flagfall.session import in_parallel
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
 # The month that validates a deployment, and the last year that the interrupted backfill gets through silver.
@@ -72,12 +73,13 @@ def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop a backfill between a write and its record, restart it, and report each stage."""
-    publication, first = Extracts(spark, folder).first_editions(), fresh_run(spark, metrics=False)
+    extracts, first = Extracts(spark, folder), fresh_run(spark, metrics=False)
+    publication = extracts.first_editions()
     work = publication.months()
     early = {service: [month for month in work[service] if month.year <= LAST_YEAR_BEFORE_STOP] for service in work}
     late = {service: [month for month in work[service] if month not in early[service]] for service in work}
 
-    loads = [partial(load_edition, first, service, trips, work[service]) for service, [trips] in publication.trips.items()]
+    loads = [partial(load_edition, first, service, extracts.raw_trips(service), work[service]) for service in work]
     in_parallel(spark, [*loads, partial(load_zones, first, publication.zones)])
     run_stages(first, early, ["silver"])
     with suppress(RunInterrupted):
@@ -136,7 +138,7 @@ def partition_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Let into silver only the dataset-months that pass the blocking checks, and report on every month."""
     extracts, run = Extracts(spark, folder), fresh_run(spark)
     verdicts = publish_passing_months(run, _silver_views(extracts), extracts.zones())
-    published = reconcile.month_totals(run.lake.silver).select(*SERVICE_MONTH, F.col("row_count").alias("published_rows"))
+    published = _rows_per_month(run.lake.silver, "published_rows")
     return (
         verdicts.join(published, list(SERVICE_MONTH), "left")
         .withColumn("published_rows", or_zero("published_rows"))
@@ -164,14 +166,15 @@ def incremental_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Store all trips in silver and gold, apply retention once the landed files are due, and count what is kept."""
     extracts, workspace = Extracts(spark, folder), Workspace(spark, "lake")
-    run, publication = Run(Lake(spark, workspace.root), VERSION, blocking=False, metrics=False), extracts.first_editions()
+    run = Run(Lake(spark, workspace.root), VERSION, blocking=False, metrics=False)
+    publication = extracts.first_editions()
     work = publication.months()
     in_parallel(spark, [partial(ingest, run, publication, work), partial(_store_silver, extracts, run.lake)])
     run_stages(run, work, ["gold"])
 
     horizon = retention.oldest_kept_month(run.lake)
     retention.sweep(run.lake, datetime.now(UTC) + retention.RETENTION.landing + timedelta(days=1), workspace.remove)
-    gold = reconcile.month_totals(run.lake.fact).select(*SERVICE_MONTH, F.col("row_count").alias("gold_rows"))
+    gold = _rows_per_month(run.lake.fact, "gold_rows")
     return (
         reconcile.month_totals(run.lake.silver)
         .join(gold, list(SERVICE_MONTH), "left")
@@ -205,6 +208,10 @@ def _refreshed_lake(spark: SparkSession, folder: str) -> Lake:
     return refresh(spark, Workspace(spark, "lake").root, publication, version=VERSION, blocking=False)
 
 
+def _rows_per_month(layer: dict[str, Table], name: str) -> DataFrame:
+    return reconcile.month_totals(layer).select(*SERVICE_MONTH, F.col("row_count").alias(name))
+
+
 def _silver_views(extracts: Extracts) -> dict[str, DataFrame]:
     return {service: silver_trips(extracts.bronze(service), service) for service in SERVICES}
 

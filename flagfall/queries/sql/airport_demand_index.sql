@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT airport_code, traffic_date, arriving_passengers,
-        (SELECT count(*) FROM valid_trips WHERE pu_location_id = locationid AND pickup_date = traffic_date) AS pickup_count
+        (SELECT count(*) FROM valid_trips WHERE pu_location_id = locationid AND pickup_date = traffic_date)
+            AS pickup_count
     FROM airport_traffic
     QUALIFY row_number() OVER (
         PARTITION BY airport_code, traffic_date

@@ -4,7 +4,8 @@ WITH declared AS (
     SELECT 'green', column_name, column_type FROM (DESCRIBE green_trips)
 )
 SELECT service_type, column_name,
-    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS dtype,
+    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END
+        AS dtype,
     if(count(row_id) = 0, 0, 100 * (count(row_id) - count(v)) / count(row_id)) AS null_pct,
     count(DISTINCT if(v = '-0.0' AND column_type = 'DOUBLE', '0.0', v)) AS n_unique
 FROM declared

@@ -6,6 +6,7 @@ SELECT borough, is_weekend, pickup_hour, count(*) AS trip_count, sum(trip_distan
     free_flow_mph, free_flow_mph / speed_mph AS congestion_index
 FROM rides
 LEFT JOIN (
-    SELECT borough, sum(trip_distance) / (sum(secs) / 3600) AS free_flow_mph FROM rides WHERE pickup_hour <= 4 GROUP BY ALL
+    SELECT borough, sum(trip_distance) / (sum(secs) / 3600) AS free_flow_mph
+    FROM rides WHERE pickup_hour <= 4 GROUP BY ALL
 ) USING (borough)
 GROUP BY borough, is_weekend, pickup_hour, free_flow_mph

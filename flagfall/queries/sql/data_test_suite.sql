@@ -4,7 +4,8 @@ WITH faults AS (
         count(pu_location_id) FILTER (pu_borough IS NULL) AS unknown_pickups,
         count(do_location_id) FILTER (do_borough IS NULL) AS unknown_dropoffs,
         count(DISTINCT service_type) FILTER (pickup_ts IS NULL) AS undated_days,
-        count(DISTINCT (service_type, pu_location_id)) FILTER (edition IS NOT NULL AND pickup_ts IS NULL) AS undated_hours,
+        count(DISTINCT (service_type, pu_location_id)) FILTER (edition IS NOT NULL AND pickup_ts IS NULL)
+            AS undated_hours,
         count(DISTINCT (service_type, pickup_date, pickup_hour)) FILTER (edition IS NOT NULL AND pu_location_id IS NULL)
             AS zoneless_hours
     FROM (VALUES (''), ('_yellow'), ('_green')) scopes(suffix)
@@ -36,7 +37,8 @@ tests AS (
         ('hourly', 'both', 'not_null', ['pu_location_id'], zoneless_hours),
         ('quality', 'service', 'not_null', ['metric_year', 'metric_month', 'dataset_month', 'row_count'], 0),
         ('quarantine', 'unified', 'not_null', ['pickup_ts'], undated),
-        ('quarantine', 'unified', 'not_null', ['service_type', 'dataset_month', 'quarantine_reason', 'quarantined_at'], 0)
+        ('quarantine', 'unified', 'not_null', ['service_type', 'dataset_month'], 0),
+        ('quarantine', 'unified', 'not_null', ['quarantine_reason', 'quarantined_at'], 0)
     ) declared(stem, scope, test_name, column_names, failures)
     WHERE scope IN ('both', if(suffix = '', 'unified', 'service'))
 )

@@ -4,7 +4,8 @@ WITH spans AS (
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS weeks_back FROM city_events WHERE ends_at > starts_at)
 ),
 counted AS (
-    SELECT event_id, event_kind, weeks_back, count(pickup_ts) FILTER (locationid IS NULL OR locationid = pu_location_id) AS n
+    SELECT event_id, event_kind, weeks_back,
+        count(pickup_ts) FILTER (locationid IS NULL OR locationid = pu_location_id) AS n
     FROM spans LEFT JOIN valid_trips ON pickup_ts >= begins AND pickup_ts < ends
     GROUP BY ALL
 )

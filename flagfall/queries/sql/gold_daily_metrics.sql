@@ -17,7 +17,8 @@ WITH days AS (
         quantile_disc(COLUMNS('^(total_amount|trip_distance|trip_duration_minutes)$'), 0.9) AS "p90_\1",
         quantile_disc(COLUMNS('^(total_amount|trip_distance|trip_duration_minutes)$'), 0.95) AS "p95_\1",
         trip_count - valid_trip_count AS invalid_trip_rows,
-        sum(COLUMNS('^(?:is|has)_(zero_.*|implausible_fare|airport_trip|.*_borough_trip|unmapped_zone)$')::INT) AS "\1_rows"
+        sum(COLUMNS('^(?:is|has)_(zero_.*|implausible_fare|airport_trip|.*_borough_trip|unmapped_zone)$')::INT)
+            AS "\1_rows"
     FROM fact
     GROUP BY service_type, pickup_year, pickup_month, pickup_date, season_name
 )

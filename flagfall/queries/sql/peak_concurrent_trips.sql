@@ -15,6 +15,7 @@ SELECT service_type, trip_date, max(under_way) AS peak_trips,
     first(instant ORDER BY under_way DESC, instant) AS peak_at, busy_seconds
 FROM instants
 JOIN (
-    SELECT service_type, trip_date, sum(date_diff('second', begins, ends))::BIGINT AS busy_seconds FROM pieces GROUP BY ALL
+    SELECT service_type, trip_date, sum(date_diff('second', begins, ends))::BIGINT AS busy_seconds
+    FROM pieces GROUP BY ALL
 ) USING (service_type, trip_date)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT service_type, dataset_month, count(*) AS n, count(*) FILTER (NOT is_valid_trip) AS bad FROM trips GROUP BY ALL
+    SELECT service_type, dataset_month, count(*) AS n, count(*) FILTER (NOT is_valid_trip) AS bad
+    FROM trips GROUP BY ALL
 ),
 loads AS (
     SELECT service_type, dataset_month, coalesce(n, 0) AS n, coalesce(bad, 0) AS bad

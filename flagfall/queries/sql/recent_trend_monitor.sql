@@ -1,6 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(max(source_start) - INTERVAL 2 MONTH, last_day(max(source_start)), INTERVAL 1 DAY))::DATE AS d
-    FROM trips
+    SELECT unnest(generate_series(newest - INTERVAL 2 MONTH, last_day(newest), INTERVAL 1 DAY))::DATE AS d
+    FROM (SELECT max(source_start) AS newest FROM trips)
 ),
 spans AS (
     SELECT c.service_type, d, d - pickup_date AS age, is_valid_trip, fare_amount

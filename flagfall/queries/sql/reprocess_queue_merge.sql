@@ -2,7 +2,8 @@ WITH latest AS (
     FROM reprocess_requests
     QUALIFY row_number() OVER (
         PARTITION BY lake_root, service, source_year, source_month
-        ORDER BY requested_at DESC, reason DESC, start_stage DESC, requested_by DESC, transformation_version DESC NULLS LAST
+        ORDER BY requested_at DESC, reason DESC, start_stage DESC, requested_by DESC,
+            transformation_version DESC NULLS LAST
     ) = 1
 )
 SELECT lake_root, service, source_year, source_month, requested_at, reason, start_stage, requested_by,

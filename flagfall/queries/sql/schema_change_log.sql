@@ -7,6 +7,7 @@ WITH steps AS (
 SELECT *,
     CASE WHEN old_dtype IS NULL THEN 'added' WHEN new_dtype IS NULL THEN 'removed' ELSE 'retyped' END AS change_kind,
     change_kind = 'removed'
-        OR (change_kind = 'retyped' AND NOT list_has_all(['int', 'bigint', 'double'], [old_dtype, new_dtype])) AS is_breaking
+        OR (change_kind = 'retyped' AND NOT list_has_all(['int', 'bigint', 'double'], [old_dtype, new_dtype]))
+            AS is_breaking
 FROM steps
 WHERE previous_month IS NOT NULL AND old_dtype IS DISTINCT FROM new_dtype

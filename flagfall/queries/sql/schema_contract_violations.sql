@@ -4,7 +4,8 @@ WITH declared AS (
     SELECT 'green', column_name, column_type FROM (DESCRIBE green_trips)
 ),
 expected AS (
-    SELECT lake_root, service, dataset_month, column_name, replace(lower(column_type), 'varchar', 'string') AS expected_dtype
+    SELECT lake_root, service, dataset_month, column_name,
+        replace(lower(column_type), 'varchar', 'string') AS expected_dtype
     FROM files JOIN declared USING (service)
     WHERE column_name NOT IN ('source_year', 'source_month')
 )

@@ -78,7 +78,8 @@ fact AS (
         has_unmapped_pu_zone OR has_unmapped_do_zone AS has_unmapped_zone,
         (a.borough = b.borough) IS TRUE AS is_intra_borough_trip,
         (a.borough <> b.borough) IS TRUE AS is_inter_borough_trip,
-        year(pickup_ts)::INT AS pickup_year, month(pickup_ts)::INT AS pickup_month, dayofweek(pickup_ts)::INT + 1 AS dow,
+        year(pickup_ts)::INT AS pickup_year, month(pickup_ts)::INT AS pickup_month,
+        dayofweek(pickup_ts)::INT + 1 AS dow,
         (NOT is_weekend AND (pickup_hour BETWEEN 7 AND 9 OR pickup_hour BETWEEN 16 AND 19)) IS TRUE AS is_peak_commute,
         (tip_amount <> 0) IS NOT TRUE AS is_zero_tip,
         (trip_distance <> 0) IS NOT TRUE AS is_zero_distance,
@@ -139,7 +140,8 @@ observations AS (
         lag(observed_at) OVER in_order IS NOT NULL AND fingerprint IS DISTINCT FROM lag(fingerprint) OVER in_order
             AS source_metadata_changed,
         lead(observed_at) OVER in_order IS NULL AS is_current
-    FROM (SELECT DISTINCT *, to_json([etag, last_modified, content_length::VARCHAR]) AS fingerprint FROM source_observations)
+    FROM (SELECT DISTINCT *, to_json([etag, last_modified, content_length::VARCHAR]) AS fingerprint
+        FROM source_observations)
     WINDOW in_order AS (PARTITION BY lake_root, service, source_year, source_month ORDER BY observed_at)
 ),
 files AS (

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT unnest(['pickup', 'dropoff']) AS trip_end, unnest([pu_location_id, do_location_id]) AS location_id, dataset_month
+    SELECT unnest(['pickup', 'dropoff']) AS trip_end, unnest([pu_location_id, do_location_id]) AS location_id,
+        dataset_month
     FROM trips
 )
 SELECT trip_end, location_id,

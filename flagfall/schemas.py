@@ -106,6 +106,11 @@ def _inserted(columns: Columns, after: str, extra: Columns) -> dict[str, str]:
     return dict([*items[:position], *extra.items(), *items[position:]])
 
 
+# The source columns as Spark reads them from a file, where times have no zone.
+FILE_COLUMNS = {
+    service: {name: "timestamp_ntz" if dtype == "timestamp" else dtype for name, dtype in columns.items()}
+    for service, columns in SOURCE_COLUMNS.items()
+}
 CONFORMED_COLUMNS = {
     service: {CANONICAL_NAMES.get(name, name): CANONICAL_TYPES.get(name, dtype) for name, dtype in columns.items()}
     for service, columns in SOURCE_COLUMNS.items()

@@ -80,7 +80,8 @@ class Extracts:
 
     def listed_history(self) -> Publication:
         """The first edition of all files, the archives included, with the publisher's listing."""
-        return Publication({service: self.raw_history(service) for service in SERVICES}, listing=self.table("source_files"))
+        trips = {service: self.raw_history(service) for service in SERVICES}
+        return Publication(trips, listing=self.table("source_files"))
 
     def present_editions(self) -> Publication:
         """What the publisher lists today: each month's latest reissue, or else its first edition."""

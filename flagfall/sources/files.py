@@ -41,8 +41,10 @@ class Files:
         file = next((entry for entry in entries if not entry.getName().startswith(("_", "."))), None)
         if file is None:
             raise FileNotFoundError(f"no Parquet file in {path}")
-        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(file, self._settings)
-        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        parquet = self._jvm.org.apache.parquet
+        source = parquet.hadoop.util.HadoopInputFile.fromPath(file, self._settings)
+        options = parquet.HadoopReadOptions.builder(self._settings).build()
+        with closing(parquet.hadoop.ParquetFileReader.open(source, options)) as reader:
             return reader.getFileMetaData().getSchema().toString()
 
     def make_folder(self, path: str) -> str:

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.dates import dataset_month, in_months
 from flagfall.months import Month, month_range
 from flagfall.operators.combine import union_all
-from flagfall.operators.evolution import evolve_schema, widest_columns
-from flagfall.schemas import SERVICES, SOURCE_COLUMNS, SOURCE_MONTH, ddl, require_service
+from flagfall.operators.evolution import evolve_schema
+from flagfall.schemas import FILE_COLUMNS, SERVICES, SOURCE_MONTH, Columns, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.files import Files, normalize_root
 from flagfall.sources.parquet import Scan, read_by_schema
@@ -23,6 +25,14 @@ FILE_NAME = "{service}_tripdata_{year}-{month}.parquet"
 _MONTH_FILE = "landing/{service}/year={year}/month={month}/" + FILE_NAME
 
 
+class _Part(NamedTuple):
+    """The rows that one table has for one month, waiting in the staging folder."""
+
+    month: Month
+    path: str
+    columns: Columns
+
+
 def relative_path(service: str, month: Month) -> str:
     """Where a dataset-month lands within a lake. Rejects an unknown service or month."""
     year, number = Month.of(*month).label.split("-")
@@ -47,7 +57,7 @@ def month_of_file(path: str) -> Month:
 
 def land_months(
     spark: SparkSession, root: str, service: str, tables: Sequence[DataFrame], months: Sequence[Month]
-) -> dict[Month, dict[str, str]]:
+) -> dict[Month, Columns]:
     """Land ``months`` from tables of source rows that carry their source month; return each month's columns.
 
     Each table is scanned once and split by month in a staging folder, where a large month spreads over
@@ -56,30 +66,28 @@ def land_months(
     """
     targets = {month: landing_path(root, service, month) for month in months}
     staging = Workspace(spark, "_staging", parent=f"{normalize_root(root)}/landing")
+    no_rows = tables[-1].drop(*SOURCE_MONTH).limit(0)
 
-    def stage(number: int, table: DataFrame) -> dict[Month, str]:
+    def split(number: int, table: DataFrame) -> list[_Part]:
         staged = Table(spark, staging.path(str(number)), SOURCE_MONTH)
         staged.replace(table.where(in_months(months)).hint("rebalance", *SOURCE_MONTH))
-        return {month: staged.partition_path(month) for month in staged.months()}
+        columns = dict(table.drop(*SOURCE_MONTH).dtypes)
+        return [_Part(month, staged.partition_path(month), columns) for month in staged.months()]
 
-    def place(target: str, parts: list[str]) -> None:
-        if len(parts) == 1 and not staging.exists(target):
-            staging.move(parts[0], target)
-        else:
-            content = [spark.read.parquet(part) for part in parts] or [contents[-1].limit(0)]
-            evolve_schema(*content).write.parquet(target, mode="overwrite")
+    def place(month: Month, parts: list[_Part]) -> Columns:
+        if len(parts) == 1 and not staging.exists(targets[month]):
+            staging.move(parts[0].path, targets[month])
+            return parts[0].columns
+        rows = evolve_schema(*(spark.read.parquet(part.path) for part in parts)) if parts else no_rows
+        rows.write.parquet(targets[month], mode="overwrite")
+        return dict(rows.dtypes)
 
-    contents = [table.drop(*SOURCE_MONTH) for table in tables]
     try:
-        staged = in_parallel(spark, [partial(stage, number, table) for number, table in enumerate(tables)])
-        holders = {month: [number for number, paths in enumerate(staged) if month in paths] for month in months}
-        in_parallel(
-            spark,
-            [partial(place, targets[month], [staged[number][month] for number in holders[month]]) for month in months],
-        )
+        parts = list(chain(*in_parallel(spark, [partial(split, *numbered) for numbered in enumerate(tables)])))
+        placements = [partial(place, month, [part for part in parts if part.month == month]) for month in months]
+        return dict(zip(months, in_parallel(spark, placements), strict=True))
     finally:
         staging.remove(staging.root)
-    return {month: widest_columns(dict(contents[number].dtypes) for number in holders[month] or [-1]) for month in months}
 
 
 def scan_month(spark: SparkSession, root: str, service: str, year: int, month: int) -> DataFrame:
@@ -102,7 +110,7 @@ def scan_month_range(
     """
     wanted = set(month_range(*years, months)).intersection(landed_months(spark, root, service))
     if not wanted:
-        return local_frame(spark, [], ddl({"dataset": "string", **SOURCE_COLUMNS[service]}))
+        return local_frame(spark, [], ddl({"dataset": "string", **FILE_COLUMNS[service]}))
     trips = evolve_schema(*(scan.rows for scan in scan_landed(spark, root, service, sorted(wanted))))
     return trips.select(dataset_month().alias("dataset"), "*").drop(*SOURCE_MONTH)
 

@@ -21,6 +21,9 @@ from flagfall.session import local_frame
 from flagfall.sources.files import Files
 from flagfall.sources.parquet import Scan, read_by_schema
 
+# Copies of a row compress to almost nothing, so size alone would not split them among the readers.
+MAX_ROWS_PER_FILE = 5_000_000
+
 # Spark's default for JSON stops at milliseconds, which would reorder records that are close in time.
 _JSON_WRITE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -107,7 +110,7 @@ class Table:
         return sorted(Month(*(int(name.partition("=")[2]) for name in names)) for names in folders)
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.partitionBy(*self.partition_by)
+        return df.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
     def _column_lists(self) -> list[str]:
         return self._files.glob(f"{self.path}/_columns-*.json")

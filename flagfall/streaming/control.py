@@ -50,4 +50,6 @@ class StageHandoff(BatchwiseJob):
 
 def handoff_events(observations: DataFrame, log: DataFrame) -> DataFrame:
     """The landings and the gold builds as one stream, so that a single checkpoint covers both."""
-    return union_all([observations.select(*PARTITION, "observed_at"), log.where(is_gold()).select(*PARTITION, "recorded_at")])
+    landings = observations.select(*PARTITION, "observed_at")
+    builds = log.where(is_gold()).select(*PARTITION, "recorded_at")
+    return union_all([landings, builds])

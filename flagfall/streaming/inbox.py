@@ -46,7 +46,7 @@ class Replay:
         self.inboxes = {name: self.workspace.make_folder(self.workspace.path(f"inbox/{name}")) for name in tables}
 
     def through(self, job: StreamJob, stream: DataFrame) -> DataFrame:
-        """Run ``job`` on a ``stream`` of the inboxes, and return its result. Each delivery lands while it is stopped."""
+        """Run ``job`` on a ``stream`` of the inboxes and return its result. Deliveries land while it is stopped."""
         in_parallel(job.spark, [partial(self._split, name) for name in self.tables])
         for delivery in range(self.deliveries):
             for name in self.tables:

@@ -58,7 +58,8 @@ class BatchwiseJob(StreamJob):
 
     def journal(self, name: str, rows: DataFrame, batch_id: int) -> Scan:
         """File a batch's ``rows`` by source month; return those months and all that any batch has filed for them."""
-        table = file_under_batch(self.table(name, BATCH, *SOURCE_MONTH), rows.hint("rebalance", *SOURCE_MONTH), batch_id)
+        table = self.table(name, BATCH, *SOURCE_MONTH)
+        file_under_batch(table, rows.hint("rebalance", *SOURCE_MONTH), batch_id)
         months = table.months(batch_id)
         return Scan(table.read().where(in_months(months)).drop(BATCH), months)
 

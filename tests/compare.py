@@ -52,7 +52,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         for table in tables
     )
     for got_row, wanted_row in zip(got, wanted, strict=False):
-        differences = {field.name: pair for field, *pair in zip(columns, got_row, wanted_row, strict=True) if not _agree(*pair)}
+        differences = {
+            field.name: pair for field, *pair in zip(columns, got_row, wanted_row, strict=True) if not _agree(*pair)
+        }
         assert not differences, f"in row {got_row}"
     assert len(got) == len(wanted)
 

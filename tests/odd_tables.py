@@ -33,7 +33,9 @@ _EXTREMES = {
 }
 _EXTREME_SECONDS = [None, -1, 0, 0.4, 1, 100, 120, 7200, 14400, 14401, 86400, 86401]
 _NUMBER_TEXTS = ["1", "1.00", " 2 ", "+3", "-0.5", "", "N/A", "2,5", "1e2", "2d", "NaN", ".5", "5.", "١", "1\n", None]
-_FINGERPRINTS = {"etag": ['"a"', '"a"', '"b"', None], "last_modified": ["Mon", "Mon", ""], "content_length": [7, 7, None]}
+_FINGERPRINTS = {
+    "etag": ['"a"', '"a"', '"b"', None], "last_modified": ["Mon", "Mon", ""], "content_length": [7, 7, None]
+}
 
 
 def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
@@ -94,9 +96,13 @@ def _trips(draw: random.Random, months: list[Month], per_month: int) -> list[dic
 def _reissues(draw: random.Random, first_edition: list[dict]) -> list[dict]:
     rows = []
     for month, revision in [(MONTHS[1], 2), (MONTHS[5], 2), (MONTHS[5], 4), (MONTHS[3], 3), (Month(2019, 7), 2)]:
-        kept = [row for row in first_edition if (row["source_year"], row["source_month"]) == month and draw.random() < 0.8]
+        kept = [
+            row for row in first_edition if (row["source_year"], row["source_month"]) == month and draw.random() < 0.8
+        ]
         for row in kept + _trips(draw, [month, month], 5):
-            texts = {name: draw.choice(_NUMBER_TEXTS) for name in ("passenger_count", "ratecodeid", "congestion_surcharge")}
+            texts = {
+                name: draw.choice(_NUMBER_TEXTS) for name in ("passenger_count", "ratecodeid", "congestion_surcharge")
+            }
             rows.append(row | texts | {"revision": revision, "cordon_fee": draw.choice([None, 0.75])})
     return rows
 
@@ -124,7 +130,9 @@ def _control_tables(draw: random.Random) -> dict[str, list[dict]]:
                 for _ in range(draw.choice([0, 3, 8, 14])):
                     stage = draw.choice(["ingestion", "bronze", "silver", "gold", "gold", "export"])
                     made_by = {"transformation_version": draw.choice(versions), "run_id": draw.choice([None, "a", "é"])}
-                    outcome = {"stage": stage, "recorded_at": draw.choice(times), "reprocess_reason": draw.choice(reasons)}
+                    outcome = {
+                        "stage": stage, "recorded_at": draw.choice(times), "reprocess_reason": draw.choice(reasons)
+                    }
                     states += [key | made_by | outcome] * draw.choice([1, 1, 2])
                 for moment in draw.sample(times, draw.randrange(6)):
                     seen = {"observed_at": moment, "file_columns": _file_columns(draw, service), **_fingerprint(draw)}
@@ -138,9 +146,13 @@ def _control_tables(draw: random.Random) -> dict[str, list[dict]]:
 
 def _file_columns(draw: random.Random, service: str) -> list[dict | None] | None:
     declared = list(SOURCE_COLUMNS.get(service, {"fare": "double"}).items())
-    oddities = [("VendorID", "int"), ("vendorid", "string"), ("extra", "int"), ("extra", None), (None, "int"), ("a-b", "int")]
+    oddities = [
+        ("VendorID", "int"), ("vendorid", "string"), ("extra", "int"), ("extra", None), (None, "int"), ("a-b", "int")
+    ]
     columns = draw.sample(oddities, draw.randrange(3)) + draw.sample(declared, len(declared) - draw.randrange(2))
-    entries = [{"col_name": name, "col_type": dtype} for name, dtype in [*columns, ("a", "double")][: draw.choice([-1, 99])]]
+    entries = [
+        {"col_name": name, "col_type": dtype} for name, dtype in [*columns, ("a", "double")][: draw.choice([-1, 99])]
+    ]
     return draw.choice([entries] * 6 + [[*entries, None], [], None])
 
 
@@ -152,7 +164,10 @@ def _readings(draw: random.Random) -> list[dict]:
         for station, obs_type in [(station, obs_type) for station in ("S1", "S2") for obs_type in values]:
             for _ in range(draw.choice([0, 1, 1, 2, 3])):
                 value = draw.choice(values[obs_type] * 3 + [None, -9999])
-                sent = {"quality_flag": draw.choice([None] * 9 + ["X", ""]), "received_at": datetime(2020, 1, draw.choice([1, 2]))}
+                sent = {
+                    "quality_flag": draw.choice([None] * 9 + ["X", ""]),
+                    "received_at": datetime(2020, 1, draw.choice([1, 2])),
+                }
                 rows.append({"station_id": station, "obs_date": day, "obs_type": obs_type, "obs_value": value, **sent})
     return [*rows, rows[0] | {"station_id": "never works", "obs_value": None}]
 

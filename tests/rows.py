@@ -48,7 +48,9 @@ TABLES = {
         **_MONTH,
         **_declare("etag string, last_modified string, content_length bigint"),
     },
-    "stage_states": {name: dtype for name, dtype in STAGE_RECORD_COLUMNS.items() if name not in ("attempt", "revision")},
+    "stage_states": {
+        name: dtype for name, dtype in STAGE_RECORD_COLUMNS.items() if name not in ("attempt", "revision")
+    },
     "source_observations": OBSERVATION_COLUMNS,
     "reprocess_requests": REQUEST_COLUMNS,
     "weather_readings": _declare(

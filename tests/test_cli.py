@@ -1,13 +1,16 @@
 """The command line, on a folder of monthly files as they are downloaded."""
 
 import csv
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from flagfall.cli import main
+from flagfall.queries.catalog import jobs
 from flagfall.sources.zone_csv import HEADER
 from tests.rows import ZONES
 
@@ -21,8 +24,15 @@ def downloads(tmp_path):
         csv.writer(file).writerows([HEADER, *(list(zone.values())[:4] for zone in ZONES)])
 
     def download(month: int, passengers: list, zone: int = 2) -> None:
-        times = {"tpep_pickup_datetime": datetime(2018, month, 5, 9), "tpep_dropoff_datetime": datetime(2018, month, 5, 10)}
-        ride = {"VendorID": 1, **times, "PULocationID": zone, "DOLocationID": 3, "trip_distance": 2.0, "total_amount": 10.0}
+        ride = {
+            "VendorID": 1,
+            "tpep_pickup_datetime": datetime(2018, month, 5, 9),
+            "tpep_dropoff_datetime": datetime(2018, month, 5, 10),
+            "PULocationID": zone,
+            "DOLocationID": 3,
+            "trip_distance": 2.0,
+            "total_amount": 10.0,
+        }
         rows = [ride | {"passenger_count": count} for count in passengers]
         pq.write_table(pa.Table.from_pylist(rows), folder / f"yellow_tripdata_2018-{month:02d}.parquet")
 
@@ -56,7 +66,8 @@ def test_scheduled_runs_follow_the_downloads(flagfall, downloads, tmp_path):
     download(2, ["1", "N/A", "3"])
     assert catch_up() == [(2, "source_republish")]
     assert sorted(pq.read_table(f"{lake}/gold/daily")["trip_count"].to_pylist()) == [2, 3]
-    assert {"column_name": "passenger_count", "_2018_01": "bigint", "_2018_02": "string"} in flagfall("schemas", lake, "yellow")
+    types = {"column_name": "passenger_count", "_2018_01": "bigint", "_2018_02": "string"}
+    assert types in flagfall("schemas", lake, "yellow")
 
     assert catch_up("--version", "v4") == [(month, "transformation_version_changed") for month in (1, 2)]
     assert {row["passed"] for row in flagfall("test", lake)} == {True}
@@ -81,3 +92,8 @@ def test_a_blocked_refresh_can_be_examined_and_resumed(flagfall, downloads, tmp_
 def test_a_job_prints_its_result(spark, odd_folder, capsys):
     assert main(["job", "records_per_month", odd_folder]) == 0
     assert "total_records" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert set(jobs()) <= set(listed)

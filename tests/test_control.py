@@ -18,8 +18,12 @@ def test_the_life_of_a_reprocess_request(spark, make_folder, tmp_path):
     stored = Lake(spark, str(tmp_path)).reprocess_queue
 
     def request(on: int) -> list[tuple]:
-        rows = [control_record(requested_at=day(on), reason="source_republish", start_stage="ingestion", requested_by="a")]
-        queue.submit_requests(stored, Extracts(spark, make_folder(reprocess_requests=rows)).records("reprocess_requests"))
+        rows = [
+            control_record(requested_at=day(on), reason="source_republish", start_stage="ingestion", requested_by="a")
+        ]
+        queue.submit_requests(
+            stored, Extracts(spark, make_folder(reprocess_requests=rows)).records("reprocess_requests")
+        )
         return values_of(stored.read(), "requested_at", "status", "completed_at")
 
     def build(on: int, reason: str | None, month: tuple = (2019, 6)) -> list[tuple]:
@@ -53,7 +57,9 @@ def test_a_late_observation_joins_the_audit_without_becoming_current(spark, make
     lake = Lake(spark, str(tmp_path))
     for on, etag in ((2, "b"), (1, "a")):
         folder = make_folder(source_observations=[control_record(observed_at=day(on), etag=etag)])
-        record_observations(lake.source_audit, lake.source_current, Extracts(spark, folder).records("source_observations"))
+        record_observations(
+            lake.source_audit, lake.source_current, Extracts(spark, folder).records("source_observations")
+        )
 
     assert values_of(lake.source_audit.read(), "etag") == [("a",), ("b",)]
     assert values_of(lake.source_current.read(), "etag") == [("b",)]

@@ -57,11 +57,14 @@ def recorded_stages(lake: Lake) -> set[str]:
 
 def test_a_second_refresh_gives_the_same_tables(spark, make_folder, tmp_path):
     publication = Extracts(spark, make_folder(yellow_trips=TRIPS)).first_editions()
-    first, second = (values_of(reconcile.table_totals(refresh(spark, str(tmp_path), publication, version="v1"))) for _ in "12")
+    first, second = (
+        values_of(reconcile.table_totals(refresh(spark, str(tmp_path), publication, version="v1"))) for _ in range(2)
+    )
 
     assert first == second
     assert len(first) == 17
-    assert {("trips", 5, 5, 76.0), ("daily", 4, 5, 76.0), ("quarantine", 1, 1, 14.0), ("silver_green", 0, 0, None)} < set(first)
+    assert {("trips", 5, 5, 76.0), ("daily", 4, 5, 76.0), ("quarantine", 1, 1, 14.0)} < set(first)
+    assert ("silver_green", 0, 0, None) in first
 
 
 def test_reissues_replace_only_their_own_months(spark, make_folder, tmp_path):
@@ -86,7 +89,8 @@ def test_reissues_replace_only_their_own_months(spark, make_folder, tmp_path):
     run_stages(run, {"yellow": [MARCH]}, ["silver", "gold"])
     unify(run)
 
-    assert values_of(lake.unified_fact.read(), "source_month") == values_of(lake.quality["yellow"].read(), "metric_month") == [(1,), (2,)]
+    assert values_of(lake.unified_fact.read(), "source_month") == [(1,), (2,)]
+    assert values_of(lake.quality["yellow"].read(), "metric_month") == [(1,), (2,)]
     assert_gold_is_in_step(lake)
 
 
@@ -98,13 +102,16 @@ def test_a_failed_test_stops_a_blocking_run_and_only_warns_otherwise(spark, make
         run_month(spark, lake.root, *month, version="v1", publication=publication)
     assert set(lake.published_tables()) == {"zones", "bronze_yellow", "silver_yellow"}
     assert recorded_stages(lake) == {"ingestion", "bronze"}
-    assert values_of(reconcile.violations(lake, "silver_yellow", "relationships", "do_location_id"), "do_location_id") == [(999,)]
+    offenders = reconcile.violations(lake, "silver_yellow", "relationships", "do_location_id")
+    assert values_of(offenders, "do_location_id") == [(999,)]
 
     run_month(spark, lake.root, *month, version="v1", stages=["silver", "gold"], blocking=False)
     assert lake.fact["yellow"].read().count() == 2
-    assert set(values_of(lake.stage_log.read(), "transformation_version", "reprocess_reason")) == {("v1", "manual_override")}
+    records = values_of(lake.stage_log.read(), "transformation_version", "reprocess_reason")
+    assert set(records) == {("v1", "manual_override")}
     reports = [json.loads(path.read_text()) for path in (tmp_path / "ops/run_reports").glob("*.json")]
-    assert sorted((report["dataset_month"], report["status"]) for report in reports) == [("2018-01", "failed"), ("2018-01", "success")]
+    outcomes = sorted((report["dataset_month"], report["status"]) for report in reports)
+    assert outcomes == [("2018-01", "failed"), ("2018-01", "success")]
 
 
 @pytest.mark.parametrize(
@@ -123,7 +130,9 @@ def test_a_senseless_manual_run_is_rejected_before_it_writes(spark, tmp_path, ar
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("faulty", [ZONES[0], ZONES[0] | {"locationid": 99, "borough": None}], ids=["repeated", "incomplete"])
+@pytest.mark.parametrize(
+    "faulty", [ZONES[0], ZONES[0] | {"locationid": 99, "borough": None}], ids=["repeated", "incomplete"]
+)
 def test_a_faulty_lookup_never_replaces_the_zone_dimension(spark, make_folder, tmp_path, faulty):
     run = Run(Lake(spark, str(tmp_path)), "v1", blocking=False)
     load_zones(run, Extracts(spark, make_folder()).table("zone_lookup"))
@@ -179,7 +188,8 @@ def test_a_blocked_month_gets_neither_data_nor_a_record(spark, make_folder, tmp_
 
 def test_retention_removes_only_what_has_expired(spark, make_folder):
     newest = Month(2019, 2)
-    publication = Extracts(spark, make_folder(yellow_trips=[*TRIPS, trip(datetime(2019, 2, 1))])).first_editions(["yellow"])
+    folder = make_folder(yellow_trips=[*TRIPS, trip(datetime(2019, 2, 1))])
+    publication = Extracts(spark, folder).first_editions(["yellow"])
     workspace = Workspace(spark, "lake")
     lake, now = refresh(spark, workspace.root, publication, version="v1"), datetime.now(UTC)
     for month, age in ((JANUARY, 15), (FEBRUARY, 13)):
@@ -200,7 +210,8 @@ def test_retention_removes_only_what_has_expired(spark, make_folder):
 
 def test_star_keys_are_stable_and_checked(spark, odd_folder, tmp_path):
     extracts = Extracts(spark, odd_folder)
-    inputs = extracts.trips(), extracts.zones(), daily_weather(extracts.table("weather_readings")), extracts.records("city_events")
+    weather = daily_weather(extracts.table("weather_readings"))
+    inputs = extracts.trips(), extracts.zones(), weather, extracts.records("city_events")
     first, second = (StarSchema(Lake(spark, str(tmp_path / name))) for name in ("first", "second"))
     first.build(*inputs)
     second.build(*(table.repartition(3) for table in inputs))

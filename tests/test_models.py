@@ -49,7 +49,8 @@ def test_flow_rank_is_the_walks_stationary_distribution(spark, folder):
 
 def test_airport_travel_times_equal_dijkstras(spark, folder):
     legs = defaultdict(dict)
-    query = f"SELECT pu_location_id a, do_location_id b, quantile_disc(secs, 0.5) t {KNOWN_ROUTES} AND secs > 0 AND a <> b GROUP BY ALL"
+    query = f"""SELECT pu_location_id AS a, do_location_id AS b, quantile_disc(secs, 0.5) AS t
+        {KNOWN_ROUTES} AND secs > 0 AND a <> b GROUP BY ALL"""
     for leg in sql_rows(folder, query):
         legs[leg["a"]][leg["b"]] = leg["t"]
 
@@ -74,7 +75,8 @@ def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, folder,
     counts = trip_matrix(folder)
     links = (counts + counts.T) * (1 - np.eye(len(counts), dtype=int))
     degrees = links.sum()[lambda total: total > 0]
-    surplus = (links.loc[degrees.index, degrees.index].to_numpy() - np.outer(degrees, degrees) / degrees.sum()) / degrees.sum()
+    shares = degrees / degrees.sum()
+    surplus = links.loc[degrees.index, degrees.index].to_numpy() / degrees.sum() - np.outer(shares, shares)
 
     def modularity(labels: np.ndarray) -> float:
         return surplus[labels[:, None] == labels].sum()
@@ -90,12 +92,21 @@ def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, folder,
 
 
 def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, folder):
-    pickups = frame(folder, "SELECT pu_location_id, pickup_hour + 24 * is_weekend::INT AS slot FROM fact WHERE is_valid_trip AND pu_borough IS NOT NULL")
+    pickups = frame(
+        folder,
+        """SELECT pu_location_id, pickup_hour + 24 * is_weekend::INT AS slot
+        FROM fact WHERE is_valid_trip AND pu_borough IS NOT NULL""",
+    )
     counts = pd.crosstab(pickups.pu_location_id, pickups.slot)[lambda table: table.sum(axis=1) >= 20]
     shares = counts.div(counts.sum(axis=1), axis=0)
-    first, second = (pd.DataFrame(rows_of(models.zone_behaviour_clusters(spark, folder))).set_index("location_id").sort_index() for _ in "12")
+    first, second = (
+        pd.DataFrame(rows_of(models.zone_behaviour_clusters(spark, folder))).set_index("location_id").sort_index()
+        for _ in range(2)
+    )
     centres = shares.groupby(first.cluster_id).mean()
-    distances = pd.DataFrame({cluster: np.linalg.norm(shares - centre, axis=1) for cluster, centre in centres.iterrows()})
+    distances = pd.DataFrame(
+        {cluster: np.linalg.norm(shares - centre, axis=1) for cluster, centre in centres.iterrows()}
+    )
 
     assert first.trip_count.to_dict() == counts.sum(axis=1).to_dict()
     assert [members.index.min() for _, members in first.groupby("cluster_id")] == list(centres.index)
@@ -104,10 +115,14 @@ def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, folder):
     assert list(first.centre_distance) == pytest.approx(list(distances.min(axis=1)))
 
 
-@pytest.mark.parametrize(("hours", "expected"), [({}, []), ({2: 8}, [(2, 2)]), ({2: 8, 3: 8, 4: 20, 8: 20, 9: 8}, [(2, 2), (3, 2), (4, 4), (8, 4), (9, 2)])])
+@pytest.mark.parametrize(
+    ("hours", "expected"),
+    [({}, []), ({2: 8}, [(2, 2)]), ({2: 8, 3: 8, 4: 20, 8: 20, 9: 8}, [(2, 2), (3, 2), (4, 4), (8, 4), (9, 2)])],
+)
 def test_fewer_distinct_profiles_give_fewer_clusters(spark, make_folder, hours, expected):
     trips = [trip(datetime(2018, 1, 10, hour), pulocationid=zone) for zone, hour in hours.items()] * 20
-    assert values_of(models.zone_behaviour_clusters(spark, make_folder(yellow_trips=trips)), "location_id", "cluster_id") == expected
+    clusters = models.zone_behaviour_clusters(spark, make_folder(yellow_trips=trips))
+    assert values_of(clusters, "location_id", "cluster_id") == expected
 
 
 def clipped(values: np.ndarray) -> tuple:
@@ -151,7 +166,13 @@ def test_tariffs_equal_least_squares(spark, folder):
 def test_a_tariff_without_a_unique_solution_is_null(spark, make_folder):
     def month_of(number: int, miles, count: int = 10) -> list[dict]:
         return [
-            trip(seconds=60 * minutes, month=(2018, number), ratecodeid=1, trip_distance=miles(minutes), fare_amount=3 + 2 * miles(minutes) + minutes / 2)
+            trip(
+                seconds=60 * minutes,
+                month=(2018, number),
+                ratecodeid=1,
+                trip_distance=miles(minutes),
+                fare_amount=3 + 2 * miles(minutes) + minutes / 2,
+            )
             for minutes in range(2, 2 + count)
         ]
 
@@ -176,14 +197,17 @@ def test_the_weather_model_equals_least_squares(spark, folder):
     for service, its in days.assign(**{name: days.weekday == name for name in WEEKDAY_TERMS}).groupby("service_type"):
         coefficients, residuals = fitted(its[terms], its.demand)
         r_squared = 1 - residuals.var() / its.demand.var()
-        expected += [(service, *pair, len(its), r_squared) for pair in zip(["intercept", *terms], coefficients, strict=True)]
+        expected += [
+            (service, *pair, len(its), r_squared) for pair in zip(["intercept", *terms], coefficients, strict=True)
+        ]
     assert_close(values_of(models.weather_demand_model(spark, folder)), sorted(expected), 1e-8)
 
 
 def test_the_duration_model_beats_a_line_on_held_out_months(spark, folder):
     rides = frame(
         folder,
-        """SELECT trip_distance, secs, source_start > (SELECT max(source_start) FROM trips) - INTERVAL 3 MONTH AS held_out
+        """SELECT trip_distance, secs,
+            source_start > (SELECT max(source_start) FROM trips) - INTERVAL 3 MONTH AS held_out
         FROM trips WHERE secs BETWEEN 1 AND 14400 AND trip_distance > 0 AND trip_distance <= 60""",
     )
     training, held_out = rides[~rides.held_out], rides[rides.held_out]
@@ -197,7 +221,10 @@ def test_the_duration_model_beats_a_line_on_held_out_months(spark, folder):
 
 
 def test_planted_anomalies_stand_out_for_the_right_reason(spark, make_folder):
-    usual = [trip(seconds=570 + number, trip_distance=2 + number / 500, fare_amount=10 + number / 100) for number in range(60)]
+    usual = [
+        trip(seconds=570 + number, trip_distance=2 + number / 500, fare_amount=10 + number / 100)
+        for number in range(60)
+    ]
     planted = [
         trip(vendorid=7, seconds=9_000, trip_distance=40.0, fare_amount=120.0),
         trip(vendorid=8, seconds=30),
@@ -207,4 +234,5 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, make_folder):
     scores = models.trip_anomaly_scores(spark, folder)
 
     assert scores.where("anomaly_score >= 0").count() == len(usual) + len(planted) + 1
-    assert values_of(scores.where("is_unusual"), "vendor_id", "main_signal") == [(7, "distance"), (8, "pace"), (9, "fare")]
+    unusual = values_of(scores.where("is_unusual"), "vendor_id", "main_signal")
+    assert unusual == [(7, "distance"), (8, "pace"), (9, "fare")]

@@ -36,7 +36,9 @@ def test_exact_percentiles(spark, max_values_per_task):
         ordered = sorted((value for value in values if value is not None), key=lambda value: (math.isnan(value), value))
         return [ordered[-(-len(ordered) * percent // 100) - 1] if ordered else None for percent in percents.values()]
 
-    rows = local_frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    rows = local_frame(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     result = exact_percentiles(
         value_histogram(rows, ["key"]), ["key"], percents, F.sum("copies"), max_values_per_task=max_values_per_task
     )
@@ -47,9 +49,13 @@ def test_exact_percentiles(spark, max_values_per_task):
 def test_neighbours_reach_across_days(spark):
     draw = random.Random(2)
     histories = {key: sorted(times(draw, count)) for key, count in {"one": 1, "few": 4, "many": 50}.items()}
-    rows = local_frame(spark, [(key, at) for key, history in histories.items() for at in history], "key string, at timestamp")
+    rows = local_frame(
+        spark, [(key, at) for key, history in histories.items() for at in history], "key string, at timestamp"
+    )
 
-    result = with_neighbours(rows, ["key"], "at", []).select("key", "at", F.col("previous.at").alias("a"), F.col("following.at").alias("b"))
+    result = with_neighbours(rows, ["key"], "at", []).select(
+        "key", "at", F.col("previous.at").alias("a"), F.col("following.at").alias("b")
+    )
     assert values_of(result) == sorted(
         (key, *moments)
         for key, history in histories.items()
@@ -61,13 +67,20 @@ def test_neighbours_reach_across_days(spark):
 def test_asof_join(spark, forward):
     draw = random.Random(3)
     left = [(key, at) for key in "abc" for at in times(draw, 30)]
-    right = [(key, at, draw.choice([None, 1, 2])) for key, count in {"a": 3, "b": 40, "d": 2}.items() for at in times(draw, count)]
+    right = [
+        (key, at, draw.choice([None, 1, 2]))
+        for key, count in {"a": 3, "b": 40, "d": 2}.items()
+        for at in times(draw, count)
+    ]
 
     def nearest(key: str, at: datetime) -> tuple:
         reachable = [row[1:] for row in right if row[0] == key and (row[1] >= at if forward else row[1] <= at)]
         return min(reachable, key=lambda row: abs(row[0] - at), default=(None, None))
 
-    sides = local_frame(spark, left, "key string, at timestamp"), local_frame(spark, right, "key string, seen timestamp, v int")
+    sides = (
+        local_frame(spark, left, "key string, at timestamp"),
+        local_frame(spark, right, "key string, seen timestamp, v int"),
+    )
     result = asof_join(*sides, ["key"], "at", "seen", forward=forward)
     assert values_of(result) == sorted((*row, *nearest(*row)) for row in left)
 
@@ -109,7 +122,9 @@ def test_evolve_schema_loses_no_value(spark):
 
 
 def test_sample_gives_copies_their_fair_share(spark):
-    rows = spark.range(30_000).select((F.col("id") % 10).alias("stratum"), F.greatest("id", F.lit(10_000)).alias("value"))
+    rows = spark.range(30_000).select(
+        (F.col("id") % 10).alias("stratum"), F.greatest("id", F.lit(10_000)).alias("value")
+    )
     drawn = Counter(values_of(stratified_sample(rows, ["stratum"], 100), "value", "stratum_rows", "sample_weight"))
 
     assert drawn.total() == 1_000
@@ -120,8 +135,9 @@ def test_sample_gives_copies_their_fair_share(spark):
 def test_sample_ignores_row_order_and_follows_the_seed(spark):
     rows = spark.range(500).select(F.lit(None).cast("string").alias("stratum"), (F.col("id") % 200).alias("value"))
     sample = values_of(stratified_sample(rows, ["stratum"], 20))
+    reordered = rows.repartition(7).sortWithinPartitions(F.desc("value"))
 
-    assert values_of(stratified_sample(rows.repartition(7).sortWithinPartitions(F.desc("value")), ["stratum"], 20)) == sample
+    assert values_of(stratified_sample(reordered, ["stratum"], 20)) == sample
     assert values_of(stratified_sample(rows, ["stratum"], 20, seed=1)) != sample
 
 

@@ -78,7 +78,9 @@ def test_the_quarantine_sample_is_a_fair_part_of_every_stratum(spark, folder):
         assert len(drawn) == min(len(whole), 100)
         assert {(row["stratum_rows"], row["sample_weight"]) for row in drawn} == {(len(whole), len(whole) / len(drawn))}
         for month in {row["dataset_month"] for row in whole}:
-            in_sample, in_whole = (sum(row["dataset_month"] <= month for row in rows) / len(rows) for rows in (drawn, whole))
+            in_sample, in_whole = (
+                sum(row["dataset_month"] <= month for row in rows) / len(rows) for rows in (drawn, whole)
+            )
             assert in_sample == pytest.approx(in_whole, abs=0.25)
 
 
@@ -87,7 +89,11 @@ def test_wide_schema_matrices(spark, make_folder):
         columns = [{"col_name": name, "col_type": dtype} for name, dtype in types.items()]
         return control_record(month, lake, observed_at=NOON, file_columns=columns)
 
-    rows = [observed((2018, 1), a="int", b="int"), observed((2018, 2), a="double"), observed((2018, 3), "/lake/other", c="int")]
+    rows = [
+        observed((2018, 1), a="int", b="int"),
+        observed((2018, 2), a="double"),
+        observed((2018, 3), "/lake/other", c="int"),
+    ]
     files = drift.file_schemas(Extracts(spark, make_folder(source_observations=rows)).table("source_observations"))
     types = drift.type_matrix(files, "/lake/prod", "yellow")
 
@@ -98,11 +104,15 @@ def test_wide_schema_matrices(spark, make_folder):
 
 
 def test_labels_become_distinct_plain_names():
-    assert drift.clean_labels(["2018-01", "2018/01", " 2018 01 ", "é", "_a_"]) == ["_2018_01", "_2018_01_2", "_2018_01_3", "dataset", "a"]
+    assert drift.clean_labels(["2018-01", "2018/01", " 2018 01 ", "é", "_a_"]) == [
+        "_2018_01", "_2018_01_2", "_2018_01_3", "dataset", "a"
+    ]
 
 
 def test_datasets_need_a_pickup_column_and_a_proper_label(spark):
-    publication = Publication({"yellow": [local_frame(spark, [(20180, 1, 1)], "source_year int, source_month int, fare int")]})
+    publication = Publication(
+        {"yellow": [local_frame(spark, [(20180, 1, 1)], "source_year int, source_month int, fare int")]}
+    )
     with pytest.raises(ValueError, match="pickup"):
         volume.records_per_active_day(publication)
     with pytest.raises(PySparkException, match="not YYYY-MM"):

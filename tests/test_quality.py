@@ -53,7 +53,9 @@ def test_the_declared_suite_is_complete():
 def test_surviving_and_displaced_trips_add_up_to_the_input(spark, odd_folder):
     trips = Extracts(spark, odd_folder).trips()
     survivors = duplicates.surviving_trips(trips)
-    displaced = duplicates.displaced_trips(trips, survivors).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    displaced = duplicates.displaced_trips(trips, survivors).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    )
 
     assert constraints.check_unique(survivors, "trip_key").isEmpty()
     assert constraints.check_relationship(displaced, "trip_key", survivors, "trip_key").isEmpty()

@@ -35,7 +35,9 @@ def steps(plan: str) -> list[str]:
 def test_trips_reach_the_fact_without_a_shuffle_or_python(spark, odd_folder, plan_of):
     plan = steps(plan_of(Extracts(spark, odd_folder).fact()))
     assert plan.count("BroadcastHashJoin") == 2
-    assert set(plan) <= {"Scan", "Filter", "Project", "Union", "BroadcastExchange", "BroadcastHashJoin", "AdaptiveSparkPlan"}
+    assert set(plan) <= {
+        "Scan", "Filter", "Project", "Union", "BroadcastExchange", "BroadcastHashJoin", "AdaptiveSparkPlan"
+    }
 
 
 def test_daily_metrics_take_one_shuffle_and_three_sketches(spark, odd_folder, plan_of):

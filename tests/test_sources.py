@@ -22,7 +22,9 @@ JANUARY, FEBRUARY, MARCH = (Month(2018, number) for number in (1, 2, 3))
 
 
 def monthly(spark, rows: list[tuple], columns: str = "value int"):
-    return local_frame(spark, [(*month, *values) for month, *values in rows], f"source_year int, source_month int, {columns}")
+    return local_frame(
+        spark, [(*month, *values) for month, *values in rows], f"source_year int, source_month int, {columns}"
+    )
 
 
 def test_replacing_a_month_leaves_the_others_untouched(spark, tmp_path):
@@ -66,7 +68,9 @@ def test_an_evolving_table_reads_drifting_months_together(spark, tmp_path):
 
 def test_upsert_keeps_the_newest_row_whatever_arrives_last(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["source_year"])
-    for rows in ([(JANUARY, 5), (Month(2017, 1), 1)], [(JANUARY, 4), (FEBRUARY, 1)], [(FEBRUARY, 2)], [(FEBRUARY, 2)], []):
+    for rows in (
+        [(JANUARY, 5), (Month(2017, 1), 1)], [(JANUARY, 4), (FEBRUARY, 1)], [(FEBRUARY, 2)], [(FEBRUARY, 2)], []
+    ):
         table.upsert(monthly(spark, rows), SOURCE_MONTH, ["value"])
     assert values_of(table.read()) == [(2017, 1, 1), (*JANUARY, 5), (*FEBRUARY, 2)]
 
@@ -83,7 +87,9 @@ def test_a_log_keeps_microseconds_and_reads_absent_fields_as_null(spark, tmp_pat
 
 def test_landing_keeps_each_months_own_types_and_can_be_repeated(spark, make_folder, tmp_path):
     root = str(tmp_path)
-    tables = {"yellow_archive": [trip(passenger_count=2)], "yellow_trips": [trip(month=FEBRUARY, passenger_count=1.5)] * 2}
+    tables = {
+        "yellow_archive": [trip(passenger_count=2)], "yellow_trips": [trip(month=FEBRUARY, passenger_count=1.5)] * 2
+    }
     history = Extracts(spark, make_folder(**tables)).raw_history("yellow")
     for _ in range(2):
         landing.land_months(spark, root, "yellow", history, [JANUARY, FEBRUARY, MARCH])
@@ -102,7 +108,12 @@ def test_landing_keeps_each_months_own_types_and_can_be_repeated(spark, make_fol
 
 @pytest.mark.parametrize(
     ("service", "years", "months"),
-    [("pedicab", (2018, 2018), [1]), ("yellow", (2019, 2018), [1]), ("yellow", (2018, 2018), []), ("green", (2018, 2018), [13])],
+    [
+        ("pedicab", (2018, 2018), [1]),
+        ("yellow", (2019, 2018), [1]),
+        ("yellow", (2018, 2018), []),
+        ("green", (2018, 2018), [13]),
+    ],
 )
 def test_a_senseless_range_is_rejected(spark, tmp_path, service, years, months):
     with pytest.raises(ValueError):
@@ -110,7 +121,21 @@ def test_a_senseless_range_is_rejected(spark, tmp_path, service, years, months):
 
 
 def test_zone_names_survive_the_csv_file(spark, tmp_path):
-    names = ["a, b", '"quoted"', '"', " padded ", "", "N/A", "Å\u0301ngström", "two\nlines", "cr\r\nlf", "back\\", "\\N", "#1", "LocationID"]
+    names = [
+        "a, b",
+        '"quoted"',
+        '"',
+        " padded ",
+        "",
+        "N/A",
+        "Å\u0301ngström",
+        "two\nlines",
+        "cr\r\nlf",
+        "back\\",
+        "\\N",
+        "#1",
+        "LocationID",
+    ]
     zones = [(number, name, name, name) for number, name in enumerate(names)]
     write_zone_csv(local_frame(spark, zones, "a bigint, b string, c string, d string"), str(tmp_path / "zones.csv"))
     assert values_of(scan_zone_csv(spark, str(tmp_path / "zones.csv"), NOON), *FIELDS) == zones
@@ -120,12 +145,14 @@ def test_headers_and_lines_without_an_id_are_dropped_wherever_they_stand(spark,
     header = '"LocationID","Borough","Zone","service_zone"'
     lines = [header, '1,"A","a","x"', header, ',"B","b","x"', '"","C","c","x"', "", "2,N/A,d,x"]
     (tmp_path / "zones.csv").write_bytes("\r\n".join(lines).encode())
-    assert values_of(scan_zone_csv(spark, str(tmp_path / "zones.csv"), NOON), *FIELDS) == [(1, "A", "a", "x"), (2, "N/A", "d", "x")]
+    zones = scan_zone_csv(spark, str(tmp_path / "zones.csv"), NOON)
+    assert values_of(zones, *FIELDS) == [(1, "A", "a", "x"), (2, "N/A", "d", "x")]
 
 
 def test_a_workspace_removes_only_its_own_files(spark, tmp_path):
     workspace = Workspace(spark, "test", parent=str(tmp_path))
-    inside, beside = Path(workspace.make_folder(workspace.path("inside"))), Path(workspace.make_folder(f"{workspace.root}-2"))
+    inside = Path(workspace.make_folder(workspace.path("inside")))
+    beside = Path(workspace.make_folder(f"{workspace.root}-2"))
 
     for path in (tmp_path, beside, inside / "../.."):
         with pytest.raises(ValueError, match="not made by this run"):

@@ -42,11 +42,15 @@ def replay_with_a_crash(job: BatchwiseJob, folder: str, monkeypatch):
 
 def test_hourly_demand_and_its_side_table_make_up_the_input(spark, odd_folder, tmp_path, monkeypatch):
     job = HourlyZoneDemand(spark, str(tmp_path))
-    assert_same_rows(replay_with_a_crash(job, odd_folder, monkeypatch), sql_table(odd_folder, definition("stream_hourly_zone_demand")))
+    assert_same_rows(
+        replay_with_a_crash(job, odd_folder, monkeypatch),
+        sql_table(odd_folder, definition("stream_hourly_zone_demand")),
+    )
 
     strays = sql_rows(
         odd_folder,
-        """SELECT count(*) FILTER (trip_month > dataset_month) AS future, count(*) FILTER (trip_month < dataset_month) AS late,
+        """SELECT count(*) FILTER (trip_month > dataset_month) AS future,
+            count(*) FILTER (trip_month < dataset_month) AS late,
             count(*) FILTER (trip_month IS NULL) AS undated FROM trips""",
     )
     assert [dict(values_of(job.diverted.read().groupBy("divert_reason").count()))] == strays
@@ -62,7 +66,9 @@ def test_quarantine_counts_agree_with_the_quarantine_table(spark, odd_folder, tm
     assert values_of(job.quarantine.read().groupBy(key).count()) == values_of(suspects, *key, "row_count")
 
 
-@pytest.mark.parametrize(("job", "name"), [(TripDedup, "stream_trip_dedup"), (ZoneBusySpells, "stream_zone_busy_spells")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(TripDedup, "stream_trip_dedup"), (ZoneBusySpells, "stream_zone_busy_spells")]
+)
 def test_the_result_does_not_depend_on_delivery(spark, odd_folder, tmp_path, monkeypatch, job, name):
     result = replay_with_a_crash(job(spark, str(tmp_path)), odd_folder, monkeypatch)
     assert_same_rows(result, sql_table(odd_folder, definition(name)))

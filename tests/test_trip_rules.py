@@ -24,14 +24,18 @@ CASES = {
     "four hours": ({"seconds": 14_400}, {"dq_warning_count": 0, "reason": None}),
     "over four hours": ({"seconds": 14_401}, {"dq_warning_count": 1, "reason": "outlier_trip_duration"}),
     "a day": ({"seconds": 86_400}, {"is_valid_trip": True, "is_outlier_trip_duration": True}),
-    "over a day": ({"seconds": 86_401}, {"is_outlier_trip_duration": True, "avg_speed_mph": None, "reason": "invalid_trip"}),
+    "over a day": (
+        {"seconds": 86_401}, {"is_outlier_trip_duration": True, "avg_speed_mph": None, "reason": "invalid_trip"}
+    ),
     "six decimals": ({"seconds": 100}, {"trip_duration_minutes": 1.666667}),
     "whole seconds": ({"pickup": NOON + timedelta(seconds=0.9), "seconds": 0.2}, {"trip_duration_minutes": 0.016667}),
     "no dropoff": ({"seconds": None}, {"trip_duration_minutes": None, "dq_warning_count": 0, "reason": "invalid_trip"}),
     "no pickup": ({"pickup": None}, {"season_name": None, "day_part": "night", "is_weekend": False, "dow": None}),
     "iso week": ({"pickup": datetime(2021, 1, 1)}, {"pickup_year": 2021, "pickup_week": 53, "season_name": "winter"}),
     "sunday rush": ({"pickup": SUNDAY.replace(hour=8)}, {"dow": 1, "is_weekend": True, "is_peak_commute": False}),
-    "zero distance": ({"trip_distance": 0.0}, {"avg_speed_mph": None, "fare_per_mile": None, "reason": "zero_distance"}),
+    "zero distance": (
+        {"trip_distance": 0.0}, {"avg_speed_mph": None, "fare_per_mile": None, "reason": "zero_distance"}
+    ),
     "no distance": ({"trip_distance": None}, {"is_zero_distance": True, "reason": "invalid_trip"}),
     "60 miles": ({"trip_distance": 60.0}, {"reason": None}),
     "100 miles": ({"trip_distance": 100.0}, {"reason": "outlier_trip_distance"}),
@@ -49,7 +53,9 @@ CASES = {
     "airport fee": ({"airport_fee": 1.25}, {"has_airport_fee": True, "is_airport_trip": False}),
     "airport": ({"dolocationid": 4}, {"is_airport_trip": True, "is_inter_borough_trip": True}),
     "airport out of town": ({"dolocationid": 1}, {"is_airport_trip": False, "reason": None}),
-    "unlocated zone": ({"pulocationid": 6, "dolocationid": 6}, {"is_intra_borough_trip": True, "reason": "unmapped_zone"}),
+    "unlocated zone": (
+        {"pulocationid": 6, "dolocationid": 6}, {"is_intra_borough_trip": True, "reason": "unmapped_zone"}
+    ),
     "unknown zone": (
         {"pulocationid": 999},
         {"pu_borough": None, "is_intra_borough_trip": False, "is_inter_borough_trip": False, "reason": "unmapped_zone"},
