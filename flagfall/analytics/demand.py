@@ -13,6 +13,7 @@ from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import each_day, in_own_month, is_weekend, pickup_date, season_of
 from flagfall.functions.logic import first_match
 from flagfall.functions.rules import is_valid_trip
+from flagfall.months import Month
 from flagfall.operators.editions import source_months
 from flagfall.operators.zones import with_pickup_borough
 from flagfall.schemas import SERVICES
@@ -59,16 +60,14 @@ def recent_trend_monitor(trips: DataFrame, months: int = 3) -> DataFrame:
 
     The horizon follows the files and not the pickups, so a trip dated years ahead cannot move it.
     """
-    days = [
-        (service, newest.shift(1 - months).first_day, newest.last_day)
-        for newest in source_months(trips)[-1:]
-        for service in SERVICES
-    ]
-    calendar = local_frame(trips.sparkSession, days, "service_type string, first_day date, last_day date").withColumn(
-        "pickup_date", each_day(F.date_sub("first_day", 27), F.col("last_day"))
-    )
+    newest = max(source_months(trips), default=None)
+    first, last = _as_dates(newest and newest.shift(1 - months), newest)
+    earliest = F.date_sub(first, 27)
+    services = local_frame(trips.sparkSession, [(service,) for service in SERVICES], "service_type string")
+    calendar = services.withColumn("pickup_date", each_day(earliest, last))
     valid_fare = F.when(is_valid_trip(), F.col("fare_amount"))
-    daily = trips.groupBy("service_type", pickup_date()).agg(
+    recent = trips.where((F.col("pickup_ts") >= earliest) & (F.col("pickup_ts") < F.date_add(last, 1)))
+    daily = recent.groupBy("service_type", pickup_date()).agg(
         F.count("*").alias("trips"),
         F.count_if(is_valid_trip()).alias("valid"),
         F.sum(valid_fare).alias("fares"),
@@ -88,7 +87,7 @@ def recent_trend_monitor(trips: DataFrame, months: int = 3) -> DataFrame:
     return (
         calendar.join(daily, ["service_type", "pickup_date"], "left")
         .withColumns(figures)
-        .where(F.col("pickup_date") >= F.col("first_day"))
+        .where(F.col("pickup_date") >= first)
         .select("service_type", "pickup_date", *figures)
     )
 
@@ -120,8 +119,7 @@ def demand_disruptions(trips: DataFrame, zones: DataFrame, weeks: int = 5) -> Da
     Below half of it is a ``drop`` and above one and a half a ``surge``. Days without trips count as 0.
     """
     months = source_months(trips)
-    first_day, last_day = (months[0].first_day, months[-1].last_day) if months else (None, None)
-    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    first, last = _as_dates(min(months, default=None), max(months, default=None))
     calendar = zones.select("borough").distinct().withColumn("pickup_date", each_day(first, last))
     daily = with_pickup_borough(trips, zones).groupBy("borough", pickup_date()).count()
     same_weekday = Window.partitionBy("borough", F.weekday("pickup_date")).orderBy("pickup_date")
@@ -135,3 +133,8 @@ def demand_disruptions(trips: DataFrame, zones: DataFrame, weeks: int = 5) -> Da
         .where(F.col("pickup_date") >= F.date_add(first, weeks * 7))
         .withColumn("demand_state", first_match(states, default="normal"))
     )
+
+
+def _as_dates(first: Month | None, last: Month | None) -> tuple[Column, Column]:
+    """The first day of one month and the last day of another; null, which gives no days, if there are no trips."""
+    return F.lit(first and first.first_day).cast("date"), F.lit(last and last.last_day).cast("date")

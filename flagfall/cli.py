@@ -30,14 +30,18 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data tests stopped it."""
+    """Run one command. The exit status is 1 if data tests stopped it, and 2 if its arguments or inputs are wrong."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("flagfall").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master), args)
     except ChecksFailed as failure:
         print(f"stopped: {failure}", file=sys.stderr)
         return 1
+    except (FileNotFoundError, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 2
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -53,10 +57,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new months and rebuild outdated or republished ones. This is the command to schedule."""
+    """Load new months, and rebuild outdated, republished or unfinished ones. This is the command to schedule."""
     lake, publication = Lake(spark, args.lake), mirror_publication(spark, args.source)
     scope = {"services": args.services or SERVICES, "start_year": args.start_year, "end": args.end}
-    return catch_up(lake, publication, **scope, **_settings(args)).drop("lake_root")
+    plan = catch_up(lake, publication, **scope, **_settings(args))
+    # A new edition that landed just before a crash no longer looks stale, but is not in gold either.
+    _resume(spark, args)
+    return plan.drop("lake_root")
 
 
 def _month(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,8 +81,8 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the data tests over everything that a lake holds, and list them with the failures first."""
-    results = reconcile.run_data_tests(Run(Lake(spark, args.lake), VERSION, blocking=False))
+    """Run the data tests over everything that a lake holds. With --warn, list them even if some fail."""
+    results = reconcile.run_data_tests(Run(Lake(spark, args.lake), **_settings(args)))
     return results.orderBy("passed", "table_name", "test_name", "column_name")
 
 
@@ -84,6 +91,12 @@ def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile.violations(Lake(spark, args.lake), args.table, args.test, args.column)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over a lake's tables, such as trips, daily or silver_yellow."""
+    Lake(spark, args.lake).register_views()
+    return spark.sql(args.query)
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the paths that retention no longer keeps, one per line. Nothing is deleted."""
     for path in expired_paths(Lake(spark, args.lake), datetime.now(UTC)):
@@ -147,10 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
     add("resume", _resume, lake, run)
-    add("test", _test, lake)
+    add("test", _test, lake, run)
     options = add("violations", _violations, lake)
     for name in ("table", "test", "column"):
         options.add_argument(name)
+    add("sql", _sql, lake).add_argument("query")
     add("expired", _expired, lake)
 
     options = add("schemas", _schemas, lake)

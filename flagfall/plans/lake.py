@@ -52,5 +52,10 @@ class Lake:
         tables += [self.unified_fact, self.unified_daily, self.unified_hourly, self.quarantine]
         return {table.name: table for table in tables if table.exists()}
 
+    def register_views(self) -> None:
+        """Make each published table, as it is now, available to Spark SQL under its name."""
+        for name, table in self.published_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def _per_service(self, stem: str, *partition_by: str) -> dict[str, Table]:
         return {service: self.table(f"{stem}_{service}", *partition_by) for service in SERVICES}

@@ -1,6 +1,6 @@
 """Replacing whole months when the publisher issues them again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -27,12 +27,19 @@ def load_edition(run: Run, service: str, edition: DataFrame, months: Sequence[Mo
     run.record_success("bronze", service, months)
 
 
-def replay_reissues(run: Run, service: str, reissues: DataFrame, stages: Sequence[str] = ("silver", "gold")) -> None:
+def replay_reissues(
+    run: Run,
+    service: str,
+    reissues: DataFrame,
+    stages: Sequence[str] = ("silver", "gold"),
+    editions: Mapping[int, Sequence[Month]] | None = None,
+) -> None:
     """Apply ``reissues`` in ascending ``revision`` to bronze and the later ``stages``.
 
     Rows are never matched or merged: an edition replaces its month whole, and no other month is touched.
+    ``editions`` lists each revision's months. It is needed only if one has no rows and so empties its month.
     """
-    for revision, months in months_by_revision(reissues).items():
+    for revision, months in sorted((editions or months_by_revision(reissues)).items()):
         reasons = {(service, month): SOURCE_REPUBLISHED for month in months}
         replay = replace(run, revision=revision, reasons=reasons)
         load_edition(replay, service, reissues.where(F.col("revision") == revision).drop("revision"), months)

@@ -82,5 +82,5 @@ def run_stages(run: Run, work: Work, stages: Sequence[str] = tuple(BUILDERS)) ->
             run_stage(run, stage, service, work[service])
 
     in_parallel(run.lake.spark, [partial(run_service, service) for service in work])
-    if "gold" in stages:
+    if work and "gold" in stages:
         complete_requests(run.lake.reprocess_queue, run.lake.stage_log.read())

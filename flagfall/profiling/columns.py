@@ -21,7 +21,7 @@ SKETCH_PRECISION = 13
 
 
 def column_profile(raw_by_service: Mapping[str, DataFrame]) -> DataFrame:
-    """The type, percentage of nulls and exact number of distinct values of every source column.
+    """The type, percentage of nulls and exact number of distinct values of every source column, emptiest first.
 
     Columns of one type are stacked into narrow (column, value) rows and counted. Each column is thus
     read once, and its distinct values spread over all tasks, without the wide rows of many distinct counts.
@@ -45,6 +45,7 @@ def column_profile(raw_by_service: Mapping[str, DataFrame]) -> DataFrame:
         union_all([*values, every_column])
         .groupBy(*column)
         .agg(null_pct.alias("null_pct"), F.count_if(~F.col("is_null")).alias("n_unique"))
+        .orderBy("service_type", F.desc("null_pct"), "column_name")
     )
 
 

@@ -62,12 +62,13 @@ def null_density(publication: Publication) -> DataFrame:
 
 def volume_by_month_number(monthly: DataFrame) -> DataFrame:
     """Seasonality: the sizes in ``records_per_month`` by service and calendar month, across years."""
-    return monthly.groupBy("service", "month").agg(
+    sizes = monthly.groupBy("service", "month").agg(
         F.count("*").alias("datasets_count"),
         F.avg("total_records").alias("avg_records"),
         F.min("total_records").alias("min_records"),
         F.max("total_records").alias("max_records"),
     )
+    return sizes.orderBy("service", "month")
 
 
 def volume_overview(density: DataFrame) -> DataFrame:
@@ -119,11 +120,11 @@ def _by_dataset(publication: Publication, measures: Callable[[DataFrame], list[C
 
 
 def _labelled(datasets: DataFrame) -> DataFrame:
-    """Add the ``dataset`` label after the service. A year and month that give no YYYY-MM label fail the job."""
+    """Add the ``dataset`` label and sort by it. A year and month that give no YYYY-MM label fail the job."""
     label = F.format_string("%04d-%02d", "year", "month")
     malformed = F.raise_error(F.concat(F.lit("dataset label is not YYYY-MM: "), label))
     checked = F.when(label.rlike(LABEL_PATTERN), label).otherwise(malformed)
-    return datasets.select("service", checked.alias("dataset"), *datasets.columns[1:])
+    return datasets.select("service", checked.alias("dataset"), *datasets.columns[1:]).orderBy("service", "dataset")
 
 
 def _pickup_time(table: DataFrame) -> Column:

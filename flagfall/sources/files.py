@@ -37,10 +37,11 @@ class Files:
 
     def parquet_schema(self, path: str) -> str:
         """The schema in the footer of a Parquet file, or of the first one in a folder, as Parquet prints it."""
-        entries = (status.getPath() for status in self._system.listStatus(self._path(path)))
+        statuses = self._system.listStatus(self._path(path)) if self.exists(path) else ()
+        entries = (status.getPath() for status in statuses)
         file = next((entry for entry in entries if not entry.getName().startswith(("_", "."))), None)
         if file is None:
-            raise FileNotFoundError(f"no Parquet file in {path}")
+            raise FileNotFoundError(f"no Parquet file at {path}")
         parquet = self._jvm.org.apache.parquet
         source = parquet.hadoop.util.HadoopInputFile.fromPath(file, self._settings)
         options = parquet.HadoopReadOptions.builder(self._settings).build()

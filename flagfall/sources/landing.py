@@ -6,7 +6,7 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.dates import dataset_month, in_months
@@ -127,6 +127,11 @@ def landed_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def with_source_month(scan: DataFrame) -> DataFrame:
     """Give each row of a file scan the month in its published file's name."""
+    return scan.withColumns(month_in_file_name())
+
+
+def month_in_file_name() -> dict[str, Column]:
+    """``source_year`` and ``source_month`` as the name of a row's file gives them; null under any other name."""
     label = F.substring_index("_metadata.file_path", "_tripdata_", -1)
     year, month = F.substring(label, 1, len("YYYY")), F.substring(label, len("YYYY-") + 1, len("MM"))
-    return scan.withColumns({"source_year": year.cast("int"), "source_month": month.cast("int")})
+    return {"source_year": year.try_cast("int"), "source_month": month.try_cast("int")}

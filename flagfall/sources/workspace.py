@@ -1,5 +1,6 @@
 """Folders that belong to a single run."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 from flagfall.session import shared_folder
 from flagfall.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 
 class Workspace(Files):
     """A new, uniquely named folder, by default within the cluster's shared folder.
@@ -18,6 +21,8 @@ class Workspace(Files):
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self.root = f"{parent or shared_folder(spark)}/{purpose}-{uuid4().hex}"
         super().__init__(spark, self.root)
+        if parent is None:
+            log.info("writing to %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -10,6 +10,7 @@ from flagfall.operators.combine import union_all
 from flagfall.operators.silver import conform, stamp_lineage
 from flagfall.schemas import SOURCE_COLUMNS, SOURCE_MONTH, Columns, ddl
 from flagfall.session import in_parallel
+from flagfall.sources.landing import month_in_file_name
 from flagfall.sources.workspace import Workspace
 from flagfall.streaming.jobs import StreamJob
 
@@ -21,12 +22,17 @@ def read_inbox(spark: SparkSession, folder: str, columns: Columns, max_bytes_per
 
 
 def trip_stream(spark: SparkSession, inboxes: Mapping[str, str]) -> DataFrame:
-    """Conformed trips with their lineage, from each service's inbox of source rows with their source month."""
-    streams = {
-        service: read_inbox(spark, folder, SOURCE_COLUMNS[service] | dict.fromkeys(SOURCE_MONTH, "int"))
-        for service, folder in inboxes.items()
-    }
-    return union_all(conform(stamp_lineage(rows, F.current_timestamp()), service) for service, rows in streams.items())
+    """Conformed trips with their lineage, from each service's inbox of files in the declared source types.
+
+    An inbox may be a lake's landing folder. Rows that do not carry their source month get that of their file's name.
+    """
+
+    def conformed(service: str, folder: str) -> DataFrame:
+        rows = read_inbox(spark, folder, SOURCE_COLUMNS[service] | dict.fromkeys(SOURCE_MONTH, "int"))
+        dated = rows.withColumns({name: F.coalesce(name, part) for name, part in month_in_file_name().items()})
+        return conform(stamp_lineage(dated, F.current_timestamp()), service)
+
+    return union_all(conformed(service, folder) for service, folder in inboxes.items())
 
 
 class Replay:

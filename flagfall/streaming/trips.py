@@ -10,6 +10,7 @@ from flagfall.functions.aggregates import share_of
 from flagfall.functions.dates import in_own_month, month_ordinal, source_ordinal
 from flagfall.functions.logic import first_match
 from flagfall.operators.combine import join_null_safe
+from flagfall.operators.evolution import align
 from flagfall.operators.facts import describe_trips
 from flagfall.operators.quarantine import quarantine_rules, quarantine_trips
 from flagfall.operators.silver import derive_measures
@@ -26,7 +27,7 @@ class SilverIngest(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        silver = derive_measures(stream).select(*UNIFIED_SILVER_COLUMNS)
+        silver = align(derive_measures(stream), UNIFIED_SILVER_COLUMNS)
         return silver.writeStream.format("parquet").partitionBy(*SOURCE_MONTH).option("path", f"{self.folder}/silver")
 
     def result(self) -> DataFrame:

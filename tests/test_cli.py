@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flagfall.cli import main
+from flagfall.plans.stages import BUILDERS
 from flagfall.queries.catalog import jobs
 from flagfall.sources.zone_csv import HEADER
 from tests.rows import ZONES
@@ -51,9 +52,12 @@ def flagfall(spark, tmp_path_factory):
     return run
 
 
-def test_scheduled_runs_follow_the_downloads(flagfall, downloads, tmp_path):
+def test_scheduled_runs_follow_the_downloads(flagfall, downloads, tmp_path, monkeypatch):
     (source, download), lake = downloads, str(tmp_path / "lake")
 
+    def crash(*_) -> None:
+        raise RuntimeError("the cluster went away")
+
     def catch_up(*options: str) -> list[tuple]:
         plan = flagfall("catch-up", lake, source, "--end", "2018-06", *options)
         return sorted((row["source_month"], row["reprocess_reason"]) for row in plan)
@@ -64,7 +68,15 @@ def test_scheduled_runs_follow_the_downloads(flagfall, downloads, tmp_path):
     assert catch_up() == []
 
     download(2, ["1", "N/A", "3"])
-    assert catch_up() == [(2, "source_republish")]
+    with monkeypatch.context() as patch:
+        patch.setitem(BUILDERS, "gold", crash)
+        with pytest.raises(RuntimeError):
+            catch_up()
+    assert pq.read_table(f"{lake}/ops/reprocess_queue", columns=["source_month", "reason", "status"]).to_pylist() == [
+        {"source_month": 2, "reason": "source_republish", "status": "pending"}
+    ]
+    catch_up()
+    assert pq.read_table(f"{lake}/ops/reprocess_queue")["status"].to_pylist() == ["completed"]
     assert sorted(pq.read_table(f"{lake}/gold/daily")["trip_count"].to_pylist()) == [2, 3]
     types = {"column_name": "passenger_count", "_2018_01": "bigint", "_2018_02": "string"}
     assert types in flagfall("schemas", lake, "yellow")
@@ -84,11 +96,22 @@ def test_a_blocked_refresh_can_be_examined_and_resumed(flagfall, downloads, tmp_
     assert len(flagfall("violations", lake, "silver_yellow", "relationships", "pu_location_id")) == 1
 
     assert main(["resume", lake, "--warn"]) == 0
-    assert pq.read_table(f"{lake}/quarantine/quarantine")["quarantine_reason"].to_pylist() == ["unmapped_zone"]
+    assert flagfall("sql", lake, "SELECT quarantine_reason AS reason FROM quarantine") == [{"reason": "unmapped_zone"}]
     assert main(["month", lake, "yellow", "2018", "1", "--stages", "bronze"]) == main(["expired", lake]) == 0
     assert capsys.readouterr().out == ""
 
 
+def test_missing_inputs_are_reported_and_write_no_trips(spark, downloads, tmp_path, capsys):
+    (source, download), lake = downloads, str(tmp_path / "lake")
+    assert main(["refresh", lake, source]) == main(["test", lake]) == 2
+
+    download(1, [1])
+    assert main(["month", lake, "yellow", "2018", "2", "--source", source]) == 2
+    assert main(["month", lake, "yellow", "2018", "1", "--stages", "bronze"]) == 2
+    assert capsys.readouterr().err.count("error: ") == 4
+    assert not list(Path(lake).rglob("*.parquet"))
+
+
 def test_a_job_prints_its_result(spark, odd_folder, capsys):
     assert main(["job", "records_per_month", odd_folder]) == 0
     assert "total_records" in capsys.readouterr().out

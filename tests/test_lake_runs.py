@@ -20,7 +20,7 @@ from flagfall.plans.ingestion import ingest, load_zones
 from flagfall.plans.lake import Lake
 from flagfall.plans.recovery import InterruptedRun, RunInterrupted, resume
 from flagfall.plans.refresh import refresh, run_month
-from flagfall.plans.replay import load_edition, replay_reissues
+from flagfall.plans.replay import replay_reissues
 from flagfall.plans.run import ChecksFailed, Run
 from flagfall.plans.stages import run_stages
 from flagfall.plans.star import StarSchema, verify_keys
@@ -85,8 +85,7 @@ def test_reissues_replace_only_their_own_months(spark, make_folder, tmp_path):
     assert lake.quarantine.read().isEmpty()
     assert_gold_is_in_step(lake)
 
-    load_edition(run, "yellow", extracts.table("yellow_archive"), [MARCH])
-    run_stages(run, {"yellow": [MARCH]}, ["silver", "gold"])
+    replay_reissues(run, "yellow", extracts.table("yellow_reissues"), editions={3: [MARCH]})
     unify(run)
 
     assert values_of(lake.unified_fact.read(), "source_month") == [(1,), (2,)]
@@ -122,6 +121,7 @@ def test_a_failed_test_stops_a_blocking_run_and_only_warns_otherwise(spark, make
         (("yellow", 2018, None), ["bronze"]),
         (("yellow", 2018, 1), ["platinum"]),
         (("yellow", 2018, 1), ["ingestion"]),
+        (("yellow", 2018, 1), ["gold"]),
     ],
 )
 def test_a_senseless_manual_run_is_rejected_before_it_writes(spark, tmp_path, arguments, stages):

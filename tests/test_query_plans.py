@@ -70,5 +70,10 @@ def test_validity_limits_and_column_choices_reach_the_scan(spark, odd_folder, pl
     assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [4, 4]
 
 
+def test_the_trend_monitor_skips_old_trips_in_the_scan(spark, odd_folder, plan_of):
+    plan = plan_of(analytics.recent_trend_monitor(spark, odd_folder))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime,2019-01-05", plan)
+
+
 def test_a_sample_is_cut_down_before_it_is_shuffled(spark, odd_folder, plan_of):
     assert steps(plan_of(quality.quarantine_review_sample(spark, odd_folder))).count("WindowGroupLimit") == 2

@@ -5,15 +5,17 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flagfall.months import Month
 from flagfall.queries.catalog import definition
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.landing import land_months
 from flagfall.streaming.control import SourceChangeWatch, StageHandoff, handoff_events
 from flagfall.streaming.inbox import Replay, trip_stream
 from flagfall.streaming.jobs import BatchwiseJob
 from flagfall.streaming.spells import ZoneBusySpells
-from flagfall.streaming.trips import HourlyZoneDemand, QuarantineMonitor, TripDedup
+from flagfall.streaming.trips import HourlyZoneDemand, QuarantineMonitor, SilverIngest, TripDedup
 from tests.compare import assert_same_rows, sql_rows, sql_table, values_of
-from tests.rows import trip
+from tests.rows import NOON, trip
 
 
 def replay_with_a_crash(job: BatchwiseJob, folder: str, monkeypatch):
@@ -40,6 +42,17 @@ def replay_with_a_crash(job: BatchwiseJob, folder: str, monkeypatch):
     return result
 
 
+def test_silver_follows_a_landing_folder_across_restarts(spark, make_folder, tmp_path):
+    months = [Month(2018, 1), Month(2018, 2)]
+    raw = Extracts(spark, make_folder(green_trips=[trip(month=month) for month in months])).raw_trips("green")
+    job = SilverIngest(spark, str(tmp_path / "job"))
+
+    for arriving in ([months[1]], [], [months[0]]):
+        land_months(spark, str(tmp_path), "green", [raw], arriving)
+        job.start(trip_stream(spark, {"green": str(tmp_path / "landing/green")})).awaitTermination()
+    assert values_of(job.result(), "dataset_month", "pickup_ts") == [("2018-01", NOON), ("2018-02", NOON)]
+
+
 def test_hourly_demand_and_its_side_table_make_up_the_input(spark, odd_folder, tmp_path, monkeypatch):
     job = HourlyZoneDemand(spark, str(tmp_path))
     assert_same_rows(
