@@ -48,7 +48,7 @@ def land_trips(run: Run, publication: Publication, work: Work) -> None:
     lake = run.lake
     work = {require_service(service): months for service, months in work.items() if months}
     tasks = [
-        partial(land_months, lake.spark, lake.root, service, publication.trips[service], months)
+        partial(land_months, lake.spark, lake.root, service, publication.trips[service], months, publication.is_split)
         for service, months in work.items()
     ]
     landed = dict(zip(work, in_parallel(lake.spark, tasks), strict=True))

@@ -56,13 +56,18 @@ def month_of_file(path: str) -> Month:
 
 
 def land_months(
-    spark: SparkSession, root: str, service: str, tables: Sequence[DataFrame], months: Sequence[Month]
+    spark: SparkSession,
+    root: str,
+    service: str,
+    tables: Sequence[DataFrame],
+    months: Sequence[Month],
+    is_split: bool = False,
 ) -> dict[Month, Columns]:
     """Land ``months`` from tables of source rows that carry their source month; return each month's columns.
 
-    Each table is scanned once and split by month in a staging folder, where a large month spreads over
-    several files. A month then moves into place without being copied. It is only written again if it
-    has landed before, has no rows, or has rows in several tables.
+    Each table is scanned once and written by month to a staging folder. Unless its files are already
+    split that way, the rows are rebalanced first. A month then moves into place without being copied.
+    It is only written again if it has landed before, has no rows, or has rows in several tables.
     """
     targets = {month: landing_path(root, service, month) for month in months}
     staging = Workspace(spark, "_staging", parent=f"{normalize_root(root)}/landing")
@@ -70,7 +75,8 @@ def land_months(
 
     def split(number: int, table: DataFrame) -> list[_Part]:
         staged = Table(spark, staging.path(str(number)), SOURCE_MONTH)
-        staged.replace(table.where(in_months(months)).hint("rebalance", *SOURCE_MONTH))
+        rows = table.where(in_months(months))
+        staged.replace(rows if is_split else rows.hint("rebalance", *SOURCE_MONTH))
         columns = dict(table.drop(*SOURCE_MONTH).dtypes)
         return [_Part(month, staged.partition_path(month), columns) for month in staged.months()]
 

@@ -36,7 +36,8 @@ def mirror_publication(spark: SparkSession, folder: str) -> Publication:
         raise FileNotFoundError(f"no monthly trip files in {folder}")
     zone_file = f"{folder}/{ZONE_FILE_NAME}"
     zones = scan_zone_csv(spark, zone_file, datetime.now(UTC)) if files.exists(zone_file) else None
-    return Publication(trips, zones, _listing(spark, [path for found in paths.values() for path in found]))
+    listing = _listing(spark, [path for found in paths.values() for path in found])
+    return Publication(trips, zones, listing, is_split=True)
 
 
 def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -22,12 +22,14 @@ class Publication:
 
     ``trips`` has, per service, one table of source rows for each schema that the files came in, with
     ``source_year`` and ``source_month`` added. ``listing`` is optional and gives each file's
-    ``source_url`` and fingerprint, by which a republished file is recognized.
+    ``source_url`` and fingerprint, by which a republished file is recognized. ``is_split`` says that
+    the rows already lie in one file per month, so that landing them takes no shuffle.
     """
 
     trips: Mapping[str, Sequence[DataFrame]]
     zones: DataFrame | None = None
     listing: DataFrame | None = None
+    is_split: bool = False
 
     def months(self, services: Sequence[str] | None = None) -> dict[str, list[Month]]:
         """The months on offer per service: the listed ones, or without a listing those that have rows."""

@@ -4,6 +4,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from flagfall.months import Month
@@ -12,6 +14,7 @@ from flagfall.session import local_frame, shared_folder
 from flagfall.sources import landing
 from flagfall.sources.extracts import Extracts
 from flagfall.sources.files import normalize_root
+from flagfall.sources.mirror import mirror_publication
 from flagfall.sources.tables import EvolvingTable, JsonLog, Table
 from flagfall.sources.workspace import Workspace
 from flagfall.sources.zone_csv import FIELDS, scan_zone_csv, write_zone_csv
@@ -106,6 +109,18 @@ def test_landing_keeps_each_months_own_types_and_can_be_repeated(spark, make_fol
     assert landing.scan_month_range(spark, root, "green", (2018, 2018)).isEmpty()
 
 
+def test_landing_one_download_does_not_read_the_others(spark, tmp_path):
+    files = [tmp_path / f"green_tripdata_{month.label}.parquet" for month in (JANUARY, FEBRUARY)]
+    for file in files:
+        pq.write_table(pa.table({"VendorID": [1]}), file)
+    publication = mirror_publication(spark, str(tmp_path))
+    # Deliberately corrupted for the test: any attempt to read January now fails.
+    files[0].write_bytes(b"x" * files[0].stat().st_size)
+
+    landing.land_months(spark, str(tmp_path / "lake"), "green", publication.trips["green"], [FEBRUARY], is_split=True)
+    assert values_of(landing.landed_row_counts(spark, str(tmp_path / "lake"))) == [("green", *FEBRUARY, 1)]
+
+
 @pytest.mark.parametrize(
     ("service", "years", "months"),
     [
