@@ -1,3 +1,6 @@
+"""Lets ``python -m flagfall`` and ``spark-submit`` start the command line."""
+
 from flagfall.cli import main
 
-raise SystemExit(main())
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -15,9 +15,11 @@ _WIDENING = (
 
 
 def wider_type(left: str, right: str) -> str:
-    """The narrowest type that can show the values of both."""
-    if left == right:
+    """The narrowest type that can show the values of both. A column of nothing but nulls may have the type void."""
+    if right in (left, "void"):
         return left
+    if left == "void":
+        return right
     pair = {"double" if dtype == "float" else dtype for dtype in (left, right)}
     for family in _WIDENING:
         if pair.issubset(family):

@@ -71,9 +71,11 @@ class Run:
 
     def verify_before(self, dependents: Sequence[Callable[[], None]], table: Table, rows: DataFrame) -> None:
         """Test ``rows`` and build what depends on them, which has to wait only if a failure would stop it."""
-        tests = [partial(self.verify, table, rows)]
-        for tasks in (tests, dependents) if self.blocking else ([*tests, *dependents],):
-            in_parallel(self.lake.spark, tasks)
+        if self.blocking:
+            self.verify(table, rows)
+            in_parallel(self.lake.spark, dependents)
+        else:
+            in_parallel(self.lake.spark, [partial(self.verify, table, rows), *dependents])
 
     def publish(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace whole tables, side by side, and test each."""

@@ -12,7 +12,7 @@ from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import dataset_month
 from flagfall.operators.combine import union_all
 from flagfall.operators.editions import source_months
-from flagfall.operators.facts import trip_fact
+from flagfall.operators.facts import trip_fact, unified_trips
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
 from flagfall.operators.quarantine import quarantine_trips
 from flagfall.operators.silver import silver_trips
@@ -101,8 +101,10 @@ def gold_green_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_unified_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trips of both services as one fact, repeats kept."""
-    run = fresh_run(spark)
-    trips = enforce_contract(Extracts(spark, folder).fact(), UNIFIED_COLUMNS)
+    extracts, run = Extracts(spark, folder), fresh_run(spark)
+    zones = extracts.zones()
+    facts = (trip_fact(silver_trips(extracts.bronze(service), service), zones, service) for service in SERVICES)
+    trips = enforce_contract(unified_trips(*facts), UNIFIED_COLUMNS)
     run.publish({run.lake.unified_fact: trips.hint("rebalance", *SERVICE_MONTH)})
     return run.lake.unified_fact.read()
 

@@ -5,8 +5,10 @@ after its write has returned; every write here can be repeated without doubling
 """
 
 import json
+import operator
 from collections.abc import Container, Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -92,10 +94,11 @@ class Table:
         return self.replace_partitions(latest_per_key(changes, keys, order))
 
     def within(self, partitions: Iterable[Sequence]) -> Column:
-        """The filter that selects the given partitions."""
+        """The filter that selects the given partitions. Those that differ only in the last column share a term."""
+        *outer, last = map(F.col, self.partition_by)
         return any_of(
-            all_of(F.col(key) == value for key, value in zip(self.partition_by, values, strict=True))
-            for values in partitions
+            all_of(map(operator.eq, outer, shared)) & last.isin([values[-1] for values in siblings])
+            for shared, siblings in groupby(sorted(partitions), key=lambda values: tuple(values[:-1]))
         )
 
     def partition_path(self, values: Sequence) -> str:

@@ -43,20 +43,20 @@ def data_files(path: str) -> dict[Path, int]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    tables = [each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, expected)]
-    assert sorted(tables[0].column_names) == sorted(tables[1].column_names)
+    """The same multiset of rows, with doubles equal up to rounding."""
+    got, wanted = (each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, expected))
+    assert sorted(got.column_names) == sorted(wanted.column_names)
+    assert got.num_rows == wanted.num_rows
+
     # Exact columns lead the sort, so that rounding in the others cannot pair up the wrong rows.
-    columns = sorted(tables[0].schema, key=lambda field: pa.types.is_floating(field.type))
-    got, wanted = (
-        sorted((tuple(row[field.name] for field in columns) for row in rows_of(table)), key=_sort_key)
-        for table in tables
-    )
-    for got_row, wanted_row in zip(got, wanted, strict=False):
-        differences = {
-            field.name: pair for field, *pair in zip(columns, got_row, wanted_row, strict=True) if not _agree(*pair)
-        }
-        assert not differences, f"in row {got_row}"
-    assert len(got) == len(wanted)
+    fields = sorted(got.schema, key=lambda field: pa.types.is_floating(field.type))
+    schema = pa.schema((field.name, field.type) for field in fields)
+    order = [(name, "ascending") for name in schema.names]
+    got, wanted = (table.select(schema.names).cast(schema).sort_by(order) for table in (got, wanted))
+    for name in schema.names:
+        if not got[name].equals(wanted[name]):
+            for position, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist(), strict=True)):
+                assert _agree(*pair), f"{name} in {got.slice(position, 1).to_pylist()}"
 
 
 def assert_close(got: list[tuple], wanted: list[tuple], tolerance: float = 1e-9) -> None:

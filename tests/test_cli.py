@@ -33,6 +33,7 @@ def downloads(tmp_path):
             "DOLocationID": 3,
             "trip_distance": 2.0,
             "total_amount": 10.0,
+            "Airport_fee": None if month == 1 else 1.25,
         }
         rows = [ride | {"passenger_count": count} for count in passengers]
         pq.write_table(pa.Table.from_pylist(rows), folder / f"yellow_tripdata_2018-{month:02d}.parquet")

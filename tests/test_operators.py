@@ -103,6 +103,7 @@ def test_null_safe_join_does_not_confuse_null_with_zero(spark):
         ("int", "bigint", "bigint"),
         ("bigint", "double", "double"),
         ("float", "int", "double"),
+        ("void", "double", "double"),
         ("timestamp_ntz", "date", "timestamp_ntz"),
         ("double", "string", "string"),
         ("bigint", "timestamp", "string"),
