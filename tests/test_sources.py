@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from flagfall.months import Month
 from flagfall.schemas import SOURCE_MONTH
@@ -41,6 +42,20 @@ def test_replacing_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert data_files(table.partition_path(JANUARY)) == january
 
 
+@pytest.mark.parametrize(
+    ("write", "keys"), [(Table.replace, []), (Table.append, []), (Table.replace_partitions, ["half"])]
+)
+def test_a_task_that_is_lost_halfway_doubles_nothing(spark, tmp_path, write, keys):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = spark.range(100, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    table = write(Table(spark, str(tmp_path / "table"), keys), rows.selectExpr("id", "id div 50 AS half"))
+    assert values_of(table.read(), "id") == [(number,) for number in range(100)]
+
+
 def test_a_table_follows_added_and_dropped_columns_but_refuses_a_new_type(spark, tmp_path):
     table = Table(spark, str(tmp_path), SOURCE_MONTH).replace_partitions(monthly(spark, [(JANUARY, 1)]))
     table.replace_partitions(monthly(spark, [(FEBRUARY, "x")], "added string"))
