@@ -60,14 +60,20 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        return self.read_file(path).decode()
+
+    def read_file(self, path: str) -> bytes:
         with closing(self._system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Write a new file under a hidden name and then move it, so that readers see all of it or nothing."""
         hidden = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         with closing(self._system.create(self._path(hidden), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(hidden, path)
 
     def _matches(self, pattern: str) -> list:
