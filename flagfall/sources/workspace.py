@@ -3,7 +3,7 @@
 import logging
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.session import shared_folder
 from flagfall.sources.files import Files
@@ -15,7 +15,7 @@ class Workspace(Files):
     """A new, uniquely named folder, by default within the cluster's shared folder.
 
     Everything in it was made by the run that holds this object, which is why it is the only place
-    where the library removes anything.
+    where the library removes anything. As a context manager it is scratch space, removed at the end.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
@@ -24,9 +24,25 @@ class Workspace(Files):
         if parent is None:
             log.info("writing to %s", self.root)
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove(self.root)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table here.
+
+        Unlike a checkpoint, the table is read column by column, and Spark plans with its true size. A checkpoint
+        inherits an estimate, which grows without limit in a loop of joins.
+        """
+        path = self.path(uuid4().hex)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def remove(self, path: str) -> None:
         """Remove the workspace or something inside it, and refuse any other path."""
         root, target = (self._system.makeQualified(self._path(each)) for each in (self.root, path))
