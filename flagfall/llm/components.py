@@ -1,23 +1,23 @@
 """Connected components of a graph that stays spread over the cluster."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.session import checkpoint
+from flagfall.sources.workspace import Workspace
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Workspace) -> DataFrame:
     """``node, component`` for each end of a link that can reach a smaller node: the smallest that it can reach.
 
     ``links`` has two columns of ids; loops, repeats and null ends are ignored. Each pass hangs a node under its
     smallest neighbour, hands its other smaller neighbours over to that one, and skips to the grandparent, so that
     paths halve. A pass is a minimum and two joins: a node with very many links is combined before the shuffle and
-    split by adaptive execution, never gathered.
+    split by adaptive execution, never gathered. Passes, and so the result, are stored in ``scratch``.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges, moved = checkpoint(edges.where("node != parent")), True
-    while moved:
+    edges = scratch.store(edges.where("node != parent").withColumn("moved", F.lit(True)))
+    while edges.where("moved").count():
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
         joined = edges.join(least, "node", "left").join(least.toDF("parent", "grandparent"), "parent", "left")
         stays = F.col("parent") == F.col("least")
@@ -25,7 +25,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(stays, F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.when(stays, F.coalesce("grandparent", "least")).otherwise(F.col("least")).alias("parent"),
         ).agg(F.bool_or(~stays | F.col("grandparent").isNotNull()).alias("moved"))
-        progress = Observation()
-        edges = checkpoint(rehung.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
-        moved = progress.get["moved"]
-    return edges.toDF("node", "component")
+        edges = scratch.store(rehung)
+    return edges.select("node", F.col("parent").alias("component"))

@@ -19,7 +19,7 @@ from flagfall.llm.columns import unused_name
 from flagfall.llm.runs import frequent_keys
 from flagfall.llm.tasks import as_bytes, column_function, map_slices
 from flagfall.operators.combine import broadcast_if_small
-from flagfall.session import checkpoint
+from flagfall.sources.workspace import Workspace
 
 _HASH = ["hash_high", "hash_low"]
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -36,16 +36,18 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, k
     A null or empty text is one empty line. A document is a pair of id and text: repeated rows count once, rows
     that only share an id count apart, and a null id is an id that sorts first. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
-    # Stored, because choosing the ranges would otherwise read all texts a second time.
-    occurrences = checkpoint(map_slices(texts, partial(_occurrences, min_chars), _OCCURRENCE))
-    repeated = frequent_keys(occurrences, _HASH, _DOCUMENT, min_documents)
-    dropped = repeated.select(*_DOCUMENT, "first", F.posexplode("positions").alias("nth", "position"))
-    if keep_first:
-        dropped = dropped.where((F.col("nth") > 0) | ~F.col("first").eqNullSafe(F.struct(*_DOCUMENT)))
-    encode = column_function(docs.sparkSession, lambda lists: list(map(encode_bitmap, lists.to_pylist())), "binary")
-    per_document = dropped.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    return per_document.select(*_DOCUMENT, encode("positions").alias("keep_bitmap"))
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
+    encode = column_function(spark, lambda lists: list(map(encode_bitmap, lists.to_pylist())), "binary")
+    with Workspace(spark, "line-dedup") as scratch:
+        # Stored, because choosing the ranges would otherwise read all texts a second time.
+        occurrences = scratch.store(map_slices(texts, partial(_occurrences, min_chars), _OCCURRENCE))
+        repeated = frequent_keys(occurrences, _HASH, _DOCUMENT, min_documents, scratch, distinct=True)
+        dropped = repeated.select(*_DOCUMENT, "first", F.posexplode("positions").alias("nth", "position"))
+        if keep_first:
+            dropped = dropped.where((F.col("nth") > 0) | ~F.col("first").eqNullSafe(F.struct(*_DOCUMENT)))
+        per_document = dropped.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("position")).alias("positions"))
+        bitmaps = per_document.select(*_DOCUMENT, encode("positions").alias("keep_bitmap"))
+        return Workspace(spark, "keep-bitmaps").store(bitmaps)
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, output: str = "kept") -> DataFrame:
@@ -56,7 +58,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, output: str = "kept") ->
     """
     name = unused_name(docs, "bitmap")
     bitmap = F.col(name)
-    lookup = broadcast_if_small(checkpoint(bitmaps.select(F.struct(*_DOCUMENT, "keep_bitmap").alias(name))))
+    lookup = broadcast_if_small(bitmaps.select(F.struct(*_DOCUMENT, "keep_bitmap").alias(name)))
     same_document = F.col("doc_id").eqNullSafe(bitmap["doc_id"]) & (F.xxhash64("text") == bitmap["text_hash"])
     keep = column_function(docs.sparkSession, _kept_lines, "struct<text string, n_lines long, n_dropped long>")
     return docs.join(lookup, same_document, "left").withColumn(output, keep("text", bitmap["keep_bitmap"])).drop(name)
@@ -92,7 +94,8 @@ def decode_bitmap(bitmap: bytes, n_lines: int) -> list[bool]:
 def _occurrences(min_chars: int, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> tuple:
     """One row per document and key, with a 128-bit hash of the key and the numbers of its lines."""
     digests, rows, positions = [], [], []
-    for row, text in enumerate(as_bytes(texts)):
+    documents = {document: row for row, document in enumerate(zip(doc_ids.to_pylist(), as_bytes(texts), strict=True))}
+    for (_, text), row in documents.items():
         places: dict[bytes, list[int]] = {}
         for position, line in enumerate(text.lower().split(b"\n")):
             places.setdefault(line.strip(), []).append(position)

@@ -28,9 +28,11 @@ from flagfall.llm.runs import frequent_keys, sorted_runs
 from flagfall.llm.tasks import map_partitions, map_slices, slices
 from flagfall.llm.words import offsets_of, ranges
 from flagfall.operators.combine import broadcast_if_small
-from flagfall.session import checkpoint
+from flagfall.sources.workspace import Workspace
 
 _TILE = ["key", "block", "other_block"]
+_SKETCH = "doc_id long, n_shingles long, digest binary, signature binary"
+_ENTRY = "key long, doc_id long"
 _LINK = "doc_id long, other_id long"
 
 
@@ -64,23 +66,10 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     with nothing and kept. Rows that share an id are versions of one document: they get one group, which a link of
     any version joins. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, digest binary, signature binary"
-    sketches = checkpoint(map_slices(texts, partial(_sketch, matching), schema))
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct = checkpoint(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")))
-    originals = distinct.select("digest", F.col("doc_id").alias("other_id"))
-    copies = linkable.select("digest", "doc_id").join(originals, "digest").drop("digest")
-
-    entries = map_slices(distinct.select("doc_id", "signature"), partial(_entries, matching), "key long, doc_id long")
-    buckets = frequent_keys(entries, ["key"], ["doc_id"], 2)
-    signatures = checkpoint(distinct.drop("digest").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
-    groups = connected_components(copies.union(_links_to_leaders(buckets, signatures, texts, matching)))
-
-    members = _grouped(signatures, groups, "doc_id")
-    merged = connected_components(_links_between_groups(buckets, members, texts, matching))
-    grouped = _grouped(_grouped(sketches.select("doc_id", "n_shingles"), groups, "doc_id"), merged, "component_id")
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    with Workspace(spark, "near-dedup") as scratch:
+        groups = Workspace(spark, "near-duplicates").store(_Search(texts, matching, scratch).groups())
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -89,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     Rows without an id all stay.
     """
     verdicts = near_duplicate_groups(docs, matching).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    exceptions = checkpoint(verdicts.where("NOT kept OR count > 1"))
+    exceptions = Workspace(docs.sparkSession, "near-duplicates").store(verdicts.where("NOT kept OR count > 1"))
     single = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = docs.join(broadcast_if_small(exceptions.where("kept").select("doc_id")), "doc_id", "left_semi")
     names, row = [column(name) for name in docs.columns], unused_name(docs, "row")
@@ -97,67 +86,92 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     return single.select(*names).union(chosen.select(f"{row}.*"))
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The Spark steps of one search. Their results are stored in ``scratch``, where they outlive any executor."""
+
+    texts: DataFrame
+    matching: Matching
+    scratch: Workspace
+
+    def groups(self) -> DataFrame:
+        store = self.scratch.store
+        sketches = store(map_slices(self.texts, partial(_sketch, self.matching), _SKETCH))
+        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        distinct = store(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")))
+        originals = distinct.select("digest", F.col("doc_id").alias("other_id"))
+        copies = linkable.select("digest", "doc_id").join(originals, "digest").drop("digest")
+
+        entries = map_slices(distinct.select("doc_id", "signature"), partial(_entries, self.matching), _ENTRY)
+        buckets = frequent_keys(entries, ["key"], ["doc_id"], 2, self.scratch)
+        signatures = store(_of_documents(distinct.drop("digest"), store(buckets.select("doc_id").distinct())))
+        groups = connected_components(copies.union(self._links_to_leaders(buckets, signatures)), self.scratch)
+
+        members = store(_grouped(signatures, groups, "doc_id"))
+        merged = connected_components(self._links_between_groups(buckets.drop("first"), members), self.scratch)
+        return _grouped(_grouped(sketches.select("doc_id", "n_shingles"), groups, "doc_id"), merged, "component_id")
+
+    def _links_to_leaders(self, buckets: DataFrame, signatures: DataFrame) -> DataFrame:
+        """The confirmed links between members of a bucket and its smallest member."""
+        pairs = buckets.select("doc_id", F.col("first.doc_id").alias("other_id")).where("doc_id != other_id").distinct()
+        signed = _both_sides(pairs, signatures.select("doc_id", "signature"))
+        near = self.scratch.store(map_slices(signed, partial(_near_pairs, self.matching), _LINK))
+        texts = self.scratch.store(_of_documents(self.texts, near.select(F.explode(F.array(*near.columns)))))
+        return map_slices(_both_sides(near, texts), partial(_confirmed_pairs, self.matching), _LINK)
+
+    def _links_between_groups(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
+        """Enough confirmed links, as pairs of ``component_id``, to join all groups that any near pair joins."""
+        tiles = self._tiles(buckets, members)
+        screened = map_partitions(_by_tile(tiles), partial(_with_candidates, self.matching), tiles.schema.toDDL())
+        candidates = self.scratch.store(screened)
+        with_texts = candidates.join(_of_documents(self.texts, candidates.select("doc_id")), "doc_id")
+        return map_partitions(_by_tile(with_texts), partial(_spanning_links, self.matching), _LINK)
+
+    def _tiles(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
+        """The members of each bucket with several groups, once for every tile that they are needed in.
+
+        The bucket's largest group is *settled*: its blocks meet only those of the other members, so a few
+        strangers in a huge family cost one pass over the family.
+        """
+        load = F.greatest(F.lit(1 / self.matching.block_rows), F.col("n_shingles") / self.matching.block_shingles)
+        # Loads are decimals, whose sums do not depend on the order of the rows.
+        loads = members.select("doc_id", "component_id", F.least(load, F.lit(1)).cast("decimal(8, 7)").alias("load"))
+        entries = buckets.join(broadcast_if_small(loads), "doc_id")
+        per_group = entries.groupBy("key", "component_id").agg(F.sum("load").alias("load"))
+        per_bucket = per_group.groupBy("key").agg(
+            F.max_by("component_id", "load").alias("largest"),
+            F.ceil(F.max("load")).cast("int").alias("settled_blocks"),
+            F.ceil(F.sum("load") - F.max("load")).cast("int").alias("open_blocks"),
+        )
+        mixed = broadcast_if_small(self.scratch.store(per_bucket.where("open_blocks > 0")))
+
+        is_settled, draw = F.col("component_id") == F.col("largest"), F.xxhash64("doc_id")
+        n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
+        own = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+        partners = F.sequence(F.lit(0), n_open + F.when(is_settled, 0).otherwise(n_settled) - 1)
+        placed = buckets.join(mixed, "key").join(members, "doc_id").withColumn("partner", F.explode(partners))
+        return placed.select(
+            "key",
+            F.least(own, "partner").alias("block"),
+            F.greatest(own, "partner").alias("other_block"),
+            (own > F.col("partner")).alias("in_other_block"),
+            *members.columns,
+        )
+
+
 def _grouped(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """``rows`` with the ``component_id`` of ``key``, which is the key itself if it is in no group."""
-    joined = rows.join(groups, F.col(key) == F.col("node"), "left")
+    joined = rows.join(broadcast_if_small(groups), F.col(key) == F.col("node"), "left")
     return joined.withColumn("component_id", F.coalesce("component", key)).drop("node", "component")
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    return texts.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
-
-
-def _links_to_leaders(buckets: DataFrame, signatures: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The confirmed links between members of a bucket and its smallest member."""
+def _of_documents(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
 
-    def both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        joined = pairs.join(values.toDF("doc_id", "own"), "doc_id").join(values.toDF("other_id", "other"), "other_id")
-        return joined.select("doc_id", "other_id", "own", "other")
 
-    pairs = buckets.select("doc_id", F.col("first.doc_id").alias("other_id")).where("doc_id != other_id").distinct()
-    signed = both_sides(pairs, signatures.select("doc_id", "signature"))
-    near = checkpoint(map_slices(signed, partial(_near_pairs, matching), _LINK))
-    needed = checkpoint(_texts_of(texts, near.select(F.explode(F.array("doc_id", "other_id")))))
-    return map_slices(both_sides(near, needed), partial(_confirmed_pairs, matching), _LINK)
-
-
-def _links_between_groups(buckets: DataFrame, members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Enough confirmed links, as pairs of ``component_id``, to join all groups that any near pair joins."""
-    tiles = _tiles(buckets, checkpoint(members), matching)
-    candidates = checkpoint(map_partitions(_by_tile(tiles), partial(_with_candidates, matching), tiles.schema.toDDL()))
-    with_texts = candidates.join(_texts_of(texts, candidates.select("doc_id")), "doc_id")
-    return map_partitions(_by_tile(with_texts), partial(_spanning_links, matching), _LINK)
-
-
-def _tiles(buckets: DataFrame, members: DataFrame, matching: Matching) -> DataFrame:
-    """The members of each bucket with several groups, once for every tile that they are needed in.
-
-    The bucket's largest group is *settled*: its blocks meet only those of the other members, so a few strangers
-    in a huge family cost one pass over the family.
-    """
-    load = F.greatest(F.lit(1 / matching.block_rows), F.col("n_shingles") / matching.block_shingles)
-    # Loads are decimals, whose sums do not depend on the order of the rows.
-    loads = members.select("doc_id", "component_id", F.least(load, F.lit(1)).cast("decimal(8, 7)").alias("load"))
-    entries = buckets.select("key", "doc_id").join(broadcast_if_small(loads), "doc_id")
-    per_group = entries.groupBy("key", "component_id").agg(F.sum("load").alias("load"))
-    per_bucket = per_group.groupBy("key").agg(
-        F.max_by("component_id", "load").alias("largest"),
-        F.ceil(F.max("load")).cast("int").alias("settled_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).cast("int").alias("open_blocks"),
-    )
-    mixed = broadcast_if_small(checkpoint(per_bucket.where("open_blocks > 0")))
-
-    settled, draw = F.col("component_id") == F.col("largest"), F.xxhash64("doc_id")
-    own = F.when(settled, F.col("open_blocks") + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, "open_blocks"))
-    partners = F.sequence(F.lit(0), F.col("open_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks")) - 1)
-    placed = buckets.select("key", "doc_id").join(mixed, "key").join(members, "doc_id")
-    return placed.withColumn("partner", F.explode(partners)).select(
-        "key",
-        F.least(own, "partner").alias("block"),
-        F.greatest(own, "partner").alias("other_block"),
-        (own > F.col("partner")).alias("in_other_block"),
-        *members.columns,
-    )
+def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    joined = pairs.join(values.toDF("doc_id", "own"), "doc_id").join(values.toDF("other_id", "other"), "other_id")
+    return joined.select("doc_id", "other_id", "own", "other")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.tasks import map_partitions
 from flagfall.llm.words import ranges
 from flagfall.operators.combine import broadcast_if_small
-from flagfall.session import checkpoint
+from flagfall.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -29,19 +29,28 @@ class Runs:
     cut: np.ndarray
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int) -> DataFrame:
+def frequent_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_rows: int,
+    scratch: Workspace,
+    distinct: bool = False,
+) -> DataFrame:
     """The rows whose key occurs at least ``min_rows`` times, each with ``first``: the least ``order`` of its key.
 
     Rows are range-partitioned and sorted by key and ``order``, so a key with a third of the rows spreads over a
     third of the tasks. Each task streams its range once and settles the keys that lie wholly inside it. The few
     that are cut are added up afterwards from one row per piece. Keys must be numbers and not null.
+    With ``distinct``, equal rows count as one, at no further shuffle. The result reads from ``scratch``.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
+    ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*keys, *order)
     first_type = rows.select(*order).schema.simpleString()
     schema = f"{rows.schema.toDDL()}, run_first {first_type}, run_rows long, leads_cut_run boolean"
-    streamed = checkpoint(map_partitions(ranged, partial(_stream_range, keys, order, min_rows), schema))
+    streamed = scratch.store(map_partitions(ordered, partial(_stream_range, keys, order, min_rows), schema))
     pieces = streamed.where("leads_cut_run").groupBy(*keys)
-    totals = checkpoint(pieces.agg(F.sum("run_rows").alias("key_rows"), F.min("run_first").alias("key_first")))
+    totals = scratch.store(pieces.agg(F.sum("run_rows").alias("key_rows"), F.min("run_first").alias("key_first")))
     return (
         streamed.join(broadcast_if_small(totals), list(keys), "left")
         .where(F.coalesce("key_rows", "run_rows") >= min_rows)
