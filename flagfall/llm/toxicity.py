@@ -1,8 +1,8 @@
 """Severity of abusive language, by cumulative-link ordinal regression on hashed words and word stems.
 
 Spark counts the words of a labelled sample and picks the *cues*: those found markedly more often in toxic
-documents. Their weights cannot be negative, so harmless words around an insult cannot outvote it; one more weight
-allows for the stray cue that any long text may hold.
+documents. Their weights cannot be negative, so no word can outvote an insult, and a text without cues gets the
+lowest score there is. Counts are damped by the logarithm of the length, since any long text may hold a stray cue.
 """
 
 from dataclasses import dataclass
@@ -37,20 +37,20 @@ class Training:
     examples_per_grade: int = 12_000
     max_cues: int = 4096
     min_evidence: float = 10.8
-    l1: float = 0.3
+    l1: float = 0.2
     l2: float = 0.001
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the ``cues`` and, last, for the length, with a threshold between each two ``grades``."""
+    """Weights for the hashed ``cues``, with a threshold between each two ``grades``."""
 
     cues: np.ndarray
     grades: np.ndarray
     link: CumulativeLink
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        above = self.link.exceedance(_features(len(self.cues), *_cue_counts(self.cues, texts)))
+        above = self.link.exceedance(_features(*_cue_counts(self.cues, texts)))
         reached = np.hstack([np.ones((len(texts), 1)), above])
         chances = -np.diff(reached, axis=1, append=0)
         fields = {
@@ -77,12 +77,12 @@ def fit_toxicity(
     schema = "text_hash long, grade int, n_words long, cues array<int>, counts array<int>"
     counted = map_slices(sample, lambda hashes, rated, texts: (hashes, rated, *_cue_counts(cues, texts)), schema)
     _, rated, n_words, found, counts = (each.combine_chunks() for each in counted.toArrow().sort_by("text_hash"))
-    features, rated = _features(len(cues), n_words.to_numpy(), found, counts), rated.to_numpy()
+    features, rated = _features(n_words.to_numpy(), found, counts), rated.to_numpy()
 
     levels, ranks, sizes = np.unique(rated, return_inverse=True, return_counts=True)
     totals = np.array([populations[level] for level in levels], float)
     importance = (totals / sizes * len(rated) / max(totals.sum(), 1))[ranks]
-    floor = np.append(np.zeros(len(cues)), -np.inf)
+    floor = np.zeros(len(cues))
     link = fit_cumulative_link(features, ranks, importance, floor, training.l1, training.l2)
     if severe_from is not None and len(levels) > 1:
         used = counts.flatten().to_numpy() * (link.weights[found.flatten().to_numpy()] > 0)
@@ -181,10 +181,7 @@ def _cue_counts(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.ListA
     return n_words, pa.ListArray.from_arrays(offsets, found), pa.ListArray.from_arrays(offsets, counts)
 
 
-def _features(n_cues: int, n_words: np.ndarray, found: pa.ListArray, counts: pa.ListArray) -> SparseRows:
-    return SparseRows(
-        len(n_words),
-        np.concatenate([found.value_parent_indices().to_numpy(), np.arange(len(n_words))]),
-        np.concatenate([found.flatten().to_numpy(), np.full(len(n_words), n_cues)]),
-        np.log2(1 + np.concatenate([counts.flatten().to_numpy(), n_words / _TYPICAL_WORDS])),
-    )
+def _features(n_words: np.ndarray, found: pa.ListArray, counts: pa.ListArray) -> SparseRows:
+    rows = found.value_parent_indices().to_numpy()
+    values = np.log1p(counts.flatten().to_numpy()) / np.log(2 + n_words[rows] / _TYPICAL_WORDS)
+    return SparseRows(len(n_words), rows, found.flatten().to_numpy(), values)
