@@ -9,6 +9,7 @@ template; what lies between their tokens are its slots, and the slot with the ho
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,13 @@ from flagfall.operators.combine import broadcast_if_small
 from flagfall.session import checkpoint
 
 
+class _Role(NamedTuple):
+    """A template token's equivalence class, and the mean prose inside its element across the host."""
+
+    class_number: int
+    prose: float
+
+
 def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.25) -> DataFrame:
     """``host, template`` for each host that has one. A template lists classes, the most frequent first, and a
     class lists its tokens in page order, each with the mean ``prose`` inside it.
@@ -126,11 +134,12 @@ def _extract_all(htmls: pa.Array, hosts: pa.Array, templates: pa.Array) -> list[
         classes, prose = known[host]
         page = Page(html.decode(errors="replace"))
         valid = nested_classes(page.tokens, classes)
-        results.append((_main_text(page, {token: prose[token] for members in valid for token in members}), len(valid)))
+        roles = {token: _Role(number, prose[token]) for number, members in enumerate(valid) for token in members}
+        results.append((_main_text(page, roles), len(valid)))
     return results
 
 
-def _main_text(page: Page, template: dict[int, float]) -> str:
+def _main_text(page: Page, template: dict[int, _Role]) -> str:
     slot = _article_slot(page, template)
     blocks = [block for block in page.blocks[slot.first : slot.end] if not block.furniture]
     if template and _is_repeated_article(blocks, template):
@@ -141,7 +150,7 @@ def _main_text(page: Page, template: dict[int, float]) -> str:
     return "\n".join(block.text for block in blocks if block.token not in template)
 
 
-def _is_repeated_article(blocks: list[Block], template: dict[int, float]) -> bool:
+def _is_repeated_article(blocks: list[Block], template: dict[int, _Role]) -> bool:
     """Whether what seems the template's wording is a copied article: all the prose, or most of it with the title."""
     prose = sum(block.prose for block in blocks)
     wording = sum(block.prose for block in blocks if block.token in template)
@@ -149,7 +158,7 @@ def _is_repeated_article(blocks: list[Block], template: dict[int, float]) -> boo
     return wording == prose or (2 * wording > prose and bool(titles) and all(titles))
 
 
-def _article_slot(page: Page, template: dict[int, float]) -> Element:
+def _article_slot(page: Page, template: dict[int, _Role]) -> Element:
     """Descend the nested containers for as long as one of them holds the article.
 
     A container of the template is weighed by its prose across the host, less the template's wording, so a short
@@ -167,12 +176,22 @@ def _article_slot(page: Page, template: dict[int, float]) -> Element:
         return within(prose, element) - within(wording, element)
 
     def weight(element: Element) -> float:
-        return template.get(element.token, within(prose, element)) - within(wording, element)
-
-    marked = [each for each in page.elements if each.tag == "main" or (each.tag == "article" and within(titles, each))]
+        role = template.get(element.token)
+        return (role.prose if role else within(prose, element)) - within(wording, element)
+
+    def is_one_of_a_series(element: Element, siblings: list[Element]) -> bool:
+        """Like siblings are the sections of one text, unless the template shows them to be a fixed layout."""
+        roles = [template.get(each.token) for each in siblings if each.path == element.path]
+        is_layout = element.tag != "section" and all(roles) and len({role.class_number for role in roles}) == 1
+        return len(roles) > 1 and not is_layout and (element.tag == "section" or not within(titles, element))
+
+    # The author's own marks come first: the main element, and an article that has the title or no rival.
+    articles = [each for each in page.elements if each.tag == "article" and own_text(each)]
+    marked = [each for each in articles if within(titles, each) or (len(articles) == 1 and not titles[-1])]
+    marked = marked or [each for each in page.elements if each.tag == "main" and own_text(each)]
     slot = page.root
     while slot.containers and slot.tag != "article":
-        marked = [each for each in marked if each is not slot and each.end > each.first]
+        marked = [each for each in marked if each is not slot]
         if marked:
             first, end = marked[0].first, max(each.end for each in marked)
             inner = next((each for each in slot.containers if each.first <= first and end <= each.end), None)
@@ -180,10 +199,10 @@ def _article_slot(page: Page, template: dict[int, float]) -> Element:
                 break
         else:
             inner = max(slot.containers, key=weight)
-            single = within(titles, inner) or sum(each.path == inner.path for each in slot.containers) == 1
             loose_text = own_text(slot) > sum(map(own_text, slot.containers)) and inner.tag != "article"
             keeps_title = within(titles, inner) or not within(titles, slot)
-            if not single or loose_text or not keeps_title or 2 * weight(inner) <= weight(slot):
+            dominates = 2 * weight(inner) > weight(slot)
+            if loose_text or not keeps_title or not dominates or is_one_of_a_series(inner, slot.containers):
                 break
         slot = inner
     return slot
