@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark's own cast also takes "1e3", "2d" and "NaN", which in a meter's export are faults.
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGERS = ("int", "bigint")
 
 
 def plain_number(text: Column) -> Column:
@@ -14,11 +15,16 @@ def plain_number(text: Column) -> Column:
 
 
 def to_canonical(value: Column, found: str, wanted: str) -> Column:
-    """Convert ``value`` from the type ``found`` in a file to the ``wanted`` one."""
+    """Convert ``value`` from the type ``found`` in a file to the ``wanted`` one.
+
+    Only a whole number becomes an integer: cutting off a fraction would turn a faulty id into a real one.
+    """
     if found == wanted:
         return value
     if found == "string" and wanted == "double":
         return plain_number(value).try_cast(wanted)
-    if found == "string" and wanted == "bigint":
-        return plain_number(value).try_cast("decimal(38,18)").try_cast(wanted)
+    if found == "string" and wanted in _INTEGERS:
+        return F.regexp_replace(plain_number(value), r"\.0+\z", "").try_cast(wanted)
+    if found.startswith(("float", "double", "decimal")) and wanted in _INTEGERS:
+        return F.when(value % 1 == 0, value.try_cast(wanted))
     return value.try_cast(wanted)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-LABEL_PATTERN = r"^([0-9]{4})-([0-9]{2})$"
+LABEL_PATTERN = r"^([0-9]{4})-(0[1-9]|1[0-2])$"
 
 
 class Month(NamedTuple):
@@ -24,7 +24,7 @@ class Month(NamedTuple):
 
     @classmethod
     def parse(cls, label: str) -> Month:
-        match = re.match(LABEL_PATTERN, label)
+        match = re.fullmatch(LABEL_PATTERN, label)
         if match is None:
             raise ValueError(f"expected a month as YYYY-MM, got {label!r}")
         return cls.of(int(match[1]), int(match[2]))

@@ -109,9 +109,10 @@ def test_labels_become_distinct_plain_names():
     ]
 
 
-def test_datasets_need_a_pickup_column_and_a_proper_label(spark):
+@pytest.mark.parametrize("month", [(20180, 1), (2018, 13)])
+def test_datasets_need_a_pickup_column_and_a_proper_label(spark, month):
     publication = Publication(
-        {"yellow": [local_frame(spark, [(20180, 1, 1)], "source_year int, source_month int, fare int")]}
+        {"yellow": [local_frame(spark, [(*month, 1)], "source_year int, source_month int, fare int")]}
     )
     with pytest.raises(ValueError, match="pickup"):
         volume.records_per_active_day(publication)

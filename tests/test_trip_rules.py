@@ -113,6 +113,12 @@ def test_conform_copes_with_case_types_and_absent_columns(spark):
     ]
 
 
+def test_only_whole_numbers_become_ids(spark):
+    rows = [("1.5", 132.7), ("1.0000000000000000000001", math.inf), ("9" * 20, 1e300), ("+10.00", -3.0)]
+    conformed = conform(local_frame(spark, rows, "vendorid string, pulocationid double"), "yellow")
+    assert values_of(conformed, "vendor_id", "pu_location_id") == [*[(None, None)] * 3, (10, -3)]
+
+
 def test_conform_rejects_an_unknown_service(spark):
     with pytest.raises(ValueError, match="service"):
         conform(spark.range(1), "pedicab")
