@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.aggregates import or_zero
 from flagfall.functions.logic import any_of, first_match
 from flagfall.operators.combine import broadcast_if_small
 from flagfall.operators.quarantine import quarantine_rules
@@ -19,7 +20,7 @@ from flagfall.session import checkpoint, in_parallel
 
 
 class Peers(NamedTuple):
-    """Whom a trip is compared with: those that share all these columns, or only the broad ones if those are few."""
+    """Whom a trip is compared with: those that share all these columns, backed by those that share the broad."""
 
     broad: tuple[str, ...]
     narrow: tuple[str, ...]
@@ -30,7 +31,8 @@ SIGNALS = {
     "pace": Peers(("pu_borough",), ("is_weekend", "pickup_hour")),
     "fare": Peers(("tariff", "distance_band"), ("dataset_month",)),
 }
-MIN_PEERS = 30
+# The broad group weighs as much as this many narrow peers, so its say fades smoothly as those grow in number.
+PRIOR_PEERS = 10
 UNUSUAL_SCORE = 4.0
 
 # The quartiles of a normal distribution lie this many deviations apart.
@@ -52,10 +54,12 @@ _SHOWN = (
 )
 
 
-def trip_anomaly_scores(fact: DataFrame) -> DataFrame:
+def trip_anomaly_scores(fact: DataFrame, prior_peers: float = PRIOR_PEERS) -> DataFrame:
     """Every unquarantined trip with a signed score per signal, in robust standard deviations.
 
     ``anomaly_score`` is the largest in size, ``main_signal`` names it, and ``is_unusual`` marks a trip worth a look.
+    Each signal also gives its number n of narrow ``peers``. Their norm has the weight n / (n + ``prior_peers``),
+    and that of the broad group the rest.
     """
     log_distance = F.log1p("trip_distance")
     trips = fact.where(~any_of(quarantine_rules().values())).withColumns(
@@ -67,7 +71,7 @@ def trip_anomaly_scores(fact: DataFrame) -> DataFrame:
             "distance_band": F.floor(log_distance * 8),
         }
     )
-    tasks = [partial(_norms, trips, signal, peers) for signal, peers in SIGNALS.items()]
+    tasks = [partial(_norms, trips, signal, peers, prior_peers) for signal, peers in SIGNALS.items()]
     for (signal, peers), norms in zip(SIGNALS.items(), in_parallel(fact.sparkSession, tasks), strict=True):
         trips = (
             trips.join(norms, [*peers.broad, *peers.narrow], "left")
@@ -79,13 +83,14 @@ def trip_anomaly_scores(fact: DataFrame) -> DataFrame:
     return trips.select(
         *_SHOWN,
         *(f"{signal}_score" for signal in SIGNALS),
+        *(or_zero(f"{signal}_peers").alias(f"{signal}_peers") for signal in SIGNALS),
         score.alias("anomaly_score"),
         first_match({signal: size == score for signal, size in sizes.items()}).alias("main_signal"),
         (score > UNUSUAL_SCORE).alias("is_unusual"),
     )
 
 
-def _norms(trips: DataFrame, signal: str, peers: Peers) -> DataFrame:
+def _norms(trips: DataFrame, signal: str, peers: Peers, prior_peers: float) -> DataFrame:
     """The ``centre`` and ``spread`` of a signal for each narrow peer group, ready to be joined to the trips."""
     keys = [*peers.broad, *peers.narrow]
     steps = trips.groupBy(*keys, (F.rint(F.col(signal) / _STEP) * _STEP).alias("value")).count().dropna(subset="value")
@@ -97,7 +102,8 @@ def _norms(trips: DataFrame, signal: str, peers: Peers) -> DataFrame:
         )
     )
     broad = groups.where(~F.col("is_narrow")).select(*peers.broad, F.col("quartiles").alias("broad_quartiles"))
-    quartiles = F.when(F.col("peers") >= MIN_PEERS, F.col("quartiles")).otherwise(F.col("broad_quartiles"))
+    weight = F.col("peers") / (F.col("peers") + prior_peers)
+    quartiles = F.zip_with("quartiles", "broad_quartiles", lambda own, wide: weight * own + (1 - weight) * wide)
     spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_SIGMAS, F.lit(_MIN_SPREAD))
-    norms = groups.where("is_narrow").join(broad, list(peers.broad))
-    return broadcast_if_small(norms.select(*keys, quartiles[1].alias("centre"), spread.alias("spread")))
+    norm = (quartiles[1].alias("centre"), spread.alias("spread"), F.col("peers").alias(f"{signal}_peers"))
+    return broadcast_if_small(groups.where("is_narrow").join(broad, list(peers.broad)).select(*keys, *norm))

@@ -1,139 +1,143 @@
 """Travel districts: groups of zones that exchange far more trips with each other than with the rest.
 
-Spark reduces the trips to one count per pair of zones. The search for the best grouping then moves one
-zone at a time, each move depending on the last, so for a city's few hundred zones it runs on that
-matrix in memory. A lookup too large for that is refined in Spark instead.
+The search is a parallel form of the Louvain method (Blondel et al., 2008). It alternates between moving single
+zones and merging whole communities. Every pass is a join and a grouping of the links between zones, and only two
+numbers come back from it: the modularity reached and the greatest gain left.
 """
 
-import numpy as np
+from functools import partial
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import sum_where
 from flagfall.models.network import route_counts
 from flagfall.operators.zones import ROUTE
-from flagfall.session import checkpoint, local_frame
+from flagfall.session import checkpoint, in_parallel
+from flagfall.sources.workspace import Workspace
+
+# The smallest rise in modularity for which a node is moved.
+_MIN_GAIN = 1e-7
+_DRAWS = 1024
+
+
+class _Grouping(NamedTuple):
+    """Each ``node`` with its ``degree``, its ``community``, and the ``gain`` of moving it to its best ``target``."""
 
-# Up to this many zones, the matrix of zone pairs takes at most 32 MB.
-MAX_ZONES_IN_MEMORY = 2_000
-# The smallest rise in modularity for which a zone is moved: in memory, and in Spark, where each pass is a job.
-_MIN_GAIN = 1e-12
-_MIN_GAIN_PER_JOB = 1e-4
+    nodes: DataFrame
+    modularity: float
+    best_mover: int | None
 
 
-def zone_communities(trips: DataFrame, zones: DataFrame, max_zones_in_memory: int = MAX_ZONES_IN_MEMORY) -> DataFrame:
+def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The community of each zone that has trips with another, named by its smallest zone id.
 
-    The grouping's ``modularity`` is at least that of the boroughs, and moving a single zone does not
-    raise it by more than a trace. Nothing is random, so the same trips give the same grouping.
+    The search starts once from the boroughs and once from every zone on its own, and the better result stays. So
+    its ``modularity`` is at least that of the boroughs, and moving a single zone does not raise it by more than a
+    trace. Draws are hashes, so the same trips give the same grouping.
     """
+    spark = trips.sparkSession
     routes = route_counts(trips, zones).where(F.col("pu_location_id") != F.col("do_location_id"))
-    directions = (F.struct(F.col(a).alias("location_id"), F.col(b).alias("neighbour")) for a, b in (ROUTE, ROUTE[::-1]))
-    links = checkpoint(
-        routes.select(F.inline(F.array(*directions)), "trips")
-        .groupBy("location_id", "neighbour")
-        .agg(F.sum("trips").alias("trips"))
-    )
-    boroughs = checkpoint(
-        links.groupBy("location_id")
-        .agg(F.sum("trips").alias("trip_count"))
-        .join(zones, "location_id")
-        .withColumn("community", F.min("location_id").over(Window.partitionBy("borough")))
-        .select("location_id", "trip_count", "community")
-    )
-    search = _search_in_memory if 0 < boroughs.count() <= max_zones_in_memory else _refine_in_spark
-    members = search(links, boroughs)
-    return members.select(
-        "location_id",
-        "trip_count",
-        F.min("location_id").over(Window.partitionBy("community")).alias("community_id"),
-        modularity(links, members).scalar().alias("modularity"),
-    )
-
-
-def modularity(links: DataFrame, members: DataFrame) -> DataFrame:
-    """One value: the share of trips within communities, less the share that chance would put there."""
-    per_community = (
-        _ties(links, members)
-        .groupBy("community")
-        .agg(sum_where(F.col("target") == F.col("community"), "trips").alias("inside"), F.sum("trips").alias("ends"))
-    )
-    ends = F.sum("ends")
-    return per_community.agg(F.sum("inside") / ends - F.sum(F.pow("ends", 2)) / F.pow(ends, 2))
-
-
-def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Each link with its zone's ``community`` and its neighbour's, the ``target``."""
-    targets = members.select(F.col("location_id").alias("neighbour"), F.col("community").alias("target"))
-    return links.join(targets, "neighbour").join(members, "location_id")
-
-
-def _search_in_memory(links: DataFrame, start: DataFrame) -> DataFrame:
-    """Climb from ``start`` and from every zone on its own, and keep the better result."""
-    ids, degrees, communities = np.array(sorted(start.collect())).T
-    pairs = links.toArrow()
-    weights = np.zeros((len(ids), len(ids)))
-    weights[ids.searchsorted(pairs["location_id"]), ids.searchsorted(pairs["neighbour"])] = pairs["trips"]
-    shares = degrees / degrees.sum()
-    surplus = weights / degrees.sum() - np.outer(shares, shares)
-
-    climbed = (_climb(surplus, labels) for labels in (ids.searchsorted(communities), np.arange(len(ids))))
-    best = max(climbed, key=lambda labels: surplus[labels[:, None] == labels].sum())
-    return local_frame(start.sparkSession, np.column_stack([ids, degrees, best]).tolist(), start.schema)
-
-
-def _climb(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Alternate between moving zones and merging whole communities (Blondel et al., 2008) until neither helps."""
-    while True:
-        _, labels = np.unique(_move_nodes(surplus, labels), return_inverse=True)
-        membership = np.eye(labels.max() + 1)[labels]
-        merged = _move_nodes(membership.T @ surplus @ membership, np.arange(labels.max() + 1))
-        if len(set(merged)) == len(merged):
-            return labels
-        labels = merged[labels]
-
-
-def _move_nodes(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move each node in turn to the group with which it has the greatest surplus of trips, until none moves."""
-    labels, has_moved = labels.copy(), True
-    while has_moved:
-        has_moved = False
-        for node, row in enumerate(surplus):
-            pull = np.bincount(labels, weights=row, minlength=len(labels))
-            pull[labels[node]] -= row[node]
-            if pull.max() > pull[labels[node]] + _MIN_GAIN:
-                labels[node], has_moved = pull.argmax(), True
-    return labels
-
-
-def _refine_in_spark(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Keep moving zones out of their communities while that raises the modularity.
-
-    A pass makes only the moves that are the best for both communities concerned. Those share no
-    community, so their gains add up exactly and the search cannot swing back and forth.
-    """
-    ends = members.agg(F.sum("trip_count")).first()[0]
-    degree, is_own = F.col("trip_count").cast("double"), F.col("target") == F.col("community")
-    while True:
-        sizes = members.groupBy("community").agg(F.sum("trip_count").alias("size"))
-        own_trips = sum_where(is_own, "trips").over(Window.partitionBy("location_id"))
-        expected = degree * (F.col("target_size") - F.col("size") + degree) / ends
-        moves = checkpoint(
-            _ties(links, members)
-            .groupBy("location_id", "trip_count", "community", "target")
-            .agg(F.sum("trips").alias("trips"))
-            .join(sizes, "community")
-            .join(sizes.toDF("target", "target_size"), "target")
-            .withColumn("gain", (F.col("trips") - own_trips - expected) * 2 / ends)
-            .where(~is_own & (F.col("gain") > _MIN_GAIN_PER_JOB))
-            .withColumn("concerned", F.explode(F.array("community", "target")))
-            .groupBy("concerned")
-            .agg(F.max(F.struct("gain", "location_id", "target")).alias("best"))
-            .groupBy("best.location_id", "best.target")
-            .count()
-            .where(F.col("count") == 2)
+    directions = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ROUTE, ROUTE[::-1]))
+    with Workspace(spark, "communities") as scratch:
+        links = scratch.store(_summed(routes.select(F.inline(F.array(*directions)), "trips")))
+        alone = _each_alone(links)
+        boroughs = alone.join(zones, F.col("node") == F.col("location_id")).select(
+            "node", "degree", F.min("node").over(Window.partitionBy("borough")).alias("community")
+        )
+        search = _Search(scratch, links.agg(F.sum("trips")).first()[0] or 1)
+        results = in_parallel(spark, [partial(search.run, links, start) for start in (boroughs, alone)])
+        best = max(results, key=lambda grouping: round(grouping.modularity, 9))
+        members = best.nodes.select(
+            F.col("node").alias("location_id"),
+            F.col("degree").alias("trip_count"),
+            F.min("node").over(Window.partitionBy("community")).alias("community_id"),
+            F.lit(best.modularity).alias("modularity"),
+        )
+        return checkpoint(members)
+
+
+class _Search(NamedTuple):
+    """Links hold every trip in both directions, ``ends`` times in all."""
+
+    scratch: Workspace
+    ends: int
+
+    def run(self, links: DataFrame, start: DataFrame) -> _Grouping:
+        """Move zones, then whole communities as the nodes of a smaller graph, until neither helps."""
+        while True:
+            grouping = self._climb(links, start)
+            places = grouping.nodes.select("node", "community")
+            own, other = places.toDF("node", "node_in"), places.toDF("neighbour", "neighbour_in")
+            between = links.join(own, "node").join(other, "neighbour").select("node_in", "neighbour_in", "trips")
+            contracted = self.scratch.store(_summed(between.toDF(*links.columns)))
+            merged = self._climb(contracted, _each_alone(contracted))
+            if not _is_better(merged, grouping):
+                return grouping
+            mergers = merged.nodes.select("node", "community").toDF("before", "community")
+            members = grouping.nodes.select("node", "degree", F.col("community").alias("before"))
+            start = members.join(mergers, "before").drop("before")
+
+    def _climb(self, links: DataFrame, members: DataFrame) -> _Grouping:
+        """Move nodes until none gains.
+
+        Many move at once, which may spoil each other's gains. Such a pass is discarded, and the next moves fewer.
+        The best mover is always among them, and alone it is sure to gain, so the search cannot swing or stall.
+        """
+        grouping, share = self._appraise(links, members), _DRAWS // 2
+        for attempt in count():
+            if grouping.best_mover is None:
+                return grouping
+            is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_DRAWS)) < share
+            moves = (F.col("gain") > _MIN_GAIN) & (is_drawn | (F.col("node") == grouping.best_mover))
+            community = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
+            trial = self._appraise(links, grouping.nodes.select("node", "degree", community))
+            if _is_better(trial, grouping):
+                grouping, share = trial, min(2 * share + 1, _DRAWS)
+            else:
+                share //= 3
+
+    def _appraise(self, links: DataFrame, members: DataFrame) -> _Grouping:
+        sized = members.withColumn("size", F.sum("degree").over(Window.partitionBy("community")))
+        targets = sized.select("node", "community", "size").toDF("neighbour", "target", "target_size")
+        is_loop, is_own = F.col("node") == F.col("neighbour"), F.col("target") == F.col("community")
+        # A community pulls on a node by the trips between them, less those that chance would put there.
+        chance = F.col("degree") / self.ends
+        pull = F.struct((F.col("trips") - chance * F.col("target_size")).alias("pull"), "target")
+        own_pull = F.col("inside") - chance * (F.col("size") - F.col("degree"))
+        nodes = self.scratch.store(
+            links.join(targets, "neighbour")
+            .join(sized, "node")
+            .repartition("node")
+            .groupBy(*sized.columns, "target", "target_size")
+            .agg(sum_where(~is_loop, "trips").alias("trips"), sum_where(is_loop, "trips").alias("loops"))
+            .groupBy(*sized.columns)
+            .agg(
+                sum_where(is_own, "trips").alias("inside"),
+                F.sum("loops").alias("loops"),
+                F.max(F.when(~is_own, pull)).alias("best"),
+            )
+            .select(
+                *members.columns,
+                "best.target",
+                ((F.col("best.pull") - own_pull) * 2 / self.ends).alias("gain"),
+                ((F.col("inside") + F.col("loops") - chance * F.col("size")) / self.ends).alias("modularity"),
+            )
         )
-        if moves.isEmpty():
-            return members
-        moved = members.join(moves, "location_id", "left").withColumn("community", F.coalesce("target", "community"))
-        members = checkpoint(moved.select(*members.columns))
+        best_move = F.max(F.when(F.col("gain") > _MIN_GAIN, F.struct("gain", "node")))
+        modularity, best_mover = nodes.agg(F.sum("modularity"), best_move["node"]).first()
+        return _Grouping(nodes, modularity or 0.0, best_mover)
+
+
+def _is_better(trial: _Grouping, grouping: _Grouping) -> bool:
+    return trial.modularity > grouping.modularity + _MIN_GAIN / 2
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("node", "neighbour").agg(F.sum("trips").alias("trips"))
+
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("trips").alias("degree")).withColumn("community", F.col("node"))

@@ -1,8 +1,8 @@
 """Exact percentiles that never sort a whole group of rows in one task.
 
 Values are first counted, which folds repeats before the shuffle; money in cents and time in seconds
-leave few distinct values however many trips there are. If a group still has too many for one task,
-its values are cut into bands about 3% wide that are ranked separately.
+leave few distinct values however many trips there are. A group's values are then cut into bands
+about 3% wide that are ranked separately.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from flagfall.operators.combine import join_null_safe
 from flagfall.session import checkpoint
 
-MAX_VALUES_PER_TASK = 1_000_000
 _BANDS_PER_E_FOLD = 32
 
 
@@ -27,11 +26,7 @@ def value_histogram(df: DataFrame, keys: Sequence[str], column: str = "value", *
 
 
 def exact_percentiles(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    percents: Mapping[str, int],
-    *aggregates: Column,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int], *aggregates: Column
 ) -> DataFrame:
     """One row per key of a ``value_histogram``: any ``aggregates`` of its rows, then each named percentile.
 
@@ -39,13 +34,11 @@ def exact_percentiles(
     up: an observed value, never an interpolation. NaN ranks highest, and null keys form a group.
     """
     values = histogram.withColumn("size", F.when(F.isnull("value"), 0).otherwise(F.col("copies")))
-    fits_a_task = histogram.groupBy(*keys).count().where(F.col("count") > max_values_per_task).isEmpty()
-    ranked = _ranked(values, keys, "value") if fits_a_task else _ranked_in_bands(values, keys)
     answers = (
         F.min(F.when(F.col("rank") * 100 >= F.col("last_rank") * percent, F.col("value"))).alias(name)
         for name, percent in percents.items()
     )
-    return ranked.groupBy(*keys).agg(*aggregates, *answers)
+    return _ranked_in_bands(values, keys).groupBy(*keys).agg(*aggregates, *answers)
 
 
 def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

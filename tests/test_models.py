@@ -8,12 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flagfall.models import communities
 from flagfall.models.regression import WEATHER_TERMS, WEEKDAY_TERMS
 from flagfall.queries import models
-from flagfall.sources.extracts import Extracts
 from tests.compare import assert_close, rows_of, sql_rows, values_of
-from tests.rows import trip
+from tests.rows import ZONES, trip
 
 KNOWN_ROUTES = "FROM fact WHERE is_valid_trip AND pu_borough IS NOT NULL AND do_borough IS NOT NULL"
 
@@ -67,11 +65,8 @@ def test_airport_travel_times_equal_dijkstras(spark, folder):
     assert values_of(models.airport_travel_times(spark, folder)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_zones_in_memory", [2_000, 0], ids=["in memory", "in spark"])
-def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, folder, max_zones_in_memory):
-    extracts = Extracts(spark, folder)
-    found = communities.zone_communities(extracts.trips(), extracts.zones(), max_zones_in_memory)
-    result = pd.DataFrame(rows_of(found)).set_index("location_id").sort_index()
+def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, folder):
+    result = pd.DataFrame(rows_of(models.zone_communities(spark, folder))).set_index("location_id").sort_index()
     counts = trip_matrix(folder)
     links = (counts + counts.T) * (1 - np.eye(len(counts), dtype=int))
     degrees = links.sum()[lambda total: total > 0]
@@ -91,6 +86,14 @@ def test_communities_beat_the_boroughs_and_no_move_improves_them(spark, folder,
     assert max(map(modularity, moves)) <= modularity(labels) + 0.001
 
 
+def test_two_unconnected_pairs_in_one_borough_are_two_communities(spark, make_folder):
+    trips = [trip(pulocationid=2, dolocationid=3), trip(pulocationid=9, dolocationid=8)]
+    folder = make_folder(yellow_trips=trips, zone_lookup=[zone | {"borough": "Northam"} for zone in ZONES])
+    found = values_of(models.zone_communities(spark, folder))
+    assert found == [(2, 1, 2, 0.5), (3, 1, 2, 0.5), (8, 1, 8, 0.5), (9, 1, 8, 0.5)]
+    assert models.zone_communities(spark, make_folder()).isEmpty()
+
+
 def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, folder):
     pickups = frame(
         folder,
@@ -236,3 +239,14 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, make_folder):
     assert scores.where("anomaly_score >= 0").count() == len(usual) + len(planted) + 1
     unusual = values_of(scores.where("is_unusual"), "vendor_id", "main_signal")
     assert unusual == [(7, "distance"), (8, "pace"), (9, "fare")]
+
+
+def test_a_routes_own_norm_takes_over_smoothly_as_it_gains_peers(spark, make_folder):
+    sizes = {100 + count: count for count in (5, 28, 29, 30, 31, 100)}
+    zones = [*ZONES, *(ZONES[1] | {"locationid": zone} for zone in sizes)]
+    long_rides = [trip(dolocationid=zone, trip_distance=6.0) for zone, count in sizes.items() for _ in range(count)]
+    scores = models.trip_anomaly_scores(spark, make_folder(yellow_trips=[trip()] * 900 + long_rides, zone_lookup=zones))
+    by_peers = dict(values_of(scores.where("do_location_id > 100"), "distance_peers", "distance_score"))
+
+    # Six miles against the boroughs' two is 17 deviations, of which 10 / (n + 10) remain.
+    assert by_peers == pytest.approx({count: 17 * 10 / (count + 10) for count in sizes.values()}, abs=0.1)

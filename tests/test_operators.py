@@ -24,8 +24,7 @@ def times(draw: random.Random, count: int) -> list[datetime]:
     return [datetime(2020, 1, 1) + timedelta(hours=hour) for hour in draw.sample(hours, count)]
 
 
-@pytest.mark.parametrize("max_values_per_task", [10**6, 1], ids=["whole groups", "in bands"])
-def test_exact_percentiles(spark, max_values_per_task):
+def test_exact_percentiles(spark):
     draw = random.Random(1)
     pool = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 52.0, 52.0, *(draw.gauss(0, 3) ** 3 for _ in range(40))]
     groups = {key: draw.choices(pool, k=size) for key, size in {"a": 1, "b": 10, "c": 20, None: 500}.items()}
@@ -39,9 +38,7 @@ def test_exact_percentiles(spark, max_values_per_task):
     rows = local_frame(
         spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double"
     )
-    result = exact_percentiles(
-        value_histogram(rows, ["key"]), ["key"], percents, F.sum("copies"), max_values_per_task=max_values_per_task
-    )
+    result = exact_percentiles(value_histogram(rows, ["key"]), ["key"], percents, F.sum("copies"))
     expected = [(key, len(values), *brute_force(values)) for key, values in groups.items()]
     assert_same_rows(result, local_frame(spark, expected, result.schema))
 
