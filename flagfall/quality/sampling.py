@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.operators.combine import join_null_safe
+from flagfall.session import checkpoint
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -15,7 +16,9 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
     neither row order nor a retried task changes the sample. Equal rows must still arrive
     independently. They are folded into one row first, and only their first ``size`` arrivals are
     generated: among c rows with exponential times, the next arrives after an exponential time over c.
-    Spark keeps each task's earliest rows before it shuffles them.
+
+    ``df`` is read once and shuffled once, to fold it, so pass only the columns to be shown. The sizes of the
+    strata come from the folded rows, and only each task's earliest arrivals are shuffled again.
     """
     copies = F.col("copies")
 
@@ -23,16 +26,15 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int
         uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", draw), 11) + 0.5) / 2**53
         return -F.log(uniform) / (copies - draw + 1)
 
+    folded = checkpoint(df.groupBy(*df.columns).agg(F.count("*").alias("copies")))
     arrivals = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("fingerprint", F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns))))
+        folded.withColumn("fingerprint", F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns))))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
         .withColumn("arrival", F.aggregate(F.sequence(F.lit(1), "draw"), F.lit(0.0), lambda time, n: time + wait(n)))
     )
     earliest = Window.partitionBy(*strata).orderBy("arrival", *df.columns)
     drawn = arrivals.withColumn("place", F.row_number().over(earliest)).where(F.col("place") <= size)
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    sizes = folded.groupBy(*strata).agg(F.sum(copies).alias("stratum_rows"))
     return join_null_safe(drawn.select(*df.columns), sizes, strata).withColumn(
         "sample_weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     )

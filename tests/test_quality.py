@@ -11,6 +11,7 @@ from flagfall.quality.constraints import AcceptedValues, NotNull, Relationship,
 from flagfall.quality.suite import DATA_TESTS
 from flagfall.session import local_frame
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.workspace import Workspace
 from tests.compare import assert_same_rows, values_of
 
 CHECKS = [NotNull("id"), Unique("id"), AcceptedValues("kind", ("a", "b")), Relationship("id", "parent", "key")]
@@ -52,10 +53,8 @@ def test_the_declared_suite_is_complete():
 
 def test_surviving_and_displaced_trips_add_up_to_the_input(spark, odd_folder):
     trips = Extracts(spark, odd_folder).trips()
-    survivors = duplicates.surviving_trips(trips)
-    displaced = duplicates.displaced_trips(trips, survivors).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
-    )
+    survivors, displaced = duplicates.deduplicate(trips, Workspace(spark, "test"))
+    displaced = displaced.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
     assert constraints.check_unique(survivors, "trip_key").isEmpty()
     assert constraints.check_relationship(displaced, "trip_key", survivors, "trip_key").isEmpty()
