@@ -12,22 +12,33 @@ from flagfall.control.stages import STAGES
 from flagfall.months import Month
 from flagfall.plans import reconcile
 from flagfall.plans.catch_up import catch_up
-from flagfall.plans.lake import Lake
+from flagfall.plans.lake import FORMATS, LAYERS, Lake
 from flagfall.plans.recovery import resume
-from flagfall.plans.refresh import refresh, run_month
+from flagfall.plans.refresh import refresh, revise_zones, run_month
 from flagfall.plans.retention import expired_paths
 from flagfall.plans.run import VERSION, ChecksFailed, Run
 from flagfall.plans.unify import unify
-from flagfall.profiling import drift
+from flagfall.profiling import downloads, drift
 from flagfall.profiling.volume import write_volume_report
 from flagfall.queries.catalog import jobs
 from flagfall.queries.control import START_YEAR
 from flagfall.schemas import SERVICES
 from flagfall.session import build_session
+from flagfall.sources.files import normalize_root
 from flagfall.sources.mirror import mirror_publication
+from flagfall.sources.zone_csv import scan_zone_csv
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# What the audit can show of some files, given their folder and service.
+AUDIT_VIEWS = {
+    "columns": lambda files, *_: downloads.schema_audit(files).orderBy("column_name", "dataset"),
+    "types": drift.type_matrix,
+    "presence": drift.presence_matrix,
+    "drift": lambda files, *_: drift.type_drift(files).drop("lake_root"),
+    "signatures": lambda files, *_: drift.schema_signatures(files, "file").drop("lake_root"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if data tests stopped it, and 2 if its arguments or inputs are wrong."""
@@ -52,25 +63,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build or rebuild a lake from all the files in a folder, and reconcile its tables."""
     publication = mirror_publication(spark, args.source)
-    lake = refresh(spark, args.lake, publication, services=args.services, months=args.months, **_settings(args))
-    return reconcile.table_totals(lake)
+    scope = {"services": args.services, "months": args.months, "formats": dict(args.format)}
+    return reconcile.table_totals(refresh(spark, args.lake, publication, **scope, **_settings(args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new months, and rebuild outdated, republished or unfinished ones. This is the command to schedule."""
-    lake, publication = Lake(spark, args.lake), mirror_publication(spark, args.source)
+    publication, lake = mirror_publication(spark, args.source), Lake(spark, args.lake, formats=dict(args.format))
     scope = {"services": args.services or SERVICES, "start_year": args.start_year, "end": args.end}
-    plan = catch_up(lake, publication, **scope, **_settings(args))
-    # A new edition that landed just before a crash no longer looks stale, but is not in gold either.
-    _resume(spark, args)
-    return plan.drop("lake_root")
+    return catch_up(lake, publication, **scope, **_settings(args)).drop("lake_root")
 
 
 def _month(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one month of one service through all stages, or through some."""
+    """Run one month of one service or of both through all stages, or through some."""
     publication = mirror_publication(spark, args.source) if args.source else None
-    dataset_month = (args.service, args.year, args.month)
-    run_month(spark, args.lake, *dataset_month, publication=publication, stages=args.stages, **_settings(args))
+    services = SERVICES if args.service == "both" else args.service
+    scope = {"publication": publication, "stages": args.stages, "formats": dict(args.format)}
+    run_month(spark, args.lake, services, args.year, args.month, **scope, **_settings(args))
+
+
+def _zones(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry a revised zone lookup into all of gold, and show what changed per pickup zone."""
+    lookup = scan_zone_csv(spark, args.lookup, datetime.now(UTC))
+    return revise_zones(Run(Lake(spark, args.lake), **_settings(args)), lookup)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +125,12 @@ def _schemas(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return matrix(drift.file_schemas(lake.source_current.read()), lake.name, args.service)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Inspect a service's downloaded files for missing columns and type drift, without loading them."""
+    files = downloads.downloaded_files(spark, args.source).where(f"service = '{args.service}'")
+    return AUDIT_VIEWS[args.view](files, normalize_root(args.source), args.service)
+
+
 def _volume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the volume report of the files in a folder, and show its overview."""
     return write_volume_report(mirror_publication(spark, args.source), args.report)["overview"].read()
@@ -125,7 +146,7 @@ def _settings(args: argparse.Namespace) -> dict[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, lake, source, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, lake, source, run, layout = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     common.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     common.add_argument("--rows", type=int, default=100, help="how many rows to show")
@@ -133,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="folder of downloaded monthly files and the zone lookup")
     run.add_argument("--version", default=VERSION, help="transformation version to record")
     run.add_argument("--warn", action="store_true", help="report failed data tests and carry on")
+    formats = f"store a new layer ({', '.join(LAYERS)}) as {' or '.join(FORMATS)}"
+    layout.add_argument("--format", nargs=2, action="append", default=[], metavar=("LAYER", "FORMAT"), help=formats)
 
     parser = argparse.ArgumentParser(prog="flagfall", description="A Spark lakehouse for monthly taxi trip files.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -143,22 +166,23 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    options = add("refresh", _refresh, lake, source, run)
+    options = add("refresh", _refresh, lake, source, run, layout)
     options.add_argument("--services", nargs="+", choices=SERVICES)
     options.add_argument("--months", nargs="+", type=Month.parse, metavar="YYYY-MM")
 
-    options = add("catch-up", _catch_up, lake, source, run)
+    options = add("catch-up", _catch_up, lake, source, run, layout)
     options.add_argument("--services", nargs="+", choices=SERVICES)
     options.add_argument("--start-year", type=int, default=START_YEAR)
     options.add_argument("--end", type=Month.parse, default=f"{datetime.now(UTC):%Y-%m}", metavar="YYYY-MM")
 
-    options = add("month", _month, lake, run)
-    options.add_argument("service", choices=SERVICES)
+    options = add("month", _month, lake, run, layout)
+    options.add_argument("service", choices=(*SERVICES, "both"))
     options.add_argument("year", type=int)
     options.add_argument("month", type=int, choices=range(1, 13), metavar="month")
     options.add_argument("--source", help="folder of downloaded files; ingestion needs it")
     options.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
+    add("zones", _zones, lake, run).add_argument("lookup", help="the revised CSV file")
     add("resume", _resume, lake, run)
     add("test", _test, lake, run)
     options = add("violations", _violations, lake)
@@ -170,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add("schemas", _schemas, lake)
     options.add_argument("service", choices=SERVICES)
     options.add_argument("--presence", action="store_true", help="show true or false in place of the types")
+    options = add("audit", _audit, source)
+    options.add_argument("service", choices=SERVICES)
+    options.add_argument("--view", choices=AUDIT_VIEWS, default="columns")
     add("volume", _volume, source).add_argument("report", help="folder for the report's tables")
 
     options = add("job", _job)

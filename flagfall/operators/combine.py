@@ -18,6 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """The full outer join of ``frames`` that each have one row per key, with null matching null."""
+    rows = union_all(frames)
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def fits_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether ``lookup`` is small enough to send to every executor.
 

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.aggregates import approx_quantiles, rate
+from flagfall.functions.logic import flag
 from flagfall.functions.rules import is_zero_or_null
+from flagfall.operators.combine import broadcast_if_small
+from flagfall.operators.zones import at_end
 
 PERCENTILES = {"median": 50, "p90": 90, "p95": 95}
 
 _DAY = ("service_type", "pickup_year", "pickup_month", "pickup_date")
-_PICKUP_ZONE = ("pu_location_id", "pu_zone_name", "pu_borough", "pu_service_zone", "pu_is_airport_zone")
+_ZONE_HOUR = ("service_type", "pickup_date", "pickup_hour", "pu_location_id")
 
 
 def _percentiles(column: str, percents: Mapping[str, int] = PERCENTILES) -> list[Column]:
@@ -68,9 +71,12 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def hourly_zone_metrics(fact: DataFrame) -> DataFrame:
-    """Demand, fares and quality per service, clock hour and pickup zone; an empty hour has no row."""
-    return fact.groupBy(*_DAY, "pickup_hour", *_PICKUP_ZONE).agg(
+def hourly_zone_metrics(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Demand, fares and quality per service, clock hour and pickup zone; an empty hour has no row.
+
+    The trips need their fare flags but no geography: a zone's attributes are joined to the finished figures.
+    """
+    figures = trips.groupBy(*_ZONE_HOUR).agg(
         F.count("*").alias("trip_count"),
         F.sum("total_amount").alias("total_amount_sum"),
         F.avg("total_amount").alias("avg_total_amount"),
@@ -84,6 +90,17 @@ def hourly_zone_metrics(fact: DataFrame) -> DataFrame:
             implausible_fare=F.col("has_implausible_fare"),
         ),
     )
+    return figures.join(broadcast_if_small(at_end(zones, "pu")), "pu_location_id", "left").select(
+        "service_type",
+        F.year("pickup_date").alias("pickup_year"),
+        F.month("pickup_date").alias("pickup_month"),
+        *_ZONE_HOUR[1:],
+        "pu_zone_name",
+        "pu_borough",
+        "pu_service_zone",
+        flag(F.col("pu_is_airport_zone")).alias("pu_is_airport_zone"),
+        *figures.columns[len(_ZONE_HOUR) :],
+    )
 
 
 def partition_quality(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,14 @@ from flagfall.functions.casts import to_canonical
 from flagfall.functions.dates import dataset_month, season_of
 from flagfall.functions.logic import all_of, flag, how_many
 from flagfall.functions.rules import LIMITS, Limits, duration_minutes, outlier_rules, validity_rules
-from flagfall.schemas import CONFORMED_COLUMNS, LINEAGE_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS, require_service
+from flagfall.schemas import (
+    CONFORMED_COLUMNS,
+    LINEAGE_COLUMNS,
+    SILVER_COLUMNS,
+    SOURCE_COLUMNS,
+    Columns,
+    require_service,
+)
 
 
 def stamp_lineage(scan: DataFrame, now: datetime | Column) -> DataFrame:
@@ -25,11 +32,11 @@ def stamp_lineage(scan: DataFrame, now: datetime | Column) -> DataFrame:
     )
 
 
-def conform(raw: DataFrame, service: str) -> DataFrame:
+def conform(raw: DataFrame, service: str, added: Columns | None = None) -> DataFrame:
     """Give a service's source columns their canonical names and types, and keep any lineage and ``revision``.
 
     Names match in any case. Unlisted columns are ignored, a listed one that the file lacks is null,
-    and so is a value that cannot take its type.
+    and so is a value that cannot take its type. ``added`` lists further columns, which keep their names.
     """
     found = {name.lower(): (name, dtype) for name, dtype in raw.dtypes}
 
@@ -46,6 +53,7 @@ def conform(raw: DataFrame, service: str) -> DataFrame:
         F.lit(service).alias("service_type"),
         *(name for name in (*LINEAGE_COLUMNS, "revision") if name in found),
         *(canonical(source, name, dtype) for source, (name, dtype) in targets),
+        *(canonical(name.lower(), name, dtype) for name, dtype in (added or {}).items()),
     )
 
 

@@ -29,6 +29,12 @@ def zone_dimension(lookup: DataFrame) -> DataFrame:
     )
 
 
+def zone_edition(zones: DataFrame) -> str:
+    """A fingerprint of the zone dimension, which any change to it alters and the order of its rows does not."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    return "{}:{}".format(*zones.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def at_end(zones: DataFrame, end: str) -> DataFrame:
     """A table keyed by ``location_id`` with its columns named for one end of a trip, ``pu`` or ``do``."""
     return zones.toDF(*(f"{end}_{name}" for name in zones.columns))

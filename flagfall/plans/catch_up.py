@@ -1,6 +1,6 @@
 """The scheduled run: load what is new, and rebuild what is outdated or has been published again."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -12,9 +12,11 @@ from flagfall.control.staleness import SOURCE_REPUBLISHED, stale_partitions
 from flagfall.months import Month
 from flagfall.plans.ingestion import ingest
 from flagfall.plans.lake import Lake
+from flagfall.plans.recovery import MonthState, month_states
 from flagfall.plans.run import Run, Work
 from flagfall.plans.stages import run_stages
 from flagfall.plans.unify import unify
+from flagfall.plans.versions import SilverVersion
 from flagfall.schemas import FINGERPRINT, OBSERVATION_COLUMNS, SERVICES, SOURCE_MONTH, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.landing import landed_months
@@ -30,25 +32,31 @@ def catch_up(
     version: str,
     services: Sequence[str] = SERVICES,
     blocking: bool = True,
+    silver_versions: Sequence[SilverVersion] = (),
 ) -> DataFrame:
     """Bring every stale month of ``lake`` to gold, settle its control records, and return what was due.
 
     A month that only needs newer code is rebuilt from its landed file, unless that file is gone.
+    The run also finishes what an earlier one left midway, and carries a revised zone lookup into gold.
     Running again straight away finds nothing to do.
     """
     listing = loadable(publication.listing).where(F.col("service").isin([*map(require_service, services)]))
     stale = _stale_months(lake, listing, start_year, end, version)
     due = sorted(stale.collect())
     plan = local_frame(lake.spark, due, stale.schema)
-    run = Run(lake, version, blocking, reasons={(row.service, _month(row)): row.reprocess_reason for row in due})
-
-    if any(run.reasons.values()):
+    reasons = {(row.service, _month(row)): row.reprocess_reason for row in due}
+    if any(reasons.values()):
         submit_requests(lake.reprocess_queue, _requests(plan, listing, version))
-    if due:
-        landed = {service: landed_months(lake.spark, lake.root, service) for service in services}
-        to_land = (row for row in due if row.start_stage == "ingestion" or _month(row) not in landed[row.service])
-        ingest(run, publication, _work(to_land))
-        run_stages(run, _work(due))
+
+    landed = {(service, month) for service in services for month in landed_months(lake.spark, lake.root, service)}
+    unfinished = _unfinished(lake, publication, services, landed)
+    reasons = {(state.service, state.month): state.reason for state in unfinished} | reasons
+    new_editions = {(row.service, _month(row)) for row in due if row.start_stage == "ingestion"}
+    run = Run(lake, version, blocking, reasons=reasons, silver_versions=silver_versions)
+    ingest(run, publication, _work(new_editions | (reasons.keys() - landed)))
+    run_stages(run, _work(reasons))
+    if not reasons:
+        complete_requests(lake.reprocess_queue, lake.stage_log.read())
     unify(run)
     return plan
 
@@ -81,6 +89,26 @@ def _stale_months(lake: Lake, listing: DataFrame, start_year: int, end: Month, v
     return stale_partitions(this_lake, listing, log, observed, start_year=start_year, end=end, version=version)
 
 
+def _unfinished(
+    lake: Lake, publication: Publication, services: Sequence[str], landed: Container[tuple[str, Month]]
+) -> list[MonthState]:
+    """The months that a run began in this very root and did not bring to gold.
+
+    A new edition no longer looks stale once it has landed, so only the records show that it is still due. Records
+    that were adopted without their data have nothing here to finish.
+    """
+    begun = [state for state in month_states(lake) if state.service in services and not state.is_finished]
+    if not begun:
+        return []
+    offered = publication.months(services)
+    can_land_again = {service: set(lake.bronze[service].months()) & set(offered[service]) for service in services}
+    return [
+        state
+        for state in begun
+        if (state.service, state.month) in landed or state.month in can_land_again[state.service]
+    ]
+
+
 def _requests(plan: DataFrame, listing: DataFrame, version: str) -> DataFrame:
     """A request for each month that is built again, with the fingerprint that is listed now."""
     reason = F.col("reprocess_reason")
@@ -103,8 +131,8 @@ def _month(row: Row) -> Month:
     return Month(row.source_year, row.source_month)
 
 
-def _work(rows: Iterable[Row]) -> Work:
+def _work(months: Iterable[tuple[str, Month]]) -> Work:
     work: dict[str, list[Month]] = {}
-    for row in rows:
-        work.setdefault(row.service, []).append(_month(row))
+    for service, month in sorted(months):
+        work.setdefault(service, []).append(month)
     return work

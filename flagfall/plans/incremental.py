@@ -4,7 +4,7 @@ A file holds pickups of other months too, and percentiles cannot be merged from
 every date in the old or the new edition is computed again, from all the source months that hold it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,22 @@ def affected_dates(*editions: DataFrame) -> DataFrame:
     return checkpoint(union_all(trips.select(*DAY) for trips in editions).distinct())
 
 
-def refresh_days(table: Table, trips: DataFrame, dates: DataFrame, summarize: Summary) -> None:
+def refresh_days(
+    table: Table, trips: DataFrame, dates: DataFrame, summarize: Summary, partitions: Collection[Sequence] = ()
+) -> None:
     """Replace the rows of ``dates`` in ``table`` by ``summarize`` of those dates' trips.
 
     That updates and inserts days, and deletes those left without trips. Other rows are carried over as stored.
+    Of a partitioned table, only the ``partitions`` in which the dates lie are read and written.
     """
     dates = broadcast_if_small(dates)
+    stored = table.read().where(table.within(partitions)) if table.partition_by else table.read()
     affected = join_null_safe(trips, dates, DAY, "left_semi")
-    untouched = join_null_safe(table.read(), dates, DAY, "left_anti")
-    table.replace(checkpoint(untouched.unionByName(summarize(affected))))
+    rows = join_null_safe(stored, dates, DAY, "left_anti").unionByName(summarize(affected))
+    if table.partition_by:
+        table.replace_partitions(rows.hint("rebalance", *table.partition_by), partitions)
+    else:
+        table.replace(rows)
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:

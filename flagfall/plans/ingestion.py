@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from flagfall.control.fingerprints import record_observations
 from flagfall.months import Month
 from flagfall.operators.evolution import align
-from flagfall.operators.zones import zone_dimension
+from flagfall.operators.zones import zone_dimension, zone_edition
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run, Work
 from flagfall.schemas import OBSERVATION_COLUMNS, SOURCE_MONTH, Columns, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.landing import ZONE_FILE, land_months, landing_path
 from flagfall.sources.publication import Publication
-from flagfall.sources.zone_csv import scan_zone_csv, write_zone_csv
+from flagfall.sources.zone_csv import lookup_fields, scan_zone_csv, write_zone_csv
 
 
 def ingest(run: Run, publication: Publication, work: Work) -> None:
@@ -30,11 +30,13 @@ def ingest(run: Run, publication: Publication, work: Work) -> None:
 
 
 def load_zones(run: Run, lookup: DataFrame) -> None:
-    """Stage the zone lookup in landing, load it, and replace the zone dimension.
+    """Stage the zone lookup in landing, load it, and replace the zone dimension, unless that is the same.
 
     Its tests block in every run, and before the write: a repeated id would double trips in the fact.
     """
     lake = run.lake
+    if lake.zones.exists() and lake.zone_edition() == zone_edition(zone_dimension(lookup_fields(lookup))):
+        return
     path = f"{lake.root}/{ZONE_FILE}"
     write_zone_csv(lookup, path)
     lake.raw_zones.replace(scan_zone_csv(lake.spark, path, datetime.now(UTC)))
@@ -44,7 +46,10 @@ def load_zones(run: Run, lookup: DataFrame) -> None:
 
 
 def land_trips(run: Run, publication: Publication, work: Work) -> None:
-    """Land the months in ``work``, note the fingerprints they were listed with, and record the stage."""
+    """Land the months in ``work``, record the stage, and note the fingerprints they were listed with.
+
+    The fingerprint comes last: from then on the month no longer looks stale, and only the record shows it as begun.
+    """
     lake = run.lake
     work = {require_service(service): months for service, months in work.items() if months}
     tasks = [
@@ -52,10 +57,10 @@ def land_trips(run: Run, publication: Publication, work: Work) -> None:
         for service, months in work.items()
     ]
     landed = dict(zip(work, in_parallel(lake.spark, tasks), strict=True))
-    if landed and publication.listing is not None:
-        record_observations(lake.source_audit, lake.source_current, _observations(lake, publication.listing, landed))
     for service, months in work.items():
         run.record_success("ingestion", service, months)
+    if landed and publication.listing is not None:
+        record_observations(lake.source_audit, lake.source_current, _observations(lake, publication.listing, landed))
 
 
 def _observations(lake: Lake, listing: DataFrame, landed: Mapping[str, Mapping[Month, Columns]]) -> DataFrame:

@@ -1,39 +1,63 @@
 """The tables of one lake and where they lie."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
-from flagfall.schemas import CHECK_RESULT_COLUMNS, SERVICE_MONTH, SERVICES, SOURCE_MONTH, STAGE_RECORD_COLUMNS
-from flagfall.session import prepare
+from pyspark.sql import DataFrame, SparkSession
+
+from flagfall.operators.zones import zone_edition
+from flagfall.schemas import (
+    CHECK_RESULT_COLUMNS,
+    FILE_COLUMNS,
+    LINEAGE_COLUMNS,
+    PICKUP_MONTH,
+    SERVICE_MONTH,
+    SERVICES,
+    SOURCE_MONTH,
+    STAGE_RECORD_COLUMNS,
+    ddl,
+)
+from flagfall.session import local_frame, prepare
 from flagfall.sources.files import Files, normalize_root
 from flagfall.sources.tables import EvolvingTable, JsonLog, Table
 
+LAYERS = ("bronze", "silver", "gold", "quarantine", "ops")
+# Spark's built-in formats that keep column types and can replace single partitions.
+FORMATS = ("parquet", "orc")
+
 
 class Lake:
     """A lake under ``root``. Tables that exist once per service are mappings from the service.
 
     Control records call the lake by ``name``, which is its root unless the lake has been moved.
+    ``formats`` chooses the file format of layers that do not exist yet, Parquet by default. The lake remembers it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, name: str | None = None, formats: Mapping[str, str] | None = None
+    ):
         self.spark = prepare(spark)
         self.root = normalize_root(root)
         self.name = name or self.root
         self.files = Files(spark, self.root)
+        self.formats = self._settle_formats(formats or {})
 
         self.raw_zones = self.table("bronze/raw_zones")
         self.zones = self.table("silver/zones")
 
-        self.bronze = {service: EvolvingTable(spark, f"{self.root}/bronze/bronze_{service}") for service in SERVICES}
+        self.bronze = {
+            service: EvolvingTable(spark, f"{self.root}/bronze/bronze_{service}", self.formats["bronze"])
+            for service in SERVICES
+        }
         self.silver = self._per_service("silver/silver", *SOURCE_MONTH)
         self.quality = self._per_service("ops/quality", "metric_year", "metric_month")
         self.fact = self._per_service("gold/trips", *SOURCE_MONTH)
-        self.daily = self._per_service("gold/daily")
-        self.hourly = self._per_service("gold/hourly")
+        self.daily = self._per_service("gold/daily", *PICKUP_MONTH)
+        self.hourly = self._per_service("gold/hourly", *PICKUP_MONTH)
         self.coverage = self._per_service("ops/coverage")
 
         self.unified_fact = self.table("gold/trips", *SERVICE_MONTH)
-        self.unified_daily = self.table("gold/daily")
-        self.unified_hourly = self.table("gold/hourly")
+        self.unified_daily = self.table("gold/daily", *PICKUP_MONTH)
+        self.unified_hourly = self.table("gold/hourly", *PICKUP_MONTH)
         self.quarantine = self.table("quarantine/quarantine", *SERVICE_MONTH)
 
         self.stage_log = JsonLog(spark, f"{self.root}/ops/stage_log", STAGE_RECORD_COLUMNS)
@@ -43,7 +67,16 @@ class Lake:
         self.reprocess_queue = self.table("ops/reprocess_queue", "source_year")
 
     def table(self, relative_path: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{relative_path}", partition_by)
+        layer = relative_path.partition("/")[0]
+        return Table(self.spark, f"{self.root}/{relative_path}", partition_by, self.formats.get(layer, FORMATS[0]))
+
+    def zone_edition(self) -> str:
+        """The fingerprint of the zone dimension as it is now."""
+        return zone_edition(self.zones.read())
+
+    def no_bronze(self, service: str) -> DataFrame:
+        """Bronze without rows, from which a service that has no trips yet still gets its empty tables."""
+        return local_frame(self.spark, [], ddl(FILE_COLUMNS[service] | LINEAGE_COLUMNS))
 
     def published_tables(self) -> dict[str, Table]:
         """The zone dimension and all trip and metrics tables that have been written, by name."""
@@ -57,5 +90,19 @@ class Lake:
         for name, table in self.published_tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def _settle_formats(self, chosen: Mapping[str, str]) -> dict[str, str]:
+        if not set(chosen) <= set(LAYERS) or not set(chosen.values()) <= set(FORMATS):
+            raise ValueError(f"each of {', '.join(LAYERS)} can be stored as {' or '.join(FORMATS)}")
+        formats = dict.fromkeys(LAYERS, FORMATS[0])
+        for layer in LAYERS:
+            note = f"{self.root}/{layer}/_format"
+            if layer in chosen and not self.files.exists(f"{self.root}/{layer}"):
+                self.files.create_text(note, chosen[layer])
+            if self.files.exists(note):
+                formats[layer] = self.files.read_text(note)
+            if chosen.get(layer, formats[layer]) != formats[layer]:
+                raise ValueError(f"{layer} is already stored as {formats[layer]}")
+        return formats
+
     def _per_service(self, stem: str, *partition_by: str) -> dict[str, Table]:
         return {service: self.table(f"{stem}_{service}", *partition_by) for service in SERVICES}

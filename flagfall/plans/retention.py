@@ -1,4 +1,4 @@
-"""Retention: landed files and gold trips expire, while bronze and silver keep the whole history."""
+"""Retention: landed files, gold trips and their metrics expire, while bronze and silver keep the whole history."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from flagfall.sources.landing import landed_months, landing_path
 
 @dataclass(frozen=True)
 class Retention:
-    """How long a landed file stays, and how many source months of trips gold keeps."""
+    """How long a landed file stays, and how many months gold keeps: of trips by source, of metrics by pickup."""
 
     landing: timedelta = timedelta(days=14)
     gold_months: int = 12
@@ -28,7 +28,10 @@ def oldest_kept_month(lake: Lake, policy: Retention = RETENTION) -> Month | None
 
 
 def expired_paths(lake: Lake, now: datetime, policy: Retention = RETENTION) -> list[str]:
-    """The gold months and landed files that are past their time. Only folder listings are read."""
+    """The gold months and landed files that are past their time. Only folder listings are read.
+
+    Metrics without a pickup date, or dated ahead, stay.
+    """
     horizon = oldest_kept_month(lake, policy)
     expired = []
     for service in SERVICES:
@@ -36,6 +39,8 @@ def expired_paths(lake: Lake, now: datetime, policy: Retention = RETENTION) -> l
             expired += [table.partition_path([*outer, *month]) for month in table.months(*outer) if month < horizon]
         landed = (landing_path(lake.root, service, month) for month in landed_months(lake.spark, lake.root, service))
         expired += [path for path in landed if now - lake.files.last_modified(path) > policy.landing]
+    for table in (*lake.daily.values(), *lake.hourly.values(), lake.unified_daily, lake.unified_hourly):
+        expired += [table.partition_path(month) for month in table.months() if horizon and month < horizon]
     return expired
 
 

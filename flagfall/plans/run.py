@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.rules import LIMITS, Limits
 from flagfall.months import Month
 from flagfall.plans.lake import Lake
-from flagfall.quality.constraints import Relationship, count_failures
+from flagfall.plans.versions import SilverVersion
+from flagfall.quality.constraints import Check, Relationship, count_failures
 from flagfall.quality.suite import DATA_TESTS, Suite
 from flagfall.session import in_parallel
 from flagfall.sources.tables import Table
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 # Raise this when a change to the transformations should rebuild the months built before it.
 VERSION = "v3"
 
+# The records that follow those of the four stages: gold brought to revised zones, and copied to the unified tables.
+RESTATED_STAGE = "restated"
+UNIFIED_STAGE = "unified"
+
 # The months to process, by service.
 Work = Mapping[str, Sequence[Month]]
 
@@ -39,6 +44,7 @@ class Run:
     A ``blocking`` run stops at a failed data test, before dependent tables and the success record;
     otherwise it only warns. Without ``metrics``, only the trip-level tables are built.
     ``reasons`` says why a service's month is processed again, and ``revision`` which edition is loaded.
+    ``silver_versions`` are kept up to date together with standard silver.
     """
 
     lake: Lake
@@ -48,13 +54,14 @@ class Run:
     limits: Limits = LIMITS
     suite: Suite = field(default_factory=lambda: DATA_TESTS)
     reasons: Mapping[tuple[str, Month], str | None] = field(default_factory=dict)
+    silver_versions: Sequence[SilverVersion] = ()
     revision: int | None = None
     attempt: int = 1
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
-    def verify(self, table: Table, rows: DataFrame | None = None) -> None:
+    def verify(self, table: Table, rows: DataFrame | None = None, checks: Sequence[Check] | None = None) -> None:
         """Run the data tests of ``table`` on ``rows``, by default all it holds, and store the results."""
-        checks = self.suite.get(table.name, ())
+        checks = self.suite.get(table.name, ()) if checks is None else checks
         needs_zones = any(isinstance(check, Relationship) for check in checks)
         parents = {"zones": self.lake.zones.read()} if needs_zones else {}
         failures = count_failures(table.read() if rows is None else rows, checks, parents)
@@ -97,6 +104,7 @@ class Run:
             "transformation_version": self.version,
             "attempt": self.attempt,
             "revision": self.revision,
+            "zone_edition": self.lake.zone_edition() if stage in ("gold", RESTATED_STAGE) else None,
         }
         self.lake.stage_log.record(
             {

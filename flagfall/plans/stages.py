@@ -14,36 +14,49 @@ from pyspark.sql import DataFrame
 from flagfall.control.queue import complete_requests
 from flagfall.functions.dates import in_months
 from flagfall.months import Month
-from flagfall.operators.combine import union_all
 from flagfall.operators.facts import trip_fact
 from flagfall.operators.metrics import partition_quality
-from flagfall.operators.silver import silver_trips, stamp_lineage
+from flagfall.operators.silver import stamp_lineage
 from flagfall.plans.metrics import publish_metrics
 from flagfall.plans.run import Run, Work
+from flagfall.plans.versions import GOLD_SOURCE, SilverVersion
 from flagfall.quality.constraints import enforce_contract
-from flagfall.schemas import FACT_COLUMNS, FILE_COLUMNS, LINEAGE_COLUMNS, SILVER_COLUMNS, ddl, require_service
-from flagfall.session import in_parallel, local_frame
+from flagfall.schemas import FACT_COLUMNS, require_service
+from flagfall.session import in_parallel
 from flagfall.sources.landing import scan_landed
+from flagfall.sources.parquet import whole_months
 
 
 def load_bronze(run: Run, service: str, months: Sequence[Month]) -> None:
     """Copy landed files into bronze with their lineage, each in its own columns and types."""
     lake, bronze = run.lake, run.lake.bronze[service]
-    for scan in scan_landed(lake.spark, lake.root, service, months):
-        bronze.replace_partitions(stamp_lineage(scan.rows, datetime.now(UTC)), scan.months)
+    landed = scan_landed(lake.spark, lake.root, service, months)
+    for scan in whole_months([scan._replace(rows=stamp_lineage(scan.rows, datetime.now(UTC))) for scan in landed]):
+        bronze.replace_partitions(*scan)
     if not bronze.exists():
-        bronze.append(_no_trips(run, service))
+        bronze.append(lake.no_bronze(service))
 
 
 def build_silver(run: Run, service: str, months: Sequence[Month]) -> None:
-    """Conform bronze months into silver, test them, and measure their quality."""
-    lake, silver = run.lake, run.lake.silver[service]
-    scans = [scan.rows for scan in lake.bronze[service].read_as_stored(months)]
-    trips = union_all(silver_trips(rows, service, run.limits) for rows in scans or [_no_trips(run, service)])
-    silver.replace_partitions(enforce_contract(trips, SILVER_COLUMNS[service]), months)
+    """Conform bronze months into each of the run's versions of silver, test them, and measure their quality."""
+    versions = {version.number: version for version in run.silver_versions if version.service == service}
+    silver = versions.pop(GOLD_SOURCE, SilverVersion(service)).write(run.lake, months, run.limits)
     written = silver.read().where(in_months(months))
     metrics = [partial(measure_quality, run, service, written, months)] if run.metrics else []
-    run.verify_before(metrics, silver, written)
+    others = [partial(roll_out, run, version, months) for version in versions.values()]
+    run.verify_before([*metrics, *others], silver, written)
+
+
+def roll_out(run: Run, version: SilverVersion, months: Sequence[Month] | None = None) -> None:
+    """Fill one version of silver from stored bronze, by default for all months. No other table is touched.
+
+    It takes the tests of standard silver, but for those of columns that it has dropped.
+    """
+    lake, service = run.lake, version.service
+    months = lake.bronze[service].months() if months is None else months
+    table = version.write(lake, months, run.limits)
+    checks = [check for check in run.suite.get(lake.silver[service].name, ()) if check.column in version.columns]
+    run.verify(table, table.read().where(in_months(months)), checks)
 
 
 def measure_quality(run: Run, service: str, silver: DataFrame, months: Sequence[Month] = ()) -> None:
@@ -60,11 +73,6 @@ def build_gold(run: Run, service: str, months: Sequence[Month]) -> None:
     run.verify_before(metrics, fact, fact.read().where(in_months(months)))
 
 
-def _no_trips(run: Run, service: str) -> DataFrame:
-    """Bronze without rows, from which a service that has no trips yet still gets its empty tables."""
-    return local_frame(run.lake.spark, [], ddl(FILE_COLUMNS[service] | LINEAGE_COLUMNS))
-
-
 BUILDERS = {"bronze": load_bronze, "silver": build_silver, "gold": build_gold}
 
 

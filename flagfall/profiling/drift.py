@@ -1,7 +1,8 @@
 """Schema drift: how the columns of a service's monthly files change over time, in any number of lakes.
 
 All functions start from ``file_schemas``, which has one row per lake, service and month. A lake and
-service thus form a group that the calendar bounds, however often its files were observed.
+service thus form a group that the calendar bounds, however often its files were observed. Presence, types,
+drift and signatures also take the rows of ``downloads.downloaded_files``, where a month may have several.
 """
 
 import re
@@ -39,13 +40,14 @@ def file_schemas(observations: DataFrame) -> DataFrame:
     )
 
 
-def column_types(files: DataFrame) -> DataFrame:
+def column_types(files: DataFrame, *carried: str) -> DataFrame:
     """For every file, the ``dtype`` of each column that its lake and service ever had; null where it is absent."""
     name_lists = F.collect_set(F.map_keys("columns")).over(Window.partitionBy(*SERIES))
     return (
         files.withColumn("names", F.array_distinct(F.flatten(name_lists)))
         .withColumn("column_name", F.explode("names"))
-        .select(*SERIES, "column_name", "dataset_month", F.try_element_at("columns", "column_name").alias("dtype"))
+        .withColumn("dtype", F.try_element_at("columns", "column_name"))
+        .select(*SERIES, "column_name", "dataset_month", "dtype", *carried)
     )
 
 
@@ -61,7 +63,7 @@ def column_presence(files: DataFrame) -> DataFrame:
             F.count(month_without).cast("int").alias("missing_count"),
             F.min(month_with).alias("first_month"),
             F.max(month_with).alias("last_month"),
-            _sorted_text(month_without).alias("missing_months"),
+            sorted_text(month_without).alias("missing_months"),
         )
     )
 
@@ -77,16 +79,16 @@ def type_drift(files: DataFrame) -> DataFrame:
         spans.groupBy(*SERIES, "column_name")
         .agg(
             F.count("*").cast("int").alias("type_count"),
-            _sorted_text(F.col("dtype")).alias("dtypes"),
-            F.min_by("dtype", "since").alias("first_dtype"),
-            F.max_by("dtype", "until").alias("last_dtype"),
+            sorted_text(F.col("dtype")).alias("dtypes"),
+            F.min_by("dtype", F.struct("since", "dtype")).alias("first_dtype"),
+            F.max_by("dtype", F.struct("until", "dtype")).alias("last_dtype"),
             F.get(F.sort_array(F.collect_list("since")), 1).alias("first_drift_month"),
         )
         .where(F.col("type_count") > 1)
     )
 
 
-def schema_signatures(files: DataFrame) -> DataFrame:
+def schema_signatures(files: DataFrame, *carried: str) -> DataFrame:
     """Each file's schema as one text, whatever its column order. Files with one signature can be read together.
 
     Schemas are numbered by first appearance, so one that returns keeps its ``schema_version``.
@@ -96,7 +98,8 @@ def schema_signatures(files: DataFrame) -> DataFrame:
     alike = Window.partitionBy(*SERIES, "signature")
     return (
         files.repartition(*SERIES)
-        .select(*SERIES, "dataset_month", signature.alias("signature"), F.size("columns").alias("column_count"))
+        .withColumns({"signature": signature, "column_count": F.size("columns")})
+        .select(*SERIES, "dataset_month", *carried, "signature", "column_count")
         .withColumn("since", F.min("dataset_month").over(alike))
         .withColumn("schema_version", F.dense_rank().over(Window.partitionBy(*SERIES).orderBy("since")))
         .withColumn("file_count", F.count("*").over(alike).cast("int"))
@@ -143,9 +146,9 @@ def schema_contract_violations(files: DataFrame) -> DataFrame:
 def type_matrix(files: DataFrame, lake_root: str, service: str) -> DataFrame:
     """``column_types`` of one lake and service for reading by eye: a row per column, a column per month."""
     chosen = files.where((F.col("lake_root") == lake_root) & (F.col("service") == service))
-    months = sorted(row.dataset_month for row in chosen.select("dataset_month").collect())
+    months = sorted(row.dataset_month for row in chosen.select("dataset_month").distinct().collect())
     cells = (
-        F.max(F.when(F.col("dataset_month") == month, F.col("dtype"))).alias(header)
+        F.nullif(sorted_text(F.when(F.col("dataset_month") == month, F.col("dtype"))), F.lit("")).alias(header)
         for month, header in zip(months, clean_labels(months), strict=True)
     )
     matrix = column_types(chosen).groupBy("column_name").agg(F.count("*").alias("_files"), *cells)
@@ -175,5 +178,6 @@ def _differences(files: DataFrame, baseline: Column, before: str, after: str) ->
     return files.select("*", F.explode(changed).alias("column_name", "types")).select("*", "types.*")
 
 
-def _sorted_text(value: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(value)), ",")
+def sorted_text(value: Column) -> Column:
+    """The distinct values of a group in ascending order, joined by commas."""
+    return F.array_join(F.sort_array(F.collect_set(value)), ",")

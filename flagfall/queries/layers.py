@@ -12,13 +12,13 @@ from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import dataset_month
 from flagfall.operators.combine import union_all
 from flagfall.operators.editions import source_months
-from flagfall.operators.facts import trip_fact, unified_trips
+from flagfall.operators.facts import fare_flags, trip_fact, unified_trips
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
 from flagfall.operators.quarantine import quarantine_trips
-from flagfall.operators.silver import silver_trips
+from flagfall.operators.silver import derive_measures, silver_trips
 from flagfall.plans.ingestion import land_trips, load_zones
 from flagfall.plans.replay import load_edition
-from flagfall.plans.run import Run, fresh_run
+from flagfall.plans.run import fresh_run
 from flagfall.plans.stages import measure_quality, run_stage
 from flagfall.quality.constraints import enforce_contract
 from flagfall.schemas import FACT_COLUMNS, FINGERPRINT, SERVICE_MONTH, SERVICES, SOURCE_MONTH, UNIFIED_COLUMNS
@@ -26,7 +26,6 @@ from flagfall.session import in_parallel, local_frame
 from flagfall.sources.extracts import Extracts
 from flagfall.sources.landing import landed_row_counts, relative_path, scan_month_range
 from flagfall.sources.publication import Publication
-from flagfall.sources.tables import Table
 
 HISTORY_YEARS = (2013, 2023)
 
@@ -111,16 +110,14 @@ def gold_unified_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, fare, distance, duration and quality metrics per service and day."""
-    run = fresh_run(spark)
-    metrics = daily_metrics(Extracts(spark, folder).described_trips())
-    return _publish_metrics(run, metrics, run.lake.unified_daily, run.lake.daily)
+    return _publish_metrics("daily", daily_metrics(Extracts(spark, folder).described_trips()))
 
 
 def gold_hourly_zone_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, fare and quality metrics per service, hour and pickup zone."""
-    run = fresh_run(spark)
-    metrics = hourly_zone_metrics(Extracts(spark, folder).described_trips())
-    return _publish_metrics(run, metrics, run.lake.unified_hourly, run.lake.hourly)
+    extracts = Extracts(spark, folder)
+    trips = fare_flags(derive_measures(extracts.trips()))
+    return _publish_metrics("hourly", hourly_zone_metrics(trips, extracts.zones()))
 
 
 def monthly_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +163,14 @@ def _fact(extracts: Extracts, service: str) -> DataFrame:
     return table.read()
 
 
-def _publish_metrics(run: Run, metrics: DataFrame, unified: Table, per_service: dict[str, Table]) -> DataFrame:
-    """Compute ``metrics`` once for both services, and cut each service's table from the stored result."""
-    stored = unified.replace(metrics).read()
-    parts = {table: stored.where(F.col("service_type") == service) for service, table in per_service.items()}
+def _publish_metrics(name: str, metrics: DataFrame) -> DataFrame:
+    """Compute ``metrics`` once for both services, and cut each service's table from the stored result.
+
+    These tables are only ever replaced whole, so they do without the monthly partitions of a lake in use.
+    """
+    run = fresh_run(metrics.sparkSession)
+    unified = run.lake.table(f"gold/{name}").replace(metrics)
+    stored = unified.read()
+    parts = {run.lake.table(f"gold/{name}_{each}"): stored.where(F.col("service_type") == each) for each in SERVICES}
     in_parallel(run.lake.spark, [partial(run.verify, unified), partial(run.publish, parts)])
     return stored

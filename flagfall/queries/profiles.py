@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.profiling import columns, distributions, drift, volume
+from flagfall.profiling import columns, distributions, drift, values, volume
 from flagfall.schemas import SERVICE_MONTH
 from flagfall.sources.extracts import Extracts
 from flagfall.sources.tables import Table
@@ -98,5 +98,10 @@ def schema_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     return drift.schema_contract_violations(_files(spark, folder))
 
 
+def value_drift_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell whether the columns that change type between files also change meaning, month by month."""
+    return values.value_drift(Extracts(spark, folder).present_editions())
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return drift.file_schemas(Extracts(spark, folder).table("source_observations"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flagfall.analytics.weather import daily_weather
 from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import in_months, source_ordinal
-from flagfall.operators.combine import union_all
+from flagfall.months import Month
+from flagfall.operators.combine import side_by_side, union_all
 from flagfall.operators.editions import latest_editions, source_months
 from flagfall.operators.silver import calendar_parts, conform, silver_trips
 from flagfall.plans import incremental, reconcile, retention
@@ -27,19 +28,28 @@ from flagfall.plans.recovery import InterruptedRun, RunInterrupted, resume
 from flagfall.plans.refresh import refresh, run_month
 from flagfall.plans.replay import load_edition, replay_reissues
 from flagfall.plans.run import VERSION, Run, fresh_run
-from flagfall.plans.stages import run_stages
+from flagfall.plans.stages import roll_out, run_stages
 from flagfall.plans.star import StarSchema
+from flagfall.plans.versions import SilverVersion
 from flagfall.quality.suite import DATA_TESTS, without_relationships
 from flagfall.queries.control import END_MONTH, MAIN_LAKE, START_YEAR
 from flagfall.schemas import SERVICE_MONTH, SERVICES, SOURCE_MONTH
-from flagfall.session import in_parallel
+from flagfall.session import checkpoint, in_parallel
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.publication import Publication
 from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
 # The month that validates a deployment, and the last year that the interrupted backfill gets through silver.
 VALIDATION_MONTH = ("yellow", 2018, 1)
 LAST_YEAR_BEFORE_STOP = 2018
+# The month that the manual backfill adds, and how many of the newest months the rolling lake loads one at a time.
+BACKFILL_MONTH = Month(2019, 3)
+MONTHLY_RUNS = 2
+# Reissued yellow files no longer say whether a trip was sent late, and carry a new fee.
+YELLOW_SILVER_V2 = SilverVersion("yellow", 2, added={"cordon_fee": "double"}, dropped=("store_and_fwd_flag",))
+
+_SERVICE_DAY = ("service_type", "pickup_date")
 
 
 def single_month_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +57,67 @@ def single_month_run(spark: SparkSession, folder: str) -> DataFrame:
     service, year, month = VALIDATION_MONTH
     publication = Extracts(spark, folder).first_editions([service])
     root = Workspace(spark, "lake").root
-    lake = run_month(spark, root, service, year, month, version=VERSION, publication=publication, blocking=False)
-    return reconcile.table_totals(lake)
+    settings = {"version": VERSION, "publication": publication, "unified": False, "blocking": False}
+    return reconcile.table_totals(run_month(spark, root, service, year, month, **settings))
+
+
+def manual_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Add one missing month of both services to a lake in use, and trace each day through the unified tables."""
+    publication, settings = Extracts(spark, folder).first_editions(), {"version": VERSION, "blocking": False}
+    others = [month for month in _all_months(publication) if month != BACKFILL_MONTH]
+    lake = refresh(spark, Workspace(spark, "lake").root, publication, months=others, **settings)
+    before = checkpoint(lake.unified_daily.read().select(*_SERVICE_DAY, F.col("trip_count").alias("trips_before")))
+
+    run_month(spark, lake.root, SERVICES, *BACKFILL_MONTH, publication=publication, **settings)
+    after = reconcile.unified_tally(
+        lake,
+        _SERVICE_DAY,
+        trips={"fact_rows": F.count("*")},
+        quarantine={"quarantine_rows": F.count("*")},
+        daily={"daily_trip_count": F.sum("trip_count"), "total_amount_sum": F.sum("total_amount_sum")},
+        hourly={"hourly_rows": F.count("*"), "hourly_trip_count": F.sum("trip_count")},
+    )
+    return side_by_side(_SERVICE_DAY, before, after).fillna(0, ["trips_before", "fact_rows", "quarantine_rows"])
+
+
+def rolling_gold_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the newest months one run at a time while old gold expires, and show that each day left is complete."""
+    publication, workspace = Extracts(spark, folder).first_editions(), Workspace(spark, "lake")
+    months = _all_months(publication)
+    for load in [months[:-MONTHLY_RUNS], *([month] for month in months[-MONTHLY_RUNS:])]:
+        lake = refresh(spark, workspace.root, publication, version=VERSION, months=load, blocking=False)
+        retention.sweep(lake, datetime.now(UTC), workspace.remove)
+
+    days = reconcile.unified_tally(
+        lake,
+        _SERVICE_DAY,
+        daily={name: F.sum(name) for name in ("trip_count", "valid_trip_count", "total_amount_sum")},
+        hourly={"hourly_trip_count": F.sum("trip_count")},
+        trips={"fact_rows": F.count("*")},
+    )
+    return days.where(F.isnotnull("trip_count")).fillna(0, "fact_rows")
+
+
+def silver_version_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a second version of yellow silver beside the one that gold reads, and compare the two by month."""
+    extracts, run = Extracts(spark, folder), fresh_run(spark, metrics=False)
+    publication = replace(extracts.present_editions(), listing=None)
+    work = publication.months(["yellow"])
+    ingest(run, publication, work)
+    run_stages(run, work)
+    roll_out(run, YELLOW_SILVER_V2)
+
+    versions = union_all(
+        version.table(run.lake).read().withColumn("silver_version", F.lit(version.number))
+        for version in (SilverVersion("yellow"), YELLOW_SILVER_V2)
+    )
+    summed = ("passenger_count", "congestion_surcharge", "total_amount", "cordon_fee")
+    return versions.groupBy("silver_version", "dataset_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("is_valid_trip").alias("valid_trip_count"),
+        F.when(F.col("silver_version") != YELLOW_SILVER_V2.number, F.count("store_and_fwd_flag")).alias("flag_count"),
+        *(F.sum(name).alias(f"{name}_sum") for name in summed),
+    )
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +272,10 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return star.daily_summary()
 
 
+def _all_months(publication: Publication) -> list[Month]:
+    return sorted({month for months in publication.months().values() for month in months})
+
+
 def _refreshed_lake(spark: SparkSession, folder: str) -> Lake:
     publication = Extracts(spark, folder).first_editions()
     return refresh(spark, Workspace(spark, "lake").root, publication, version=VERSION, blocking=False)

@@ -113,6 +113,28 @@ source_cells AS (
         SELECT 'first' AS edition, row_number() OVER () AS row_id, COLUMNS(*)::VARCHAR FROM green_trips
     ) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (edition, row_id, source_year, source_month))))
 ),
+reissued_cells AS (
+    FROM (FROM yellow_reissues QUALIFY revision = max(revision) OVER (PARTITION BY source_year, source_month))
+    UNPIVOT INCLUDE NULLS
+        (v FOR column_name IN (passenger_count, ratecodeid, congestion_surcharge, airport_fee::VARCHAR))
+),
+drifting_cells AS (
+    SELECT service, printf('%04d-%02d', source_year::INT, source_month::INT) AS dataset_month, column_name,
+        v IS NULL AS was_null,
+        if(NOT is_text OR regexp_full_match(trim(v, ' '), '[+-]?[0-9]+(\.[0-9]+)?'), TRY_CAST(v AS DOUBLE), NULL)
+            AS number
+    FROM (
+        SELECT service_type AS service, source_year, source_month, column_name, v, false AS is_text, 1 AS revision
+        FROM source_cells
+        WHERE column_name IN ('passenger_count', 'ratecodeid', 'congestion_surcharge', 'airport_fee')
+            OR service = 'green' AND column_name IN ('ehail_fee', 'payment_type', 'trip_type')
+        UNION ALL
+        SELECT 'yellow', source_year::VARCHAR, source_month::VARCHAR, column_name, v,
+            column_name <> 'airport_fee', revision
+        FROM reissued_cells
+    )
+    QUALIFY revision = max(revision) OVER (PARTITION BY service, dataset_month)
+),
 datasets AS (
     SELECT service, printf('%04d-%02d', source_year, source_month) AS dataset,
         source_year AS "year", source_month AS "month", count(edition) AS records,

@@ -12,6 +12,7 @@ SERVICES = ("yellow", "green")
 # The file that a trip came in, which need not be the month of its pickup.
 SOURCE_MONTH = ("source_year", "source_month")
 SERVICE_MONTH = ("service_type", *SOURCE_MONTH)
+PICKUP_MONTH = ("pickup_year", "pickup_month")
 
 # One dataset-month of one lake, the key of all control records.
 PARTITION = ("lake_root", "service", *SOURCE_MONTH)
@@ -190,6 +191,7 @@ STAGE_RECORD_COLUMNS = {
     "recorded_at": "timestamp",
     **_typed("string", "dag_id", "run_id", "task_id", "transformation_version", "reprocess_reason"),
     **_typed("int", "attempt", "revision"),
+    "zone_edition": "string",
 }
 OBSERVATION_COLUMNS = {
     **_PARTITION,

@@ -35,18 +35,13 @@ class Files:
         statuses = list(self._system.listStatus(self._path(path))) or self._matches(path)
         return datetime.fromtimestamp(max(status.getModificationTime() for status in statuses) / 1000, UTC)
 
-    def parquet_schema(self, path: str) -> str:
-        """The schema in the footer of a Parquet file, or of the first one in a folder, as Parquet prints it."""
+    def data_files(self, path: str) -> list[str]:
+        """A file, or the files in a folder that Spark would read."""
         statuses = self._system.listStatus(self._path(path)) if self.exists(path) else ()
-        entries = (status.getPath() for status in statuses)
-        file = next((entry for entry in entries if not entry.getName().startswith(("_", "."))), None)
-        if file is None:
-            raise FileNotFoundError(f"no Parquet file at {path}")
-        parquet = self._jvm.org.apache.parquet
-        source = parquet.hadoop.util.HadoopInputFile.fromPath(file, self._settings)
-        options = parquet.HadoopReadOptions.builder(self._settings).build()
-        with closing(parquet.hadoop.ParquetFileReader.open(source, options)) as reader:
-            return reader.getFileMetaData().getSchema().toString()
+        entries = sorted(status.getPath().toString() for status in statuses)
+        if files := [entry for entry in entries if not entry.rpartition("/")[2].startswith(("_", "."))]:
+            return files
+        raise FileNotFoundError(f"no data file at {path}")
 
     def make_folder(self, path: str) -> str:
         self._system.mkdirs(self._path(path))

@@ -88,17 +88,16 @@ def land_months(
         rows.write.parquet(targets[month], mode="overwrite")
         return dict(rows.dtypes)
 
-    try:
+    with staging:
         parts = list(chain(*in_parallel(spark, [partial(split, *numbered) for numbered in enumerate(tables)])))
         placements = [partial(place, month, [part for part in parts if part.month == month]) for month in months]
         return dict(zip(months, in_parallel(spark, placements), strict=True))
-    finally:
-        staging.remove(staging.root)
 
 
 def scan_month(spark: SparkSession, root: str, service: str, year: int, month: int) -> DataFrame:
-    """One landed file with every column as published."""
-    return spark.read.parquet(landing_path(root, service, Month(year, month)))
+    """One landed month with every column that any of its files was published with."""
+    period = Month(year, month)
+    return evolve_schema(*(scan.rows for scan in read_by_schema(spark, {period: landing_path(root, service, period)})))
 
 
 def scan_landed(spark: SparkSession, root: str, service: str, months: Iterable[Month]) -> list[Scan]:

@@ -1,14 +1,25 @@
-"""Reading monthly Parquet sources whose schemas differ."""
+"""Reading monthly sources whose files differ in schema, between months or within one."""
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.functions.dates import in_months
 from flagfall.months import Month
+from flagfall.operators.evolution import evolve_schema
+from flagfall.session import local_frame
 from flagfall.sources.files import Files
 
+# Spark names its files after the job that wrote them, and a job writes a single schema.
+_WRITE_JOB = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+
 
 class Scan(NamedTuple):
     """Some months and their rows."""
@@ -17,16 +28,80 @@ class Scan(NamedTuple):
     months: list[Month]
 
 
-def read_by_schema(spark: SparkSession, paths: Mapping[Month, str], **options: str) -> list[Scan]:
-    """One scan per distinct schema among monthly sources, each a file or a folder of like files.
+def write_job(file: str) -> str:
+    """What wrote a file: the id of a Spark job, or for any other file its own path."""
+    match = _WRITE_JOB.search(file)
+    return match[1] if match else file
+
+
+def files_by_schema(spark: SparkSession, files: Sequence[str], file_format: str = "parquet") -> list[list[str]]:
+    """``files`` in groups that have the same columns and types, going by the footer of each."""
+    witnesses = {write_job(file): file for file in files}
+    if len(witnesses) == 1:
+        return [list(files)]
+    footers = _footers(spark, witnesses.values()) if witnesses and file_format == "parquet" else {}
+    schemas = {
+        job: footers.get(file) or spark.read.load(file, file_format).schema.json() for job, file in witnesses.items()
+    }
+    groups = defaultdict(list)
+    for file in files:
+        groups[schemas[write_job(file)]].append(file)
+    return list(groups.values())
+
+
+def read_by_schema(
+    spark: SparkSession, paths: Mapping[Month, str], file_format: str = "parquet", **options: str
+) -> list[Scan]:
+    """One scan per distinct schema among monthly sources, each a file or a folder of files.
+
+    A single scan would miss the columns that its first file lacks, and fail where a column is a whole number in
+    one file and a double in another. A month with unlike files is part of several scans; see ``whole_months``.
+    """
+    listed = {month: Files(spark, path).data_files(path) for month, path in paths.items()}
+    month_of = {file: month for month, files in listed.items() for file in files}
+    scans = []
+    for group in files_by_schema(spark, list(month_of), file_format):
+        parts = defaultdict(list)
+        for file in group:
+            parts[month_of[file]].append(file)
+        sources = [[paths[month]] if files == listed[month] else files for month, files in parts.items()]
+        scans.append(Scan(spark.read.load(sum(sources, []), file_format, **options), list(parts)))
+    return scans
+
+
+def whole_months(scans: Sequence[Scan]) -> list[Scan]:
+    """Regroup scans of rows that carry their source month, so that each month is in just one.
 
-    A single scan fails as soon as a column is a whole number in one file and a double in another.
-    Grouping by one footer per month makes the plan grow with the schemas and not with the months.
+    A month that was in several gets all their columns, in the widest types.
     """
-    groups: dict[str, list[Month]] = defaultdict(list)
-    for month, path in paths.items():
-        groups[Files(spark, path).parquet_schema(path)].append(month)
+    months_by_scans = defaultdict(list)
+    for month in sorted({month for scan in scans for month in scan.months}):
+        months_by_scans[tuple(number for number, scan in enumerate(scans) if month in scan.months)].append(month)
+    if all(len(numbers) == 1 for numbers in months_by_scans):
+        return list(scans)
     return [
-        Scan(spark.read.options(**options).parquet(*(paths[month] for month in months)), months)
-        for months in groups.values()
+        Scan(evolve_schema(*(scans[number].rows.where(in_months(months)) for number in numbers)), months)
+        for numbers, months in months_by_scans.items()
     ]
+
+
+def _footers(spark: SparkSession, files: Iterable[str]) -> dict[str, str | None]:
+    """The columns in each file's footer, read on the executors.
+
+    They are None where Arrow cannot open the file, as in a store that only Hadoop's settings give access to.
+    """
+
+    def columns_in(file: str) -> str | None:
+        try:
+            system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file), safe=":/@"))
+            schema = pq.read_metadata(path, filesystem=system).schema
+        except (OSError, pa.ArrowException):
+            return None
+        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in schema])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("columns", pa.array(map(columns_in, batch["file"].to_pylist()), pa.string()))
+
+    footers = local_frame(spark, zip(files), "file string").mapInArrow(read, "file string, columns string")
+    return dict(footers.selectExpr("file", "sha2(columns, 256)").collect())

@@ -1,14 +1,14 @@
-"""Stored tables: folders of Parquet written by Spark, and append-only JSON logs.
+"""Stored tables: folders of files written by Spark, and append-only JSON logs.
 
-Plain Parquet has no transactions. A table takes one writer at a time, and a run records success only
+Plain files have no transactions. A table takes one writer at a time, and a run records success only
 after its write has returned; every write here can be repeated without doubling rows, except ``append``.
+Spark writes new content aside and swaps it in once all of it is there, so a failed write leaves the old.
 """
 
 import json
-import operator
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from datetime import datetime
-from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,7 +21,7 @@ from flagfall.operators.evolution import align, widest_columns
 from flagfall.schemas import SOURCE_MONTH, Columns, ddl, quoted
 from flagfall.session import local_frame
 from flagfall.sources.files import Files
-from flagfall.sources.parquet import Scan, read_by_schema
+from flagfall.sources.parquet import Scan, read_by_schema, write_job
 
 # Copies of a row compress to almost nothing, so size alone would not split them among the readers.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -29,15 +29,20 @@ MAX_ROWS_PER_FILE = 5_000_000
 # Spark's default for JSON stops at milliseconds, which would reorder records that are close in time.
 _JSON_WRITE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Spark stages an overwrite only for partitions, so a table without any keeps its rows in this one.
+_SOLE_KEY, _SOLE_VALUE = "table_content", "current"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table:
-    """A Parquet table. Its column list is kept beside the data, so that it reads back in the order
-    written, also when it is empty or when older files lack a column that was added later."""
+    """A table in one of Spark's file formats. Its column list is kept beside the data, so that it reads back
+    in the order written, also when it is empty or when older files lack a column that was added later."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self.file_format = file_format
         self._files = Files(spark, path)
 
     @property
@@ -55,31 +60,23 @@ class Table:
 
     def read(self) -> DataFrame:
         columns = self.columns()
-        return self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*map(quoted, columns))
+        return self.spark.read.load(self.path, self.file_format, ddl(columns)).selectExpr(*map(quoted, columns))
 
     def replace(self, df: DataFrame) -> "Table":
-        """Make ``df`` the whole content of the table."""
-        self._writer(df).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        self._admit_columns(df)
+        """Make ``df`` the whole content of the table, with just its columns."""
+        self._overwrite(df, self._files.glob(self.partition_path("*" * len(self.partition_by))))
+        self._record_columns(lambda known: dict(df.dtypes))
         return self
 
     def append(self, df: DataFrame) -> "Table":
         self._admit_columns(df)
-        self._writer(df).parquet(self.path, mode="append")
+        self._add_files(df)
         return self
 
     def replace_partitions(self, df: DataFrame, expected: Iterable[Sequence] = ()) -> "Table":
-        """Replace the partitions that ``df`` has rows for, and leave all others alone.
-
-        Spark would also leave alone a partition whose new content is no rows at all. Those named in
-        ``expected`` are therefore overwritten with an empty file if their old files are still there.
-        """
+        """Replace the partitions that ``df`` has rows for, empty the other ``expected`` ones, and leave the rest."""
         self._admit_columns(df)
-        old_files = {path: self._files.glob(f"{path}/part-*") for path in map(self.partition_path, expected)}
-        self._writer(df).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for path, files in old_files.items():
-            if files and self._files.exists(files[0]):
-                df.drop(*self.partition_by).limit(0).write.parquet(path, mode="overwrite")
+        self._overwrite(df, list(map(self.partition_path, expected)))
         return self
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Table":
@@ -96,34 +93,70 @@ class Table:
     def within(self, partitions: Iterable[Sequence]) -> Column:
         """The filter that selects the given partitions. Those that differ only in the last column share a term."""
         *outer, last = map(F.col, self.partition_by)
+        siblings = defaultdict(list)
+        for *shared, value in partitions:
+            siblings[tuple(shared)].append(value)
         return any_of(
-            all_of(map(operator.eq, outer, shared)) & last.isin([values[-1] for values in siblings])
-            for shared, siblings in groupby(sorted(partitions), key=lambda values: tuple(values[:-1]))
+            all_of(key.eqNullSafe(value) for key, value in zip(outer, shared, strict=True))
+            & (last.isin(values) | (last.isNull() & F.lit(None in values)))
+            for shared, values in siblings.items()
         )
 
     def partition_path(self, values: Sequence) -> str:
-        return "/".join([self.path, *(f"{key}={value}" for key, value in zip(self.partition_by, values, strict=True))])
+        steps = list(zip(self.partition_by, values, strict=True)) or [(_SOLE_KEY, _SOLE_VALUE)]
+        return "/".join([self.path, *(f"{key}={_NULL_PARTITION if value is None else value}" for key, value in steps)])
 
     def months(self, *outer: object) -> list[Month]:
-        """The stored months of a table whose last two partition columns are a year and a month.
+        """The stored months of a table whose last two partition columns are a year and a month; null is none.
 
         ``outer`` gives the values of any partition columns before them.
         """
-        folders = (path.split("/")[-2:] for path in self._files.glob(self.partition_path([*outer, "*", "*"])))
+        paths = self._files.glob(self.partition_path([*outer, "*", "*"]))
+        folders = (path.split("/")[-2:] for path in paths if not path.endswith(_NULL_PARTITION))
         return sorted(Month(*(int(name.partition("=")[2]) for name in names)) for names in folders)
 
+    def writes(self, partition: Sequence) -> int:
+        """How many writes have left files in a partition."""
+        return len(set(map(write_job, self._files.glob(f"{self.partition_path(partition)}/part-*"))))
+
+    def _add_files(self, df: DataFrame) -> None:
+        self._writer(df).save(self.path if self.partition_by else self.partition_path(()), mode="append")
+
+    def _overwrite(self, df: DataFrame, folders: Sequence[str]) -> None:
+        """Replace the partitions that ``df`` has rows for, and empty the rest of ``folders``.
+
+        Spark leaves alone a partition whose new content is no rows at all. A folder whose old files are still
+        there afterwards is therefore overwritten with an empty file.
+        """
+        old_files = {folder: self._files.glob(f"{folder}/part-*") for folder in folders}
+        if self.partition_by:
+            writer = self._writer(df)
+        elif folders:
+            writer = self._writer(df.withColumn(_SOLE_KEY, F.lit(_SOLE_VALUE))).partitionBy(_SOLE_KEY)
+        else:
+            self._add_files(df)
+            return
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for folder, files in old_files.items():
+            if files and self._files.exists(files[0]):
+                df.drop(*self.partition_by).limit(0).write.save(folder, self.file_format, "overwrite")
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer = df.write.format(self.file_format).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        return writer.partitionBy(*self.partition_by)
 
     def _column_lists(self) -> list[str]:
         return self._files.glob(f"{self.path}/_columns-*.json")
 
     def _admit_columns(self, df: DataFrame) -> None:
         """Extend the column list for ``df``. A column that ``df`` lacks stays, and reads as null there."""
+        self._record_columns(lambda known: self._merged_columns(known, dict(df.dtypes)))
+
+    def _record_columns(self, revise: Callable[[Columns], Columns]) -> None:
         version = len(self._column_lists())
         known = self.columns() if version else {}
-        columns = self._merged_columns(known, dict(df.dtypes))
-        if columns != known:
+        columns = revise(known)
+        if list(columns.items()) != list(known.items()):
             self._files.create_text(f"{self.path}/_columns-{version + 1:06d}.json", json.dumps(columns))
 
     def _merged_columns(self, known: Columns, incoming: Columns) -> dict[str, str]:
@@ -136,8 +169,8 @@ class Table:
 class EvolvingTable(Table):
     """A table of source months that each keep the columns and types they were published with."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SOURCE_MONTH)
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path, SOURCE_MONTH, file_format)
 
     def read(self) -> DataFrame:
         """All months, under every column the table ever had and its widest type."""
@@ -148,7 +181,7 @@ class EvolvingTable(Table):
     def read_as_stored(self, months: Container[Month] | None = None) -> list[Scan]:
         """The stored months, or those among ``months``, in their own types: one scan per schema."""
         paths = {month: self.partition_path(month) for month in self.months() if months is None or month in months}
-        return read_by_schema(self.spark, paths, basePath=self.path)
+        return read_by_schema(self.spark, paths, self.file_format, basePath=self.path)
 
     def _merged_columns(self, known: Columns, incoming: Columns) -> dict[str, str]:
         return widest_columns([known, incoming])

@@ -49,7 +49,9 @@ TABLES = {
         **_declare("etag string, last_modified string, content_length bigint"),
     },
     "stage_states": {
-        name: dtype for name, dtype in STAGE_RECORD_COLUMNS.items() if name not in ("attempt", "revision")
+        name: dtype
+        for name, dtype in STAGE_RECORD_COLUMNS.items()
+        if name not in ("attempt", "revision", "zone_edition")
     },
     "source_observations": OBSERVATION_COLUMNS,
     "reprocess_requests": REQUEST_COLUMNS,

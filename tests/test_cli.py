@@ -113,6 +113,44 @@ def test_missing_inputs_are_reported_and_write_no_trips(spark, downloads, tmp_pa
     assert not list(Path(lake).rglob("*.parquet"))
 
 
+def test_a_manual_month_is_unified(flagfall, downloads, tmp_path):
+    (source, download), lake = downloads, str(tmp_path / "lake")
+    download(1, [1, 2])
+    assert main(["month", lake, "yellow", "2018", "1", "--source", source, "--format", "gold", "orc"]) == 0
+    assert flagfall("sql", lake, "SELECT trip_count FROM daily") == [{"trip_count": 2}]
+    assert [row["trip_count"] for row in flagfall("zones", lake, f"{source}/taxi_zone_lookup.csv")] == [2]
+
+
+def test_downloads_are_audited_without_a_lake(flagfall, tmp_path, capsys):
+    source = tmp_path / "new+old files"
+    (february := source / "yellow_tripdata_2018-02.parquet").mkdir(parents=True)
+    pq.write_table(pa.table({"seats": [1, 1]}), source / "yellow_tripdata_2018-01.parquet")
+    pq.write_table(pa.table({"seats": [2]}), february / "a+b c.parquet")
+    pq.write_table(pa.table({"Fee": [1.0, None], "seats": ["1", ""]}), february / "d.parquet")
+    pq.write_table(pa.table({"late": pa.array([], pa.int32())}), source / "yellow_tripdata_2018-03.parquet")
+
+    def view(name: str, *columns: str) -> list[tuple]:
+        rows = flagfall("audit", str(source), "yellow", "--view", name)
+        return sorted(tuple(row[column] for column in columns or list(row)) for row in rows)
+
+    assert view("columns") == [
+        ("yellow", "2018-01", "Fee", None, 2, 0, False),
+        ("yellow", "2018-01", "late", None, 2, 0, False),
+        ("yellow", "2018-01", "seats", "bigint", 2, 2, True),
+        ("yellow", "2018-02", "Fee", "double", 3, 2, False),
+        ("yellow", "2018-02", "late", None, 3, 0, False),
+        ("yellow", "2018-02", "seats", "bigint,string", 3, 3, True),
+    ]
+    assert view("types", "column_name", "_2018_02") == [("Fee", "double"), ("late", None), ("seats", "bigint,string")]
+    assert view("presence") == [("Fee", False, True, False), ("late", False, False, True), ("seats", True, True, False)]
+    assert view("drift", "column_name", "first_drift_month") == [("seats", "2018-02")]
+    assert (f"{february.name}/d.parquet", "Fee:double,seats:string") in view("signatures", "file", "signature")
+
+    pq.write_table(pa.table({"seats": [1]}), source / "yellow_tripdata_2018-13.parquet")
+    assert main(["audit", str(source), "yellow"]) == 2
+    assert "2018-13" in capsys.readouterr().err
+
+
 def test_a_job_prints_its_result(spark, odd_folder, capsys):
     assert main(["job", "records_per_month", odd_folder]) == 0
     assert "total_records" in capsys.readouterr().out

@@ -19,17 +19,19 @@ from flagfall.plans.gate import publish_passing_months
 from flagfall.plans.ingestion import ingest, load_zones
 from flagfall.plans.lake import Lake
 from flagfall.plans.recovery import InterruptedRun, RunInterrupted, resume
-from flagfall.plans.refresh import refresh, run_month
+from flagfall.plans.refresh import refresh, revise_zones, run_month
 from flagfall.plans.replay import replay_reissues
 from flagfall.plans.run import ChecksFailed, Run
-from flagfall.plans.stages import run_stages
+from flagfall.plans.stages import roll_out, run_stages
 from flagfall.plans.star import StarSchema, verify_keys
 from flagfall.plans.unify import unify
+from flagfall.plans.versions import SilverVersion
+from flagfall.quality.constraints import ContractError
 from flagfall.sources.extracts import Extracts
 from flagfall.sources.landing import landed_months, landing_path
 from flagfall.sources.workspace import Workspace
 from tests.compare import assert_same_rows, data_files, values_of
-from tests.rows import ZONES, trip
+from tests.rows import ZONES, listed, trip
 
 JANUARY, FEBRUARY, MARCH = (Month(2018, number) for number in (1, 2, 3))
 
@@ -48,7 +50,7 @@ def assert_gold_is_in_step(lake: Lake) -> None:
     fact = lake.fact["yellow"].read()
     assert_same_rows(lake.unified_fact.read(), unified_trips(fact))
     assert_same_rows(lake.unified_daily.read(), daily_metrics(fact))
-    assert_same_rows(lake.unified_hourly.read(), hourly_zone_metrics(fact))
+    assert_same_rows(lake.unified_hourly.read(), hourly_zone_metrics(fact, lake.zones.read()))
 
 
 def recorded_stages(lake: Lake) -> set[str]:
@@ -172,6 +174,80 @@ def test_a_second_catch_up_finds_nothing_to_do(spark, odd_folder, tmp_path):
     assert data_files(lake.root) == written
 
 
+def test_a_catch_up_finishes_a_republished_month_that_was_blocked(spark, make_folder, tmp_path):
+    def edition(etag: str, trips: list[dict], zones: list[dict] = ZONES):
+        folder = make_folder(yellow_trips=trips, source_files=[listed("yellow", 2018, 1, etag=etag)], zone_lookup=zones)
+        return Extracts(spark, folder).present_editions()
+
+    lake, settings = Lake(spark, str(tmp_path)), {"start_year": 2018, "end": MARCH, "version": "v1"}
+    catch_up(lake, edition("first", [trip()]), **settings)
+    second = edition("second", [trip(), trip(), trip(None)], ZONES[1:])
+    with pytest.raises(ChecksFailed):
+        catch_up(lake, second, **settings)
+    # The blocked run also brought new zones. Restating gold with them must not publish the blocked trips.
+    unify(Run(lake, "v1"))
+    assert (lake.unified_fact.read().count(), values_of(lake.reprocess_queue.read(), "status")) == (1, [("pending",)])
+
+    assert catch_up(lake, second, **settings, blocking=False).isEmpty()
+    assert (lake.unified_fact.read().count(), values_of(lake.reprocess_queue.read(), "status")) == (3, [("completed",)])
+    assert_gold_is_in_step(lake)
+
+
+def test_a_renamed_zone_reaches_every_gold_month(spark, make_folder, tmp_path):
+    first = Extracts(spark, make_folder(yellow_trips=TRIPS)).first_editions(["yellow"])
+    moved = [zone | {"zone_name": "Renamed", "borough": "Unknown"} if zone is ZONES[1] else zone for zone in ZONES]
+    second = Extracts(spark, make_folder(yellow_trips=TRIPS, zone_lookup=moved)).first_editions(["yellow"])
+    lake = refresh(spark, str(tmp_path), first, version="v1", months=[JANUARY, MARCH])
+    refresh(spark, lake.root, second, version="v2", months=[FEBRUARY])
+
+    assert values_of(lake.unified_hourly.read(), "pickup_month", "pu_zone_name", "trip_count") == [
+        (month, "Renamed", 2 if month == 1 else 1) for month in (1, 2, 3, 12)
+    ]
+    assert values_of(lake.quarantine.read(), "pu_zone_name") == [("Renamed",)] * len(TRIPS)
+    builds = lake.stage_log.read().where("stage = 'gold'")
+    assert values_of(builds, "source_month", "transformation_version") == [(1, "v1"), (2, "v2"), (3, "v1")]
+
+    stored = data_files(lake.bronze["yellow"].path) | data_files(lake.silver["yellow"].path)
+    report = revise_zones(Run(lake, "v2"), first.zones)
+    assert values_of(report) == [("yellow", 2, "Quayside, Upper", "Northam", 4, 5, 0, 0, 0, 5, 5, 1)]
+    assert stored.items() <= data_files(lake.root).items()
+    assert_gold_is_in_step(lake)
+
+
+def test_a_manual_month_reaches_the_unified_tables_in_any_format(spark, make_folder, tmp_path):
+    publication = Extracts(spark, make_folder(yellow_trips=TRIPS)).first_editions(["yellow"])
+    formats = {"bronze": "orc", "gold": "orc"}
+    lake = refresh(spark, str(tmp_path), publication, version="v1", months=[JANUARY, MARCH], formats=formats)
+    metrics = (lake.daily["yellow"], lake.hourly["yellow"], lake.unified_daily, lake.unified_hourly)
+    unaffected = [data_files(table.partition_path(MARCH)) for table in metrics]
+
+    run_month(spark, lake.root, "yellow", *FEBRUARY, version="v1", publication=publication)
+    assert (lake.unified_fact.read().count(), lake.quarantine.read().count()) == (5, 1)
+    assert_gold_is_in_step(lake)
+    assert all(unaffected) and unaffected == [data_files(table.partition_path(MARCH)) for table in metrics]
+    for layer, suffix in {"bronze": ".orc", "silver": ".parquet", "gold": ".orc"}.items():
+        assert {file.suffix for file in data_files(f"{lake.root}/{layer}")} == {suffix}
+    with pytest.raises(ValueError, match="already stored"):
+        Lake(spark, lake.root, formats={"silver": "orc"})
+
+
+def test_a_silver_version_may_gain_columns_but_not_lose_or_retype_them(spark, make_folder, tmp_path):
+    extracts = Extracts(spark, make_folder(yellow_reissues=[trip(cordon_fee=0.75, revision=2)]))
+    second = SilverVersion("yellow", 2, dropped=("store_and_fwd_flag",))
+    run = Run(Lake(spark, str(tmp_path)), "v1", metrics=False, suite={}, silver_versions=[second])
+    replay_reissues(run, "yellow", extracts.table("yellow_reissues"), stages=["silver"])
+    first_files = data_files(run.lake.silver["yellow"].path)
+    assert "cordon_fee" not in second.table(run.lake).columns()
+
+    widened = replace(second, added={"cordon_fee": "double"})
+    roll_out(run, widened)
+    for breaking in (second, replace(second, added={"cordon_fee": "string"}), replace(widened, dropped=("extra",))):
+        with pytest.raises(ContractError, match="new version"):
+            roll_out(run, breaking)
+    assert values_of(widened.table(run.lake).read(), "cordon_fee", "total_amount") == [(0.75, 14.0)]
+    assert data_files(run.lake.silver["yellow"].path) == first_files
+
+
 def test_a_blocked_month_gets_neither_data_nor_a_record(spark, make_folder, tmp_path):
     extracts = Extracts(spark, make_folder(green_trips=[*TRIPS, trip(None, month=FEBRUARY), trip(total_amount=301.0)]))
     run = Run(Lake(spark, str(tmp_path)), "v1")
@@ -186,9 +262,11 @@ def test_a_blocked_month_gets_neither_data_nor_a_record(spark, make_folder, tmp_
     ]
 
 
-def test_retention_removes_only_what_has_expired(spark, make_folder):
+def test_retention_removes_only_what_has_expired_and_days_stay_whole(spark, make_folder):
+    # A late trip belongs to an expired day of 51 trips; an expired file holds a trip of a day that is kept.
     newest = Month(2019, 2)
-    folder = make_folder(yellow_trips=[*TRIPS, trip(datetime(2019, 2, 1))])
+    strays = [trip(datetime(2018, 1, 10), month=newest), trip(datetime(2019, 2, 1), month=JANUARY)]
+    folder = make_folder(yellow_trips=[*TRIPS, *[TRIPS[0]] * 48, trip(datetime(2019, 2, 1)), *strays])
     publication = Extracts(spark, folder).first_editions(["yellow"])
     workspace = Workspace(spark, "lake")
     lake, now = refresh(spark, workspace.root, publication, version="v1"), datetime.now(UTC)
@@ -197,7 +275,7 @@ def test_retention_removes_only_what_has_expired(spark, make_folder):
             os.utime(file, (0, (now - timedelta(days=age)).timestamp()))
     kept = data_files(lake.silver["yellow"].path) | data_files(lake.fact["yellow"].partition_path(MARCH))
 
-    assert len(retention.sweep(lake, now, workspace.remove)) == 5
+    assert len(retention.sweep(lake, now, workspace.remove)) == 1 + 2 * 2 + 3 * 4
     assert retention.sweep(lake, now, workspace.remove) == []
     assert lake.fact["yellow"].months() == lake.unified_fact.months("yellow") == [MARCH, newest]
     assert landed_months(spark, lake.root, "yellow") == [FEBRUARY, MARCH, newest]
@@ -205,7 +283,9 @@ def test_retention_removes_only_what_has_expired(spark, make_folder):
 
     run_stages(Run(lake, "v1"), {"yellow": [newest]}, ["gold"])
     unify(Run(lake, "v1"))
-    assert_gold_is_in_step(lake)
+    for table in (lake.daily["yellow"], lake.hourly["yellow"], lake.unified_daily, lake.unified_hourly):
+        assert values_of(table.read(), "pickup_year", "pickup_month", "trip_count") == [(*MARCH, 1), (*newest, 2)]
+    assert lake.fact["yellow"].months() == [MARCH, newest]
 
 
 def test_star_keys_are_stable_and_checked(spark, odd_folder, tmp_path):

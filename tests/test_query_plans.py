@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from flagfall.functions.dates import in_months
 from flagfall.months import Month
 from flagfall.operators.combine import broadcast_if_small
-from flagfall.operators.metrics import daily_metrics
+from flagfall.operators.facts import fare_flags
+from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
+from flagfall.operators.silver import derive_measures
 from flagfall.queries import analytics, quality
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.sources.extracts import Extracts
@@ -75,5 +77,22 @@ def test_the_trend_monitor_skips_old_trips_in_the_scan(spark, odd_folder, plan_o
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime,2019-01-05", plan)
 
 
-def test_a_sample_is_cut_down_before_it_is_shuffled(spark, odd_folder, plan_of):
-    assert steps(plan_of(quality.quarantine_review_sample(spark, odd_folder))).count("WindowGroupLimit") == 2
+def test_hourly_metrics_group_by_four_keys_before_they_meet_the_zones(spark, odd_folder, plan_of):
+    extracts = Extracts(spark, odd_folder)
+    plan = plan_of(hourly_zone_metrics(fare_flags(derive_measures(extracts.trips())), extracts.zones()))
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert shuffles == [["service_type", "pickup_date", "pickup_hour", "pu_location_id"]]
+    assert [step for step in steps(plan) if "Join" in step or step == "Exchange"] == ["Exchange", "BroadcastHashJoin"]
+
+
+def test_key_candidates_scan_each_service_once_and_roll_up_in_place(spark, odd_folder, plan_of):
+    plan = plan_of(quality.trip_key_candidates(spark, odd_folder))
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert steps(plan).count("Scan") == 2
+    assert sum("pickup_ts" in keys for keys in shuffles) == 4
+
+
+def test_the_sample_and_its_stratum_sizes_come_from_the_same_folded_rows(spark, odd_folder, plan_of):
+    plan = plan_of(quality.quarantine_review_sample(spark, odd_folder))
+    assert "Scan parquet" not in plan and "Scan ExistingRDD" in plan
+    assert "WindowGroupLimit Exchange" in " ".join(steps(plan))

@@ -7,9 +7,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from flagfall.months import Month
+from flagfall.plans.lake import Lake
+from flagfall.plans.run import Run
+from flagfall.plans.stages import load_bronze
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.session import local_frame, shared_folder
 from flagfall.sources import landing
@@ -56,6 +61,18 @@ def test_a_task_that_is_lost_halfway_doubles_nothing(spark, tmp_path, write, key
     assert values_of(table.read(), "id") == [(number,) for number in range(100)]
 
 
+@pytest.mark.parametrize("keys", [(), SOURCE_MONTH])
+def test_a_replacement_takes_effect_whole_or_not_at_all(spark, tmp_path, keys):
+    table = Table(spark, str(tmp_path), keys).replace(monthly(spark, [(JANUARY, 1), (FEBRUARY, 2)]))
+    failing = spark.range(4).selectExpr("2018 source_year", "1 source_month", "if(id < 3, '', raise_error('no')) value")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.replace(failing)
+    assert values_of(table.read()) == [(*JANUARY, 1), (*FEBRUARY, 2)]
+
+    assert values_of(table.replace(monthly(spark, [(MARCH, "x")], "value string")).read()) == [(*MARCH, "x")]
+    assert table.replace(monthly(spark, [])).read().isEmpty()
+
+
 def test_a_table_follows_added_and_dropped_columns_but_refuses_a_new_type(spark, tmp_path):
     table = Table(spark, str(tmp_path), SOURCE_MONTH).replace_partitions(monthly(spark, [(JANUARY, 1)]))
     table.replace_partitions(monthly(spark, [(FEBRUARY, "x")], "added string"))
@@ -124,6 +141,22 @@ def test_landing_keeps_each_months_own_types_and_can_be_repeated(spark, make_fol
     assert landing.scan_month_range(spark, root, "green", (2018, 2018)).isEmpty()
 
 
+def test_a_month_with_unlike_parts_loses_no_column(spark, tmp_path):
+    direct = Lake(spark, str(tmp_path / "direct"))
+    download = tmp_path / "my downloads" / "yellow_tripdata_2018-01.parquet"
+    for folder in (download, Path(landing.landing_path(direct.root, "yellow", JANUARY))):
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"passenger_count": [1]}), folder / "a.parquet")
+        pq.write_table(pa.table({"passenger_count": [1.5], "airport_fee": [1.25]}), folder / "b.parquet")
+    publication = mirror_publication(spark, str(download.parent))
+    landing.land_months(spark, str(tmp_path), "yellow", publication.trips["yellow"], [JANUARY], is_split=True)
+    load_bronze(Run(direct, "v1"), "yellow", [JANUARY])
+
+    scans = [landing.scan_month(spark, root, "yellow", *JANUARY) for root in (str(tmp_path), direct.root)]
+    for rows in (*scans, direct.bronze["yellow"].read()):
+        assert values_of(rows, "passenger_count", "airport_fee") == [(1.0, None), (1.5, 1.25)]
+
+
 def test_landing_one_download_does_not_read_the_others(spark, tmp_path):
     files = [tmp_path / f"green_tripdata_{month.label}.parquet" for month in (JANUARY, FEBRUARY)]
     for file in files:
