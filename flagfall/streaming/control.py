@@ -1,51 +1,83 @@
 """Streaming jobs over the control records of any number of lakes.
 
-A late record changes the meaning of those around it, so the records are kept by source month, and
-each batch applies the batch logic of ``flagfall.control`` again to the months it touches.
+A late record changes the meaning of those around it. So the records are kept, and each batch applies the batch
+logic of ``flagfall.control`` again to the history of just the lakes' months that it names.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.control.fingerprints import change_summary
 from flagfall.control.stages import is_gold, stage_handoffs
-from flagfall.operators.combine import union_all
-from flagfall.schemas import FINGERPRINT, PARTITION, SOURCE_MONTH
+from flagfall.operators.combine import broadcast_if_small, union_all
+from flagfall.schemas import FINGERPRINT, PARTITION
+from flagfall.session import checkpoint
 from flagfall.streaming.jobs import BatchwiseJob
+from flagfall.streaming.state import GrowingSet
 
+BUCKET = "lake_bucket"
 
-class SourceChangeWatch(BatchwiseJob):
-    """Keeps each partition's current fingerprint and its number of changes, from a stream of observations."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+class _HistoryJob(BatchwiseJob):
+    """Keeps a summary of each partition's records, in which repeated records must make no difference.
+
+    Records and summaries lie in ``buckets`` buckets by lake, and a batch touches only those of its own lakes.
+    Choose enough of them to keep a bucket small; the number is fixed for the life of the job's folder.
+    """
+
+    RECORD: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder)
-        self.current = self.table("current", *SOURCE_MONTH)
+        self.buckets = buckets
+        self.history = GrowingSet(spark, f"{self.folder}/history", BUCKET, PARTITION)
+        self.current = self.table("current", BUCKET)
+
+    @abstractmethod
+    def summarize(self, records: DataFrame) -> DataFrame:
+        """The job's rows for some partitions, from all their records."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.journal("history", batch.select(*PARTITION, "observed_at", *FINGERPRINT), batch_id).rows
-        self.current.replace_partitions(change_summary(history).hint("rebalance", *SOURCE_MONTH))
+        bucket = F.pmod(F.hash("lake_root"), F.lit(self.buckets)).alias(BUCKET)
+        records = checkpoint(batch.select(*PARTITION, *self.RECORD, bucket).distinct())
+        touched = self.history.partitions_of(records)
+        self.history.prepare(touched)
+        self.history.add(records)
+
+        # A bucket without summaries is new, or lost them while they were being replaced.
+        unsummarized = self.history.read([number for number in touched if not self.current.writes([number])])
+        keys = broadcast_if_small(checkpoint(records.unionByName(unsummarized).select(*PARTITION).distinct()))
+        rows = self.summarize(self.history.read(touched).join(keys, list(PARTITION), "left_semi")).select("*", bucket)
+        if self.current.exists():
+            stored = self.current.read().where(F.col(BUCKET).isin(touched))
+            rows = rows.unionByName(stored.join(keys, list(PARTITION), "left_anti"))
+        self.current.replace_partitions(rows.hint("rebalance", BUCKET))
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return self.current.read().drop(BUCKET)
+
+
+class SourceChangeWatch(_HistoryJob):
+    """Keeps each partition's current fingerprint and its number of changes, from a stream of observations."""
+
+    RECORD = ("observed_at", *FINGERPRINT)
+
+    def summarize(self, records: DataFrame) -> DataFrame:
+        return change_summary(records)
 
 
-class StageHandoff(BatchwiseJob):
+class StageHandoff(_HistoryJob):
     """Follows each landing to its gold build, from the stream of ``handoff_events``.
 
     A landing shows as overdue until its build arrives, whichever of the two comes first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.handoffs = self.table("handoffs", *SOURCE_MONTH)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.journal("events", batch, batch_id).rows
-        handoffs = stage_handoffs(events.where(F.isnotnull("observed_at")), events.where(F.isnotnull("recorded_at")))
-        self.handoffs.replace_partitions(handoffs.hint("rebalance", *SOURCE_MONTH))
+    RECORD = ("observed_at", "recorded_at")
 
-    def result(self) -> DataFrame:
-        return self.handoffs.read()
+    def summarize(self, records: DataFrame) -> DataFrame:
+        return stage_handoffs(records.where(F.isnotnull("observed_at")), records.where(F.isnotnull("recorded_at")))
 
 
 def handoff_events(observations: DataFrame, log: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.logic import flag
+from flagfall.months import Month
 from flagfall.operators.combine import union_all
 from flagfall.operators.silver import conform, stamp_lineage
 from flagfall.schemas import SOURCE_COLUMNS, SOURCE_MONTH, Columns, ddl
@@ -15,24 +18,56 @@ from flagfall.sources.workspace import Workspace
 from flagfall.streaming.jobs import StreamJob
 
 
+class Generation(NamedTuple):
+    """The files named for months up to ``until``, and the columns that they had in other types than today's."""
+
+    until: Month
+    types: Columns
+
+
+# The earlier generations of each service's files, oldest first.
+GENERATIONS = {
+    "yellow": (
+        Generation(
+            Month(2017, 12),
+            {"passenger_count": "bigint", "ratecodeid": "bigint", "congestion_surcharge": "int", "airport_fee": "int"},
+        ),
+    ),
+}
+
+
 def read_inbox(spark: SparkSession, folder: str, columns: Columns, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``. A backlog is taken in batches of bounded size."""
     reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def trip_stream(spark: SparkSession, inboxes: Mapping[str, str]) -> DataFrame:
-    """Conformed trips with their lineage, from each service's inbox of files in the declared source types.
+def trip_stream(
+    spark: SparkSession, inboxes: Mapping[str, str], generations: Mapping[str, Sequence[Generation]] = GENERATIONS
+) -> DataFrame:
+    """Conformed trips with their lineage, from each service's inbox, which may be a lake's landing folder.
 
-    An inbox may be a lake's landing folder. Rows that do not carry their source month get that of their file's name.
+    A file is read in the types of the generation that its name falls in, or else in today's. Each generation is a
+    stream of its own, so adding one needs a new checkpoint. Rows that do not carry their source month get that of
+    their file's name.
     """
+    named = month_in_file_name()
+    ordinal = named["source_year"] * 12 + named["source_month"] - 1
 
-    def conformed(service: str, folder: str) -> DataFrame:
-        rows = read_inbox(spark, folder, SOURCE_COLUMNS[service] | dict.fromkeys(SOURCE_MONTH, "int"))
-        dated = rows.withColumns({name: F.coalesce(name, part) for name, part in month_in_file_name().items()})
+    def conformed(service: str, types: Columns, is_its_file: Column) -> DataFrame:
+        columns = SOURCE_COLUMNS[service] | dict(types) | dict.fromkeys(SOURCE_MONTH, "int")
+        rows = read_inbox(spark, inboxes[service], columns).where(is_its_file)
+        dated = rows.withColumns({name: F.coalesce(name, part) for name, part in named.items()})
         return conform(stamp_lineage(dated, F.current_timestamp()), service)
 
-    return union_all(conformed(service, folder) for service, folder in inboxes.items())
+    streams = []
+    for service in inboxes:
+        is_older = F.lit(False)
+        for until, types in generations.get(service, ()):
+            streams.append(conformed(service, types, ~is_older & (ordinal <= until.ordinal)))
+            is_older = flag(ordinal <= until.ordinal)
+        streams.append(conformed(service, {}, ~is_older))
+    return union_all(streams)
 
 
 class Replay:

@@ -1,9 +1,8 @@
 """What the streaming jobs share.
 
 Rows come months late or dated years ahead, so no watermark is safe, and without one Spark's state store
-would grow for ever. These jobs keep their state in partitioned tables instead. Each batch files what
-it brings under its own batch id and then recomputes only the months it touched, so a batch that is
-run again after a failure overwrites its own output and nothing is counted twice.
+would grow for ever. These jobs keep their state in partitioned tables instead (see ``state``). A batch
+works only on the partitions that it touches, and one that is run again after a failure counts nothing twice.
 """
 
 from abc import ABC, abstractmethod
@@ -12,14 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flagfall.functions.dates import in_months
-from flagfall.schemas import SOURCE_MONTH
 from flagfall.session import prepare
 from flagfall.sources.files import normalize_root
-from flagfall.sources.parquet import Scan
 from flagfall.sources.tables import Table
-
-BATCH = "batch_id"
+from flagfall.streaming.state import BATCH
 
 
 class StreamJob(ABC):
@@ -56,13 +51,6 @@ class BatchwiseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Calling this again with the same batch must change nothing."""
 
-    def journal(self, name: str, rows: DataFrame, batch_id: int) -> Scan:
-        """File a batch's ``rows`` by source month; return those months and all that any batch has filed for them."""
-        table = self.table(name, BATCH, *SOURCE_MONTH)
-        file_under_batch(table, rows.hint("rebalance", *SOURCE_MONTH), batch_id)
-        months = table.months(batch_id)
-        return Scan(table.read().where(in_months(months)).drop(BATCH), months)
-
 
 def file_under_batch(table: Table, rows: DataFrame, batch_id: int) -> Table:
     """Add ``rows`` to a table partitioned by batch, in place of any earlier attempt at the same batch."""

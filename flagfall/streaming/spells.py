@@ -6,6 +6,7 @@ A zone has at most a few thousand cells a month, so the busiest zone costs no mo
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.dates import dataset_month, in_own_month, month_ordinal
 from flagfall.operators.combine import union_all
 from flagfall.schemas import SOURCE_MONTH
-from flagfall.session import checkpoint
 from flagfall.streaming.jobs import BatchwiseJob
+from flagfall.streaming.state import RunningTotals
 
 MAX_PAUSE = timedelta(minutes=15)
 SPELL = ("pu_location_id", "first_pickup_ts", "last_pickup_ts", "trip_count")
@@ -55,12 +56,13 @@ class ZoneBusySpells(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = MAX_PAUSE):
         super().__init__(spark, folder)
         self.max_pause = max_pause
+        within_months = partial(join_spells, keys=["pu_location_id", *SOURCE_MONTH], max_pause=max_pause)
+        self.monthly = RunningTotals(spark, f"{self.folder}/monthly_spells", within_months)
         self.border_spells = self.table("border_spells", *SOURCE_MONTH)
         self.spells = self.table("spells", "segment")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cells, months = self.journal("cells", pickup_cells(batch, self.max_pause), batch_id)
-        monthly = checkpoint(join_spells(cells, ["pu_location_id", *SOURCE_MONTH], self.max_pause))
+        monthly, months = self.monthly.add(pickup_cells(batch, self.max_pause), batch_id)
         pause = F.lit(self.max_pause)
         near_border = month_ordinal(F.col("first_pickup_ts") - pause) != month_ordinal(F.col("last_pickup_ts") + pause)
 

@@ -1,5 +1,6 @@
 """Streaming jobs over the trips of ``trip_stream``."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.aggregates import share_of
-from flagfall.functions.dates import in_own_month, month_ordinal, source_ordinal
+from flagfall.functions.dates import in_own_month, month_ordinal, pickup_date, source_ordinal
 from flagfall.functions.logic import first_match
 from flagfall.operators.combine import join_null_safe
 from flagfall.operators.evolution import align
@@ -16,8 +17,13 @@ from flagfall.operators.quarantine import quarantine_rules, quarantine_trips
 from flagfall.operators.silver import derive_measures
 from flagfall.quality.duplicates import IDENTITY
 from flagfall.schemas import SOURCE_MONTH, UNIFIED_SILVER_COLUMNS, ddl
-from flagfall.session import in_parallel
-from flagfall.streaming.jobs import BATCH, BatchwiseJob, StreamJob, file_under_batch
+from flagfall.session import checkpoint, in_parallel
+from flagfall.streaming.jobs import BatchwiseJob, StreamJob, file_under_batch
+from flagfall.streaming.state import BATCH, GrowingSet, RunningTotals
+
+
+def _sum_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 class SilverIngest(StreamJob):
@@ -38,8 +44,11 @@ class SilverIngest(StreamJob):
 class HourlyZoneDemand(BatchwiseJob):
     """Keeps pickups and revenue per service, hour and zone. Trips outside their file's month go to a side table."""
 
+    KEYS = ("service_type", "hour_start", "pu_location_id", *SOURCE_MONTH)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.totals = RunningTotals(spark, f"{self.folder}/totals", partial(_sum_up, keys=self.KEYS))
         self.hourly = self.table("hourly", *SOURCE_MONTH)
         self.diverted = self.table("diverted", BATCH)
 
@@ -58,55 +67,54 @@ class HourlyZoneDemand(BatchwiseJob):
         return self.hourly.read().drop(*SOURCE_MONTH)
 
     def _count(self, trips: DataFrame, batch_id: int) -> None:
-        keys = ("service_type", "hour_start", "pu_location_id", *SOURCE_MONTH)
         sums = (
             trips.withColumn("hour_start", F.date_trunc("hour", "pickup_ts"))
-            .groupBy(*keys)
+            .groupBy(*self.KEYS)
             .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_amount_sum"))
         )
-        so_far = self.journal("hourly_journal", sums, batch_id).rows
-        totals = so_far.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_amount_sum")))
-        self.hourly.replace_partitions(totals.hint("rebalance", *SOURCE_MONTH))
+        self.hourly.replace_partitions(self.totals.add(sums, batch_id).rows)
 
 
 class QuarantineMonitor(BatchwiseJob):
     """Routes suspect trips to a quarantine table, and counts all trips per month and reason, or ``none``."""
 
+    KEYS = ("service_type", "dataset_month", "quarantine_reason", *SOURCE_MONTH)
+
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
         self.zones = zones
         self.quarantine = self.table("quarantine", BATCH)
-        self.batch_counts = self.table("batch_counts", BATCH)
-        self.counts = self.table("counts")
+        self.totals = RunningTotals(spark, f"{self.folder}/totals", partial(_sum_up, keys=self.KEYS))
+        self.counts = self.table("counts", *SOURCE_MONTH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().writer(describe_trips(derive_measures(stream), self.zones))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ("service_type", "dataset_month", "quarantine_reason")
-        counted = (
-            batch.withColumn("quarantine_reason", first_match(quarantine_rules(), default="none"))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
-        )
-        outputs = {self.quarantine: quarantine_trips(batch, F.col("ingested_at")), self.batch_counts: counted}
-        in_parallel(self.spark, [partial(file_under_batch, table, rows, batch_id) for table, rows in outputs.items()])
-        self.counts.replace(
-            self.batch_counts.read()
-            .groupBy(*keys)
-            .agg(F.sum("trips").alias("row_count"), F.sum("amount").alias("total_amount_sum"))
-            .select(*keys, "row_count", share_of("row_count", *keys[:2]).alias("month_share"), "total_amount_sum")
-        )
+        suspects = quarantine_trips(batch, F.col("ingested_at"))
+        tasks = [partial(file_under_batch, self.quarantine, suspects, batch_id), partial(self._count, batch, batch_id)]
+        in_parallel(self.spark, tasks)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop(*SOURCE_MONTH)
+
+    def _count(self, trips: DataFrame, batch_id: int) -> None:
+        counted = (
+            trips.withColumn("quarantine_reason", first_match(quarantine_rules(), default="none"))
+            .groupBy(*self.KEYS)
+            .agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("total_amount_sum"))
+        )
+        share = share_of("row_count", "service_type", "dataset_month").alias("month_share")
+        totals = self.totals.add(counted, batch_id).rows
+        self.counts.replace_partitions(totals.select(*self.KEYS, "row_count", share, "total_amount_sum"))
 
 
 class TripDedup(BatchwiseJob):
     """Appends each trip the first time it arrives. A trip sent again with another total is not a copy.
 
-    The table is its own memory, so a copy is recognized however late it comes. Copies share their
-    pickup time, so a batch is compared only with the stored partitions of its own pickup months.
+    The table is its own memory, so a copy is recognized however late it comes, and so are the rows of a batch
+    that is run again. Copies share their pickup time, so a batch is compared only with the stored trips of its
+    own pickup dates. The table is partitioned by month and sorted by date, which lets the scan skip the others.
     """
 
     COLUMNS = (*IDENTITY, "total_amount")
@@ -114,16 +122,17 @@ class TripDedup(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trips = self.table("trips", BATCH, "pickup_period")
+        self.trips = GrowingSet(spark, f"{self.folder}/trips", "pickup_period", ["pickup_date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         period = F.coalesce(month_ordinal("pickup_ts"), F.lit(self._UNDATED)).alias("pickup_period")
-        fresh = batch.select(*self.COLUMNS, period).distinct()
-        if self.trips.exists():
-            periods = [row.pickup_period for row in batch.select(period).distinct().collect()]
-            seen = self.trips.read().where(F.col("pickup_period").isin(periods) & (F.col(BATCH) < batch_id))
+        fresh = checkpoint(batch.select(*self.COLUMNS).distinct().select("*", pickup_date(), period))
+        periods, dates = fresh.agg(F.collect_set("pickup_period"), F.collect_set("pickup_date")).first()
+        self.trips.prepare(periods)
+        if self.trips.table.exists():
+            seen = self.trips.read(periods).where(F.col("pickup_date").isin(dates) | F.isnull("pickup_date"))
             fresh = join_null_safe(fresh, seen.select(*self.COLUMNS), self.COLUMNS, "left_anti")
-        file_under_batch(self.trips, fresh.hint("rebalance", "pickup_period"), batch_id)
+        self.trips.add(fresh)
 
     def result(self) -> DataFrame:
-        return self.trips.read().select(*self.COLUMNS)
+        return self.trips.table.read().select(*self.COLUMNS)

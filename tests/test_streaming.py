@@ -7,15 +7,18 @@ from pyspark.errors import StreamingQueryException
 
 from flagfall.months import Month
 from flagfall.queries.catalog import definition
+from flagfall.schemas import SOURCE_MONTH
+from flagfall.session import local_frame
 from flagfall.sources.extracts import Extracts
 from flagfall.sources.landing import land_months
 from flagfall.streaming.control import SourceChangeWatch, StageHandoff, handoff_events
 from flagfall.streaming.inbox import Replay, trip_stream
 from flagfall.streaming.jobs import BatchwiseJob
 from flagfall.streaming.spells import ZoneBusySpells
+from flagfall.streaming.state import GrowingSet, RunningTotals
 from flagfall.streaming.trips import HourlyZoneDemand, QuarantineMonitor, SilverIngest, TripDedup
-from tests.compare import assert_same_rows, sql_rows, sql_table, values_of
-from tests.rows import NOON, trip
+from tests.compare import assert_same_rows, data_files, sql_rows, sql_table, values_of
+from tests.rows import NOON, control_record, trip
 
 
 def replay_with_a_crash(job: BatchwiseJob, folder: str, monkeypatch):
@@ -42,15 +45,16 @@ def replay_with_a_crash(job: BatchwiseJob, folder: str, monkeypatch):
     return result
 
 
-def test_silver_follows_a_landing_folder_across_restarts(spark, make_folder, tmp_path):
-    months = [Month(2018, 1), Month(2018, 2)]
-    raw = Extracts(spark, make_folder(green_trips=[trip(month=month) for month in months])).raw_trips("green")
+def test_silver_follows_a_landing_folder_across_restarts_and_generations(spark, make_folder, tmp_path):
+    old, new = Month(2017, 12), Month(2018, 1)
+    folder = make_folder(yellow_archive=[trip(month=old, passenger_count=2)], yellow_trips=[trip(passenger_count=1.5)])
     job = SilverIngest(spark, str(tmp_path / "job"))
 
-    for arriving in ([months[1]], [], [months[0]]):
-        land_months(spark, str(tmp_path), "green", [raw], arriving)
-        job.start(trip_stream(spark, {"green": str(tmp_path / "landing/green")})).awaitTermination()
-    assert values_of(job.result(), "dataset_month", "pickup_ts") == [("2018-01", NOON), ("2018-02", NOON)]
+    for arriving in ([new], [], [old]):
+        land_months(spark, str(tmp_path), "yellow", Extracts(spark, folder).raw_history("yellow"), arriving)
+        job.start(trip_stream(spark, {"yellow": str(tmp_path / "landing/yellow")})).awaitTermination()
+    found = values_of(job.result(), "dataset_month", "pickup_ts", "passenger_count")
+    assert found == [("2017-12", NOON, 2.0), ("2018-01", NOON, 1.5)]
 
 
 def test_hourly_demand_and_its_side_table_make_up_the_input(spark, odd_folder, tmp_path, monkeypatch):
@@ -102,6 +106,49 @@ def test_control_jobs_can_repeat_a_batch(spark, odd_folder, tmp_path):
     assert_same_rows(handoff.result(), sql_table(odd_folder, definition("stream_stage_handoff")))
 
 
+def test_a_batch_for_one_lake_leaves_the_other_buckets_untouched(spark, make_folder, tmp_path):
+    def observe(batch_id: int, *lakes: str) -> set:
+        at, before = NOON + timedelta(days=batch_id), data_files(watch.folder)
+        records = [control_record(lake=lake, observed_at=at, etag=str(batch_id)) for lake in lakes]
+        batch = Extracts(spark, make_folder(source_observations=records)).records("source_observations")
+        watch.process(batch, batch_id)
+        return {file.parent.name for file, _ in before.items() ^ data_files(watch.folder).items()}
+
+    watch, lakes = SourceChangeWatch(spark, str(tmp_path), buckets=4), [f"/lake/{number}" for number in range(10, 30)]
+    assert len(observe(0, *lakes)) == 4
+    assert len(observe(1, lakes[0])) == 1
+    assert values_of(watch.result(), "lake_root", "change_count") == [(lake, lake == lakes[0]) for lake in lakes]
+
+
+def test_running_totals_keep_two_copies_and_count_a_repeated_batch_once(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path), lambda rows: rows.groupBy(*SOURCE_MONTH).sum("n").toDF(*rows.columns))
+    one = local_frame(spark, [(2018, 1, 1)], "source_year int, source_month int, n bigint")
+    seen = [values_of(totals.add(one, batch_id).rows, "n") for batch_id in (0, 0, 1, 2, 2, 3)]
+    assert seen == [[(count,)] for count in (1, 1, 2, 3, 3, 4)]
+    assert len(data_files(str(tmp_path))) == 2
+
+
+def test_a_growing_set_stays_compact_and_survives_a_failed_merge(spark, tmp_path, monkeypatch):
+    grown = GrowingSet(spark, str(tmp_path / "set"), "part", ["value"], max_writes=2)
+
+    def add(value: int) -> None:
+        grown.prepare([0])
+        grown.add(local_frame(spark, [(0, value)], "part int, value int"))
+
+    def lose_the_partition(rows) -> None:
+        grown.table.replace(rows.limit(0))
+        raise RuntimeError("lost between removing the old files and moving in the new")
+
+    for value in range(4):
+        add(value)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(grown.table, "replace_partitions", lose_the_partition)
+        add(4)
+    add(4)
+    assert values_of(grown.read([0]), "value") == [(value,) for value in range(5)]
+    assert len(data_files(grown.table.path)) == 2
+
+
 def test_a_late_pickup_bridges_spells_across_the_end_of_a_month(spark, make_folder, tmp_path):
     job = ZoneBusySpells(spark, str(tmp_path))
 
