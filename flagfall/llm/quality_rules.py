@@ -20,7 +20,7 @@ RULES = {
     "too_few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "too_many_symbols": "100 * n_symbols > 25 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines > 3 AND 100 * n_dup_lines > 30 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "mostly_capitals": "100 * n_capitals > 50 * word_chars",
     "mostly_digits": "100 * n_digits > 50 * word_chars",
