@@ -22,9 +22,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten or more documents hold, and bring ``n_chars`` up to date.
 
-    Every row stays, even if no line does. Repeated rows count as one document, and a null text stays null.
+    Each line's first occurrence stays, or a text with ten copies would vanish from the corpus. A document goes if
+    it loses all its words. Repeated rows count as one document, and a null or empty text stays as it is.
     """
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(docs, keep_first=True)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

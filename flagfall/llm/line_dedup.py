@@ -65,10 +65,16 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, output: str = "kept") ->
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
-    """``docs`` without the lines that ``keep_bitmaps`` drops. Every row stays, and a null text stays null."""
+    """``docs`` without the lines that ``keep_bitmaps`` drops, and without the documents that this leaves blank.
+
+    A text that was null or blank to begin with stays as it is.
+    """
     name = unused_name(docs, "kept")
     applied = apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first=keep_first), name)
-    return applied.withColumn("text", F.when(F.col("text").isNotNull(), F.col(name)["text"])).drop(name)
+    # A plain filter would be pushed down, and would send every text through Python a second time.
+    unless_emptied = F.filter(F.array(name), lambda kept: (kept["n_dropped"] == 0) | kept["text"].rlike(r"\S"))
+    left = applied.withColumn(name, F.explode(unless_emptied))
+    return left.withColumn("text", F.when(F.col("text").isNotNull(), F.col(name)["text"])).drop(name)
 
 
 def encode_bitmap(dropped: list[int]) -> bytes:

@@ -43,11 +43,13 @@ def test_bitmaps_give_what_brute_force_gives(spark, keep_first):
     assert sorted(values_of(applied, "doc_id", "kept.*"), key=repr) == sorted(brute_force(ROWS, keep_first), key=repr)
 
 
-def test_dropping_lines_keeps_rows_columns_and_null_texts(spark):
-    docs = documents(spark, [(1, "a\nb"), (2, "A"), (3, None)])
+def test_dropping_lines_removes_only_the_documents_that_it_empties(spark, capsys):
+    docs = documents(spark, [(1, "a\nb"), (2, "A\n \n"), (3, None), (4, "")])
     cleaned = drop_repeated_lines(docs, min_documents=2)
     assert cleaned.columns == docs.columns
-    assert values_of(cleaned, "doc_id", "text", "_kept") == [(1, "b", "extra"), (2, "", "extra"), (3, None, "extra")]
+    assert values_of(cleaned, "doc_id", "text", "_kept") == [(1, "b", "extra"), (3, None, "extra"), (4, "", "extra")]
+    cleaned.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
 
 
 @given(st.sets(st.integers(0, 499)))

@@ -41,16 +41,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     toxic = [(number, f"{prose(number, 40)} snork, snork\nshared with the rude") for number in range(10, 30)]
     planted = [
         (200, f"{prose(10, 40)}\nshared with the rude"),
-        (201, prose(100, 39)),
+        (201, prose(101, 39)),
         (202, f"{prose(202, 100)} {item}"),
     ]
+    planted += [(number, prose(300, 40)) for number in range(300, 312)]
     documents = [*((number, f"{text}\n{footer}") for number, text in clean), *toxic, *planted, *ODD_ROWS]
     labels = [*((number, 0) for number, _ in clean), *((number, 1) for number, _ in toxic[:15])]
     folder = write_corpus(tmp_path, documents=documents, labels=labels, benchmark=[(1, item), (2, None)])
 
     decoded = values_of(decode_texts(corpus_pipeline.run(spark, folder), load_transducer(spark)), "doc_id", "text")
     odd = {(doc_id, text or "") for doc_id, text in ODD_ROWS} - {(-5, "one id")}
-    assert sorted(decoded, key=repr) == sorted([*clean, planted[0], *odd], key=repr)
+    firsts = [(100, f"{prose(100, 40)}\n{footer}"), (300, prose(300, 40))]
+    assert sorted(decoded, key=repr) == sorted([*firsts, *clean[1:], planted[0], *odd], key=repr)
 
 
 def test_shortened_texts_get_their_new_length(spark, tmp_path):
