@@ -104,19 +104,23 @@ class _Search:
 
         entries = map_slices(distinct.select("doc_id", "signature"), partial(_entries, self.matching), _ENTRY)
         buckets = frequent_keys(entries, ["key"], ["doc_id"], 2, self.scratch)
-        signatures = store(_of_documents(distinct.drop("digest"), store(buckets.select("doc_id").distinct())))
+        signatures = store(self._only(distinct.drop("digest"), buckets.select("doc_id")))
         groups = connected_components(copies.union(self._links_to_leaders(buckets, signatures)), self.scratch)
 
         members = store(_grouped(signatures, groups, "doc_id"))
         merged = connected_components(self._links_between_groups(buckets.drop("first"), members), self.scratch)
         return _grouped(_grouped(sketches.select("doc_id", "n_shingles"), groups, "doc_id"), merged, "component_id")
 
+    def _only(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        wanted = self.scratch.store(ids.toDF("doc_id").distinct())
+        return rows.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+
     def _links_to_leaders(self, buckets: DataFrame, signatures: DataFrame) -> DataFrame:
         """The confirmed links between members of a bucket and its smallest member."""
         pairs = buckets.select("doc_id", F.col("first.doc_id").alias("other_id")).where("doc_id != other_id").distinct()
         signed = _both_sides(pairs, signatures.select("doc_id", "signature"))
         near = self.scratch.store(map_slices(signed, partial(_near_pairs, self.matching), _LINK))
-        texts = self.scratch.store(_of_documents(self.texts, near.select(F.explode(F.array(*near.columns)))))
+        texts = self.scratch.store(self._only(self.texts, near.select(F.explode(F.array(*near.columns)))).distinct())
         return map_slices(_both_sides(near, texts), partial(_confirmed_pairs, self.matching), _LINK)
 
     def _links_between_groups(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -124,7 +128,7 @@ class _Search:
         tiles = self._tiles(buckets, members)
         screened = map_partitions(_by_tile(tiles), partial(_with_candidates, self.matching), tiles.schema.toDDL())
         candidates = self.scratch.store(screened)
-        with_texts = candidates.join(_of_documents(self.texts, candidates.select("doc_id")), "doc_id")
+        with_texts = candidates.join(self._only(self.texts, candidates.select("doc_id")).distinct(), "doc_id")
         return map_partitions(_by_tile(with_texts), partial(_spanning_links, self.matching), _LINK)
 
     def _tiles(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -165,10 +169,6 @@ def _grouped(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component", key)).drop("node", "component")
 
 
-def _of_documents(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
-
-
 def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     joined = pairs.join(values.toDF("doc_id", "own"), "doc_id").join(values.toDF("other_id", "other"), "other_id")
     return joined.select("doc_id", "other_id", "own", "other")
