@@ -188,21 +188,22 @@ def _article_slot(page: Page, template: dict[int, _Role]) -> Element:
     # The author's own marks come first: the main element, and an article that has the title or no rival.
     articles = [each for each in page.elements if each.tag == "article" and own_text(each)]
     marked = [each for each in articles if within(titles, each) or (len(articles) == 1 and not titles[-1])]
-    marked = marked or [each for each in page.elements if each.tag == "main" and own_text(each)]
-    slot = page.root
+    if marked:
+        return _innermost_around(page.root, marked[0].first, max(each.end for each in marked))
+    slot = next((each for each in page.elements if each.tag == "main" and own_text(each)), page.root)
     while slot.containers and slot.tag != "article":
-        marked = [each for each in marked if each is not slot]
-        if marked:
-            first, end = marked[0].first, max(each.end for each in marked)
-            inner = next((each for each in slot.containers if each.first <= first and end <= each.end), None)
-            if inner is None:
-                break
-        else:
-            inner = max(slot.containers, key=weight)
-            loose_text = own_text(slot) > sum(map(own_text, slot.containers)) and inner.tag != "article"
-            keeps_title = within(titles, inner) or not within(titles, slot)
-            dominates = 2 * weight(inner) > weight(slot)
-            if loose_text or not keeps_title or not dominates or is_one_of_a_series(inner, slot.containers):
-                break
+        inner = max(slot.containers, key=weight)
+        loose_text = own_text(slot) > sum(map(own_text, slot.containers)) and inner.tag != "article"
+        keeps_title = within(titles, inner) or not within(titles, slot)
+        dominates = 2 * weight(inner) > weight(slot)
+        if loose_text or not keeps_title or not dominates or is_one_of_a_series(inner, slot.containers):
+            break
         slot = inner
     return slot
+
+
+def _innermost_around(slot: Element, first: int, end: int) -> Element:
+    """The innermost container that holds these blocks, or the outermost article that does."""
+    while slot.tag != "article" and (inner := [c for c in slot.containers if c.first <= first and end <= c.end]):
+        slot = inner[0]
+    return slot

@@ -44,6 +44,7 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW}
 
 
@@ -109,7 +110,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._open[-1][1]:
-            self._pending.append(text := unescape(text))
+            self._pending.append(text := _decoded(text) if "&" in text else text)
             if self._depths["a"]:
                 self._linked += len(text)
 
@@ -177,6 +178,11 @@ class Page:
                         block.furniture, block.prose = True, 0
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits are out of range already."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bytes, bool, bool]:
     """An element's step in a path, whether it is hidden, and whether it is named as furniture."""

@@ -17,6 +17,7 @@ from tests.llm.texts import LONG_TEXT, prose, with_clashing_columns
 SINGLE_PAGES = [
     (None, ""),
     ("", ""),
+    (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     ("just &lt;text&gt; &amp;amp; 1 < 2", "just <text> &amp; 1 < 2"),
     ('<p title="a>b">one\n  <b>tw</b>o<br>three<p>&#x1F642;<!-- <p>no --></i> caf&eacute;', "one two\nthree\n🙂 café"),
     ("<head><title>no</title><script>'</p>'</script><style>p{}</style><body><p>yes<script>no", "yes"),
