@@ -133,3 +133,20 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's benchmark as questions and answers."""
     return decontamination.as_completions(Extracts(spark, folder).table("benchmark"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        repeated_line_report,
+        license_report,
+        near_duplicate_report,
+        shard_manifest,
+        encoded_documents,
+        page_texts,
+        quality_report,
+        quality_rule_ablations,
+        toxicity_report,
+        contamination_report,
+    )
+}

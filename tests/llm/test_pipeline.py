@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from flagfall.llm import queries
+from flagfall.llm.__main__ import main
 from flagfall.llm.tokenization import decode_texts, load_transducer
 from flagfall.session import in_parallel
 from tests.compare import values_of
@@ -62,26 +63,15 @@ def test_shortened_texts_get_their_new_length(spark, tmp_path):
     assert cleaned.dtypes == docs.dtypes and values_of(cleaned, "n_chars") == [(2,)] * 10
 
 
-def test_the_manifest_describes_the_bytes_of_each_text(spark, tmp_path):
-    manifest = queries.shard_manifest(spark, write_corpus(tmp_path, documents=[(1, "é"), (2, None)]))
+def test_the_command_line_writes_a_manifest_of_each_texts_bytes(spark, tmp_path):
+    main(["shard_manifest", write_corpus(tmp_path, documents=[(1, "é"), (2, None)]), str(tmp_path / "manifest")])
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
     expected = [(1, 3, zlib.crc32("é".encode()), "key"), (2, 1, 0, "key")]
     assert values_of(manifest, "doc_id", "size", "text_crc32", "law") == expected
 
 
 def test_every_job_takes_empty_tables(spark, tmp_path):
     folder = write_corpus(tmp_path)
-    jobs = [
-        queries.repeated_line_report,
-        queries.license_report,
-        queries.near_duplicate_report,
-        queries.shard_manifest,
-        queries.encoded_documents,
-        queries.page_texts,
-        queries.quality_report,
-        queries.quality_rule_ablations,
-        queries.toxicity_report,
-        queries.contamination_report,
-        corpus_pipeline.run,
-    ]
+    jobs = [*queries.JOBS.values(), corpus_pipeline.run]
     results = in_parallel(spark, [partial(lambda job: job(spark, folder).collect(), job) for job in jobs])
     assert results == [[]] * len(jobs)
