@@ -16,15 +16,18 @@ from pyspark.sql.types import DataType, StructType
 from flagfall.sources.workspace import Workspace
 
 SLICE_BYTES = 1 << 19
+# Spark's default batch of 64 MB is held several times over, in the JVM and in Python, together with its results.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "flagfall-tasks.zip"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per session.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and make this package importable on executors.
 
     A package that is itself imported from an archive was shipped by ``--py-files`` already.
     """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
     if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
         return
     content = io.BytesIO()
@@ -36,15 +39,15 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(workspace.path(_ARCHIVE))
 
 
-def slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    """Cut equally long columns into runs of whole rows with about ``SLICE_BYTES`` of text each."""
+def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """Cut equally long columns into runs of whole rows with about ``slice_bytes`` of text each."""
     sizes = np.full(len(columns[0]), 64, np.int64)
     for column in columns:
         if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
             sizes += 4 * np.diff(column.offsets.to_numpy())
         elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += np.diff(byte_view(column)[1])
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
         yield [column.slice(start, end - start) for column in columns]
 
@@ -64,7 +67,7 @@ def as_bytes(values: pa.Array) -> list[bytes]:
 
 def column_function(spark: SparkSession, function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """A column expression from a function that takes Arrow arrays and returns one value per row."""
-    ship_package(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -78,7 +81,7 @@ def map_partitions(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``function``, which yields the columns of ``schema`` as it goes."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +93,13 @@ def map_partitions(
     return df.mapInArrow(evaluate, schema)
 
 
-def map_slices(df: DataFrame, function: Callable[..., Sequence], schema: str) -> DataFrame:
+def map_slices(
+    df: DataFrame, function: Callable[..., Sequence], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Pass the columns of ``df``, a slice at a time, to ``function``, which returns the columns of ``schema``."""
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return (function(*part) for batch in batches for part in slices(batch.columns))
+        return (function(*part) for batch in batches for part in slices(batch.columns, slice_bytes))
 
     return map_partitions(df, evaluate, schema)
 

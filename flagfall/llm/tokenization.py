@@ -7,13 +7,16 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.llm.piece_model import parse_model
-from flagfall.llm.tasks import as_bytes, column_function
+from flagfall.llm.tasks import as_bytes, column_function, map_slices
 from flagfall.llm.transducer import Transducer
 from flagfall.sources.files import Files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# The more text is encoded at once, the more of its words repeat and are searched only once.
+_SLICE_BYTES = 1 << 21
 
 
 def load_transducer(spark: SparkSession, path: str | None = None) -> Transducer:
@@ -35,10 +38,9 @@ def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
     text counts as empty and has no ids. Rows are encoded alone, so null and repeated ids pass through. Other
     columns are ignored.
     """
-    spark = docs.sparkSession
-    returns = "struct<token_ids array<int>, n_tokens long, lossless boolean>"
-    encode = column_function(spark, partial(_encode, spark.sparkContext.broadcast(transducer)), returns)
-    return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
+    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(transducer))
+    schema = "doc_id long, token_ids array<int>, n_tokens long, lossless boolean"
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema, _SLICE_BYTES)
 
 
 def decode_texts(encoded: DataFrame, transducer: Transducer) -> DataFrame:
@@ -52,8 +54,8 @@ def decode_texts(encoded: DataFrame, transducer: Transducer) -> DataFrame:
     return encoded.withColumn("text", decode("token_ids"))
 
 
-def _encode(transducer: Broadcast, column: pa.Array) -> pa.StructArray:
-    raw = as_bytes(column)
+def _encode(transducer: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> tuple:
+    raw = as_bytes(texts)
     ids = transducer.value.encode([text.decode(errors="replace") for text in raw])
     lossless = [text.encode() == original for text, original in zip(transducer.value.decode(ids), raw, strict=True)]
-    return pa.StructArray.from_arrays([ids, ids.value_lengths(), lossless], ["token_ids", "n_tokens", "lossless"])
+    return doc_ids, ids, ids.value_lengths(), lossless

@@ -5,38 +5,26 @@ root; and fallback arcs that write an uncovered character as its bytes. Composin
 and the encoding is its shortest path in the tropical semiring, where weights add up and the minimum wins.
 
 In a unigram model an arc weighs minus the piece's log probability. The scores of a BPE model are merge priorities,
-whose sum means nothing. But a sequence of pieces is a text's BPE encoding exactly if every two neighbours are the
-encoding of their own text. So the lattice is also composed with a filter that remembers the last piece and gives
-any other neighbour infinite weight. Either way the ids are those of the SentencePiece library.
+whose sum means nothing. There the lattice is also composed with a ``MergeFilter``, which gives infinite weight to
+any neighbours that BPE would not leave. Either way the ids are those of the SentencePiece library, except where its
+rounding decides between unigram paths of the same weight.
 """
 
-import math
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from flagfall.llm.piece_model import Kind, PieceModel
+from flagfall.llm.merge_filter import MergeFilter
+from flagfall.llm.piece_model import Kind, Piece, PieceModel
 from flagfall.llm.tasks import byte_view
+from flagfall.llm.words import offsets_of, ranges
 
 SPACE = "▁"
-# How many shortest paths, and verdicts of the filter, a worker remembers.
-REMEMBERED = 1 << 18
-_ID = np.dtype("<i4")
 _UNKNOWN_PENALTY = 10
-_EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "�")
-
-
-class Arc(NamedTuple):
-    """A way from the root of the trie back to it: the text that it reads, the ids that it writes, its weight."""
-
-    text: str
-    ids: bytes
-    weight: float
+_EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class Normalizer:
@@ -70,33 +58,57 @@ class Normalizer:
         return "".join(written)
 
 
+class Trie:
+    """The second machine: the pieces as a trie over UTF-8 bytes.
+
+    States are numbered breadth first, so a state's children are consecutive. Four 64-bit masks per state say which
+    bytes lead on, and counting the bits before a byte gives the child.
+    """
+
+    def __init__(self, pieces: Mapping[int, Piece]):
+        numbers = {piece.text.encode(): number for number, piece in pieces.items()}
+        prefixes = sorted({text[:end] for text in numbers for end in range(len(text) + 1)}, key=lambda p: (len(p), p))
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        words, bits = np.divmod([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]], 64)
+        self.masks = np.zeros(4 * len(states), np.uint64)
+        np.bitwise_or.at(self.masks, words, np.uint64(1) << bits.astype(np.uint64))
+        self.first_child = (offsets_of(np.bitwise_count(self.masks)) + 1).astype(np.int32)
+        self.labels = np.array([numbers.get(prefix, -1) for prefix in prefixes], np.int32)
+
+    def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The start, end and label of every piece at one of ``starts``. ``data`` must end in a byte of no piece."""
+        states, depth = np.zeros(len(starts), np.int32), 0
+        while len(starts):
+            read = data[depth:][starts]
+            words, bits = 4 * states + (read >> 6), np.uint64(1) << (read & 63)
+            masks = self.masks[words]
+            alive = np.flatnonzero(masks & bits)
+            states = self.first_child[words[alive]] + np.bitwise_count(masks & bits - np.uint64(1))[alive]
+            starts, depth, labels = starts[alive], depth + 1, self.labels[states]
+            final = np.flatnonzero(labels >= 0)
+            yield starts[final], starts[final] + depth, labels[final]
+
+
 class Transducer:
     """The compiled model. Its size depends on the vocabulary alone."""
 
     def __init__(self, model: PieceModel):
-        self.normalize = Normalizer(model)
         normal = {number: piece for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
-        self.priorities = {piece.text: piece.score for piece in normal.values()} if model.is_bpe else None
-
-        # A state of the trie maps each next character to a state, and "" to its arc back to the root.
-        self.root: dict = {}
+        self.normalize, self.trie = Normalizer(model), Trie(normal)
+        # An arc is labelled with a piece's id, or with this number if it is a fallback.
+        self.fallback = len(model.pieces)
+        self.filter = MergeFilter(normal, self.fallback) if model.is_bpe else None
+        scores = [*(piece.score for piece in model.pieces), min(p.score for p in normal.values()) - _UNKNOWN_PENALTY]
+        self.weights = np.zeros(len(scores)) if model.is_bpe else -np.array(scores)
         self.joinable = np.zeros((256, 256), bool)
         self.joinable[:, 0x80:0xC0] = True
-        for number, piece in normal.items():
-            state = self.root
-            for character in piece.text:
-                state = state.setdefault(character, {})
-            state[""] = Arc(piece.text, _packed(number), 1.0 if model.is_bpe else -piece.score)
-            for pair in pairwise(piece.text.encode()):
-                self.joinable[pair] = True
+        for pair in {pair for piece in normal.values() for pair in pairwise(piece.text.encode())}:
+            self.joinable[pair] = True
 
         self.unknown = next(number for number, piece in enumerate(model.pieces) if piece.kind == Kind.UNKNOWN)
         surfaces = [_surface(model, piece.text, piece.kind) for piece in model.pieces]
         in_bytes = (number for number, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE)
-        self.byte_ids = {surfaces[number][0]: _packed(number) for number in in_bytes} if model.byte_fallback else None
-        worst = min((piece.score for piece in normal.values()), default=0)
-        self.fallback_weight = 1.0 if model.is_bpe else _UNKNOWN_PENALTY - worst
-
+        self.byte_ids = np.array(sorted(in_bytes, key=surfaces.__getitem__)) if model.byte_fallback else None
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.silent = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         trims = model.add_prefix or model.squeeze_spaces
@@ -115,9 +127,8 @@ class Transducer:
         cuts = np.flatnonzero(at_root)
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         segments = segments.dictionary_encode()
-        paths = pa.array(map(self._remembered_path, segments.dictionary.to_numpy(False)), pa.large_binary())
-        packed, ends = byte_view(paths.take(segments.indices))
-        ids, offsets = packed.view(_ID), ends[np.searchsorted(cuts, bounds)] // _ID.itemsize
+        paths = self._shortest_paths(segments.dictionary).take(segments.indices)
+        ids, offsets = paths.values.to_numpy(), paths.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         if self.byte_ids is None:
             ids, offsets = self._fuse_unknowns(ids, offsets)
         return pa.ListArray.from_arrays(offsets, ids)
@@ -135,54 +146,60 @@ class Transducer:
             for first, end in pairwise([0, *ends.tolist()])
         ]
 
-    def shortest_path(self, segment: str) -> bytes:
-        """The packed ids along the lightest path through the lattice of a normalized text.
+    def _shortest_paths(self, segments: pa.Array) -> pa.ListArray:
+        """The ids along the lightest path through each segment's lattice.
 
-        The composition is lazy: states are expanded in the order of their positions, which is topological. One
-        state per position is enough, as the filter lets only one last piece reach a position.
+        A node is a position in a segment, so position order is topological, and all segments advance together.
+        One state per node is enough, as the filter lets only one last piece reach it.
         """
-        length, root, may_follow = len(segment), self.root, self._filter
-        distances = [0.0] + [math.inf] * length
-        arrivals = [Arc("", b"", 0.0)] * (length + 1)
-        for start, distance in enumerate(distances):
-            if start == length or distance == math.inf:
-                continue
-            state, last, end = root.get(segment[start], {}), arrivals[start].text, start + 1
-            arc = state.get("") or self._fallback(segment[start])
-            while True:
-                if arc and distance + arc.weight < distances[end] and may_follow(last, arc.text):
-                    distances[end], arrivals[end] = distance + arc.weight, arc
-                if end == length or (state := state.get(segment[end])) is None:
-                    break
-                arc, end = state.get(""), end + 1
-        path = []
-        while length:
-            path.append(arrivals[length].ids)
-            length -= len(arrivals[length].text)
-        return b"".join(reversed(path))
-
-    @cached_property
-    def _remembered_path(self) -> Callable[[str], bytes]:
-        return lru_cache(REMEMBERED)(self.shortest_path)
-
-    @cached_property
-    def _filter(self) -> Callable[[str, str], bool]:
-        return (lambda left, right: True) if self.priorities is None else lru_cache(REMEMBERED)(self._stay_apart)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces by priority, leftmost first, gives these pieces back."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            priorities = [self.priorities.get(first + second, -math.inf) for first, second in pairwise(symbols)]
-            best = priorities.index(max(priorities))
-            if priorities[best] == -math.inf:
-                break
-            symbols[best : best + 2] = [symbols[best] + symbols[best + 1]]
-        return symbols == ([left, right] if left else [right])
-
-    def _fallback(self, character: str) -> Arc:
-        ids = b"".join(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else _packed(self.unknown)
-        return Arc(character, ids, self.fallback_weight)
+        data, bounds = byte_view(segments)
+        # A byte that UTF-8 never uses ends each segment, and gives it a final node of its own.
+        data, firsts = np.insert(data, bounds[1:], 0xFF), bounds + np.arange(len(bounds))
+        distances, sources = np.full(len(data), np.inf), np.full(len(data), -1, np.int32)
+        distances[firsts[:-1]], arrivals = 0, np.full(len(data), self.fallback, np.int32)
+        for starts, ends, labels in self._arcs_by_position(data, firsts):
+            reached = distances[starts] + self.weights[labels]
+            better = np.flatnonzero(reached < distances[ends])
+            if self.filter:
+                better = better[self.filter.accepts(arrivals[starts[better]], labels[better])]
+            ends = ends[better]
+            distances[ends], sources[ends], arrivals[ends] = reached[better], starts[better], labels[better]
+
+        on_path, nodes = np.zeros(len(data), bool), firsts[1:] - 1
+        while len(nodes := nodes[sources[nodes] >= 0]):
+            on_path[nodes], nodes = True, sources[nodes]
+        ends = np.flatnonzero(on_path)
+        return self._write(data, firsts, sources[ends], ends, arrivals[ends])
+
+    def _arcs_by_position(self, data: np.ndarray, firsts: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Compose the segments with the trie and the fallback: starts, ends and labels, one position at a time."""
+        edges = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
+        characters = edges[data[edges] != 0xFF]
+        matches, next_edge = list(self.trie.matches(data, characters)), np.zeros(len(data), np.int32)
+        next_edge[edges[:-1]] = edges[1:]
+        is_piece = np.zeros(len(data), bool)
+        for starts, ends, _ in matches[:4]:
+            is_piece[starts[ends == next_edge[starts]]] = True
+        uncovered = characters[~is_piece[characters]]
+        matches.append((uncovered, next_edge[uncovered], np.full(len(uncovered), self.fallback, np.int32)))
+
+        arcs, sizes = [np.concatenate(part) for part in zip(*matches, strict=True)], np.diff(firsts)
+        positions = ranges(np.zeros_like(sizes), sizes).astype(np.min_scalar_type(sizes.max(initial=0)))[arcs[0]]
+        order = np.argsort(positions, kind="stable")
+        for first, end in pairwise(np.unique(offsets_of(np.bincount(positions))).tolist()):
+            yield [part[order[first:end]] for part in arcs]
+
+    def _write(
+        self, data: np.ndarray, firsts: np.ndarray, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray
+    ) -> pa.ListArray:
+        """What the arcs of the paths write: a piece its id, a fallback the ids of its bytes or the unknown piece."""
+        written, falls_back = np.full(len(data), -1, np.int32), labels == self.fallback
+        written[starts] = np.where(falls_back, self.unknown, labels)
+        if self.byte_ids is not None:
+            spelled = ranges(starts[falls_back], (ends - starts)[falls_back])
+            written[spelled] = self.byte_ids[data[spelled]]
+        places = np.flatnonzero(written >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(places, firsts), written[places])
 
     def _fuse_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Without byte fallback, a run of unknown characters within a text is one unknown piece."""
@@ -193,10 +210,6 @@ class Transducer:
         return ids[kept], np.searchsorted(kept, offsets)
 
 
-def _packed(number: int) -> bytes:
-    return number.to_bytes(_ID.itemsize, "little")
-
-
 def _surface(model: PieceModel, text: str, kind: Kind) -> bytes:
     if kind == Kind.BYTE:
         return bytes([int(text.strip("<>"), 16)])
