@@ -132,7 +132,7 @@ class Page:
                 self._pop()
         if tag in VOID or (not is_block and tag != "a" and attributes.endswith("/")):
             return
-        label, hidden, furniture = _describe(tag, attributes, self._depths["article"] > 0)
+        label, hidden, furniture = _describe(tag, attributes, self._depths["article"] + self._depths["main"] > 0)
         _, muted, element, container = self._open[-1]
         if is_block:
             path = xxh3_64_intdigest(label, element.token)
@@ -195,7 +195,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bytes, bool,
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "") or tag in CONTROLS
     furniture = values.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
     if tag == "header" or "header" in words:
-        furniture |= not in_article
+        furniture |= not in_article and words.isdisjoint(("article", "entry", "post", "story"))
     else:
         furniture |= tag in FURNITURE_TAGS
     return f"<{tag} {'-'.join(names[0]) if names else ''}>".encode(), hidden, furniture and tag != "main"

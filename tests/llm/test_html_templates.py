@@ -35,6 +35,7 @@ SINGLE_PAGES = [
     ),
     (f"<div><section><p>short</section><section><p>{prose(1, 50)}</section></div>", f"short\n{prose(1, 50)}"),
     (f"<div>{prose(2, 50)}</div><article><h2>Note</h2>brief</article>", "Note\nbrief"),
+    ("<div id=header>Site</div><div><div class=post-header><h1>Title</h1></div><p>Story</div>", "Title\nStory"),
     ("<article><p>" + LONG_TEXT.replace("\n", "<p>"), LONG_TEXT),
 ]
 
