@@ -1,8 +1,6 @@
 """Session settings, the cluster's shared folder, and small helpers for running jobs."""
 
-import atexit
-import shutil
-import tempfile
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -45,15 +43,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder that lasts as long as the process.
+    Only a local session may leave it unset. It then works in the folder that ``FLAGFALL_LOCAL_FOLDER`` names, or
+    else in Spark's warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flagfall-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        folder = os.environ.get("FLAGFALL_LOCAL_FOLDER") or f"{spark.conf.get('spark.sql.warehouse.dir')}/flagfall"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -234,6 +234,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_falls_back_to_a_named_folder_or_the_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.setenv("FLAGFALL_LOCAL_FOLDER", "/scratch")
+    assert shared_folder(session) == "/scratch"
+    monkeypatch.delenv("FLAGFALL_LOCAL_FOLDER")
+    assert shared_folder(session) == "file:/warehouse/flagfall"
+
+
 def test_roots_are_normalized():
     assert normalize_root(" s3://bucket.invalid/lake/ ") == "s3a://bucket.invalid/lake"
     with pytest.raises(ValueError):
