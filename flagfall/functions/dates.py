@@ -1,6 +1,7 @@
 """Calendar expressions for pickup times and source months."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -81,6 +82,12 @@ def in_months(months: Iterable[Month]) -> Column:
     )
 
 
+def on_dates(dates: Collection[date | None]) -> Column:
+    """Rows of the given pickup dates, which may include null, in a form that reaches Parquet scans."""
+    dated = F.col("pickup_date").isin([day for day in dates if day is not None])
+    return dated | F.isnull("pickup_date") if None in dates else dated
+
+
 def in_own_month() -> Column:
     """Whether a trip was picked up in the month of the file that brought it."""
     return flag(month_ordinal("pickup_ts") == source_ordinal())

@@ -4,15 +4,18 @@ A file holds pickups of other months too, and percentiles cannot be merged from
 every date in the old or the new edition is computed again, from all the source months that hold it.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import on_dates
+from flagfall.functions.logic import flag
 from flagfall.functions.rules import is_valid_trip
-from flagfall.operators.combine import broadcast_if_small, join_null_safe, union_all
+from flagfall.operators.combine import union_all
 from flagfall.operators.quantiles import exact_percentiles, value_histogram
-from flagfall.session import checkpoint
+from flagfall.schemas import PICKUP_MONTH
 from flagfall.sources.tables import Table
 
 DAY = ["pickup_date"]
@@ -21,27 +24,35 @@ DAY = ["pickup_date"]
 Summary = Callable[[DataFrame], DataFrame]
 
 
-def affected_dates(*editions: DataFrame) -> DataFrame:
-    """The distinct pickup dates of some trips, null included, fixed now so the trips may then be replaced."""
-    return checkpoint(union_all(trips.select(*DAY) for trips in editions).distinct())
+def affected_dates(*editions: DataFrame) -> list[date | None]:
+    """The distinct pickup dates of some trips, null included. The calendar bounds the list."""
+    return [day for (day,) in union_all(trips.select(*DAY) for trips in editions).distinct().collect()]
 
 
-def refresh_days(
-    table: Table, trips: DataFrame, dates: DataFrame, summarize: Summary, partitions: Collection[Sequence] = ()
-) -> None:
+def refresh_days(table: Table, trips: DataFrame, dates: Collection[date | None], summarize: Summary) -> None:
     """Replace the rows of ``dates`` in ``table`` by ``summarize`` of those dates' trips.
 
     That updates and inserts days, and deletes those left without trips. Other rows are carried over as stored.
-    Of a partitioned table, only the ``partitions`` in which the dates lie are read and written.
+    Of a table partitioned by pickup month, only the months of the dates are read and written.
     """
-    dates = broadcast_if_small(dates)
-    stored = table.read().where(table.within(partitions)) if table.partition_by else table.read()
-    affected = join_null_safe(trips, dates, DAY, "left_semi")
-    rows = join_null_safe(stored, dates, DAY, "left_anti").unionByName(summarize(affected))
-    if table.partition_by:
-        table.replace_partitions(rows.hint("rebalance", *table.partition_by), partitions)
+    fresh, untouched = summarize(trips.where(on_dates(dates))), table.read().where(~flag(on_dates(dates)))
+    if table.partition_by == PICKUP_MONTH:
+        months = pickup_months(dates)
+        table.replace_partitions(by_pickup_month(untouched.where(table.within(months)).unionByName(fresh)), months)
     else:
-        table.replace(rows)
+        table.replace(untouched.unionByName(fresh))
+
+
+def pickup_months(dates: Collection[date | None]) -> set[tuple[int | None, int | None]]:
+    return {(day and day.year, day and day.month) for day in dates}
+
+
+def by_pickup_month(figures: DataFrame) -> DataFrame:
+    """Deal out figures so that each month, whose rows the hours and zones bound, becomes one file.
+
+    The fixed number of tasks keeps Spark from merging them, which would leave one to write all the small files.
+    """
+    return figures.repartition(figures.sparkSession.sparkContext.defaultParallelism, *PICKUP_MONTH)
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:

@@ -21,8 +21,13 @@ REQUIRED_SETTINGS = {
 }
 # Noting the Python line of every column expression would take longer than building the expression.
 DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-# Spark would list a daily table with one task per day, and take longer to start them than to list.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# These apply to any session that has not chosen otherwise.
+_TUNING = {
+    # Spark would list a daily table with one task per day, and take longer to start them than to list.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A task writes a month or two. With that many files open at once, it need not sort its trips by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -36,7 +41,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session made elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, "64"))
+    for key, value in _TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

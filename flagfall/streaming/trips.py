@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.aggregates import share_of
-from flagfall.functions.dates import in_own_month, month_ordinal, pickup_date, source_ordinal
+from flagfall.functions.dates import in_own_month, month_ordinal, on_dates, pickup_date, source_ordinal
 from flagfall.functions.logic import first_match
 from flagfall.operators.combine import join_null_safe
 from flagfall.operators.evolution import align
@@ -130,7 +130,7 @@ class TripDedup(BatchwiseJob):
         periods, dates = fresh.agg(F.collect_set("pickup_period"), F.collect_set("pickup_date")).first()
         self.trips.prepare(periods)
         if self.trips.table.exists():
-            seen = self.trips.read(periods).where(F.col("pickup_date").isin(dates) | F.isnull("pickup_date"))
+            seen = self.trips.read(periods).where(on_dates([*dates, None]))
             fresh = join_null_safe(fresh, seen.select(*self.COLUMNS), self.COLUMNS, "left_anti")
         self.trips.add(fresh)
 

@@ -1,11 +1,12 @@
 """The plan shapes on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
-from flagfall.functions.dates import in_months
+from flagfall.functions.dates import in_months, on_dates
 from flagfall.months import Month
 from flagfall.operators.combine import broadcast_if_small
 from flagfall.operators.facts import fare_flags
@@ -66,6 +67,12 @@ def test_a_month_filter_prunes_partitions_and_reaches_plain_files(spark, odd_fol
     assert re.search(r"PushedFilters: .*EqualTo\(source_month,12\)", plan_of(raw.where(wanted)))
 
 
+def test_a_filter_on_dates_reaches_the_scan(spark, odd_folder, tmp_path, plan_of):
+    stored = Table(spark, str(tmp_path)).replace(derive_measures(Extracts(spark, odd_folder).trips())).read()
+    plan = plan_of(stored.where(on_dates([None, *(date(2018, 1, day) for day in range(1, 20))])))
+    assert re.search(r"PushedFilters: \[Or\(In\(pickup_date, .*IsNull\(pickup_date\)", plan)
+
+
 def test_validity_limits_and_column_choices_reach_the_scan(spark, odd_folder, plan_of):
     plan = plan_of(analytics.peak_concurrent_trips(spark, odd_folder))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(trip_distance,100.0\)", plan)
