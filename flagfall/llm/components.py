@@ -18,7 +18,8 @@ def connected_components(links: DataFrame, scratch: Workspace) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = scratch.store(edges.where("node != parent").withColumn("moved", F.lit(True)))
     while edges.where("moved").count():
-        least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        # Stored, because Spark does not split a skewed join whose other side is still being aggregated.
+        least = scratch.store(edges.groupBy("node").agg(F.min("parent").alias("least")))
         joined = edges.join(least, "node", "left").join(least.toDF("parent", "grandparent"), "parent", "left")
         stays = F.col("parent") == F.col("least")
         rehung = joined.groupBy(
