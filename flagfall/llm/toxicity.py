@@ -31,11 +31,13 @@ class Training:
 
     At most ``examples_per_grade`` labelled documents of each grade are used, chosen by a hash of their id and
     weighted back to the grade's true share. The fit receives only their counts of at most ``max_cues`` cues.
-    ``min_evidence`` is the least G statistic of a cue; 10.8 stands for a chance of one in a thousand.
+    A cue is at least ``min_lift`` times as common among toxic documents as among clean ones, with a G statistic
+    of at least ``min_evidence``; 10.8 stands for a chance of one in a thousand.
     """
 
     examples_per_grade: int = 12_000
     max_cues: int = 4096
+    min_lift: float = 4
     min_evidence: float = 10.8
     l1: float = 0.2
     l2: float = 0.001
@@ -149,7 +151,8 @@ def _select_cues(sample: DataFrame, training: Training) -> np.ndarray:
         surprise(yes, (yes + no) * prior) + surprise(no, (yes + no) * (1 - prior))
         for yes, no in ((toxic, clean), (n_toxic - toxic, n_all - n_toxic - clean))
     )
-    telling = counts.where((toxic > (toxic + clean) * prior) & (evidence >= training.min_evidence))
+    is_lifted = toxic / n_toxic >= training.min_lift * clean / (n_all - n_toxic)
+    telling = counts.where(is_lifted & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "term").limit(training.max_cues)
     return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
