@@ -6,7 +6,9 @@ be in one group. The pairs of a bucket are never written out:
 1. Documents with equal sets are tied to one representative, and only that is indexed.
 2. Each member of a bucket is tried against the bucket's smallest. That joins a family of near copies, however
    large, with a few comparisons per member.
-3. Buckets that still hold several groups are cut into tiles of bounded size. A tile compares members of
+3. A passage that many documents share makes crowded buckets of strangers. Counting their shingles shows which
+   have too much of their own to be linked with any other, and these leave the crowd.
+4. Buckets that still hold several groups are cut into tiles of bounded size. A tile compares members of
    different groups, first by signature, and fetches the texts of only those that have a candidate.
 """
 
@@ -108,7 +110,8 @@ class _Search:
         groups = connected_components(copies.union(self._links_to_leaders(buckets, signatures)), self.scratch)
 
         members = store(_grouped(signatures, groups, "doc_id"))
-        merged = connected_components(self._links_between_groups(buckets.drop("first"), members), self.scratch)
+        undecided = store(self._undecided(buckets.drop("first"), members, sketches))
+        merged = connected_components(self._links_between_groups(undecided, members), self.scratch)
         return _grouped(_grouped(sketches.select("doc_id", "n_shingles"), groups, "doc_id"), merged, "component_id")
 
     def _only(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -123,6 +126,24 @@ class _Search:
         texts = self.scratch.store(self._only(self.texts, near.select(F.explode(F.array(*near.columns)))).distinct())
         return map_slices(_both_sides(near, texts), partial(_confirmed_pairs, self.matching), _LINK)
 
+    def _undecided(self, buckets: DataFrame, members: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The buckets that hold several groups, without the loners in those that take more than a few tiles."""
+        is_crowded = (F.col("open_blocks") + F.col("settled_blocks") > 2).alias("is_crowded")
+        mixed = buckets.join(broadcast_if_small(self._blocks(buckets, members).select("key", is_crowded)), "key")
+        loners = self._loners(self._only(self.texts, mixed.where("is_crowded").select("doc_id")), sketches)
+        marked = mixed.join(broadcast_if_small(self.scratch.store(loners)), "doc_id", "left")
+        return marked.where("NOT is_crowded OR unshared IS NULL").select("key", "doc_id")
+
+    def _loners(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The documents that share too few shingles with all other ``texts`` together to reach the threshold."""
+        shingles = map_slices(texts, partial(_shingles, self.matching), "shingle long, doc_id long")
+        holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        own = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("unshared"))
+        # An id with several rows is judged by all their shingles against the smallest set, which errs on the safe side.
+        sizes = sketches.groupBy("doc_id").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
+        too_few = 100 * (F.col("total") - F.col("unshared")) < self.matching.min_percent * F.col("least")
+        return own.join(sizes, "doc_id").where(too_few).select("doc_id", "unshared")
+
     def _links_between_groups(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
         """Enough confirmed links, as pairs of ``component_id``, to join all groups that any near pair joins."""
         tiles = self._tiles(buckets, members)
@@ -131,12 +152,8 @@ class _Search:
         with_texts = candidates.join(self._only(self.texts, candidates.select("doc_id")).distinct(), "doc_id")
         return map_partitions(_by_tile(with_texts), partial(_spanning_links, self.matching), _LINK)
 
-    def _tiles(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
-        """The members of each bucket with several groups, once for every tile that they are needed in.
-
-        The bucket's largest group is *settled*: its blocks meet only those of the other members, so a few
-        strangers in a huge family cost one pass over the family.
-        """
+    def _blocks(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
+        """For each bucket with several groups: its ``largest``, and how many blocks that and the rest fill."""
         load = F.greatest(F.lit(1 / self.matching.block_rows), F.col("n_shingles") / self.matching.block_shingles)
         # Loads are decimals, whose sums do not depend on the order of the rows.
         loads = members.select("doc_id", "component_id", F.least(load, F.lit(1)).cast("decimal(8, 7)").alias("load"))
@@ -147,8 +164,15 @@ class _Search:
             F.ceil(F.max("load")).cast("int").alias("settled_blocks"),
             F.ceil(F.sum("load") - F.max("load")).cast("int").alias("open_blocks"),
         )
-        mixed = broadcast_if_small(self.scratch.store(per_bucket.where("open_blocks > 0")))
+        return self.scratch.store(per_bucket.where("open_blocks > 0"))
+
+    def _tiles(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
+        """The members of each bucket with several groups, once for every tile that they are needed in.
 
+        The bucket's largest group is *settled*: its blocks meet only those of the other members, so a few
+        strangers in a huge family cost one pass over the family.
+        """
+        mixed = broadcast_if_small(self._blocks(buckets, members))
         is_settled, draw = F.col("component_id") == F.col("largest"), F.xxhash64("doc_id")
         n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
         own = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
@@ -184,6 +208,11 @@ def _sketch(matching: Matching, doc_ids: pa.Array, texts: pa.Array) -> tuple:
     return doc_ids, list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), signatures
 
 
+def _shingles(matching: Matching, doc_ids: pa.Array, texts: pa.Array) -> tuple:
+    sets = shingle_sets(texts, matching.shingle_words)
+    return np.concatenate(sets).view(np.int64), np.repeat(doc_ids.to_numpy(), list(map(len, sets)))
+
+
 def _entries(matching: Matching, doc_ids: pa.Array, signatures: pa.Array) -> tuple:
     keys = matching.index.keys(matching.index.read(signatures))
     return keys.ravel(), np.repeat(doc_ids.to_numpy(), keys.shape[1])

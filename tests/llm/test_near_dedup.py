@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flagfall.llm import queries
+from flagfall.llm import near_dedup, queries
 from flagfall.llm.definitions import definition
 from flagfall.llm.minhash import MultiIndex, shingle_sets
 from flagfall.llm.near_dedup import Matching, drop_near_duplicates, near_duplicate_groups
@@ -56,6 +56,19 @@ def test_groups_equal_brute_force_even_in_tiny_tiles(spark):
     assert sorted(values_of(found), key=repr) == sorted(brute_force(rows), key=repr)
 
 
+def test_documents_that_only_share_a_passage_leave_crowded_buckets(spark, monkeypatch):
+    by_tile, sizes = near_dedup._by_tile, []
+
+    def note_sizes(tiles):
+        sizes.extend(size for _, size in tiles.select("key", "doc_id").distinct().groupBy("key").count().collect())
+        return by_tile(tiles)
+
+    monkeypatch.setattr(near_dedup, "_by_tile", note_sizes)
+    rows = [(number, f"{prose(0, 60)} {prose(number, 30)}") for number in range(1, 201)]
+    assert near_duplicate_groups(documents(spark, rows), Matching(block_rows=4)).where("kept").count() == 200
+    assert max(sizes, default=0) <= 5
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, prose(1, 50)), (2, prose(1, 51)), (2, prose(1, 51)), (7, None), (8, None), (9, "a"), (9, "b")]
     docs = documents(spark, [*rows, (None, prose(1, 50))])
