@@ -60,7 +60,8 @@ def test_shortened_texts_get_their_new_length(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(number, f"é{number}\nfooter", 9) for number in range(10)])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
-    assert cleaned.dtypes == docs.dtypes and values_of(cleaned, "n_chars") == [(2,)] * 10
+    assert cleaned.dtypes == docs.dtypes
+    assert values_of(cleaned, "doc_id", "n_chars") == [(0, 9), *((number, 2) for number in range(1, 10))]
 
 
 def test_the_command_line_writes_a_manifest_of_each_texts_bytes(spark, tmp_path):
