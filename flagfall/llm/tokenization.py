@@ -16,7 +16,7 @@ from flagfall.sources.files import Files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at once, the more of its words repeat and are searched only once.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 
 
 def load_transducer(spark: SparkSession, path: str | None = None) -> Transducer:
