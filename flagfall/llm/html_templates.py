@@ -52,7 +52,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     sizes = frequent.where(F.col("token") == PAGE).select("host", F.col("support").alias("pages"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", "prose")))
     classes = (
-        frequent.join(sizes, "host")
+        frequent.join(broadcast_if_small(sizes), "host")
         .where(F.col("support") >= min_share * F.col("pages"))
         .groupBy("host", "support", "vector")
         .agg(in_order.alias("tokens"), F.bool_or("is_tag").alias("has_tag"))
