@@ -2,9 +2,11 @@
 
 Spark counts the words of a labelled sample and picks the *cues*: those found markedly more often in toxic
 documents. Their weights cannot be negative, so no word can outvote an insult, and a text without cues gets the
-lowest score there is. Counts are damped by the logarithm of the length, since any long text may hold a stray cue.
+lowest score there is. Counts are damped by the square root of the length: a stray cue means little in a long text,
+while an abusive passage still stands out.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +18,14 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.linear import CumulativeLink, SparseRows, fit_cumulative_link
 from flagfall.llm.tasks import column_function, map_slices
-from flagfall.llm.words import hash_spans, offsets_of, plain_words
+from flagfall.llm.words import Words, hash_spans, offsets_of, plain_words
 from flagfall.operators.combine import broadcast_if_small, union_all
 from flagfall.session import checkpoint
 
 MAX_GRADES = 16
-STEM_BYTES = 6
-_TYPICAL_WORDS = 300
+# The lengths of a word's stems. The fit finds the one that unites the forms of an insult in each language.
+STEM_BYTES = range(4, 9)
+_SHORT_WORDS, _TYPICAL_WORDS = 50, 300
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,8 @@ class Training:
     At most ``examples_per_grade`` labelled documents of each grade are used, chosen by a hash of their id and
     weighted back to the grade's true share. The fit receives only their counts of at most ``max_cues`` cues.
     A cue is at least ``min_lift`` times as common among toxic documents as among clean ones, with a G statistic
-    of at least ``min_evidence``; 10.8 stands for a chance of one in a thousand.
+    of at least ``min_evidence``; 10.8 stands for a chance of one in a thousand. It may also pass on just the
+    documents that use it at least once per 300 words, so that stray uses in long clean texts do not hide it.
     """
 
     examples_per_grade: int = 12_000
@@ -68,17 +72,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``grades`` (``doc_id, grade``) rates, with 0 for clean and more for worse.
 
-    Where raters only said yes or no, ``severe_from`` adds a level: documents of the top grade that use the cues of
-    a first fit at least that often move one grade up, and the model is fitted again.
+    Where raters only said yes or no, ``severe_from`` adds a level: documents of the top grade in which at least
+    that many words bear a cue of a first fit move one grade up, and the model is fitted again.
 
     Null and negative grades and null ids are ignored, an id rated twice takes its highest grade, and equal texts
     count once. With only one grade to learn from, the model always predicts it; with none, it predicts 0.
     """
     sample, populations = _sample(docs, grades, training.examples_per_grade)
     cues = _select_cues(sample, training)
-    schema = "text_hash long, grade int, n_words long, cues array<int>, counts array<int>"
-    counted = map_slices(sample, lambda hashes, rated, texts: (hashes, rated, *_cue_counts(cues, texts)), schema)
-    _, rated, n_words, found, counts = (each.combine_chunks() for each in counted.toArrow().sort_by("text_hash"))
+    schema = "n_words long, cues array<int>, counts array<int>"
+    rated, n_words, found, counts = _measure(sample, partial(_cue_counts, cues), schema)
     features, rated = _features(n_words.to_numpy(), found, counts), rated.to_numpy()
 
     levels, ranks, sizes = np.unique(rated, return_inverse=True, return_counts=True)
@@ -87,9 +90,9 @@ def fit_toxicity(
     floor = np.zeros(len(cues))
     link = fit_cumulative_link(features, ranks, importance, floor, training.l1, training.l2)
     if severe_from is not None and len(levels) > 1:
-        used = counts.flatten().to_numpy() * (link.weights[found.flatten().to_numpy()] > 0)
-        uses = np.bincount(found.value_parent_indices().to_numpy(), used, len(rated))
-        levels, ranks = np.unique(rated + ((rated == levels[-1]) & (uses >= severe_from)), return_inverse=True)
+        _, uses = _measure(sample, partial(_abusive_words, cues[link.weights > 0]), "uses long")
+        is_severe = (rated == levels[-1]) & (uses.to_numpy() >= severe_from)
+        levels, ranks = np.unique(rated + is_severe, return_inverse=True)
         link = fit_cumulative_link(features, ranks, importance, floor, training.l1, training.l2)
     return ToxicityModel(cues, levels if len(levels) else np.zeros(1, np.int32), link)
 
@@ -135,56 +138,84 @@ def _sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> tuple[DataFra
     return sample.where(F.col("text_hash") <= F.lit(within.agg(F.max("text_hash")).first()[0])), populations
 
 
+def _measure(sample: DataFrame, function: Callable[[pa.Array], Sequence], schema: str) -> list[pa.Array]:
+    """The sample's grades and the columns that ``function`` makes of its texts, in an order that never changes."""
+    schema = f"text_hash long, grade int, {schema}"
+    measured = map_slices(sample, lambda hashes, grades, texts: (hashes, grades, *function(texts)), schema)
+    return [each.combine_chunks() for each in measured.toArrow().sort_by("text_hash").drop_columns("text_hash")]
+
+
 def _select_cues(sample: DataFrame, training: Training) -> np.ndarray:
     """The terms whose excess in toxic documents has the greatest G statistic."""
     n_toxic, n_all = sample.agg(F.count_if(F.col("grade") > 0), F.count("*")).first()
     if not 0 < n_toxic < n_all:
         return np.zeros(0, np.int64)
-    partial_counts = map_slices(sample.select("grade", "text"), _term_documents, "term long, toxic long, clean long")
-    counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean, prior = F.col("toxic"), F.col("clean"), n_toxic / n_all
+    schema, prior = "term long, toxic long, clean long, dense_toxic long, dense_clean long", n_toxic / n_all
+    per_slice = map_slices(sample.select("grade", "text"), _term_documents, schema)
+    counts = per_slice.groupBy("term").agg(*(F.sum(name).alias(name) for name in per_slice.columns[1:]))
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
-    evidence = sum(
-        surprise(yes, (yes + no) * prior) + surprise(no, (yes + no) * (1 - prior))
-        for yes, no in ((toxic, clean), (n_toxic - toxic, n_all - n_toxic - clean))
-    )
-    is_lifted = toxic / n_toxic >= training.min_lift * clean / (n_all - n_toxic)
-    telling = counts.where(is_lifted & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "term").limit(training.max_cues)
+    def excess(toxic: Column, clean: Column) -> Column:
+        statistic = sum(
+            surprise(yes, (yes + no) * prior) + surprise(no, (yes + no) * (1 - prior))
+            for yes, no in ((toxic, clean), (n_toxic - toxic, n_all - n_toxic - clean))
+        )
+        return F.when(toxic / n_toxic >= training.min_lift * clean / (n_all - n_toxic), statistic)
+
+    evidence = F.greatest(excess(F.col("toxic"), F.col("clean")), excess(F.col("dense_toxic"), F.col("dense_clean")))
+    telling = counts.select("term", evidence.alias("evidence")).where(F.col("evidence") >= training.min_evidence)
+    best = telling.orderBy(F.desc("evidence"), "term").limit(training.max_cues)
     return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number of words; and the text and hash of every word, and of the stem of every longer word."""
-    words = plain_words(texts)
-    rows, longer = words.rows, np.flatnonzero(words.lengths > STEM_BYTES)
-    stems = ~hash_spans(words.data, words.starts[longer], np.full(len(longer), STEM_BYTES))
-    return words.counts, np.concatenate([rows, rows[longer]]), np.concatenate([words.hashes(), stems]).view(np.int64)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and each of its stems that is shorter than itself, as the word's place and a hash."""
+    places, hashes = [np.arange(len(words.starts))], [words.hashes()]
+    for size in STEM_BYTES:
+        places.append(longer := np.flatnonzero(words.lengths > size))
+        hashes.append(~hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
+    return np.concatenate(places), np.concatenate(hashes).view(np.int64)
 
 
 def _term_documents(grades: pa.Array, texts: pa.Array) -> tuple:
-    _, rows, terms = _terms(texts)
+    """Each term, with the toxic and the clean texts that hold it at all, and those that use it densely."""
+    words = plain_words(texts)
+    places, terms = _terms(words)
     distinct, numbers = np.unique(terms, return_inverse=True)
-    numbers, rows = np.divmod(np.unique_counts(numbers * len(texts) + rows).values, len(texts))
-    toxic = grades.to_numpy()[rows] > 0
-    count = partial(np.bincount, minlength=len(distinct))
-    return distinct, count(numbers[toxic]), count(numbers[~toxic])
+    cells, uses = np.unique_counts(numbers * len(texts) + words.rows[places])
+    numbers, rows = np.divmod(cells, len(texts))
+    toxic, dense = grades.to_numpy()[rows] > 0, uses * _TYPICAL_WORDS >= words.counts[rows]
+    kinds = toxic, ~toxic, dense & toxic, dense & ~toxic
+    return distinct, *(np.bincount(numbers[kind], minlength=len(distinct)) for kind in kinds)
+
+
+def _find_cues(cues: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every use of a cue, as the place of the word and the number of the cue."""
+    places, terms = _terms(words)
+    found = pc.index_in(terms, pa.array(cues)).fill_null(-1).to_numpy()
+    return places[found >= 0], found[found >= 0]
+
+
+def _abusive_words(cues: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    """How many words of each text bear a cue. A word counts once, however many of its stems are cues."""
+    words = plain_words(texts)
+    places, _ = _find_cues(cues, words)
+    return [np.bincount(words.rows[np.unique(places)], minlength=len(texts))]
 
 
 def _cue_counts(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
     """For each text, its number of words, the cues that it holds and how often."""
-    n_words, rows, terms = _terms(texts)
-    found = pc.index_in(terms, pa.array(cues)).fill_null(-1).to_numpy()
-    places, counts = np.unique(rows[found >= 0] * len(cues) + found[found >= 0], return_counts=True)
-    rows, found = np.divmod(places, max(len(cues), 1))
+    words = plain_words(texts)
+    places, found = _find_cues(cues, words)
+    cells, counts = np.unique_counts(words.rows[places] * len(cues) + found)
+    rows, found = np.divmod(cells, max(len(cues), 1))
     offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return n_words, pa.ListArray.from_arrays(offsets, found), pa.ListArray.from_arrays(offsets, counts)
+    return words.counts, pa.ListArray.from_arrays(offsets, found), pa.ListArray.from_arrays(offsets, counts)
 
 
 def _features(n_words: np.ndarray, found: pa.ListArray, counts: pa.ListArray) -> SparseRows:
     rows = found.value_parent_indices().to_numpy()
-    values = np.log1p(counts.flatten().to_numpy()) / np.log(2 + n_words[rows] / _TYPICAL_WORDS)
+    values = np.log1p(counts.flatten().to_numpy() / np.sqrt((n_words[rows] + _SHORT_WORDS) / _TYPICAL_WORDS))
     return SparseRows(len(n_words), rows, found.flatten().to_numpy(), values)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm.queries import SEVERE_FROM
+from flagfall.llm.queries import SEVERE_FROM, toxicity_model
 from flagfall.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from flagfall.session import local_frame
 from tests.compare import values_of
@@ -39,6 +39,23 @@ def test_ordered_grades_are_learned_from_a_bounded_sample(spark):
     assert values_of(clean, "doc_id") == [(doc_id,) for doc_id, *_, toxic in scores if not toxic]
 
 
+def test_severity_counts_words_and_an_abusive_passage_stands_out_in_a_long_text(spark):
+    # The forms of a made-up insult. Each has several stems that are cues.
+    forms = [f"grumbix{ending}" for ending in ("es", "ing", "ery", "ish", "ed", "ful")]
+    rated = {number: " ".join([prose(number, 60), *forms[: (0, 0, 3, 6)[number % 4]]]) for number in range(200)}
+    unrated = {
+        1000: f"{prose(1000, 10_000)} {' '.join(forms * 5)}",
+        1001: f"{prose(1001, 10_000)} {forms[0]}",
+        1002: f"{prose(1002, 60)} grumbixoid grumbixest grumbixly",
+    }
+    docs = documents(spark, [*rated.items(), *unrated.items()])
+    model = fit_toxicity(docs, local_frame(spark, [(number, number % 4 // 2) for number in rated], GRADES), 5)
+
+    grades = dict(values_of(score_toxicity(docs, model), "doc_id", "grade"))
+    assert [grades[number] for number in rated] == [0, 0, 1, 2] * 50
+    assert [grades[number] > 0 for number in unrated] == [True, False, True]
+
+
 @pytest.mark.parametrize(("grades", "severity"), [([], 0), ([(1, 0)], 0), ([(1, 2)], 2)])
 def test_without_two_grades_the_model_is_constant(spark, grades, severity):
     docs = documents(spark, [(1, "some words"), (2, None)])
@@ -56,3 +73,11 @@ def test_held_out_labels_are_predicted(spark, sample_folder):
     flagged = dict(values_of(scored.groupBy("grade").agg(F.avg(F.col("toxic").cast("int")))))
     assert list(model.grades) == [0, 1, 2]
     assert flagged[1] > 0.93 and flagged[0] < 0.01
+
+
+def test_a_few_hundred_labels_carry_over_to_a_larger_corpus(spark, sample_folder):
+    folder = sample_folder.replace("sf0.01", "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    scored = score_toxicity(docs, toxicity_model(spark, sample_folder)).withColumnRenamed("toxic", "flagged")
+    flagged = dict(values_of(scored.join(labels, "doc_id").groupBy("toxic").agg(F.avg(F.col("flagged").cast("int")))))
+    assert flagged[1] > 0.8 and flagged[0] < 0.01
