@@ -2,7 +2,7 @@
 
 Spark builds a BM25 index of the items. Each executor cuts its documents into overlapping passages, asks the index
 for everything that scores above a threshold, and verifies the hits by their overlap in word order with the item's
-question and answer. The corpus is read but never shuffled.
+question and answer. The search reads the corpus but never shuffles it.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.columns import unused_name
-from flagfall.llm.tasks import map_slices
+from flagfall.llm.tasks import column_function, map_slices
 from flagfall.llm.wand import BlockMaxIndex
 from flagfall.llm.words import gram_hashes, offsets_of, plain_words
 from flagfall.operators.combine import broadcast_if_small, join_null_safe, union_all
@@ -38,7 +38,7 @@ class Search:
 
     A word of an item *overlaps* if it is within ``gram_words`` consecutive ones that a retrieved passage holds.
     The item has leaked if at least ``min_words`` overlap, and they make up ``min_question_overlap`` of the
-    question or ``min_overlap`` of question and answer together.
+    question or ``min_overlap`` of question and answer together. Of a long item, ``excerpt_words`` are enough.
 
     One index holds about ``index_words`` words, which bounds what is broadcast. A larger benchmark takes one pass
     over the corpus per index, with the same result.
@@ -50,6 +50,7 @@ class Search:
     min_words: int = 5
     min_question_overlap: float = 0.7
     min_overlap: float = 0.5
+    excerpt_words: int = 50
     index_words: int = 1_000_000
 
 
@@ -70,24 +71,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
     told from chance and never leak. Repeated items count once; repeated documents repeat their leaks, and null ids
     pass through. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    keyed = distinct.select(F.xxhash64(F.to_json(F.struct("*"))), "item_id", "question", "answer")
-    parts = map_slices(keyed, _hash_items, "item long, item_id long, question array<long>, answer array<long>")
-    joined = parts.withColumns({"asked": F.size("question"), "words": F.concat("question", "answer")})
-    hashed = checkpoint(joined.drop("question", "answer").where(F.size("words") >= max(search.min_words, 1)))
-    postings = checkpoint(bm25_postings(hashed, search.segment_words))
+    return _stored_leaks(docs, _shares(items, search), search)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
-    n_indexes = math.ceil((hashed.agg(F.sum(F.size("words"))).first()[0] or 0) / search.index_words)
-    leaks = [local_frame(spark, [], _LEAK)]
-    for number in range(n_indexes):
-        share = F.pmod("item", F.lit(n_indexes)) == number
-        if chosen := hashed.where(share).toArrow():
-            shared = spark.sparkContext.broadcast(_ItemIndex(chosen, postings.where(share).toArrow()))
-            leaks.append(checkpoint(map_slices(texts, partial(_leaks, shared, search), _LEAK)))
-            shared.unpersist()
-    return union_all(leaks)
+
+def decontaminate(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
+    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns.
+
+    The last index filters the rows as they pass. A benchmark that fits one index thus costs a single scan and no
+    join, however many documents hold its items.
+    """
+    if not (shares := _shares(items, search)):
+        return docs
+    *others, last = shares
+    rest = drop_contaminated(docs, _stored_leaks(docs, others, search)) if others else docs
+    is_clean = column_function(docs.sparkSession, partial(_are_clean, last.broadcast(), search), "boolean")
+    return rest.where(is_clean("text"))
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -134,6 +132,43 @@ def bm25_postings(items: DataFrame, segment_words: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Share:
+    """The part of a benchmark that makes one index."""
+
+    items: DataFrame
+    postings: DataFrame
+
+    def broadcast(self) -> Broadcast:
+        return self.items.sparkSession.sparkContext.broadcast(_ItemIndex(self.items.toArrow(), self.postings.toArrow()))
+
+
+def _shares(items: DataFrame, search: Search) -> list[_Share]:
+    """The items that are long enough, dealt by hash into shares of about ``index_words``. None is empty."""
+    distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    keyed = distinct.select(F.xxhash64(F.to_json(F.struct("*"))), "item_id", "question", "answer")
+    parts = map_slices(keyed, _hash_items, "item long, item_id long, question array<long>, answer array<long>")
+    joined = parts.withColumns({"asked": F.size("question"), "words": F.concat("question", "answer")})
+    hashed = checkpoint(joined.drop("question", "answer").where(F.size("words") >= max(search.min_words, 1)))
+    postings = checkpoint(bm25_postings(hashed, search.segment_words))
+
+    n_shares = math.ceil((hashed.agg(F.sum(F.size("words"))).first()[0] or 1) / search.index_words)
+    share = F.pmod("item", F.lit(n_shares))
+    numbers = sorted(hashed.agg(F.collect_set(share)).first()[0])
+    return [_Share(hashed.where(share == number), postings.where(share == number)) for number in numbers]
+
+
+def _stored_leaks(docs: DataFrame, shares: list[_Share], search: Search) -> DataFrame:
+    """One pass over ``docs`` per share, so that executors need only one index at a time."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
+    leaks = [local_frame(docs.sparkSession, [], _LEAK)]
+    for share in shares:
+        index = share.broadcast()
+        leaks.append(checkpoint(map_slices(texts, partial(_leaks, index, search), _LEAK)))
+        index.unpersist()
+    return union_all(leaks)
+
+
 class _ItemIndex:
     """The searchable segments of some items, and the words that verify a hit."""
 
@@ -156,8 +191,8 @@ class _ItemIndex:
         held = np.isin(gram_hashes(words, size), np.concatenate([gram_hashes(each, size) for each in passages]))
         overlaps = np.convolve(held, np.ones(size)) > 0
         question, answer = (part.mean() if len(part) else 0.0 for part in np.split(overlaps, [self.asked[item]]))
-        enough = question >= search.min_question_overlap or overlaps.mean() >= search.min_overlap
-        return (question, answer) if enough and overlaps.sum() >= search.min_words else None
+        is_most = question >= search.min_question_overlap or overlaps.mean() >= search.min_overlap
+        return (question, answer) if overlaps.sum() >= (search.min_words if is_most else search.excerpt_words) else None
 
 
 def _hash_items(keys: pa.Array, item_ids: pa.Array, *texts: pa.Array) -> tuple:
@@ -166,7 +201,21 @@ def _hash_items(keys: pa.Array, item_ids: pa.Array, *texts: pa.Array) -> tuple:
 
 
 def _leaks(shared: Broadcast, search: Search, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> tuple:
-    index, step, words = shared.value, search.segment_words, plain_words(texts)
+    leaks = _search_texts(shared.value, search, texts)
+    rows, *columns = zip(*leaks, strict=True) if leaks else [()] * 5
+    rows = np.array(rows, np.int64)
+    return doc_ids.take(rows), text_hashes.take(rows), *columns
+
+
+def _are_clean(shared: Broadcast, search: Search, texts: pa.Array) -> np.ndarray:
+    clean = np.ones(len(texts), bool)
+    clean[[row for row, *_ in _search_texts(shared.value, search, texts)]] = False
+    return clean
+
+
+def _search_texts(index: _ItemIndex, search: Search, texts: pa.Array) -> list[tuple]:
+    """The row of the text, the item's id, the score and the two overlaps of every verified hit."""
+    step, words = search.segment_words, plain_words(texts)
     hashes = words.hashes()
     # A text is cut every `step` words. Passage n is its pieces n and n + 1, or its only piece.
     firsts = offsets_of(np.maximum((words.counts - 1) // step, 1))
@@ -181,11 +230,8 @@ def _leaks(shared: Broadcast, search: Search, doc_ids: pa.Array, text_hashes: pa
         row = int(np.searchsorted(firsts, query, "right")) - 1
         start = words.offsets[row] + (query - firsts[row]) * step
         hits[row, index.item_of[segment]].append((score, hashes[start : min(start + 2 * step, words.offsets[row + 1])]))
-    leaks = [
+    return [
         (row, index.item_ids[item], round(max(score for score, _ in found), 6), *overlaps)
         for (row, item), found in hits.items()
         if (overlaps := index.verify(item, [passage for _, passage in found], search))
     ]
-    rows, *columns = zip(*leaks, strict=True) if leaks else [()] * 5
-    rows = np.array(rows, np.int64)
-    return doc_ids.take(rows), text_hashes.take(rows), *columns

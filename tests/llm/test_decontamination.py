@@ -12,6 +12,7 @@ from flagfall.llm.decontamination import (
     Search,
     as_completions,
     bm25_postings,
+    decontaminate,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
@@ -81,8 +82,21 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark):
     assert values_of(find_leaks(docs, items, replace(Search(), index_words=100))) == values_of(leaks)
     flags = Counter(values_of(flag_contaminated(docs, leaks), "contaminated"))
     assert flags == {(True,): len(leaking), (False,): len(clean)}
-    kept = drop_contaminated(docs, leaks)
-    assert kept.columns == docs.columns and Counter(values_of(kept, "doc_id", "text")) == Counter(clean)
+    in_several_passes = decontaminate(docs, items, Search(index_words=10))
+    for kept in (drop_contaminated(docs, leaks), decontaminate(docs, items), in_several_passes):
+        assert kept.columns == docs.columns and Counter(values_of(kept, "doc_id", "text")) == Counter(clean)
+
+
+def test_an_excerpt_of_a_long_item_goes_in_one_scan_and_a_stock_phrase_stays(spark, capsys):
+    essay = prose(3, 600).split()
+    items = as_completions(local_frame(spark, [(1, " ".join(essay))], "item_id long, text string"))
+    excerpts = [(at, " ".join([prose(50, at % 70), *essay[at : at + 64], prose(51, 90)])) for at in range(0, 530, 7)]
+    kept = decontaminate(documents(spark, [*excerpts, (1000, " ".join(essay[60:100]))]), items)
+
+    assert values_of(kept, "doc_id") == [(1000,)]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == 1 and "Exchange" not in plan
 
 
 def test_the_end_of_a_plain_item_is_its_answer(spark):
