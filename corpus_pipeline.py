@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Each row is judged by its own text; a null text is clean."""
-    return decontamination.drop_contaminated(docs, decontamination.find_leaks(docs, benchmark_items(spark, sf_dir)))
+    return decontamination.decontaminate(docs, benchmark_items(spark, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
