@@ -5,11 +5,13 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from flagfall.llm import queries
 from flagfall.llm.__main__ import main
 from flagfall.llm.tokenization import decode_texts, load_transducer
+from flagfall.operators import combine
 from flagfall.session import in_parallel
 from tests.compare import values_of
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
@@ -35,7 +37,18 @@ def write_corpus(folder, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Joins as small tables get them, then as tables do that are too large for any broadcast."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    if request.param == "shuffled":
+        monkeypatch.setattr(combine, "fits_broadcast", lambda *_: False)
+        spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.unset(threshold)
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, either_join):
     item, footer = prose(9000, 30), prose(9001, 40)
     clean = [(number, prose(number, 40)) for number in range(100, 160)]
     # "Snork" is a made-up insult. The toxic documents share a line with one clean document, which must keep it.
