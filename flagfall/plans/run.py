@@ -64,7 +64,7 @@ class Run:
         checks = self.suite.get(table.name, ()) if checks is None else checks
         needs_zones = any(isinstance(check, Relationship) for check in checks)
         parents = {"zones": self.lake.zones.read()} if needs_zones else {}
-        failures = count_failures(table.read() if rows is None else rows, checks, parents)
+        failures = count_failures(table.read() if rows is None else rows, checks, parents, table.partition_by)
         context = {"table_name": table.name, "run_id": self.run_id, "checked_at": datetime.now(UTC)}
         self.lake.check_results.record(
             {**context, "test_name": check.name, "column_name": check.column, "failures": count, "passed": count == 0}

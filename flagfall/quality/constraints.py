@@ -1,5 +1,6 @@
-"""Data tests. Each can list its violations, and a table's tests are counted together in one scan."""
+"""Data tests. Each can list its violations, and a table's tests are counted together in one job."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.logic import any_of
-from flagfall.operators.combine import broadcast_if_small
+from flagfall.operators.combine import broadcast_if_small, union_all
 from flagfall.schemas import Columns
 from flagfall.session import local_frame
 
@@ -105,21 +106,45 @@ class Relationship:
 Check = NotNull | Unique | AcceptedValues | Relationship
 
 
-def count_failures(df: DataFrame, checks: Sequence[Check], parents: Parents) -> dict[Check, int]:
+def count_failures(
+    df: DataFrame, checks: Sequence[Check], parents: Parents, partition_by: Sequence[str] = ()
+) -> dict[Check, int]:
     """The number of failures of each check.
 
-    Uniqueness needs a shuffle of its own. All other checks share one scan of the columns they name,
-    and wrong values are told apart only if that scan finds any. A parent's key must be unique.
+    Uniqueness needs a shuffle of its own. All other checks are counted together from ``offending_rows``,
+    and wrong values are told apart only if there are any. A parent's key must be unique.
     """
-    rows, offences = _offences(df, checks, parents)
-    counts = rows.agg(*map(F.count_if, offences.values())).first() if offences else ()
-    failures = dict(zip(offences, counts, strict=True))
+    by_row, failures = [check for check in checks if not isinstance(check, Unique)], {}
+    if by_row:
+        flags = offending_rows(df, by_row, parents, partition_by)
+        failures = dict(zip(by_row, flags.agg(*map(F.count_if, flags.columns)).first(), strict=True))
     for check in checks:
         if isinstance(check, Unique) or (isinstance(check, AcceptedValues) and failures[check]):
             failures[check] = check.violations(df, parents).count()
     return failures
 
 
+def offending_rows(
+    df: DataFrame, checks: Sequence[Check], parents: Parents, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """One flag per check, which is true once for each row that breaks it.
+
+    Checks are filtered in groups, so that a stored table need hardly be read again: folder names answer those on
+    the columns of ``partition_by``, and file statistics skip the blocks without a null or stray value. Only
+    relationships must see every row, and read nothing but their ids.
+    """
+    groups = defaultdict(list)
+    for check in checks:
+        groups[isinstance(check, Relationship), check.column in partition_by].append(check)
+
+    def flagged(group: Sequence[Check]) -> DataFrame:
+        rows, offences = _offences(df, group, parents)
+        flags = (offences.get(check, F.lit(False)).alias(f"check_{nth}") for nth, check in enumerate(checks))
+        return rows.where(any_of(offences.values())).select(*flags)
+
+    return union_all(map(flagged, groups.values()))
+
+
 def _offences(df: DataFrame, checks: Sequence[Check], parents: Parents) -> tuple[DataFrame, dict[Check, Column]]:
     """``df`` joined to the keys it refers to, and for each check the condition that a row breaks it."""
     offences: dict[Check, Column] = {}

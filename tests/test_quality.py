@@ -11,6 +11,7 @@ from flagfall.quality.constraints import AcceptedValues, NotNull, Relationship,
 from flagfall.quality.suite import DATA_TESTS
 from flagfall.session import local_frame
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 from tests.compare import assert_same_rows, values_of
 
@@ -32,6 +33,21 @@ def test_each_check_counts_and_lists_its_violations(spark):
     ]
 
 
+def test_checks_read_only_the_files_that_can_break_them(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 1).selectExpr(
+        "nullif(id div 100, 9) AS month", "timestamp_seconds(nullif(id, 5)) AS at", "if(id = 205, 'z', 'a') AS kind"
+    )
+    table = Table(spark, str(tmp_path / "table"), ["month"]).replace(rows)
+    checks = [NotNull("month"), NotNull("at"), AcceptedValues("kind", ("a",))]
+    failures = constraints.count_failures(table.read(), checks, {}, table.partition_by)
+    assert [failures[check] for check in checks] == [100, 1, 1]
+
+    flags = constraints.offending_rows(table.read(), checks, {}, table.partition_by)
+    assert len(flags.collect()) == 102
+    scans = flags._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(nth).metrics().apply("numOutputRows").value() for nth in range(scans.size())) == 300
+
+
 def test_a_contract_names_missing_extra_and_mistyped_columns(spark):
     table = local_frame(spark, [], "kept int, retyped double, added string")
     declared = {"retyped": "bigint", "kept": "int", "dropped": "date"}
