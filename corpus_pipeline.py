@@ -56,11 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    workspace = Workspace(spark, "corpus")
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    A result is removed once the next is complete, so the run holds at most two of them and leaves only the last.
+    """
+    workspace, previous = Workspace(spark, "corpus"), None
     docs = Extracts(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(workspace.path(name))
-        docs = spark.read.schema(result.schema).parquet(workspace.path(name))
+        result, path = stage(spark, docs, sf_dir), workspace.path(name)
+        result.write.parquet(path)
+        if previous:
+            workspace.remove(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
