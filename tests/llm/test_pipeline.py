@@ -13,6 +13,7 @@ from flagfall.llm.__main__ import main
 from flagfall.llm.tokenization import decode_texts, load_transducer
 from flagfall.operators import combine
 from flagfall.session import in_parallel
+from flagfall.sources.workspace import Workspace
 from tests.compare import values_of
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
 
@@ -69,6 +70,23 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, either_jo
     assert sorted(decoded, key=repr) == sorted([*firsts, *clean[1:], planted[0], *odd], key=repr)
 
 
+def test_a_run_removes_each_result_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    def stored() -> list[str]:
+        return [path.name for path in tmp_path.glob("corpus-*/*")]
+
+    def next_id(spark, docs, folder):
+        seen.append(stored())
+        return docs.withColumn("doc_id", docs["doc_id"] + 1)
+
+    seen, folder = [], write_corpus(tmp_path, documents=[(0, "text")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, next_id) for name in ("first", "second", "third")])
+    monkeypatch.setattr(corpus_pipeline, "Workspace", partial(Workspace, parent=folder))
+
+    assert values_of(corpus_pipeline.run(spark, folder), "doc_id") == [(3,)]
+    assert [*seen, stored()] == [[], ["first"], ["second"], ["third"]]
+    assert (tmp_path / "documents.parquet").exists()
+
+
 def test_shortened_texts_get_their_new_length(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(number, f"é{number}\nfooter", 9) for number in range(10)])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
