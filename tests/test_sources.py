@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flagfall.months import Month
 from flagfall.plans.lake import Lake
@@ -36,6 +37,10 @@ def monthly(spark, rows: list[tuple], columns: str = "value int"):
     )
 
 
+def rows_per_task(df) -> list[int]:
+    return [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_replacing_a_month_leaves_the_others_untouched(spark, tmp_path):
     table = Table(spark, str(tmp_path), SOURCE_MONTH)
     table.replace_partitions(monthly(spark, [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)]))
@@ -247,3 +252,14 @@ def test_roots_are_normalized():
     assert normalize_root(" s3://bucket.invalid/lake/ ") == "s3a://bucket.invalid/lake"
     with pytest.raises(ValueError):
         normalize_root("/")
+
+
+def test_a_task_reads_a_bounded_part_of_a_table_however_few_cores_there_are(spark, tmp_path):
+    noise = (F.xxhash64("id", F.lit(name)).alias(name) for name in "abc")
+    table = Table(spark, str(tmp_path)).replace(spark.range(1_600_000, numPartitions=8).select(*noise))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        counts = rows_per_task(table.read())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(counts) == 1_600_000 and max(counts) <= 800_000
