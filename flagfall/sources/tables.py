@@ -26,6 +26,12 @@ from flagfall.sources.parquet import Scan, read_by_schema, write_job
 # Copies of a row compress to almost nothing, so size alone would not split them among the readers.
 MAX_ROWS_PER_FILE = 5_000_000
 
+_PARQUET_OPTIONS = {
+    # Readers cannot share a row group. One of the default size holds a whole month, which a single task would then
+    # have to take through every later stage.
+    "parquet.block.row.count.limit": 120_000,
+}
+
 # Spark's default for JSON stops at milliseconds, which would reorder records that are close in time.
 _JSON_WRITE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -143,6 +149,8 @@ class Table:
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         writer = df.write.format(self.file_format).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if self.file_format == "parquet":
+            writer = writer.options(**_PARQUET_OPTIONS)
         return writer.partitionBy(*self.partition_by)
 
     def _column_lists(self) -> list[str]:

@@ -263,3 +263,9 @@ def test_a_task_reads_a_bounded_part_of_a_table_however_few_cores_there_are(spar
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sum(counts) == 1_600_000 and max(counts) <= 800_000
+
+
+def test_a_month_that_one_task_wrote_is_read_by_several(spark, tmp_path):
+    rows = spark.range(480_000, numPartitions=1).selectExpr("2018 source_year", "1 source_month", "xxhash64(id) value")
+    counts = rows_per_task(Table(spark, str(tmp_path), SOURCE_MONTH).replace_partitions(rows).read())
+    assert sum(counts) == 480_000 and len(counts) >= min(2, spark.sparkContext.defaultParallelism)
