@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.aggregates import or_zero
 from flagfall.functions.dates import on_dates
 from flagfall.functions.logic import flag
 from flagfall.functions.rules import is_valid_trip
@@ -51,8 +52,11 @@ def by_pickup_month(figures: DataFrame) -> DataFrame:
     """Deal out figures so that each month, whose rows the hours and zones bound, becomes one file.
 
     The fixed number of tasks keeps Spark from merging them, which would leave one to write all the small files.
+    Months go to the tasks in turn, since a hash of so few keys gives some tasks several and others none.
     """
-    return figures.repartition(figures.sparkSession.sparkContext.defaultParallelism, *PICKUP_MONTH)
+    tasks = figures.sparkSession.sparkContext.defaultParallelism
+    year, month = map(F.col, PICKUP_MONTH)
+    return figures.repartitionById(tasks, F.pmod(or_zero(year * 12 + month), F.lit(tasks)))
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:

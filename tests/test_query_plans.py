@@ -1,6 +1,7 @@
 """The plan shapes on which running at scale depends."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from flagfall.operators.combine import broadcast_if_small
 from flagfall.operators.facts import fare_flags
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
 from flagfall.operators.silver import derive_measures
+from flagfall.plans.incremental import by_pickup_month
 from flagfall.queries import analytics, quality
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.sources.extracts import Extracts
@@ -103,3 +105,12 @@ def test_the_sample_and_its_stratum_sizes_come_from_the_same_folded_rows(spark,
     plan = plan_of(quality.quarantine_review_sample(spark, odd_folder))
     assert "Scan parquet" not in plan and "Scan ExistingRDD" in plan
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan))
+
+
+def test_months_of_metrics_are_dealt_out_whole_and_evenly(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    figures = spark.range(10 * tasks).selectExpr(
+        "int(2018 + id div 60) AS pickup_year", "int(id div 5 % 12 + 1) AS pickup_month"
+    )
+    placed = set(by_pickup_month(figures).selectExpr("*", "spark_partition_id() AS task").collect())
+    assert Counter(month.task for month in placed) == dict.fromkeys(range(tasks), 2)
