@@ -14,6 +14,7 @@ from flagfall.operators.facts import fare_flags
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
 from flagfall.operators.silver import derive_measures
 from flagfall.plans.incremental import by_pickup_month
+from flagfall.quality.duplicates import RIDE, trip_key_candidates
 from flagfall.queries import analytics, quality
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.sources.extracts import Extracts
@@ -114,3 +115,10 @@ def test_months_of_metrics_are_dealt_out_whole_and_evenly(spark):
     )
     placed = set(by_pickup_month(figures).selectExpr("*", "spark_partition_id() AS task").collect())
     assert Counter(month.task for month in placed) == dict.fromkeys(range(tasks), 2)
+
+
+@pytest.mark.parametrize("size", [50_000_000, 200_000_000])
+def test_key_candidates_roll_up_a_bounded_number_of_trips_per_task(spark, plan_of, size):
+    trips = spark.range(size).selectExpr(*(f"id AS {name}" for name in (*RIDE, "total_amount", *SOURCE_MONTH)))
+    (tasks,) = re.findall(r"hashpartitioning\(.*scattered#\w+, (\d+)\)", plan_of(trip_key_candidates({"green": trips})))
+    assert size / int(tasks) <= 200_000
