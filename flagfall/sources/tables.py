@@ -26,10 +26,17 @@ from flagfall.sources.parquet import Scan, read_by_schema, write_job
 # Copies of a row compress to almost nothing, so size alone would not split them among the readers.
 MAX_ROWS_PER_FILE = 5_000_000
 
+# The least and greatest of these texts take two comparisons per trip to find, and hardly ever let a reader skip rows.
+_TEXTS_WITHOUT_STATISTICS = (
+    "source_file",
+    "day_part",
+    *(f"{end}_{name}" for end in ("pu", "do") for name in ("zone_name", "borough", "service_zone")),
+)
 _PARQUET_OPTIONS = {
     # Readers cannot share a row group. One of the default size holds a whole month, which a single task would then
     # have to take through every later stage.
     "parquet.block.row.count.limit": 120_000,
+    **{f"parquet.column.statistics.enabled#{name}": False for name in _TEXTS_WITHOUT_STATISTICS},
 }
 
 # Spark's default for JSON stops at milliseconds, which would reorder records that are close in time.

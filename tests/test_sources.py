@@ -269,3 +269,14 @@ def test_a_month_that_one_task_wrote_is_read_by_several(spark, tmp_path):
     rows = spark.range(480_000, numPartitions=1).selectExpr("2018 source_year", "1 source_month", "xxhash64(id) value")
     counts = rows_per_task(Table(spark, str(tmp_path), SOURCE_MONTH).replace_partitions(rows).read())
     assert sum(counts) == 480_000 and len(counts) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_lineage_and_zone_names_are_stored_without_statistics_and_still_filter(spark, tmp_path):
+    names = ("source_file", "pu_zone_name", "season_name")
+    rows = spark.range(9, numPartitions=1).selectExpr(*(f"string(nullif(id % 3, 0)) AS {name}" for name in names))
+    table = Table(spark, str(tmp_path)).replace(rows)
+
+    (group,) = (pq.read_metadata(file).row_group(0) for file in data_files(table.path))
+    assert [group.column(nth).is_stats_set for nth in range(len(names))] == [False, False, True]
+    filters = ("source_file IS NULL", "source_file IS NOT NULL", "pu_zone_name = '2'", "pu_zone_name > '2'")
+    assert [table.read().where(condition).count() for condition in filters] == [3, 6, 3, 0]
