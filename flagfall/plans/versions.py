@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flagfall.functions.rules import LIMITS, Limits
 from flagfall.months import Month
@@ -55,9 +56,12 @@ class SilverVersion:
             raise ContractError(f"dropping or retyping {', '.join(broken)} breaks {table.name}; use a new version")
         scans = [scan.rows for scan in lake.bronze[self.service].read_as_stored(months)]
         trips = union_all(self._rows(bronze, limits) for bronze in scans or [lake.no_bronze(self.service)])
-        # Gold inherits this order. It lets a scan for a few dates skip most of a month that holds only strays of them.
-        in_order = trips.sortWithinPartitions(*(name for name in (*SOURCE_MONTH, "pickup_date") if name in columns))
-        return table.replace_partitions(enforce_contract(in_order, columns), months)
+        return table.replace_partitions(enforce_contract(trips, columns), months)
 
     def _rows(self, bronze: DataFrame, limits: Limits) -> DataFrame:
-        return derive_measures(conform(bronze, self.service, self.added), limits).select(*self.columns)
+        """The trips by source month and pickup date, sorted before the measures widen them.
+
+        Gold inherits this order. It lets a scan for a few dates skip most of a month that holds only strays of them.
+        """
+        in_order = conform(bronze, self.service, self.added).sortWithinPartitions(*SOURCE_MONTH, F.to_date("pickup_ts"))
+        return derive_measures(in_order, limits).select(*self.columns)

@@ -14,6 +14,8 @@ from flagfall.operators.facts import fare_flags
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
 from flagfall.operators.silver import derive_measures
 from flagfall.plans.incremental import by_pickup_month
+from flagfall.plans.lake import Lake
+from flagfall.plans.versions import SilverVersion
 from flagfall.quality.duplicates import RIDE, trip_key_candidates
 from flagfall.queries import analytics, quality
 from flagfall.schemas import SOURCE_MONTH
@@ -122,3 +124,17 @@ def test_key_candidates_roll_up_a_bounded_number_of_trips_per_task(spark, plan_o
     trips = spark.range(size).selectExpr(*(f"id AS {name}" for name in (*RIDE, "total_amount", *SOURCE_MONTH)))
     (tasks,) = re.findall(r"hashpartitioning\(.*scattered#\w+, (\d+)\)", plan_of(trip_key_candidates({"green": trips})))
     assert size / int(tasks) <= 200_000
+
+
+@pytest.fixture
+def silver_rows(spark, odd_folder, tmp_path, monkeypatch) -> DataFrame:
+    """The rows that silver would be written from."""
+    lake = Lake(spark, str(tmp_path))
+    bronze = lake.bronze["green"].replace_partitions(Extracts(spark, odd_folder).bronze("green"))
+    monkeypatch.setattr(Table, "replace_partitions", lambda table, rows, months: rows)
+    return SilverVersion("green").write(lake, bronze.months())
+
+
+def test_silver_is_sorted_before_its_measures_are_added(silver_rows, plan_of):
+    (held,) = re.findall(r"\) Sort.*\nInput (.*)", plan_of(silver_rows))
+    assert "pickup_ts" in held and "season_name" not in held and "avg_speed_mph" not in held
