@@ -102,9 +102,9 @@ def gold_unified_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trips of both services as one fact, repeats kept."""
     extracts, run = Extracts(spark, folder), fresh_run(spark)
     zones = extracts.zones()
-    facts = (trip_fact(silver_trips(extracts.bronze(service), service), zones, service) for service in SERVICES)
+    facts = (trip_fact(_silver_by_month(extracts, service), zones, service) for service in SERVICES)
     trips = enforce_contract(unified_trips(*facts), UNIFIED_COLUMNS)
-    run.publish({run.lake.unified_fact: trips.hint("rebalance", *SERVICE_MONTH)})
+    run.publish({run.lake.unified_fact: trips})
     return run.lake.unified_fact.read()
 
 
@@ -157,12 +157,17 @@ def _silver(extracts: Extracts, service: str) -> DataFrame:
 def _fact(extracts: Extracts, service: str) -> DataFrame:
     run = fresh_run(extracts.spark)
     load_zones(run, extracts.table("zone_lookup"))
-    trips = trip_fact(silver_trips(extracts.bronze(service), service), run.lake.zones.read(), service)
+    trips = trip_fact(_silver_by_month(extracts, service), run.lake.zones.read(), service)
     table = run.lake.fact[service]
-    run.publish({table: enforce_contract(trips, FACT_COLUMNS[service]).hint("rebalance", *SOURCE_MONTH)})
+    run.publish({table: enforce_contract(trips, FACT_COLUMNS[service])})
     return table.read()
 
 
+def _silver_by_month(extracts: Extracts, service: str) -> DataFrame:
+    """Silver trips, dealt out for a write by month while they are still narrow."""
+    return silver_trips(extracts.bronze(service).hint("rebalance", *SOURCE_MONTH), service)
+
+
 def _publish_metrics(name: str, metrics: DataFrame) -> DataFrame:
     """Compute ``metrics`` once for both services, and cut each service's table from the stored result.
 

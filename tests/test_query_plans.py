@@ -138,3 +138,8 @@ def silver_rows(spark, odd_folder, tmp_path, monkeypatch) -> DataFrame:
 def test_silver_is_sorted_before_its_measures_are_added(silver_rows, plan_of):
     (held,) = re.findall(r"\) Sort.*\nInput (.*)", plan_of(silver_rows))
     assert "pickup_ts" in held and "season_name" not in held and "avg_speed_mph" not in held
+
+
+def test_a_fact_by_month_shuffles_neither_measures_nor_zone_names(spark, odd_folder, plan_of):
+    (moved,) = re.findall(r"\) Exchange\nInput (.*)", plan_of(Extracts(spark, odd_folder).fact(by_month=True)))
+    assert "pickup_ts" in moved and "avg_speed_mph" not in moved and "zone_name" not in moved
