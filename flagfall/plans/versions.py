@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import source_ordinal
 from flagfall.functions.rules import LIMITS, Limits
 from flagfall.months import Month
 from flagfall.operators.combine import union_all
@@ -63,5 +64,11 @@ class SilverVersion:
 
         Gold inherits this order. It lets a scan for a few dates skip most of a month that holds only strays of them.
         """
-        in_order = conform(bronze, self.service, self.added).sortWithinPartitions(*SOURCE_MONTH, F.to_date("pickup_ts"))
+        in_order = conform(bronze, self.service, self.added).sortWithinPartitions(_month_then_date())
         return derive_measures(in_order, limits).select(*self.columns)
+
+
+def _month_then_date() -> Column:
+    """Source month and pickup date, null first, as one number. Spark sorts by a lone number without comparing rows."""
+    day = F.coalesce(F.unix_date(F.to_date("pickup_ts")), F.lit(-(2**31)))
+    return source_ordinal().cast("bigint") * 2**32 + day

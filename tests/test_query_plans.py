@@ -143,3 +143,10 @@ def test_silver_is_sorted_before_its_measures_are_added(silver_rows, plan_of):
 def test_a_fact_by_month_shuffles_neither_measures_nor_zone_names(spark, odd_folder, plan_of):
     (moved,) = re.findall(r"\) Exchange\nInput (.*)", plan_of(Extracts(spark, odd_folder).fact(by_month=True)))
     assert "pickup_ts" in moved and "avg_speed_mph" not in moved and "zone_name" not in moved
+
+
+def test_silver_is_ordered_by_month_and_date_with_a_single_key(silver_rows, plan_of):
+    assert plan_of(silver_rows).count(" ASC ") == 1
+    rows = silver_rows.selectExpr("spark_partition_id()", *SOURCE_MONTH, "unix_date(pickup_date)").collect()
+    order = [(*place, day is not None, day) for *place, day in rows]
+    assert order and order == sorted(order)
