@@ -31,6 +31,9 @@ _TUNING = {
     # waiting for a few long tasks. A file's own weight shrinks too, so that small files still share a task.
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "1m",
+    # Spark would fuse all steps over a whole silver or gold trip, 44 to 68 columns, into one loop. The JVM optimizes
+    # a loop of that size late or never. Narrower rows are still fused.
+    "spark.sql.codegen.maxFields": "40",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from flagfall.functions.dates import dataset_month, in_months
 from flagfall.months import Month, month_range
@@ -16,13 +17,15 @@ from flagfall.operators.evolution import evolve_schema
 from flagfall.schemas import FILE_COLUMNS, SERVICES, SOURCE_MONTH, Columns, ddl, require_service
 from flagfall.session import in_parallel, local_frame
 from flagfall.sources.files import Files, normalize_root
-from flagfall.sources.parquet import Scan, read_by_schema
+from flagfall.sources.parquet import Scan, read_by_schema, sources_by_schema
 from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
 ZONE_FILE = "landing/reference/taxi_zone_lookup/taxi_zone_lookup.csv"
 FILE_NAME = "{service}_tripdata_{year}-{month}.parquet"
-_MONTH_FILE = "landing/{service}/year={year}/month={month}/" + FILE_NAME
+_SERVICE_FOLDER = "landing/{service}"
+_MONTH_FILE = _SERVICE_FOLDER + "/year={year}/month={month}/" + FILE_NAME
+_FOLDER_COLUMNS = {"year": "source_year", "month": "source_month"}
 
 
 class _Part(NamedTuple):
@@ -103,7 +106,9 @@ def scan_month(spark: SparkSession, root: str, service: str, year: int, month: i
 def scan_landed(spark: SparkSession, root: str, service: str, months: Iterable[Month]) -> list[Scan]:
     """Landed files as one scan per schema. Each row gets the source month of its file's path."""
     paths = {month: landing_path(root, service, month) for month in months}
-    return [Scan(with_source_month(rows), its_months) for rows, its_months in read_by_schema(spark, paths)]
+    folder = f"{normalize_root(root)}/{_SERVICE_FOLDER.format(service=service)}"
+    groups = sources_by_schema(spark, paths)
+    return [Scan(_read_with_source_month(spark, folder, sources), its_months) for sources, its_months in groups]
 
 
 def scan_month_range(
@@ -140,3 +145,16 @@ def month_in_file_name() -> dict[str, Column]:
     label = F.substring_index("_metadata.file_path", "_tripdata_", -1)
     year, month = F.substring(label, 1, len("YYYY")), F.substring(label, len("YYYY-") + 1, len("MM"))
     return {"source_year": year.try_cast("int"), "source_month": month.try_cast("int")}
+
+
+def _read_with_source_month(spark: SparkSession, folder: str, sources: list[str]) -> DataFrame:
+    """Landed ``sources`` of one schema, with the month that their folders below ``folder`` are named for.
+
+    Spark reads those names once per file, while a file's name is taken apart again for every row. But they would
+    hide a file's own columns of the same names, so such a file does go by its name.
+    """
+    rows = spark.read.parquet(*sources)
+    if {*_FOLDER_COLUMNS, *SOURCE_MONTH}.intersection(map(str.lower, rows.columns)):
+        return with_source_month(rows)
+    schema = StructType([*rows.schema, *(StructField(name, IntegerType()) for name in _FOLDER_COLUMNS)])
+    return spark.read.load(sources, "parquet", schema, basePath=folder).withColumnsRenamed(_FOLDER_COLUMNS)

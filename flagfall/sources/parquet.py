@@ -57,16 +57,24 @@ def read_by_schema(
     A single scan would miss the columns that its first file lacks, and fail where a column is a whole number in
     one file and a double in another. A month with unlike files is part of several scans; see ``whole_months``.
     """
+    groups = sources_by_schema(spark, paths, file_format)
+    return [Scan(spark.read.load(sources, file_format, **options), months) for sources, months in groups]
+
+
+def sources_by_schema(
+    spark: SparkSession, paths: Mapping[Month, str], file_format: str = "parquet"
+) -> list[tuple[list[str], list[Month]]]:
+    """For each distinct schema among monthly sources, the paths that have it and their months."""
     listed = {month: Files(spark, path).data_files(path) for month, path in paths.items()}
     month_of = {file: month for month, files in listed.items() for file in files}
-    scans = []
+    groups = []
     for group in files_by_schema(spark, list(month_of), file_format):
         parts = defaultdict(list)
         for file in group:
             parts[month_of[file]].append(file)
         sources = [[paths[month]] if files == listed[month] else files for month, files in parts.items()]
-        scans.append(Scan(spark.read.load(sum(sources, []), file_format, **options), list(parts)))
-    return scans
+        groups.append((sum(sources, []), list(parts)))
+    return groups
 
 
 def whole_months(scans: Sequence[Scan]) -> list[Scan]:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from flagfall.functions.dates import in_months, on_dates
 from flagfall.months import Month
 from flagfall.operators.combine import broadcast_if_small
-from flagfall.operators.facts import fare_flags
+from flagfall.operators.facts import fare_flags, trip_fact, unified_trips
 from flagfall.operators.metrics import daily_metrics, hourly_zone_metrics
-from flagfall.operators.silver import derive_measures
+from flagfall.operators.silver import derive_measures, silver_trips
 from flagfall.plans.incremental import by_pickup_month
 from flagfall.plans.lake import Lake
 from flagfall.plans.versions import SilverVersion
@@ -20,6 +20,7 @@ from flagfall.quality.duplicates import RIDE, trip_key_candidates
 from flagfall.queries import analytics, quality
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.landing import land_months, scan_landed
 from flagfall.sources.tables import Table
 
 
@@ -150,3 +151,24 @@ def test_silver_is_ordered_by_month_and_date_with_a_single_key(silver_rows, plan
     rows = silver_rows.selectExpr("spark_partition_id()", *SOURCE_MONTH, "unix_date(pickup_date)").collect()
     order = [(*place, day is not None, day) for *place, day in rows]
     assert order and order == sorted(order)
+
+
+def test_whole_trips_are_not_fused_into_one_loop_while_narrow_rows_are(spark, odd_folder, tmp_path, plan_of):
+    extracts, lake = Extracts(spark, odd_folder), Lake(spark, str(tmp_path))
+    silver = lake.silver["yellow"].replace(silver_trips(extracts.bronze("yellow"), "yellow")).read()
+    fact = lake.fact["yellow"].replace(trip_fact(silver, extracts.zones(), "yellow")).read()
+
+    for trips in (silver, unified_trips(fact)):
+        assert "codegen id" not in plan_of(trips)
+        assert "codegen id" in plan_of(trips.select("pickup_ts", "total_amount"))
+
+
+def test_landed_trips_get_their_month_without_reading_a_path_per_row(spark, odd_folder, tmp_path, plan_of):
+    months = [Month(2018, 1), Month(2018, 12)]
+    raw = Extracts(spark, odd_folder).raw_trips("green").where(in_months(months))
+    land_months(spark, str(tmp_path), "green", [raw], months)
+    scans = [scan.rows.select(*SOURCE_MONTH) for scan in scan_landed(spark, str(tmp_path), "green", months)]
+
+    assert not any("_metadata" in plan_of(scan) or "file_path" in plan_of(scan) for scan in scans)
+    found = Counter(row for scan in scans for row in scan.collect())
+    assert found and found == Counter(raw.select(*SOURCE_MONTH).collect())

@@ -162,6 +162,19 @@ def test_a_month_with_unlike_parts_loses_no_column(spark, tmp_path):
         assert values_of(rows, "passenger_count", "airport_fee") == [(1.0, None), (1.5, 1.25)]
 
 
+@pytest.mark.parametrize("name", ["vendorid", "Year", "month"])
+def test_landed_files_and_folders_keep_their_own_columns_beside_the_source_month(spark, tmp_path, name):
+    root = str(tmp_path / "site=a b")
+    january, february = (Path(landing.landing_path(root, "green", month)) for month in (JANUARY, FEBRUARY))
+    for value, file in ((7, january), (8, february / "part.parquet")):
+        file.parent.mkdir(parents=True)
+        pq.write_table(pa.table({name: [value]}), file)
+
+    (scan,) = landing.scan_landed(spark, root, "green", [JANUARY, FEBRUARY])
+    assert scan.rows.dtypes == [(name, "bigint"), ("source_year", "int"), ("source_month", "int")]
+    assert values_of(scan.rows) == [(7, *JANUARY), (8, *FEBRUARY)]
+
+
 def test_landing_one_download_does_not_read_the_others(spark, tmp_path):
     files = [tmp_path / f"green_tripdata_{month.label}.parquet" for month in (JANUARY, FEBRUARY)]
     for file in files:
