Let a refresh reuse the caller's list of months on offer

Symptom: manual_month_backfill scanned all source trips to choose its months, and refresh scanned them again for the same list.
Evidence: That scan reads all 403,423 trips. Before tests were counted during writes, the job read 8,221,552 rows in 161 scans and 202 stages, with 82 exchanges.
Fix: refresh takes the list as "offered", and the backfill hands over the one it already has.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3700 -> 2202 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 10.28 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 16254 -> 10150 s, shuffle 20.58 -> 20.58 GB, spill 0.00 -> 0.00 GB, read 62.32 -> 60.68 GB, longest task 137 -> 79 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3677 -> 2153 s, shuffle 3.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 10.24 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,7 +27,7 @@ from flagfall.plans.layout import daily_contents, write_daily_layout
 from flagfall.plans.recovery import InterruptedRun, RunInterrupted, resume
 from flagfall.plans.refresh import refresh, run_month
 from flagfall.plans.replay import load_edition, replay_reissues
-from flagfall.plans.run import VERSION, Run, fresh_run
+from flagfall.plans.run import VERSION, Run, Work, fresh_run
 from flagfall.plans.stages import roll_out, run_stages
 from flagfall.plans.star import StarSchema
 from flagfall.plans.versions import SilverVersion
@@ -36,7 +36,6 @@ from flagfall.queries.control import END_MONTH, MAIN_LAKE, START_YEAR
 from flagfall.schemas import SERVICE_MONTH, SERVICES, SOURCE_MONTH
 from flagfall.session import checkpoint, in_parallel
 from flagfall.sources.extracts import Extracts
-from flagfall.sources.publication import Publication
 from flagfall.sources.tables import Table
 from flagfall.sources.workspace import Workspace
 
@@ -64,8 +63,9 @@ def single_month_run(spark: SparkSession, folder: str) -> DataFrame:
 def manual_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Add one missing month of both services to a lake in use, and trace each day through the unified tables."""
     publication, settings = Extracts(spark, folder).first_editions(), {"version": VERSION, "blocking": False}
-    others = [month for month in _all_months(publication) if month != BACKFILL_MONTH]
-    lake = refresh(spark, Workspace(spark, "lake").root, publication, months=others, **settings)
+    offered = publication.months()
+    others = [month for month in _all_months(offered) if month != BACKFILL_MONTH]
+    lake = refresh(spark, Workspace(spark, "lake").root, publication, months=others, offered=offered, **settings)
     before = checkpoint(lake.unified_daily.read().select(*_SERVICE_DAY, F.col("trip_count").alias("trips_before")))
 
     run_month(spark, lake.root, SERVICES, *BACKFILL_MONTH, publication=publication, **settings)
@@ -83,7 +83,7 @@ def manual_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_gold_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest months one run at a time while old gold expires, and show that each day left is complete."""
     publication, workspace = Extracts(spark, folder).first_editions(), Workspace(spark, "lake")
-    months = _all_months(publication)
+    months = _all_months(publication.months())
     for load in [months[:-MONTHLY_RUNS], *([month] for month in months[-MONTHLY_RUNS:])]:
         lake = refresh(spark, workspace.root, publication, version=VERSION, months=load, blocking=False)
         retention.sweep(lake, datetime.now(UTC), workspace.remove)
@@ -272,8 +272,8 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return star.daily_summary()
 
 
-def _all_months(publication: Publication) -> list[Month]:
-    return sorted({month for months in publication.months().values() for month in months})
+def _all_months(offered: Work) -> list[Month]:
+    return sorted({month for months in offered.values() for month in months})
 
 
 def _refreshed_lake(spark: SparkSession, folder: str) -> Lake:

@@ -1,6 +1,7 @@
 """What a run reads, and that the reads it spares would have given the same answers."""
 
-from datetime import datetime
+from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -12,9 +13,11 @@ from flagfall.plans.run import Run
 from flagfall.quality import constraints
 from flagfall.quality.constraints import AcceptedValues, FailureTally, NotNull, Relationship, Unique, count_failures
 from flagfall.quality.suite import DATA_TESTS
+from flagfall.queries import runs
 from flagfall.schemas import SOURCE_MONTH
 from flagfall.session import local_frame
 from flagfall.sources.extracts import Extracts
+from flagfall.sources.publication import Publication
 from flagfall.sources.tables import Table
 from tests.compare import values_of
 from tests.rows import trip
@@ -30,6 +33,11 @@ ODD_TRIPS = [
 ]
 
 
+def spy_on(owner: object, name: str):
+    """Count the calls of a function, which still does its work."""
+    return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 @pytest.mark.parametrize(
     ("rows", "keys", "is_listed"),
     [
@@ -78,3 +86,16 @@ def test_a_refresh_tests_trips_and_metrics_without_reading_them_back(spark, make
     assert counted == values_of(reconcile.run_data_tests(Run(lake, "v1", blocking=False)))
     dates = lake.fact["yellow"].read().select(*SOURCE_MONTH, "pickup_date").distinct()
     assert values_of(lake.coverage["yellow"].read()) == values_of(dates)
+
+
+def test_a_backfill_scans_the_source_for_its_months_once(spark, make_folder):
+    late = trip(datetime(2018, 2, 10), month=runs.BACKFILL_MONTH)
+    with spy_on(Publication, "months") as scans:
+        days = runs.manual_month_backfill(spark, make_folder(yellow_trips=[*ODD_TRIPS, late]))
+
+    assert scans.call_count == 1
+    assert values_of(days, "pickup_date", "trips_before", "fact_rows", "daily_trip_count") == [
+        (None, 1, 1, 1),
+        (date(2018, 1, 10), 3, 3, 3),
+        (date(2018, 2, 10), 1, 2, 2),
+    ]
