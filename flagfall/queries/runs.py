@@ -83,9 +83,10 @@ def manual_month_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_gold_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest months one run at a time while old gold expires, and show that each day left is complete."""
     publication, workspace = Extracts(spark, folder).first_editions(), Workspace(spark, "lake")
-    months = _all_months(publication.months())
+    offered, settings = publication.months(), {"version": VERSION, "blocking": False}
+    months = _all_months(offered)
     for load in [months[:-MONTHLY_RUNS], *([month] for month in months[-MONTHLY_RUNS:])]:
-        lake = refresh(spark, workspace.root, publication, version=VERSION, months=load, blocking=False)
+        lake = refresh(spark, workspace.root, publication, months=load, offered=offered, **settings)
         retention.sweep(lake, datetime.now(UTC), workspace.remove)
 
     days = reconcile.unified_tally(

@@ -99,3 +99,17 @@ def test_a_backfill_scans_the_source_for_its_months_once(spark, make_folder):
         (date(2018, 1, 10), 3, 3, 3),
         (date(2018, 2, 10), 1, 2, 2),
     ]
+
+
+def test_monthly_runs_do_not_repeat_their_lookups(spark, make_folder):
+    # January expires after the second run, but its file holds a trip of the day that the third run loads.
+    newest = [trip(datetime(2019, 1, 5)), trip(datetime(2019, 2, 5)), trip(datetime(2019, 2, 5), month=JANUARY)]
+    with spy_on(Publication, "months") as scans:
+        days = runs.rolling_gold_upkeep(spark, make_folder(yellow_trips=[*ODD_TRIPS, *newest]))
+
+    assert scans.call_count == 1
+    assert values_of(days, "pickup_date", "trip_count", "hourly_trip_count", "fact_rows") == [
+        (None, 1, 1, 0),
+        (date(2019, 1, 5), 1, 1, 1),
+        (date(2019, 2, 5), 2, 2, 1),
+    ]
