@@ -6,7 +6,9 @@ from unittest.mock import patch
 import pytest
 
 from flagfall.months import Month
-from flagfall.plans import reconcile
+from flagfall.operators.zones import zone_edition
+from flagfall.plans import reconcile, unify
+from flagfall.plans.lake import Lake
 from flagfall.plans.metrics import DateTally
 from flagfall.plans.refresh import refresh
 from flagfall.plans.run import Run
@@ -104,12 +106,22 @@ def test_a_backfill_scans_the_source_for_its_months_once(spark, make_folder):
 def test_monthly_runs_do_not_repeat_their_lookups(spark, make_folder):
     # January expires after the second run, but its file holds a trip of the day that the third run loads.
     newest = [trip(datetime(2019, 1, 5)), trip(datetime(2019, 2, 5)), trip(datetime(2019, 2, 5), month=JANUARY)]
-    with spy_on(Publication, "months") as scans:
+    with spy_on(Publication, "months") as scans, spy_on(unify, "_pickup_months") as lookups:
         days = runs.rolling_gold_upkeep(spark, make_folder(yellow_trips=[*ODD_TRIPS, *newest]))
 
     assert scans.call_count == 1
+    assert lookups.call_count == runs.MONTHLY_RUNS
     assert values_of(days, "pickup_date", "trip_count", "hourly_trip_count", "fact_rows") == [
         (None, 1, 1, 0),
         (date(2019, 1, 5), 1, 1, 1),
         (date(2019, 2, 5), 2, 2, 1),
     ]
+
+
+def test_the_zones_are_fingerprinted_once_per_write(spark, make_folder, tmp_path):
+    zones, lake = Extracts(spark, make_folder()).zones(), Lake(spark, str(tmp_path))
+    for edition in (zones, zones.where("location_id > 1"), zones.limit(0)):
+        Lake(spark, lake.root).zones.replace(edition)
+        with spy_on(Table, "read") as reads:
+            assert [lake.zone_edition(), lake.zone_edition()] == [zone_edition(edition)] * 2
+        assert reads.call_count == 1
