@@ -125,7 +125,8 @@ class FailureTally:
         """``df`` unchanged. Make this the last step before one write, where a repeated task is counted only once."""
         offences = _own_offences([check for check in self._checks if check.column in df.columns], self._parents)
         self._watched = list(offences)
-        counts = [F.count_if(offence).alias(f"check_{nth}") for nth, offence in enumerate(offences.values())]
+        # ``count_if`` would make Spark copy each whole row twice, to add the conditions as columns and to drop them.
+        counts = [F.count(F.when(offence, 1)).alias(f"check_{nth}") for nth, offence in enumerate(offences.values())]
         return df.observe(self._observation, *counts) if counts else df
 
     def counts(self) -> dict[Check, int]:

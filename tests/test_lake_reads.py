@@ -59,6 +59,12 @@ def test_a_tally_counts_what_reading_back_would(spark, tmp_path, rows, keys, is_
     assert (CHECKS[-1] in tally.counts()) == is_listed
 
 
+def test_a_tally_adds_no_projection_to_the_write(spark):
+    watched = FailureTally([NotNull("id")], {}).watch(spark.range(9).selectExpr("if(id = 5, NULL, id) AS id"))
+    plan = watched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("CollectMetrics") and plan.count("Project") == 1
+
+
 def test_gathered_dates_keep_null_and_impossible_ones(spark, tmp_path):
     days = [17_000, 17_000, None, 4_000_000, -800_000]
     trips = local_frame(spark, zip(days), "day int").selectExpr(
